@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
@@ -26,6 +27,19 @@ def assert_rows(frame: DataFrame, expected) -> None:
     assert rows_of(frame) == Counter(_hashable(row) for row in expected)
 
 
+def raw_rows(folder: str | Path, table: str) -> pd.DataFrame:
+    return pd.read_parquet(Path(folder) / f"{table}.parquet")
+
+
+def first_rows(folder: str | Path) -> pd.DataFrame:
+    """The snapshot's orders, one per business key, for brute-force checks in pandas."""
+    return raw_rows(folder, "user_order_log").sort_values("id").drop_duplicates("uniq_id")
+
+
+def purchases(folder: str | Path) -> pd.DataFrame:
+    return first_rows(folder).query("status == 'shipped'").dropna(subset=["customer_id", "date_time"])
+
+
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the snapshot's tables as views."""
     connection = duckdb.connect()

@@ -59,13 +59,11 @@ def parse_cell(text: Column, kind: str) -> Column:
     return F.regexp_extract(text, rf"\A{pattern}\z", 1).try_cast(kind)
 
 
-def is_bigint(text: Column) -> Column:
-    """Whether the text is optionally signed digits that fit 64 bits."""
-    return _matches(text, _DIGITS) & text.try_cast("bigint").isNotNull()
-
-
-def is_plain_decimal(text: Column) -> Column:
-    return _matches(text, _PLAIN_DECIMAL)
+def narrowest_type(text: Column) -> Column:
+    """An aggregate: the first of bigint, double and string that holds every value; string without values."""
+    whole = F.when(text.isNotNull(), _matches(text, _DIGITS) & text.try_cast("bigint").isNotNull())
+    number = _matches(text, _PLAIN_DECIMAL)
+    return F.when(F.bool_and(whole), "bigint").when(F.bool_and(number), "double").otherwise("string")
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -21,7 +21,7 @@ from tillhouse.session import concurrently, report_frame
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.staging.cleaning import clean_batches, with_defaults
-from tillhouse.staging.increments import DAY_LOAD_COLUMNS, DayLoad, apply_days, dated_on, loaded_days, plan_days
+from tillhouse.staging.increments import DAY_LOAD_COLUMNS, DayLoad, apply_days, loaded_days, plan_days
 
 JOURNAL = TableSpec(STAGING, "backfill_journal", {"run_id": "string", "finished": "boolean", **DAY_LOAD_COLUMNS})
 
@@ -80,7 +80,7 @@ def _read_batches(landing: Landing, feed: Feed, table: Table, days: list[date])
 
 def _orders_as_first_seen(staging: Table, batches: DataFrame, loaded: list[date], first: date) -> DataFrame:
     """Every order that some day's dimension step would see, with the first such day in ``added_on``."""
-    staged = staging.read().where(~dated_on({first} & set(loaded))).withColumn("added_on", F.lit(first))
+    staged = staging.read().where(~staging.in_days({first} & set(loaded))).withColumn("added_on", F.lit(first))
     arriving = batches.where(F.col("loaded_on").isin(loaded)).withColumn("added_on", F.col("loaded_on"))
     return stack([staged, arriving])
 

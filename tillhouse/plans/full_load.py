@@ -30,6 +30,9 @@ class FeedLoad:
     rows_read: int
     rows_written: int
 
+    def __str__(self) -> str:
+        return f"{self.table_name}: {self.rows_read} rows read, {self.rows_written} written"
+
 
 @dataclass(frozen=True)
 class CheckedLoad:

@@ -92,6 +92,15 @@ def backfill_week(
     return loads.where(F.col("table_name").isin([log.name for log in LOGS]))
 
 
+def backfill_new_customers(
+    spark: SparkSession, folder: str, first: date = FIRST_INCREMENT, last: date = LAST_INCREMENT
+) -> DataFrame:
+    """Catch up on a range of days; returns the customers that entered the dimension, and on which day."""
+    warehouse, landing = _ready_for(Snapshot(spark, folder), days_between(first, last))
+    run_backfill(warehouse, landing, first, last)
+    return warehouse.table(CUSTOMERS).read().where(F.isnotnull("added_on"))
+
+
 def shop_files_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Take the shops' raw files from arrival to the facts; returns the rows and amount that each table then holds."""
     snapshot = Snapshot(spark, folder)

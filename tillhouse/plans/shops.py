@@ -34,8 +34,7 @@ def run_shop_files(warehouse: Warehouse, zone: LandingZone, arrivals: DataFrame)
     in the audit table and stop nothing, since bad lines have already been set aside.
     """
     spark = warehouse.spark
-    batch_id = zone.next_batch_id()
-    zone.land(arrivals, batch_id)
+    batch_id = zone.land_inbox(arrivals)
     progress = warehouse.table(PROGRESS)
     done, day = progress.read().agg(F.max("batch_id"), F.max("business_date")).first()
     lines = zone.lines(after=done)
@@ -52,7 +51,6 @@ def run_shop_files(warehouse: Warehouse, zone: LandingZone, arrivals: DataFrame)
         outcomes.append(checks.check_feeds_present(zone.lines().where(file_date().isin(days)), DAILY_FEEDS, days))
         log_checks(warehouse, stack(outcomes), F.coalesce("business_date", run_timestamp(day)))
         written[CALENDAR.name] = extend_calendar(warehouse, calendar_between(spark, days[0], day), day)
-    if day and any(written.values()) or days:
         written |= refresh_mart(warehouse, day)
     progress.insert_select(one_row(spark).select(F.lit(batch_id), F.lit(day)), ["batch_id", "business_date"])
     return written

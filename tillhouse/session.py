@@ -20,6 +20,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -36,6 +37,15 @@ def build_session(
     return builder.getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None, *, metastore: bool = False) -> SparkSession:
+    """A session on this machine, with shuffles sized for its cores and partitions listed without a Spark job."""
+    sized = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+    return build_session(f"local[{cores}]", {**sized, **(settings or {})}, metastore=metastore)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the settings that the user has not chosen."""

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import NULL_TOKENS, parse_cell
+from tillhouse.functions.csv_text import NULL_TOKENS, narrowest_type, parse_cell
 from tillhouse.operators.constraints import refuse_unless
 from tillhouse.schemas import Columns, Feed
 from tillhouse.sources import storage
@@ -17,6 +17,7 @@ CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -52,11 +53,11 @@ def read_feed(
     break, ``multiline=False`` lets Spark split one large file between tasks.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    raw = reader.csv(path, nullValue=_UNUSED_MARKER, inferSchema=columns is None)
-    selected = [
-        _typed(name, (columns or {}).get(name, kind), null_tokens) if kind == "string" else _named(name)
-        for name, kind in raw.dtypes
-    ]
+    raw = reader.csv(path, nullValue=_UNUSED_MARKER)
+    texts = {name: F.when(~_named(name).isin(*null_tokens, _UNUSED_MARKER), _named(name)) for name in raw.columns}
+    if columns is None:
+        columns = dict(zip(texts, raw.agg(*map(narrowest_type, texts.values())).first()))
+    selected = [_typed(name, text, columns.get(name, "string")).alias(name) for name, text in texts.items()]
     if "uniq_id" in raw.columns and "id" not in raw.columns:
         place = (F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
         selected += [value.alias(name) for name, value in zip(POSITION, place)]
@@ -108,16 +109,11 @@ class Landing:
         return fold_extras(rows, [*columns, *POSITION])
 
 
-def _typed(name: str, kind: str, null_tokens: Sequence[str]) -> Column:
-    text = _named(name)
-    if null_tokens:
-        text = F.when(~text.isin(*null_tokens), text)
+def _typed(name: str, text: Column, kind: str) -> Column:
     if kind == "string":
-        return text.alias(name)
-    value = text.try_cast(kind)
-    if kind == "bigint":
-        value = F.coalesce(value, parse_cell(text, kind))
-    return F.coalesce(value, refuse_unless(text == "", text, F.lit(None), f"{name} does not fit {kind}")).alias(name)
+        return text
+    readings = [text.try_cast(kind), *([parse_cell(text, kind)] if kind == "bigint" else [])]
+    return F.coalesce(*readings, refuse_unless(text == "", text, F.lit(None), f"{name} does not fit {kind}"))
 
 
 def _named(name: str) -> Column:

@@ -29,6 +29,11 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return staging.read("file_path", "line_no", *ORDERS.columns)
 
 
+def rejected_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the shops' order files that cannot be staged, each with the first reason why."""
+    return shop_files.parse_files(Snapshot(spark, folder).table("landing_lines"), ORDERS).rejected()
+
+
 def read_day_files(spark: SparkSession, folder: str, day: date = date(2025, 1, 31)) -> DataFrame:
     """The good lines of one day's activity files. Only time and customer are typed; the rest stays text."""
     feed = replace(ACTIVITY, columns={**ACTIVITY.columns, "item_id": "string", "promo_code": "string"})

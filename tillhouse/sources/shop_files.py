@@ -11,14 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import (
-    cell_text,
-    header_names,
-    is_bigint,
-    is_plain_decimal,
-    parse_cell,
-    split_fields,
-)
+from tillhouse.functions.csv_text import cell_text, header_names, narrowest_type, parse_cell, split_fields
 from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.skew import total, with_group_totals, with_preceding
 from tillhouse.schemas import LINE_COLUMNS, STAGING, Feed, TableSpec
@@ -120,19 +113,10 @@ def infer_types(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     # Unreadable lines and the header stay, without values, so that a column of a header-only file is listed.
     cells = headed.withColumn("counts", readable).withColumn("column_name", F.explode(F.array_distinct("names")))
     cells = cells.withColumn("text", F.when(F.col("counts"), cell_text(_field(F.col("column_name")))))
-
-    text = F.col("text")
-    values = F.count(text)
-    inferred = (
-        F.when(values == 0, "string")
-        .when(F.count_if(is_bigint(text)) == values, "bigint")
-        .when(F.count_if(is_plain_decimal(text)) == values, "double")
-        .otherwise("string")
-    )
     return cells.groupBy(feed_name.alias("feed"), "column_name").agg(
-        inferred.alias("inferred_type"),
-        values.alias("value_count"),
-        (F.count_if("counts") - values).alias("null_count"),
+        narrowest_type(F.col("text")).alias("inferred_type"),
+        F.count("text").alias("value_count"),
+        (F.count_if("counts") - F.count("text")).alias("null_count"),
     )
 
 

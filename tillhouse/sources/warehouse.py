@@ -53,9 +53,13 @@ class Table:
 
     def read_days(self, days: Days) -> DataFrame:
         """The rows of the given partitions, scanning no others. ``None`` names the undated partition."""
+        return self.read().where(self.in_days(days))
+
+    def in_days(self, days: Days) -> Column:
+        """Whether a row belongs to one of the partitions; never null."""
         partition = F.col(self.spec.partition)
-        wanted = partition.isin([day for day in days if day is not None])
-        return self.read().where(wanted | partition.isNull() if None in days else wanted)
+        dated = partition.isNotNull() & partition.isin([day for day in days if day is not None])
+        return dated | partition.isNull() if None in days else dated
 
     def days(self) -> set[date | None]:
         """The stored partitions, as the catalog lists them."""
@@ -84,10 +88,17 @@ class Table:
         return self.append(null_safe_join(rows, stored.select(*keys), keys, "left_anti"))
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace all stored rows; no rows leave the table empty."""
+        """Replace all stored rows, which the new ones may be derived from. If those fail, the old ones stay."""
         if self.spec.partition:
             return self.replace_days(rows, self.days())
-        return self._write(rows, overwrite=True)[0]
+        if not self.read().inputFiles():
+            return self.append(rows)
+        # Spark empties an unpartitioned table before it computes the first new row.
+        return self._write(materialize(conform(rows, self.spec)), overwrite=True)[0]
+
+    def truncate(self) -> None:
+        """Delete all rows."""
+        self.spark.sql(f"TRUNCATE TABLE {self.name}")
 
     def replace_days(self, rows: DataFrame, days: Days) -> int:
         """Replace the partitions that the rows fall in, and drop those of ``days`` that get no rows."""
@@ -115,7 +126,7 @@ class Table:
         """Copy on write. Of a partitioned table, only the days that lose or gain rows are rewritten."""
         partition = self.spec.partition
         if not partition:
-            self.overwrite(materialize(stack([self.read().join(doomed, key, "left_anti"), *added])))
+            self.overwrite(stack([self.read().join(doomed, key, "left_anti"), *added]))
             return
         affected = stack(rows.select(partition) for rows in [self.read().join(doomed, key, "left_semi"), *added])
         if days := distinct_days(affected, partition):

@@ -7,18 +7,19 @@ steps, with the outcome that one run per day in date order would have: ``plan_da
 """
 
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import stack
 from tillhouse.session import concurrently
-from tillhouse.sources.warehouse import Table
+from tillhouse.sources.warehouse import Table, distinct_days
 
 logger = logging.getLogger(__name__)
 
@@ -47,6 +48,10 @@ class DayLoad:
     rows_removed: int
     staged_rows: int
 
+    def __str__(self) -> str:
+        counts = f"{self.batch_rows} rows in the batch, {self.rows_removed} removed, {self.staged_rows} now staged"
+        return f"{self.table_name} {self.business_date} {self.outcome}: {counts}"
+
 
 class _Lot(NamedTuple):
     """Rows that enter and leave staging together. ``None`` means already staged, or dated outside the run."""
@@ -56,8 +61,7 @@ class _Lot(NamedTuple):
 
 
 def replace_day(table: Table, batch: DataFrame, day: date) -> DayLoad:
-    """Load one cleaned batch. It is read to the end before anything is written."""
-    batch = materialize(batch)
+    """Load one cleaned batch. Materialize it first, so that it is read once, and to the end before any write."""
     loads = plan_days(table, batch, [day])
     apply_days(table, batch, loads)
     return loads[0]
@@ -70,12 +74,10 @@ def plan_days(table: Table, batches: DataFrame, days: Sequence[date], empty_clea
     the rows to the sizes of lots and the lots that share keys. Their number depends only on the number of days, so
     the days are then settled in order without another pass over the data.
     """
-    dated = F.when(F.col("business_date").isin(*days), F.col("business_date")).alias("dated")
-    key = [name for name in ("uniq_id",) if name in table.spec.columns]
-    arriving = batches.select(*key, F.col("loaded_on").alias("batch"), dated)
-    rows = table.read(*key, F.lit(None).cast("date").alias("batch"), dated).unionByName(arriving)
-    sizes, clashes = concurrently(
-        table.spark, [lambda: _lot_sizes(rows), lambda: _clashes(arriving, rows) if key else {}]
+    arriving = _in_lots(batches, days).withColumn("batch", F.col("loaded_on"))
+    rows = stack([_in_lots(table.read(), days), arriving])
+    (sizes, kept_keyless), clashes = concurrently(
+        table.spark, [partial(_lot_sizes, rows), partial(_clashes, arriving, rows)]
     )
 
     staged = {lot: size for lot, size in sizes.items() if lot.batch is None}
@@ -91,6 +93,8 @@ def plan_days(table: Table, batches: DataFrame, days: Sequence[date], empty_clea
             outcome = LOADED
             removed = sum(staged.pop(lot) for lot in list(staged) if lot.dated == day)
             staged |= batch
+            if day in kept_keyless:
+                staged[_Lot(day, None)] -= 1
         loads.append(DayLoad(table.spec.name, day, outcome, sum(batch.values()), removed, sum(staged.values())))
     return loads
 
@@ -104,24 +108,36 @@ def apply_days(table: Table, batches: DataFrame, loads: Sequence[DayLoad]) -> No
         return
     of_these_batches = F.col("loaded_on").isin(*days)
     rows = batches.where(of_these_batches)
-    replaced = dated_on(days)
+    replaced = table.in_days(days)
     # A row dated ahead of its batch is removed again when its own day is loaded.
     table.replace_days(rows.where(replaced & (F.col("business_date") <= F.col("loaded_on"))), days)
-    if "uniq_id" in table.spec.columns:
-        table.append_missing(rows.where(~replaced), ["uniq_id", "loaded_on", "business_date"], of_these_batches)
+    strays = rows.where(~replaced)
+    if other_days := distinct_days(strays, "business_date"):
+        identity = ["uniq_id", "loaded_on", "business_date"]
+        table.append_missing(strays, identity, among=table.in_days(other_days) & of_these_batches)
 
 
 def loaded_days(loads: Sequence[DayLoad]) -> list[date]:
     return [load.business_date for load in loads if load.outcome == LOADED]
 
 
-def dated_on(days: Collection[date]) -> Column:
-    """Whether a staged row belongs to one of the days; false, not null, for an undated row."""
-    return F.col("business_date").isin(*days).eqNullSafe(True)
+def _in_lots(rows: DataFrame, days: Sequence[date]) -> DataFrame:
+    """What planning needs of each row. A batch's one keyless row is known by its batch and date instead."""
+    dated = F.when(F.col("business_date").isin(*days), F.col("business_date"))
+    key = F.col("uniq_id") if "uniq_id" in rows.columns else F.lit(None).cast("string")
+    stray = key.isNull() & dated.isNull() & F.col("loaded_on").isin(*days)
+    keyless = F.when(stray, F.struct("loaded_on", "business_date"))
+    return rows.select(key.alias("uniq_id"), "loaded_on", dated.alias("dated"), keyless.alias("keyless"))
 
 
-def _lot_sizes(rows: DataFrame) -> dict[_Lot, int]:
-    return {_Lot(batch, dated): size for batch, dated, size in rows.groupBy("batch", "dated").count().collect()}
+def _lot_sizes(rows: DataFrame) -> tuple[dict[_Lot, int], set[date]]:
+    """Each lot's size, and the days whose keyless row an earlier load has already stored under another date."""
+    counts = rows.groupBy("batch", "dated", "keyless").count().collect()
+    sizes = Counter()
+    for batch, dated, _, size in counts:
+        sizes[_Lot(batch, dated)] += size
+    stored = {row.keyless for row in counts if row.keyless and not row.batch}
+    return sizes, {row.batch for row in counts if row.batch and row.keyless in stored}
 
 
 def _clashes(arriving: DataFrame, rows: DataFrame) -> dict[date, set[_Lot]]:

@@ -1,4 +1,4 @@
-"""Changes to staged logs other than the daily load: upserts by key and deletes by time."""
+"""Working with staged logs apart from the daily load: reading them, upserts by key and deletes by time."""
 
 from datetime import date, datetime
 
@@ -9,6 +9,14 @@ from tillhouse.functions.dates import in_range
 from tillhouse.sources.warehouse import Table
 
 
+def read_log(table: Table) -> DataFrame:
+    """A staged log as reports and models take it.
+
+    They break ties in time by ``id``. Staging has dropped the source's, so a hash of the business key stands in.
+    """
+    return table.read("*", F.xxhash64("uniq_id", "loaded_on", "file_path", "line_no").alias("id"))
+
+
 def merge_increments(table: Table, batches: DataFrame) -> None:
     """Upsert cleaned batches by business key, so that the latest ``loaded_on`` wins.
 

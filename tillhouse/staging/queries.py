@@ -6,10 +6,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import days_between
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import ACTIVITY, LOGS, ORDERS, RESEARCH, Feed
 from tillhouse.scratch import materialize
-from tillhouse.sources.snapshot import FIRST_INCREMENT, Snapshot
+from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, Snapshot
 from tillhouse.sources.warehouse import Warehouse, distinct_days
 from tillhouse.staging.cleaning import clean, clean_batches
 from tillhouse.staging.increments import replace_day
@@ -54,6 +55,21 @@ def merge_order_increments(spark: SparkSession, folder: str) -> DataFrame:
     return staging.read(*ORDERS.columns, "loaded_on", F.coalesce("versions", F.lit(1)).alias("versions"))
 
 
+def append_order_increments(
+    spark: SparkSession, folder: str, first: date = FIRST_INCREMENT, last: date = LAST_INCREMENT
+) -> DataFrame:
+    """Append each day's orders to empty staging, skipping whole any batch that repeats a stored key.
+
+    This is the load for an insert-only table, where no day is ever replaced. Returns the stored rows.
+    """
+    staging = Warehouse.temporary(spark).table(ORDERS.staging)
+    batches = materialize(clean_batches(ORDERS, Snapshot(spark, folder).increments(ORDERS)))
+    for day in days_between(first, last):
+        if staging.append_unique(batches.where(F.col("loaded_on") == day), "uniq_id") is None:
+            logger.warning("Skipped the orders of %s, which repeat a stored key", day)
+    return staging.read(*ORDERS.columns, "loaded_on")
+
+
 def delete_date_range(
     spark: SparkSession,
     folder: str,
@@ -68,7 +84,19 @@ def delete_date_range(
     return stack(map(daily_volumes, tables))
 
 
+def delete_time_range(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = datetime(2024, 12, 24, 12),
+    end: datetime = datetime(2024, 12, 31),
+) -> DataFrame:
+    """Delete staged orders between two exact times; returns the rows and customers that remain per day."""
+    staging = Snapshot(spark, folder).restore([ORDERS]).table(ORDERS.staging)
+    delete_range(staging, start, end)
+    return daily_volumes(staging)
+
+
 def _replace_day(snapshot: Snapshot, log: Feed, day: date) -> DataFrame:
     staging = snapshot.restore([log]).table(log.staging)
-    replace_day(staging, clean(log, snapshot.increment(log, day), day), day)
+    replace_day(staging, materialize(clean(log, snapshot.increment(log, day), day)), day)
     return staging.read(*log.columns)

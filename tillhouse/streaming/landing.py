@@ -31,9 +31,11 @@ class LandingZone:
         self._lines.write(landing.select(*LINE_COLUMNS), batch_id)
         self._names.write(self._lines.read([batch_id]).select("file_path", "delivery_id").distinct(), batch_id)
 
-    def next_batch_id(self) -> int:
-        """The id under which a batch job, which has no stream to number its batches, lands next."""
-        return max(self._names.batch_ids(), default=-1) + 1
+    def land_inbox(self, lines: DataFrame) -> int:
+        """Land the new names in a whole inbox, for a zone that no stream feeds; returns the batch id used."""
+        batch_id = max(self._names.batch_ids(), default=-1) + 1
+        self.land(lines.join(self._names.read(), "file_path", "left_anti"), batch_id)
+        return batch_id
 
     def lines(self, after: int | None = None) -> DataFrame:
         """The landed lines, or only those that landed after a batch."""

@@ -5,17 +5,21 @@ every result has come through a restart.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import days_between
 from tillhouse.mart.dimensions import CUSTOMER
-from tillhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, ORDERS
+from tillhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, ORDERS, ddl
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources.snapshot import FIRST_INCREMENT, Snapshot
+from tillhouse.session import concurrently
+from tillhouse.sources.feeds import Landing
+from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, TABLES, Snapshot
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import loading, views
-from tillhouse.streaming.landing import LandingZone
+from tillhouse.streaming.landing import LandingZone, ingest_new_files
 from tillhouse.streaming.replay import replay
 
 WAVES = 2
@@ -29,6 +33,20 @@ def land_new_files(spark: SparkSession, folder: str, waves: int = WAVES) -> Data
     return zone.files()
 
 
+def ingest_order_files(
+    spark: SparkSession, folder: str, waves: int = WAVES, first: date = FIRST_INCREMENT, last: date = LAST_INCREMENT
+) -> DataFrame:
+    """Archive each day's order CSV as Parquet exactly once, uncleaned; returns the archive."""
+    snapshot, scratch = Snapshot(spark, folder), scratch_folder(spark, "ingest")
+    inbox = Landing(spark, f"{scratch}/inbox")
+    days = days_between(first, last)
+    for wave in range(waves):
+        deliveries = {inbox.increment_path(ORDERS, day): snapshot.increment(ORDERS, day) for day in days[wave::waves]}
+        concurrently(spark, (partial(inbox.land, rows, path) for path, rows in deliveries.items()))
+        ingest_new_files(spark, inbox.folder, f"{scratch}/archive", f"{scratch}/checkpoint", TABLES[ORDERS.name])
+    return spark.read.schema(ddl(TABLES[ORDERS.name])).parquet(f"{scratch}/archive")
+
+
 def stream_stage_orders(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Stage arriving order increments, each business key once; returns the rows with the date of their file."""
     warehouse, checkpoint = Warehouse.temporary(spark), scratch_folder(spark, "stage-orders")
