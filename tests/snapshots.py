@@ -77,10 +77,13 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "d_city": [(1, "Ana"), (1, "ana"), (2, None), (chance.choice([9, 9, None]), "Nowhere")],
         "d_item": chance.choice([[(1, "tea"), (4, None), (99, "retired")]] * 3 + [[]]),
         "d_customer": [(1, "Ana", "Ana", 1), (1, "ana", None, 2), (chance.choice([77, 77, None]), "NA", "NA", 3)],
-        "dq_checks_results": [{**(row := _timed(chance, EXPORT_DAYS)), "datetime": row["date_time"]} for _ in range(150)],
+        "dq_checks_results": [
+            {**(row := _timed(chance, EXPORT_DAYS)), "datetime": row["date_time"]} for _ in range(150)
+        ],
     }
     for log in (ORDERS, ACTIVITY):
         export = _log_rows(chance, 700, "k", [*EXPORT_DAYS * 12, FIRST_INCREMENT, FIRST_INCREMENT, INCREMENT_DAYS[2]])
+        export += [{**_timed(chance, EXPORT_DAYS), "id": at, "uniq_id": key} for at, key in ((-1, ""), (-2, "NA"))]
         tables[log.name] = export
         tables[f"{log.name}_inc"] = _increments(chance, export)
     return tables
@@ -110,10 +113,10 @@ def _log_rows(chance: random.Random, count: int, prefix: str, days: list[date])
 
 def _increments(chance: random.Random, export: list[dict]) -> list[dict]:
     """Daily files with late and early rows. Some are absent, and some repeat an earlier key."""
-    export += [{**_timed(chance, EXPORT_DAYS), "id": -number, "uniq_id": key} for number, key in ((1, ""), (2, "NA"))]
     rows = []
     for day in INCREMENT_DAYS:
-        batch = _log_rows(chance, chance.choice([0, *[25] * 6]), f"{day}-", [day + timedelta(lag) for lag in (0, 0, 0, 0, 0, 0, 0, 0, -1, -3, 1)])
+        dates = [day + timedelta(offset) for offset in (*[0] * 8, -1, -3, 1)]
+        batch = _log_rows(chance, chance.choice([0, *[25] * 6]), f"{day}-", dates)
         if batch and chance.random() < 0.4:
             batch.append({**batch[0], "id": 1, "uniq_id": chance.choice(rows[-30:] or export)["uniq_id"]})
         same_day = [row for row in export if row["date_time"] and row["date_time"].date() == day]

@@ -16,8 +16,9 @@ def run(spark, warehouse, monkeypatch):
 
 
 def test_a_day_is_loaded_and_deleted_again(run, warehouse, landing, capsys):
+    content = "id,date_time,item_id\n1,2024-01-03 10:00:00,7\n"
     for feed in DAILY_FEEDS:
-        write_text(f"{landing.folder}/2024-01-03/{feed.name}_inc.csv", "id,date_time,item_id\n1,2024-01-03 10:00:00,7\n")
+        write_text(f"{landing.folder}/2024-01-03/{feed.name}_inc.csv", content)
     assert run("extend-calendar", "2024-01-01", "2024-01-31") == 0
     assert run("daily", landing.folder, "2024-01-03") == 0
     assert "user_order_log 2024-01-03 loaded" in capsys.readouterr().out

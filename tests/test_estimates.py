@@ -34,8 +34,8 @@ def test_distinct_buyers_at_every_level(spark, folder):
     exact |= {(week, None): count for week, count in feed.groupby("week").customer_id.nunique().items()}
     exact |= {(None, item): count for item, count in feed.groupby("item_id").customer_id.nunique().items()}
     exact[None, None] = feed.customer_id.nunique()
-    estimates = {(week, item): count for week, item, count in queries.approx_distinct_customers(spark, folder).collect()}
-    assert_close(estimates, exact, exact)
+    estimates = queries.approx_distinct_customers(spark, folder).collect()
+    assert_close({(week, item): count for week, item, count in estimates}, exact, exact)
 
 
 def test_visitors_shared_by_every_two_weeks(spark, folder):

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import orders, write_text
 from tests.comparing import assert_rows, rows_of
@@ -11,18 +12,22 @@ from tillhouse.schemas import ORDERS, RESEARCH
 from tillhouse.session import session_defaults
 from tillhouse.sources import storage
 from tillhouse.sources.database import Database
-from tillhouse.sources.feeds import MissingFeed, read_feed, write_feed
+from tillhouse.sources.feeds import WHOLE_FILE_BYTES, MissingFeed, read_feed, write_feed
 from tillhouse.staging.cleaning import clean, first_per_key
 
 TROUBLE = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\x00", "\ufeff", "e\u0301", "NA", "\U0001d400"]
 
+whole_or_split = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["read whole", "split"])
 
-def test_any_text_survives_a_round_trip(spark, tmp_path):
+
+@whole_or_split
+def test_any_text_survives_a_round_trip(spark, tmp_path, as_if_large, limit):
     texts = [None, "x" * 100_000, *{"".join(parts) for parts in product(TROUBLE, repeat=3)}]
     feed = orders(spark, *({"uniq_id": text, "first_name": text, "status": text} for text in texts)).drop("id")
     write_feed(feed, str(tmp_path / "feed.csv"))
-    back = read_feed(spark, str(tmp_path / "feed.csv"), ORDERS.columns, null_tokens=())
-    assert rows_of(back, *feed.columns) == rows_of(feed)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        back = read_feed(spark, str(tmp_path / "feed.csv"), ORDERS.columns, null_tokens=(), whole_file_bytes=limit)
+        assert rows_of(back, *feed.columns) == rows_of(feed)
 
 
 def test_extreme_values_survive_a_round_trip(spark, tmp_path):
@@ -46,9 +51,18 @@ def test_columns_bind_by_name_and_unknown_ones_pass_through(landing):
     ]
 
 
-def test_windows_line_ends_are_not_part_of_values(landing):
-    path = write_text(landing.export_path(RESEARCH), 'city_id,segment\r\n1,young\r\n2,"old"\r\n')
-    assert_rows(landing.read(RESEARCH, path), [(1, "young"), (2, "old")])
+@whole_or_split
+def test_windows_line_ends_and_byte_order_marks_are_not_part_of_values(spark, tmp_path, limit):
+    path = write_text(tmp_path / "feed.csv", '\ufeffcity_id,segment\r\n1,young\r\n\r\n2,"old"\r\n')
+    assert_rows(read_feed(spark, path, RESEARCH.columns, whole_file_bytes=limit), [(1, "young"), (2, "old")])
+
+
+@whole_or_split
+def test_parts_with_different_headers_fail_the_read(spark, tmp_path, limit):
+    write_text(tmp_path / "one.csv", "city_id,amount\n1,2\n")
+    write_text(tmp_path / "other.csv", "amount,city_id\n2,1\n")
+    with pytest.raises(Exception, match="header"):
+        read_feed(spark, str(tmp_path), RESEARCH.columns, whole_file_bytes=limit).collect()
 
 
 def test_types_are_inferred_without_a_declaration(spark, tmp_path):
@@ -57,19 +71,22 @@ def test_types_are_inferred_without_a_declaration(spark, tmp_path):
     assert_rows(rows, [(1, 1.5, "x"), (None, None, None)])
 
 
-@pytest.mark.parametrize(("record", "complaint"), [("two,x", "city_id does not fit"), ("1,x,y", "MALFORMED")])
-def test_a_bad_record_fails_the_read(landing, record, complaint):
-    path = write_text(landing.export_path(RESEARCH), f"city_id,segment\n{record}\n")
+@pytest.mark.parametrize(("record", "complaint"), [("two,x", "city_id does not fit"), ("1,x,y", "Malformed")])
+@whole_or_split
+def test_a_bad_record_fails_the_read(spark, tmp_path, record, complaint, limit):
+    # Deliberately corrupted records, made up for the test.
+    path = write_text(tmp_path / "feed.csv", f"city_id,segment\n{record}\n")
     with pytest.raises(Exception, match=complaint):
-        landing.read(RESEARCH, path).collect()
+        read_feed(spark, path, RESEARCH.columns, whole_file_bytes=limit).collect()
 
 
-def test_without_ids_the_first_row_in_the_file_wins_across_splits(spark, tmp_path):
+@pytest.mark.parametrize(("multiline", "tasks"), [(False, 11), (True, 2)])
+def test_without_ids_the_first_row_in_the_file_wins_across_splits(spark, tmp_path, as_if_large, multiline, tasks):
     records = [f"k{number % 50},{number}" for number in range(2000)]
     path = write_text(tmp_path / "feed.csv", "\n".join(["uniq_id,quantity", *records]))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_feed(spark, path, ORDERS.columns, multiline=False)
-        assert rows.rdd.getNumPartitions() > 10
+        rows = read_feed(spark, path, ORDERS.columns, multiline=multiline, whole_file_bytes=0)
+        assert rows.select(F.spark_partition_id()).distinct().count() >= tasks
         assert_rows(first_per_key(rows).select("quantity"), zip(range(50)))
 
 
@@ -112,3 +129,16 @@ def test_a_database_table_is_created_and_then_appended_to_by_name(spark):
     assert database.append(first, "orders") == 2
     assert database.append(second.select(*reversed(second.columns)), "orders") == 1
     assert rows_of(database.read("orders", split_by="item_id")) == rows_of(first.union(second))
+
+
+def test_a_task_that_commits_twice_doubles_no_database_row(spark, monkeypatch):
+    write, repeats = Database._write, [1]
+
+    def write_with_a_repeated_task(database, rows, table, mode):
+        write(database, rows.union(rows.limit(repeats.pop())) if mode == "append" and repeats else rows, table, mode)
+
+    monkeypatch.setattr(Database, "_write", write_with_a_repeated_task)
+    database, batch = Database.configured(spark), orders(spark, {}, {})
+    assert database.append(batch, "orders") == 2
+    assert not repeats
+    assert rows_of(database.read("orders", split_by="id")) == rows_of(batch)

@@ -32,7 +32,9 @@ wiped later,2024-01-03 10:00:00,3,Cy,3,30,5
 INCREMENTS = {
     date(2024, 1, 1): "a,2024-01-01 11:00:00,4,Di,1,10,5\nahead,2024-01-03 11:00:00,5,Ed,1,50,5\n",
     date(2024, 1, 2): "wiped later,2024-01-02 11:00:00,6,Flo,6,60,5\n",
-    date(2024, 1, 3): "ahead,2024-01-03 12:00:00,4,Dinah,9,10,7\n,2024-01-01 12:00:00,7,Gus,7,10,5\nlate,,8,Hal,1,10,5\n",
+    date(2024, 1, 3): (
+        "ahead,2024-01-03 12:00:00,4,Dinah,9,10,7\n,2024-01-01 12:00:00,7,Gus,7,10,5\nlate,,8,Hal,1,10,5\n"
+    ),
 }
 COMPARED = [*(feed.staging for feed in DAILY_FEEDS), CITIES, ITEMS, CUSTOMERS, SALES, RETENTION]
 
@@ -160,7 +162,8 @@ def test_shop_files_reach_the_mart_once_across_runs_and_stops(spark, warehouse,
     assert shops.run_shop_files(warehouse, zone, lines(spark, *monday, *wednesday))[ORDERS.name] == 1
     assert not any(shops.run_shop_files(warehouse, zone, lines(spark, *monday, *wednesday)).values())
 
-    assert_rows(warehouse.table(ORDERS.staging).read("uniq_id", "customer_id"), [("a", 1), (None, 2), (None, 3), ("c", 1)])
+    staged = warehouse.table(ORDERS.staging).read("uniq_id", "customer_id")
+    assert_rows(staged, [("a", 1), (None, 2), (None, 3), ("c", 1)])
     assert_rows(warehouse.table(RESEARCH.staging).read("amount", "business_date"), [(1, FIRST)] * 2)
     assert_rows(warehouse.table(QUARANTINE).read("line_no", "line_text"), [(4, "b,soon")])
     assert_rows(warehouse.table(CUSTOMERS).read("customer_id"), zip([1, 2, 3]))

@@ -33,6 +33,10 @@ def between(rows, start, end):
     return rows[(rows.date_time >= start) & (rows.date_time < end)]
 
 
+def squared_error(guesses, actual) -> float:
+    return ((guesses - actual) ** 2).sum()
+
+
 def area_under_roc(outcomes, scores) -> float:
     ranks, hits = pd.Series(np.asarray(scores)).rank().to_numpy(), np.asarray(outcomes)
     return (ranks[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
@@ -62,7 +66,8 @@ def test_predicted_spending_beats_repeating_the_last_four_weeks(spark, folder):
 
     logs = np.log1p(result.astype(float))
     assert (result.predicted_spend >= 0).all()
-    assert ((logs.predicted_spend - logs.actual_spend) ** 2).mean() < ((logs.previous_spend - logs.actual_spend) ** 2).mean()
+    actual = logs.actual_spend
+    assert squared_error(logs.predicted_spend, actual) < squared_error(logs.previous_spend, actual)
 
 
 def test_segments_are_tighter_than_spending_quintiles(spark, folder):
@@ -101,7 +106,8 @@ def test_recommendations_hit_more_customers_than_bestsellers(spark, folder):
     earlier = bought[bought.date_time < CUTOFF]
     owned = earlier.groupby("customer_id").item_id.agg(set)
     later = bought[bought.date_time >= CUTOFF].groupby("customer_id").item_id.agg(set).to_dict()
-    bestsellers = list(earlier.groupby("item_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = earlier.groupby("item_id").customer_id.nunique()
+    bestsellers = list(buyers.sort_values(ascending=False, kind="stable").index)
 
     assert set(result.customer_id) == set(owned.index)
     hits = baseline_hits = 0
@@ -133,8 +139,8 @@ def test_demand_forecasts_beat_repeating_last_week(spark, folder):
     assert len(result) == 7 * sold[sold.date_time < days.min()].item_id.nunique()
     assert (result.actual_units == units_on(days)).all()
     assert (result.predicted_units >= 0).all()
-    errors = [((guess - result.actual_units) ** 2).sum() for guess in (result.predicted_units, units_on(days - 7 * DAY))]
-    assert errors[0] < errors[1]
+    actual = result.actual_units
+    assert squared_error(result.predicted_units, actual) < squared_error(units_on(days - 7 * DAY), actual)
 
 
 @pytest.mark.parametrize(
@@ -148,7 +154,7 @@ def test_demand_forecasts_beat_repeating_last_week(spark, folder):
     ],
     ids=["churn", "value", "refunds", "recommendations", "demand"],
 )
-def test_rows_from_the_cutoff_on_change_no_prediction(spark, awkward_snapshot, tmp_path, model, cutoff, keys, prediction):
+def test_later_rows_change_no_prediction(spark, awkward_snapshot, tmp_path, model, cutoff, keys, prediction):
     tables = awkward_tables(seed=1)
     midnight = datetime.combine(cutoff, datetime.min.time())
     for log in ("user_order_log", "user_activity_log"):

@@ -102,7 +102,9 @@ def test_points_are_counted_once_per_interval_with_both_bounds_included(spark):
         slot_minutes=7,
         inside=F.count("at"),
     )
-    expected = [(key, start, end, sum(own == key and start <= at <= end for own, at in points)) for key, start, end in spans]
+    expected = [
+        (key, start, end, sum(own == key and start <= at <= end for own, at in points)) for key, start, end in spans
+    ]
     assert_rows(result, expected)
 
 

@@ -67,7 +67,7 @@ def test_retention_needs_no_join(staging, plan_of):
     assert "Expand" not in plan
 
 
-def test_a_small_price_list_is_looked_up_without_shuffling_orders(spark, staging, awkward_snapshot, as_if_large, plan_of):
+def test_a_small_price_list_is_broadcast(spark, staging, awkward_snapshot, as_if_large, plan_of):
     plan = plan_of(prices.audit_payments(staging.read(), Snapshot(spark, awkward_snapshot).export(PRICES)))
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan

@@ -14,7 +14,8 @@ SOUTH = "south/2025-01-28user_order_log.csv"
 
 def test_every_record_is_accepted_or_rejected_with_a_reason(spark):
     north = 'quantity,uniq_id,promo,quantity\ntwo,a\n1,a,"x,1",9\n\n2,a\n"3,b\n4,c,,,surplus\n5\n6,NA\nquantity,uniq_id'
-    parsed = parse_files(lines(spark, (NORTH, north), (SOUTH, "status,quantity\n,7\n,7"), (NORTH, "quantity\n8")), ORDERS)
+    files = lines(spark, (NORTH, north), (SOUTH, "status,quantity\n,7\n,7"), (NORTH, "quantity\n8"))
+    parsed = parse_files(files, ORDERS)
 
     assert_rows(
         parsed.rejected().select("line_no", "reason"),
@@ -60,7 +61,8 @@ def test_drift_is_reported_for_every_delivery(spark):
     declared = ",".join(["id", *ORDERS.columns])
     drifted = declared.replace("id,uniq_id,date_time", 'date_time,"z,1",uniq_id,a') + "\n1\n\n2"
     drift = header_drift(lines(spark, (NORTH, declared), (NORTH, drifted), (NORTH, "")), ORDERS)
-    assert_rows(drift.drop("file_path"), [(1, "", "", False, 0), (2, "id", "z,1,a", True, 2), (3, declared, "", False, 0)])
+    expected = [(1, "", "", False, 0), (2, "id", "z,1,a", True, 2), (3, declared, "", False, 0)]
+    assert_rows(drift.drop("file_path"), expected)
 
 
 def test_real_files_are_numbered_in_order_across_splits(spark, tmp_path):

@@ -18,7 +18,8 @@ STAGED = {"before": "2024-01-02 23:59:59", "midnight": "2024-01-03", "evening":
 
 
 def batch(spark, times: dict, day: date | None = DAY, **values):
-    return clean(ORDERS, orders(spark, *({"uniq_id": key, "date_time": at, **values} for key, at in times.items())), day)
+    rows = ({"uniq_id": key, "date_time": moment, **values} for key, moment in times.items())
+    return clean(ORDERS, orders(spark, *rows), day)
 
 
 @pytest.fixture

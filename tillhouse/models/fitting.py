@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,5 +43,6 @@ def _training(examples: DataFrame, features: Features, label: Column) -> DataFra
     return examples.select(as_vector(features).alias("features"), label.cast("double").alias("label"))
 
 
-def _linear(features: Features, weights, intercept: float) -> Column:
-    return sum((feature * float(weight) for feature, weight in zip(features.values(), weights.toArray())), F.lit(intercept))
+def _linear(features: Features, weights: Vector, intercept: float) -> Column:
+    terms = (feature * weight for feature, weight in zip(features.values(), weights.toArray().tolist()))
+    return sum(terms, F.lit(intercept))

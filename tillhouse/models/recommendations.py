@@ -66,7 +66,8 @@ def recommend_items(orders: DataFrame, cutoff: date, count: int = 10) -> DataFra
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each item's share of all customer-item pairs, and its ``rank`` from 0."""
     ranked = with_preceding(owned.groupBy("item_id").count(), [], [F.desc("count"), "item_id"], rank=total(F.lit(1)))
-    return materialize(ranked.select("item_id", "rank", F.try_divide("count", F.lit(owned.count())).alias("popularity")))
+    share = F.try_divide("count", F.lit(owned.count()))
+    return materialize(ranked.select("item_id", "rank", share.alias("popularity")))
 
 
 def _affinities(steps: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.daily import RunReport, rebuild_facts
 from tillhouse.schemas import DAILY_FEEDS, ORDERS, STAGING, Feed, TableSpec
 from tillhouse.scratch import materialize
-from tillhouse.session import concurrently, report_frame
+from tillhouse.session import concurrently, concurrently_by_name, report_frame
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.staging.cleaning import clean_batches, with_defaults
@@ -46,8 +46,9 @@ def run_backfill(
         return RunReport(loads, {})
 
     tables = {feed: warehouse.table(feed.staging) for feed in DAILY_FEEDS}
-    reads = (partial(_read_batches, landing, feed, table, days) for feed, table in tables.items())
-    batches = dict(zip(tables, concurrently(spark, reads)))
+    batches = concurrently_by_name(
+        spark, {feed: partial(_read_batches, landing, feed, table, days) for feed, table in tables.items()}
+    )
     if not loads:
         plans = (partial(plan_days, tables[feed], batches[feed], days, empty_clears=False) for feed in tables)
         loads = sorted(load for plan in concurrently(spark, plans) for load in plan)
@@ -56,8 +57,9 @@ def run_backfill(
 
     # Dimensions come first: they need the staged rows that later days are about to remove.
     orders = _orders_as_first_seen(tables[ORDERS], batches[ORDERS], loaded_days(plan[ORDERS]), first)
-    extensions = {each.spec.name: partial(extend_dimension_by_day, warehouse, each, orders) for each in ORDER_DIMENSIONS}
-    mart_rows = dict(zip(extensions, concurrently(spark, extensions.values())))
+    mart_rows = concurrently_by_name(
+        spark, {each.spec.name: partial(extend_dimension_by_day, warehouse, each, orders) for each in ORDER_DIMENSIONS}
+    )
     concurrently(spark, (partial(apply_days, tables[feed], batches[feed], plan[feed]) for feed in tables))
     mart_rows |= rebuild_facts(warehouse, last)
     _record(journal, run_id, loads, finished=True)

@@ -15,7 +15,7 @@ from tillhouse.mart.retention import customer_retention, store_retention
 from tillhouse.mart.sales import sales_of_day
 from tillhouse.schemas import CALENDAR, DAILY_FEEDS, ORDERS, RETENTION, SALES, Feed
 from tillhouse.scratch import materialize
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, concurrently_by_name
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.cleaning import clean
@@ -60,8 +60,7 @@ def refresh_mart(warehouse: Warehouse, day: date) -> dict[str, int]:
     """Extend the dimensions from all staged orders, then rebuild the facts; returns the rows written per table."""
     orders = warehouse.table(ORDERS.staging).read()
     extensions = {each.spec.name: partial(extend_dimension, warehouse, each, orders, day) for each in ORDER_DIMENSIONS}
-    added = concurrently(warehouse.spark, extensions.values())
-    return dict(zip(extensions, added)) | rebuild_facts(warehouse, day)
+    return concurrently_by_name(warehouse.spark, extensions) | rebuild_facts(warehouse, day)
 
 
 def rebuild_facts(warehouse: Warehouse, day: date) -> dict[str, int]:
@@ -72,4 +71,4 @@ def rebuild_facts(warehouse: Warehouse, day: date) -> dict[str, int]:
         SALES.name: partial(warehouse.table(SALES).overwrite, sales),
         RETENTION.name: partial(store_retention, warehouse, customer_retention(staging.read(), day)),
     }
-    return dict(zip(rebuilds, concurrently(warehouse.spark, rebuilds.values())))
+    return concurrently_by_name(warehouse.spark, rebuilds)

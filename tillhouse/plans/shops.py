@@ -18,7 +18,7 @@ from tillhouse.plans.daily import refresh_mart
 from tillhouse.quality import checks
 from tillhouse.quality.audit import log_checks
 from tillhouse.schemas import CALENDAR, DAILY_FEEDS, FEEDS, LOGS, STAGING, TableSpec
-from tillhouse.session import concurrently, one_row
+from tillhouse.session import concurrently_by_name, one_row
 from tillhouse.sources.shop_files import QUARANTINE, ParsedFiles, file_date, parse_files
 from tillhouse.sources.warehouse import Warehouse, distinct_days
 from tillhouse.staging.cleaning import with_load_dates
@@ -39,11 +39,11 @@ def run_shop_files(warehouse: Warehouse, zone: LandingZone, arrivals: DataFrame)
     done, day = progress.read().agg(F.max("batch_id"), F.max("business_date")).first()
     lines = zone.lines(after=done)
 
-    parsed = dict(zip(FEEDS, concurrently(spark, (partial(parse_files, lines, feed) for feed in FEEDS))))
+    parsed = concurrently_by_name(spark, {feed: partial(parse_files, lines, feed) for feed in FEEDS})
     rejected = stack(files.rejected() for files in parsed.values())
     writes = {feed.name: partial(_stage, warehouse, files) for feed, files in parsed.items()}
     writes[QUARANTINE.name] = partial(warehouse.table(QUARANTINE).append_missing, rejected, ["file_path", "line_no"])
-    written = dict(zip(writes, concurrently(spark, writes.values())))
+    written = concurrently_by_name(spark, writes)
 
     if days := sorted(distinct_days(lines.select(file_date().alias("day")), "day") - {None}):
         day = max(days[-1], day or date.min)

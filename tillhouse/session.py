@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import Columns, ddl
 
+Name = TypeVar("Name")
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -69,6 +71,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [action.result() for action in running]
 
 
+def concurrently_by_name(spark: SparkSession, actions: Mapping[Name, Callable[[], Any]]) -> dict[Name, Any]:
+    """``concurrently`` for named actions; returns each result under its action's name."""
+    return dict(zip(actions, concurrently(spark, actions.values())))
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row without columns, from which to select constants and generated rows."""
     return spark.range(0, 1, numPartitions=1).select()

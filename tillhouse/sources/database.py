@@ -2,15 +2,16 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 ROWS_PER_REQUEST = 10_000
+LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -35,24 +36,55 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def append(self, rows: DataFrame, table: str) -> int:
-        """Append by column name, creating the table if absent; returns the rows written.
+        """Append all rows or none, by column name, creating the table if absent; returns the rows written.
 
-        Each partition is one transaction. The partitions are checkpointed first, so a retried task sends the very
-        rows whose transaction was rolled back.
+        Each task commits on its own, and one that is lost just after its commit is run again. Tasks therefore fill
+        a load table. Once that holds exactly the batch, a single statement moves it into the target.
         """
-        batch = materialize(rows.repartition(self.connections, *rows.columns))
-        writer = batch.write.option("batchsize", ROWS_PER_REQUEST)
-        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
-        return batch.count()
+        batch = materialize(rows.repartition(self.connections))
+        size = batch.count()
+        load = f"{table}_{uuid.uuid4().hex[:12]}"
+        columns = ", ".join(map(self._quoted, batch.columns))
+        self._write(batch.limit(0), table, "ignore")
+        self._write(batch.limit(0), load, "errorifexists")
+        try:
+            for _ in range(LOAD_ATTEMPTS):
+                self._write(batch, load, "append")
+                if self._query(f"SELECT COUNT(*) AS loaded FROM {load}")[0] == size:
+                    self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {load}")
+                    return size
+                self._execute(f"DELETE FROM {load}")
+        finally:
+            self._execute(f"DROP TABLE {load}")
+        raise RuntimeError(f"Repeated tasks spoiled all {LOAD_ATTEMPTS} attempts to load {table}")
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """All rows of the table, fetched in parallel by ranges of the integer column ``split_by``."""
-        low, high = self._reader(table).load().agg(F.min(split_by), F.max(split_by)).first()
+        column = self._quoted(split_by)
+        low, high = self._query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
         if low == high:
-            return self._reader(table).load()
+            return self._reader().load(dbtable=table)
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return self._reader(table).load(**ranges, numPartitions=self.connections)
+        return self._reader().load(dbtable=table, numPartitions=self.connections, **ranges)
 
-    def _reader(self, table: str) -> DataFrameReader:
-        options = {"url": self.url, "dbtable": table, "fetchsize": ROWS_PER_REQUEST, "preferTimestampNTZ": True}
-        return self.spark.read.format("jdbc").options(**{**options, **self.properties})
+    def _reader(self) -> DataFrameReader:
+        options = {"url": self.url, "fetchsize": ROWS_PER_REQUEST, "preferTimestampNTZ": True, **self.properties}
+        return self.spark.read.format("jdbc").options(**options)
+
+    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+        rows.write.option("batchsize", ROWS_PER_REQUEST).jdbc(self.url, table, mode, dict(self.properties))
+
+    def _query(self, statement: str) -> tuple:
+        """The one row of an aggregate that the database computes itself."""
+        return self._reader().load(query=statement).first()
+
+    def _execute(self, statement: str) -> None:
+        """Run a statement without a result, which Spark's JDBC source cannot, in its own transaction."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
+
+    def _quoted(self, name: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(name)

@@ -11,6 +11,7 @@ from tillhouse.functions.csv_text import NULL_TOKENS, narrowest_type, parse_cell
 from tillhouse.operators.constraints import refuse_unless
 from tillhouse.schemas import Columns, Feed
 from tillhouse.sources import storage
+from tillhouse.sources.large_csv import POSITION, position, read_records
 
 # Quotes are doubled rather than escaped with a backslash, and no value is trimmed.
 CSV_DIALECT = {
@@ -21,8 +22,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Where a row stands in a feed that has no ``id``: its part, the split of that part and its place in the split.
-POSITION = ("_part", "_split", "_row")
+# The largest file that one task may read whole.
+WHOLE_FILE_BYTES = 2**30
 
 # Naming a null marker that no feed uses makes Spark keep quoted empty text apart from an absent value.
 _UNUSED_MARKER = "\ufdd0"
@@ -45,23 +46,29 @@ def read_feed(
     *,
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = True,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read a feed by column name. Without declared ``columns`` the types are inferred.
 
     Declared columns are typed, and a value that does not fit fails the read. Other columns stay text, and absent
-    ones stay absent. A keyed feed without ``id`` also gets the ``POSITION`` columns. If no value holds a line
-    break, ``multiline=False`` lets Spark split one large file between tasks.
+    ones stay absent. A keyed feed without ``id`` also gets the ``POSITION`` columns, which give its file order.
+
+    A file above ``whole_file_bytes`` is shared between tasks. That takes a sort of its lines, unless
+    ``multiline=False`` promises that no value holds a line break.
     """
     reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
     raw = reader.csv(path, nullValue=_UNUSED_MARKER)
-    texts = {name: F.when(~_named(name).isin(*null_tokens, _UNUSED_MARKER), _named(name)) for name in raw.columns}
+    header = raw.columns
+    if multiline and storage.holds_file_above(spark, path, whole_file_bytes):
+        raw = read_records(spark, path, header)
+    else:
+        raw = raw.select("*", *position())
+
+    texts = {name: F.when(~_named(name).isin(*null_tokens, _UNUSED_MARKER), _named(name)) for name in header}
     if columns is None:
-        columns = dict(zip(texts, raw.agg(*map(narrowest_type, texts.values())).first()))
-    selected = [_typed(name, text, columns.get(name, "string")).alias(name) for name, text in texts.items()]
-    if "uniq_id" in raw.columns and "id" not in raw.columns:
-        place = (F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-        selected += [value.alias(name) for name, value in zip(POSITION, place)]
-    return raw.select(*selected)
+        columns = dict(zip(header, raw.agg(*map(narrowest_type, texts.values())).first()))
+    typed = [_typed(name, text, columns.get(name, "string")).alias(name) for name, text in texts.items()]
+    return raw.select(*typed, *(POSITION if "uniq_id" in header and "id" not in header else ()))
 
 
 def fold_extras(rows: DataFrame, known: Sequence[str]) -> DataFrame:
@@ -98,7 +105,7 @@ class Landing:
 
     def arrived(self, path: str) -> bool:
         """Whether there is at least a header to read."""
-        return storage.has_bytes(self.spark, path)
+        return storage.total_bytes(self.spark, path) > 0
 
     def read(self, feed: Feed, path: str) -> DataFrame:
         """The typed rows of one delivery, with undeclared columns in ``extras``."""

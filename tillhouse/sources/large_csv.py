@@ -1,0 +1,63 @@
+"""Reading a huge CSV file in parallel although its values may hold line breaks.
+
+Spark gives such a file to a single task, since a split cannot tell whether it starts inside quotes. A running count
+of quotes can: a line starts a record exactly if an even number of them stands before it.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.functions.csv_text import split_fields, unquote
+from tillhouse.operators.constraints import refuse_unless
+from tillhouse.operators.skew import total, with_preceding
+
+# Where a row stands in a feed: its part file, the split of that file and its place in the split.
+POSITION = ("_part", "_split", "_row")
+
+
+def position() -> list[Column]:
+    """The ``POSITION`` columns. Select them straight from a file scan, before any shuffle."""
+    place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    return [value.alias(name) for name, value in zip(POSITION, place)]
+
+
+def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """The records below each part's header, as text columns and their ``POSITION``.
+
+    A record with broken quoting or the wrong number of fields fails the read, and so does another header.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = with_preceding(
+        spark.read.text(path, lineSep="\n").select("value", *position()),
+        ["_part"],
+        ["_split", "_row"],
+        lines_before=total(F.lit(1)),
+        quotes_before=total(quotes),
+    )
+    starts = F.col("quotes_before") % 2 == 0
+    whole = starts & (quotes % 2 == 0)
+    records = lines.where(whole).unionByName(_rejoined(lines.where(~whole), starts))
+
+    text = F.regexp_replace("value", r"\r\z", "")
+    records = records.where(text != "").withColumn("fields", split_fields(text))
+    cells = F.transform("fields", lambda field: F.when(field != "", unquote(field)))
+    is_header = F.col("lines_before") == 0
+    if other := records.where(is_header & ~cells.eqNullSafe(F.lit(list(header)))).first():
+        raise ValueError(f"{other['_part']} has the header {other.value}, unlike the feed's other parts")
+
+    complete = F.size("fields").eqNullSafe(len(header))
+    checked = refuse_unless(complete, F.col("value"), cells, "Malformed CSV record")
+    columns = (F.col("cells")[place].alias(name) for place, name in enumerate(header))
+    return records.where(~is_header).withColumn("cells", checked).select(*columns, *POSITION)
+
+
+def _rejoined(pieces: DataFrame, starts: Column) -> DataFrame:
+    """Put the lines of each record that spans several together again, in the place of the first."""
+    numbered = with_preceding(pieces, ["_part"], ["lines_before"], started=total(starts.cast("int")))
+    in_order = F.sort_array(F.collect_list(F.struct("lines_before", "quotes_before", "_split", "_row", "value")))
+    records = numbered.groupBy("_part", F.col("started") + starts.cast("int")).agg(
+        in_order[0].withField("value", F.array_join(in_order["value"], "\n")).alias("record")
+    )
+    return records.select("_part", "record.*")

@@ -4,7 +4,7 @@ Files are handled as a table of lines (``schemas.LINE_COLUMNS``) and named ``<sh
 files are parsed in one pass, and a long file is spread over many tasks like any other rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +16,7 @@ from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.skew import total, with_group_totals, with_preceding
 from tillhouse.schemas import LINE_COLUMNS, STAGING, Feed, TableSpec
 from tillhouse.scratch import materialize
+from tillhouse.sources.large_csv import position
 
 QUARANTINE = TableSpec(
     STAGING,
@@ -27,17 +28,13 @@ QUARANTINE = TableSpec(
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<shop>/*.csv`` as numbered lines. A file's modification time is its delivery id."""
     text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    # Spark reports paths as URIs, in which a plus sign stands for itself.
-    address = F.replace(F.substring_index("_metadata.file_path", "/", -2), F.lit("+"), F.lit("%2B"))
-    lines = text.select(
-        F.unix_millis("_metadata.file_modification_time").alias("delivery_id"),
-        F.url_decode(address).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        F.col("value").alias("line_text"),
+    delivery = F.unix_millis("_metadata.file_modification_time").alias("delivery_id")
+    lines = with_preceding(
+        text.select("value", delivery, *position()), ["_part"], ["_split", "_row"], lines_before=total(F.lit(1))
     )
-    numbered = with_preceding(lines, ["file_path"], ["split", "row"], above=total(F.lit(1)))
-    return numbered.withColumn("line_no", F.col("above") + 1).select(*LINE_COLUMNS)
+    # Spark reports paths as URIs, in which a plus sign stands for itself.
+    address = F.replace(F.substring_index("_part", "/", -2), F.lit("+"), F.lit("%2B"))
+    return lines.select("delivery_id", F.url_decode(address), F.col("lines_before") + 1, "value").toDF(*LINE_COLUMNS)
 
 
 def is_file_of(feed: Feed, day: date | None = None) -> Column:
@@ -81,23 +78,28 @@ def parse_files(lines: DataFrame, feed: Feed, day: date | None = None) -> Parsed
     Columns bind by exact name, the first if a name is repeated. Absent columns and missing trailing fields are
     null, or the feed's default for an absent column. Columns that the feed does not declare go to ``extras``.
     """
-    records = _with_header(lines.where(is_file_of(feed, day))).where(F.col("is_record"))
-    texts = {name: F.col(f"{name}_text") for name in feed.columns}
-    records = records.withColumns({f"{name}_text": _text_of(name, feed.defaults.get(name)) for name in texts})
-    records = records.withColumns({name: parse_cell(texts[name], kind) for name, kind in feed.columns.items()})
-
-    reason = F.when(F.isnull("fields"), "broken quoting").when(F.size("fields") > F.size("names"), "surplus fields")
+    declared = F.lit(list(feed.columns))
+    records = _with_header(
+        lines.where(is_file_of(feed, day)),
+        places=lambda names: _places(declared, names),
+        unknown=lambda names: F.array_except(names, F.array_append(declared, "id")),
+    ).where("is_record")
+
+    places = {name: F.col("places")[number] for number, name in enumerate(feed.columns)}
+    texts = {name: F.get("cells", place) for name, place in places.items()}
+    texts |= {name: F.when(places[name] < 0, value).otherwise(texts[name]) for name, value in feed.defaults.items()}
+    reason = F.when(F.isnull("cells"), "broken quoting").when(F.size("cells") > F.size("names"), "surplus fields")
     for name, kind in feed.columns.items():
         if kind != "string":
             reason = reason.when(texts[name].isNotNull() & F.isnull(name), f"{name} does not fit {kind}")
-    unknown = F.array_except("names", F.lit(["id", *feed.columns]))
-    extras = F.map_from_arrays(unknown, F.transform(unknown, lambda name: cell_text(_field(name))))
+    extras = F.transform(_places(F.col("unknown"), F.col("names")), lambda place: F.get("cells", place))
 
-    parsed = records.withColumn("reason", reason).select(
+    typed = records.withColumns({name: parse_cell(texts[name], kind) for name, kind in feed.columns.items()})
+    parsed = typed.withColumn("reason", reason).select(
         "file_path",
         "line_no",
         *feed.columns,
-        F.when(F.size(unknown) > 0, extras).alias("extras"),
+        F.when(F.size("unknown") > 0, F.map_from_arrays("unknown", extras)).alias("extras"),
         F.array_contains("names", "uniq_id").alias("keyed"),
         "reason",
         F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
@@ -109,10 +111,11 @@ def infer_types(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The narrowest of bigint, double and string that holds every value of each column of each feed."""
     feed_name = F.coalesce(*(F.when(is_file_of(feed), feed.name) for feed in feeds))
     headed = _with_header(lines.where(feed_name.isNotNull()))
-    readable = F.col("is_record") & F.isnotnull("fields") & (F.size("fields") <= F.size("names"))
+    readable = F.col("is_record") & F.isnotnull("cells") & (F.size("cells") <= F.size("names"))
     # Unreadable lines and the header stay, without values, so that a column of a header-only file is listed.
     cells = headed.withColumn("counts", readable).withColumn("column_name", F.explode(F.array_distinct("names")))
-    cells = cells.withColumn("text", F.when(F.col("counts"), cell_text(_field(F.col("column_name")))))
+    text = F.get("cells", _place(F.col("column_name"), F.col("names")))
+    cells = cells.withColumn("text", F.when(F.col("counts"), text))
     return cells.groupBy(feed_name.alias("feed"), "column_name").agg(
         narrowest_type(F.col("text")).alias("inferred_type"),
         F.count("text").alias("value_count"),
@@ -140,28 +143,33 @@ def header_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _with_header(lines: DataFrame) -> DataFrame:
-    """The lines of each path's first delivery, split into ``fields``, beside the header's ``names``."""
+def _with_header(lines: DataFrame, **layout: Callable[[Column], Column]) -> DataFrame:
+    """The lines of each path's first delivery as ``cells`` of text, beside the header's ``names``.
+
+    ``layout`` derives further columns from the names, once per file.
+    """
     first = F.min(F.struct("delivery_id", "line_no", "line_text"))
+    names = header_names(first["line_text"])
     headed = with_group_totals(
         lines.select(*LINE_COLUMNS),
         ["file_path"],
         first_delivery=first["delivery_id"],
         header_no=first["line_no"],
-        names=header_names(first["line_text"]),
+        names=names,
+        **{name: derive(names) for name, derive in layout.items()},
     )
     return headed.where(F.col("delivery_id") == F.col("first_delivery")).withColumns(
         {
             "is_record": (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != ""),
-            "fields": split_fields(F.col("line_text")),
+            "cells": F.transform(split_fields(F.col("line_text")), cell_text),
         }
     )
 
 
-def _field(name: Column) -> Column:
-    return F.get("fields", (F.array_position("names", name) - 1).cast("int"))
+def _places(wanted: Column, names: Column) -> Column:
+    """Where each wanted name first stands in the header, counted from 0; -1 if it is absent."""
+    return F.transform(wanted, lambda name: _place(name, names))
 
 
-def _text_of(name: str, default: str | None) -> Column:
-    text = cell_text(_field(F.lit(name)))
-    return text if default is None else F.when(F.array_contains("names", name), text).otherwise(default)
+def _place(name: Column, names: Column) -> Column:
+    return F.array_position(names, name).cast("int") - 1

@@ -5,17 +5,20 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder; 0 if it is absent."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def has_bytes(spark: SparkSession, path: str) -> bool:
-    """Whether the path is a non-empty file, or a folder that holds one."""
-    system, location = _locate(spark, path)
-    return system.exists(location) and system.getContentSummary(location).getLength() > 0
+def holds_file_above(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the path is a file of more than ``size`` bytes, or a folder that holds one."""
+    if total_bytes(spark, path) <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

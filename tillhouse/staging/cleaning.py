@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_date
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import Feed
-from tillhouse.sources.feeds import POSITION
+from tillhouse.sources.large_csv import POSITION
 
 FILE_ORDER = ("id", *POSITION)
 
