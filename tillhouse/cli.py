@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, so that any scheduler can run them. Exit status 1 means a failed check."""
+"""The command line: one subcommand per job, so that any scheduler can run them. Exit status 3 means a failed check."""
 
 import argparse
 import inspect
@@ -25,7 +25,7 @@ from tillhouse.streaming.landing import LandingZone
 
 Options = argparse.Namespace
 
-CHECK_FAILED = 1
+CHECK_FAILED = 3
 ROWS_SHOWN = 50
 
 

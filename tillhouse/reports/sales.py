@@ -11,7 +11,6 @@ from tillhouse.functions.orders import is_refund, is_shipped, signed_amount
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.operators.temporal import asof_join
 from tillhouse.schemas import MART, TOTAL, TableSpec
-from tillhouse.scratch import materialize
 
 SALES_CUBE = TableSpec(
     MART,
@@ -103,11 +102,10 @@ def item_refund_rates(orders: DataFrame) -> DataFrame:
 def match_refunds(orders: DataFrame) -> DataFrame:
     """Each refund with the customer's latest sale of the item at or before it; nulls if there is none."""
     pair = ["customer_id", "item_id"]
-    lines = materialize(orders.select(*pair, "date_time", "id", "uniq_id", "payment_amount", "status"))
-    refunds = lines.where(is_refund()).select(
+    refunds = orders.where(is_refund()).select(
         *pair, "date_time", F.col("uniq_id").alias("refund_key"), F.col("payment_amount").alias("refund_amount")
     )
-    sales = lines.where(is_shipped()).select(
+    sales = orders.where(is_shipped()).select(
         *pair,
         "date_time",
         "id",
@@ -115,9 +113,7 @@ def match_refunds(orders: DataFrame) -> DataFrame:
         F.col("date_time").alias("sale_time"),
         F.col("payment_amount").alias("sale_amount"),
     )
-    # Most pairs never see a refund, so their sales need not be sorted.
-    contested = sales.join(refunds.select(*pair).distinct(), pair, "left_semi")
-    return asof_join(refunds, contested, pair, "date_time", tiebreak=["id"]).select(
+    return asof_join(refunds, sales, pair, "date_time", tiebreak=["id"]).select(
         "refund_key",
         *pair,
         "refund_amount",
