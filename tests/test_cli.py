@@ -35,6 +35,15 @@ def test_failed_checks_set_the_exit_status_and_can_be_listed(run, landing, capsy
     assert capsys.readouterr().out.count("file_sensor") == len(DAILY_FEEDS)
 
 
+def test_arriving_csv_files_are_streamed_into_staging(run, warehouse, tmp_path):
+    header = ",".join(["id", *ORDERS.columns, "business_date"])
+    for day, key in (("2024-01-03", "a"), ("2024-01-04", "b")):
+        records = [",".join([str(number), name, *[""] * 11, day]) for number, name in enumerate(["a", key])]
+        write_text(tmp_path / "inboxes" / "user_order_log_inc" / f"{day}.csv", "\n".join([header, *records]))
+        assert run("stream", "stage-orders", str(tmp_path / "inboxes"), str(tmp_path / "state"), "--csv") == 0
+    assert_rows(warehouse.table(ORDERS.staging).read("uniq_id"), [("a",), ("b",)])
+
+
 def test_a_query_result_is_written_as_parquet(run, spark, awkward_snapshot, tmp_path):
     assert run("query", "order_log_profile", awkward_snapshot, "--output", str(tmp_path / "profile")) == 0
     assert_rows(spark.read.parquet(str(tmp_path / "profile")).select("column_name"), zip(["id", *ORDERS.columns]))

@@ -43,8 +43,8 @@ def test_extreme_values_survive_a_round_trip(spark, tmp_path):
 
 
 def test_columns_bind_by_name_and_unknown_ones_pass_through(landing):
-    path = write_text(landing.export_path(RESEARCH), "amount,promo.code,city_id,id\n1.005,X1,3.0,7\nNA,,N/A,8\n")
-    cleaned = clean(RESEARCH, landing.read(RESEARCH, path))
+    write_text(landing.export_path(RESEARCH), "amount,promo.code,city_id,id\n1.005,X1,3.0,7\nNA,,N/A,8\n")
+    cleaned = clean(RESEARCH, landing.read_export(RESEARCH))
     assert [(row.segment, row.city_id, str(row.amount), row.extras) for row in cleaned.collect()] == [
         (None, 3, "1.01", {"promo.code": "X1"}),
         (None, None, "None", {"promo.code": None}),
@@ -85,7 +85,7 @@ def test_without_ids_the_first_row_in_the_file_wins_across_splits(spark, tmp_pat
     records = [f"k{number % 50},{number}" for number in range(2000)]
     path = write_text(tmp_path / "feed.csv", "\n".join(["uniq_id,quantity", *records]))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_feed(spark, path, ORDERS.columns, multiline=multiline, whole_file_bytes=0)
+        rows = read_feed(spark, path, ORDERS.columns, multiline=multiline, whole_file_bytes=0, with_position=True)
         assert rows.select(F.spark_partition_id()).distinct().count() >= tasks
         assert_rows(first_per_key(rows).select("quantity"), zip(range(50)))
 
@@ -101,7 +101,7 @@ def test_a_name_lands_only_once(spark, landing):
     assert path.endswith("/2024-01-03user_order_log.csv")
     assert landing.land(orders(spark, {"quantity": 1}), path)
     assert not landing.land(orders(spark, {"quantity": 2}), path)
-    assert_rows(landing.read(ORDERS, path).select("quantity"), [(1,)])
+    assert_rows(landing.read_export(ORDERS, date(2024, 1, 3)).select("quantity"), [(1,)])
 
 
 def test_a_write_that_was_cut_short_does_not_count(spark, tmp_path):
@@ -117,9 +117,21 @@ def test_a_write_that_was_cut_short_does_not_count(spark, tmp_path):
 
 
 def test_absent_and_zero_byte_feeds_are_missing(landing):
-    for path in (landing.export_path(ORDERS), write_text(landing.export_path(RESEARCH), "")):
+    write_text(landing.export_path(RESEARCH), "")
+    for feed in (ORDERS, RESEARCH):
         with pytest.raises(MissingFeed):
-            landing.read(ORDERS, path)
+            landing.read_export(feed)
+
+
+def test_increments_with_the_same_header_share_a_scan(landing, capsys):
+    contents = {date(2024, 1, day): f"city_id,amount\n{day},1\n" for day in range(1, 6)}
+    contents[date(2024, 1, 6)] = "amount,city_id\n1,6\n"
+    for day, content in contents.items():
+        write_text(landing.increment_path(RESEARCH, day), content)
+    rows = landing.read_increments(RESEARCH, list(contents))
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
+    assert_rows(rows, [(day.day, 1, day) for day in contents])
 
 
 def test_a_database_table_is_created_and_then_appended_to_by_name(spark):

@@ -21,6 +21,7 @@ from tillhouse.sources.feeds import Landing
 from tillhouse.sources.shop_files import read_lines
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.maintenance import delete_range
+from tillhouse.streaming.jobs import StreamJobs
 from tillhouse.streaming.landing import LandingZone
 
 Options = argparse.Namespace
@@ -72,6 +73,12 @@ def _shop_files(warehouse: Warehouse, options: Options) -> None:
     _print_written(run_shop_files(warehouse, LandingZone(spark, options.zone), read_lines(spark, options.inbox)))
 
 
+def _stream(warehouse: Warehouse, options: Options) -> None:
+    """Let a streaming job catch up with its inboxes, and show the first rows of its table."""
+    jobs = StreamJobs(warehouse, options.inboxes, options.state, options.csv)
+    StreamJobs.by_name()[options.job](jobs).show(ROWS_SHOWN)
+
+
 def _extend_calendar(warehouse: Warehouse, options: Options) -> None:
     """Add a range of days to the calendar dimension."""
     days = calendar_between(warehouse.spark, options.first, options.last)
@@ -128,6 +135,11 @@ def _parser() -> argparse.ArgumentParser:
     shops = command(_shop_files)
     shops.add_argument("inbox", help="folder of <shop>/<yyyy-MM-dd><feed>.csv")
     shops.add_argument("zone", help="folder that keeps the landed files")
+    stream = command(_stream)
+    stream.add_argument("job", choices=StreamJobs.by_name())
+    stream.add_argument("inboxes", help="folder with one subfolder of arriving files per feed")
+    stream.add_argument("state", help="folder for the jobs' checkpoints and summary tables")
+    stream.add_argument("--csv", action="store_true", help="the files are CSV rather than Parquet")
     command(_extend_calendar, "first", "last")
     delete = command(_delete_range)
     delete.add_argument("log", choices=[log.name for log in LOGS])

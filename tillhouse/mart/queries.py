@@ -13,9 +13,9 @@ from tillhouse.schemas import CALENDAR, CUSTOMERS, ITEMS, ORDERS, PRICES, RETENT
 from tillhouse.scratch import materialize
 from tillhouse.session import one_row
 from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_FULL_DAY, Snapshot
-from tillhouse.sources.warehouse import Warehouse, distinct_days
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.cleaning import clean
-from tillhouse.staging.increments import LOADED, replace_day
+from tillhouse.staging.increments import replace_day
 
 
 def dim_city_extend(spark: SparkSession, folder: str, day: date = FIRST_INCREMENT) -> DataFrame:
@@ -82,10 +82,10 @@ def fact_history_refresh(spark: SparkSession, folder: str, day: date = FIRST_INC
     history.append(sales.sales_lines(staging.read(), dates))
 
     batch = materialize(clean(ORDERS, snapshot.increment(ORDERS, day), day))
-    touched = (distinct_days(batch, "business_date") | {day}) - {None}
+    touched = sales.days_touched(batch, day)
     before = materialize(sales.day_totals(history.read_days(touched), "old"))
-    if replace_day(staging, batch, day).outcome == LOADED:
-        sales.rebuild_history_days(warehouse, dates, touched)
+    replace_day(staging, batch, day)
+    sales.rebuild_history_days(warehouse, dates, touched)
 
     days = one_row(spark).select(F.explode(F.lit(sorted(touched))).alias("sale_date"))
     return (

@@ -10,7 +10,7 @@ from tillhouse.functions.dates import as_date, on_day
 from tillhouse.functions.orders import relabel_status, signed_amount
 from tillhouse.mart.calendar import with_date_id
 from tillhouse.schemas import MART, ORDERS, SALES, TableSpec
-from tillhouse.sources.warehouse import Days, Warehouse
+from tillhouse.sources.warehouse import Days, Warehouse, distinct_days
 
 SALES_HISTORY = TableSpec(
     MART, "f_sales_history", {"uniq_id": "string", **SALES.columns, "sale_date": "date"}, partition="sale_date"
@@ -30,6 +30,11 @@ def sales_of_day(orders: DataFrame, calendar: DataFrame, day: date) -> DataFrame
     return sales_lines(orders.where(on_day(day)), calendar).select(*SALES.columns)
 
 
+def days_touched(batch: DataFrame, day: date) -> set[date]:
+    """The fact days that staging a day's batch can change: that day, and the dates of the batch's rows."""
+    return distinct_days(batch.dropna(subset=["business_date"]), "business_date") | {day}
+
+
 def rebuild_history_days(warehouse: Warehouse, calendar: DataFrame, days: Days) -> int:
     """Rebuild some days of the all-days fact from staging. No other day of either table is read or written."""
     lines = sales_lines(warehouse.table(ORDERS.staging).read_days(days), calendar)

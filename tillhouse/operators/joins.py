@@ -19,6 +19,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def missing_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a much larger table lacks, null equal to null.
+
+    An anti join can only broadcast the stored side. Finding the stored matches first lets Spark broadcast the batch
+    instead when that is small, so that the table is scanned but not shuffled.
+    """
+    matches = null_safe_join(stored.select(*keys), batch.select(*keys), keys, "left_semi")
+    return null_safe_join(batch, matches.distinct(), keys, "left_anti")
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows that break a foreign key: their key is not null and no parent row holds it."""
     return child.dropna(subset=[key]).join(parent.select(key), key, "left_anti")

@@ -14,13 +14,11 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import days_between
 from tillhouse.mart.dimensions import ORDER_DIMENSIONS, extend_dimension_by_day
 from tillhouse.operators.joins import stack
-from tillhouse.plans.daily import RunReport, rebuild_facts
+from tillhouse.plans.daily import RunReport, read_batches, rebuild_facts
 from tillhouse.schemas import DAILY_FEEDS, ORDERS, STAGING, Feed, TableSpec
-from tillhouse.scratch import materialize
 from tillhouse.session import concurrently, concurrently_by_name, report_frame
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.warehouse import Table, Warehouse
-from tillhouse.staging.cleaning import clean_batches, with_defaults
 from tillhouse.staging.increments import DAY_LOAD_COLUMNS, DayLoad, apply_days, loaded_days, plan_days
 
 JOURNAL = TableSpec(STAGING, "backfill_journal", {"run_id": "string", "finished": "boolean", **DAY_LOAD_COLUMNS})
@@ -47,7 +45,7 @@ def run_backfill(
 
     tables = {feed: warehouse.table(feed.staging) for feed in DAILY_FEEDS}
     batches = concurrently_by_name(
-        spark, {feed: partial(_read_batches, landing, feed, table, days) for feed, table in tables.items()}
+        spark, {feed: partial(_delivered, landing, feed, table, days) for feed, table in tables.items()}
     )
     if not loads:
         plans = (partial(plan_days, tables[feed], batches[feed], days, empty_clears=False) for feed in tables)
@@ -66,18 +64,10 @@ def run_backfill(
     return RunReport(loads, mart_rows)
 
 
-def _read_batches(landing: Landing, feed: Feed, table: Table, days: list[date]) -> DataFrame:
-    """All delivered increments of the feed, read to the end. Each file is bound by its own header."""
-
-    def read(day: date) -> DataFrame:
-        rows = landing.read(feed, landing.increment_path(feed, day))
-        return with_defaults(feed, rows).withColumn("business_date", F.lit(day))
-
-    delivered = [day for day in days if landing.arrived(landing.increment_path(feed, day))]
-    if not delivered:
-        return table.read().where(F.lit(False))
-    increments = concurrently(table.spark, (partial(read, day) for day in delivered))
-    return materialize(clean_batches(feed, stack(increments)))
+def _delivered(landing: Landing, feed: Feed, table: Table, days: list[date]) -> DataFrame:
+    """The batches of those days whose increment has arrived."""
+    arrived = [day for day in days if landing.arrived(landing.increment_path(feed, day))]
+    return read_batches(landing, feed, arrived) if arrived else table.read().where(F.lit(False))
 
 
 def _orders_as_first_seen(staging: Table, batches: DataFrame, loaded: list[date], first: date) -> DataFrame:

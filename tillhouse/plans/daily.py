@@ -4,6 +4,7 @@ Its two halves share nothing but the stored tables, and each can be repeated. A
 therefore finished by running it again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -18,7 +19,7 @@ from tillhouse.scratch import materialize
 from tillhouse.session import concurrently, concurrently_by_name
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.cleaning import clean
+from tillhouse.staging.cleaning import clean_batches
 from tillhouse.staging.increments import DayLoad, replace_day
 
 
@@ -40,20 +41,15 @@ def stage_day(warehouse: Warehouse, landing: Landing, day: date) -> list[DayLoad
 
     All increments are read to the end first, so one that is missing or malformed fails the run before any write.
     """
+    spark = warehouse.spark
+    batches = concurrently_by_name(spark, {feed: partial(read_batches, landing, feed, [day]) for feed in DAILY_FEEDS})
+    loads = (partial(replace_day, warehouse.table(feed.staging), batch, day) for feed, batch in batches.items())
+    return concurrently(spark, loads)
 
-    def read(feed: Feed) -> DataFrame:
-        return materialize(read_increment(landing, feed, day))
 
-    batches = concurrently(warehouse.spark, (partial(read, feed) for feed in DAILY_FEEDS))
-    return concurrently(
-        warehouse.spark,
-        (partial(replace_day, warehouse.table(feed.staging), batch, day) for feed, batch in zip(DAILY_FEEDS, batches)),
-    )
-
-
-def read_increment(landing: Landing, feed: Feed, day: date) -> DataFrame:
-    """One day's increment of the feed, cleaned."""
-    return clean(feed, landing.read(feed, landing.increment_path(feed, day)), day)
+def read_batches(landing: Landing, feed: Feed, days: Sequence[date]) -> DataFrame:
+    """The days' increments of the feed, read to the end and cleaned."""
+    return materialize(clean_batches(feed, landing.read_increments(feed, days)))
 
 
 def refresh_mart(warehouse: Warehouse, day: date) -> dict[str, int]:

@@ -55,7 +55,7 @@ def run_initial_load(
     All files are looked up first, so a missing feed stops the load before anything is written.
     """
     spark = warehouse.spark
-    exports = concurrently(spark, (partial(landing.read, feed, landing.export_path(feed, day)) for feed in feeds))
+    exports = concurrently(spark, (partial(landing.read_export, feed, day) for feed in feeds))
     loads = concurrently(spark, (partial(_stage, warehouse, feed, rows) for feed, rows in zip(feeds, exports)))
     for load in loads:
         logger.info("%s", load)

@@ -105,7 +105,7 @@ def shop_files_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Take the shops' raw files from arrival to the facts; returns the rows and amount that each table then holds."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.restore(tables=DIMENSIONS)
-    run_shop_files(warehouse, LandingZone(spark, scratch_folder(spark, "landed")), snapshot.table("landing_lines"))
+    run_shop_files(warehouse, LandingZone(spark, scratch_folder(spark, "landed")), snapshot.shop_lines())
     return _inventory(warehouse, [QUARANTINE, AUDIT, *(feed.staging for feed in FEEDS), *DIMENSIONS, SALES, RETENTION])
 
 

@@ -19,7 +19,7 @@ def check_feeds_present(
     spark: SparkSession, folder: str, first: date = FIRST_INCREMENT, last: date = LAST_INCREMENT
 ) -> DataFrame:
     """Log and return, for every shop and day, whether the order, activity and research files arrived."""
-    lines = Snapshot(spark, folder).table("landing_lines")
+    lines = Snapshot(spark, folder).shop_lines()
     return _logged(checks.check_feeds_present(lines, DAILY_FEEDS, days_between(first, last)))
 
 
@@ -28,7 +28,7 @@ def check_metrics_truthy(
 ) -> DataFrame:
     """Log and return four assertions on each day's order batch."""
     results = checks.check_order_batches(Snapshot(spark, folder).increments(ORDERS), first, last)
-    return _logged(results.withColumn("table_name", F.lit(f"{ORDERS.name}_inc"))).drop("table_name")
+    return _logged(results.withColumn("table_name", F.lit(ORDERS.increment_name))).drop("table_name")
 
 
 def daily_customer_count_check(
@@ -81,7 +81,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """How many days late the rows of each order and activity increment are."""
     snapshot = Snapshot(spark, folder)
     return stack(
-        profiling.arrival_lags(first_per_key(snapshot.increments(log), "business_date"), f"{log.name}_inc")
+        profiling.arrival_lags(first_per_key(snapshot.increments(log), "business_date"), log.increment_name)
         for log in LOGS
     )
 

@@ -52,6 +52,10 @@ class Feed:
         """Logs carry the business key ``uniq_id`` and are staged under the date of each row."""
         return "uniq_id" in self.columns
 
+    @property
+    def increment_name(self) -> str:
+        return f"{self.name}_inc"
+
     @property
     def staging(self) -> TableSpec:
         """The feed's staging table, partitioned by business date if the feed has daily increments."""

@@ -33,6 +33,9 @@ class Database:
             return cls(spark, url)
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
+        # Derby would otherwise leave a log file in the working directory.
+        system = spark._jvm.java.lang.System
+        system.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
     def append(self, rows: DataFrame, table: str) -> int:

@@ -1,15 +1,19 @@
 """The retailer's own feeds: headed CSV, as one file or as a folder of parts that share a header."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import NULL_TOKENS, narrowest_type, parse_cell
 from tillhouse.operators.constraints import refuse_unless
+from tillhouse.operators.joins import stack
 from tillhouse.schemas import Columns, Feed
+from tillhouse.session import concurrently
 from tillhouse.sources import storage
 from tillhouse.sources.large_csv import POSITION, position, read_records
 
@@ -22,6 +26,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Fail on a malformed record, and on a header that differs from the expected one.
+STRICT_CSV = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
 # The largest file that one task may read whole.
 WHOLE_FILE_BYTES = 2**30
 
@@ -41,43 +47,35 @@ def write_feed(rows: DataFrame, folder: str) -> None:
 
 def read_feed(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     columns: Columns | None = None,
     *,
     null_tokens: Sequence[str] = NULL_TOKENS,
     multiline: bool = True,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    with_position: bool = False,
 ) -> DataFrame:
-    """Read a feed by column name. Without declared ``columns`` the types are inferred.
+    """Read files that share a header, by column name. Without declared ``columns`` the types are inferred.
 
     Declared columns are typed, and a value that does not fit fails the read. Other columns stay text, and absent
-    ones stay absent. A keyed feed without ``id`` also gets the ``POSITION`` columns, which give its file order.
+    ones stay absent. ``with_position`` adds the ``POSITION`` columns, which give the file order.
 
     A file above ``whole_file_bytes`` is shared between tasks. That takes a sort of its lines, unless
     ``multiline=False`` promises that no value holds a line break.
     """
-    reader = spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    raw = reader.csv(path, nullValue=_UNUSED_MARKER)
+    paths = [path] if isinstance(path, str) else path
+    raw = _read_text(spark, paths, multiline)
     header = raw.columns
-    if multiline and storage.holds_file_above(spark, path, whole_file_bytes):
-        raw = read_records(spark, path, header)
+    if multiline and storage.hold_file_above(spark, paths, whole_file_bytes):
+        raw = read_records(spark, paths, header)
     else:
         raw = raw.select("*", *position())
 
-    texts = {name: F.when(~_named(name).isin(*null_tokens, _UNUSED_MARKER), _named(name)) for name in header}
+    texts = {name: F.when(~_named(name).isin(*null_tokens), _named(name)) for name in header}
     if columns is None:
         columns = dict(zip(header, raw.agg(*map(narrowest_type, texts.values())).first()))
     typed = [_typed(name, text, columns.get(name, "string")).alias(name) for name, text in texts.items()]
-    return raw.select(*typed, *(POSITION if "uniq_id" in header and "id" not in header else ()))
-
-
-def fold_extras(rows: DataFrame, known: Sequence[str]) -> DataFrame:
-    """Move all but the known columns into the text map ``extras``, so that a new column breaks no table."""
-    unknown = [name for name in rows.columns if name not in known]
-    if not unknown:
-        return rows
-    extras = F.map_from_arrays(F.lit(unknown), F.array(*(_named(name).cast("string") for name in unknown)))
-    return rows.select(*(name for name in rows.columns if name in known), extras.alias("extras"))
+    return raw.select(*typed, *(POSITION if with_position else ()))
 
 
 @dataclass(frozen=True)
@@ -86,6 +84,9 @@ class Landing:
 
     A full export is ``<feed>.csv`` or ``<yyyy-MM-dd><feed>.csv``, and a day's increment is
     ``<yyyy-MM-dd>/<feed>_inc.csv``. The last two fields are passed to ``read_feed``.
+
+    Rows come back typed. Undeclared columns are folded into the text map ``extras``, so that a new column breaks no
+    table. A log without ``id`` keeps the ``POSITION`` columns as its file order.
     """
 
     spark: SparkSession
@@ -97,23 +98,62 @@ class Landing:
         return f"{self.folder}/{day or ''}{feed.name}.csv"
 
     def increment_path(self, feed: Feed, day: date) -> str:
-        return f"{self.folder}/{day}/{feed.name}_inc.csv"
+        return f"{self.folder}/{day}/{feed.increment_name}.csv"
 
     def land(self, rows: DataFrame, path: str) -> bool:
         """Deliver rows as a feed, unless that name has landed before; returns whether they landed."""
-        return storage.write_once(self.spark, path, lambda draft: write_feed(rows, draft))
+        return storage.write_once(self.spark, path, partial(write_feed, rows))
 
     def arrived(self, path: str) -> bool:
         """Whether there is at least a header to read."""
         return storage.total_bytes(self.spark, path) > 0
 
-    def read(self, feed: Feed, path: str) -> DataFrame:
-        """The typed rows of one delivery, with undeclared columns in ``extras``."""
+    def read_export(self, feed: Feed, day: date | None = None) -> DataFrame:
+        """The feed's full export; with ``day``, the one named for that date."""
+        return _as_delivery(feed, self._read(feed, [self._required(self.export_path(feed, day))]))
+
+    def read_increments(self, feed: Feed, days: Sequence[date]) -> DataFrame:
+        """The increments of one or more days, each row with the ``business_date`` of its file.
+
+        Files with the same header share a scan, so the plan for a year is no larger than that for a day.
+        """
+        paths = [self._required(self.increment_path(feed, day)) for day in days]
+        scans = concurrently(self.spark, (partial(_read_text, self.spark, [path], self.multiline) for path in paths))
+        by_header = defaultdict(list)
+        for path, scan in zip(paths, scans):
+            by_header[tuple(scan.columns)].append(path)
+
+        day_folder = F.substring_index(F.substring_index("_part", f"/{feed.increment_name}.csv", 1), "/", -1)
+        return stack(
+            _as_delivery(feed, self._read(feed, alike), day_folder.cast("date").alias("business_date"))
+            for alike in by_header.values()
+        )
+
+    def _required(self, path: str) -> str:
         if not self.arrived(path):
-            raise MissingFeed(f"The {feed.name} feed has not arrived at {path}")
+            raise MissingFeed(f"{path} has not arrived")
+        return path
+
+    def _read(self, feed: Feed, paths: list[str]) -> DataFrame:
         columns = {"id": "bigint", **feed.columns}
-        rows = read_feed(self.spark, path, columns, null_tokens=self.null_tokens, multiline=self.multiline)
-        return fold_extras(rows, [*columns, *POSITION])
+        return read_feed(
+            self.spark, paths, columns, null_tokens=self.null_tokens, multiline=self.multiline, with_position=True
+        )
+
+
+def _as_delivery(feed: Feed, rows: DataFrame, *more: Column) -> DataFrame:
+    declared = [name for name in rows.columns if name == "id" or name in feed.columns]
+    unknown = [name for name in rows.columns if name not in (*declared, *POSITION)]
+    selected = [*declared, *more]
+    if unknown:
+        selected.append(F.map_from_arrays(F.lit(unknown), F.array(*map(_named, unknown))).alias("extras"))
+    if "uniq_id" in declared and "id" not in declared:
+        selected += POSITION
+    return rows.select(*selected)
+
+
+def _read_text(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    return spark.read.options(**STRICT_CSV, multiLine=multiline).csv(paths, nullValue=_UNUSED_MARKER)
 
 
 def _typed(name: str, text: Column, kind: str) -> Column:

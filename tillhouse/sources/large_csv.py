@@ -23,14 +23,14 @@ def position() -> list[Column]:
     return [value.alias(name) for name, value in zip(POSITION, place)]
 
 
-def read_records(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+def read_records(spark: SparkSession, paths: list[str], header: Sequence[str]) -> DataFrame:
     """The records below each part's header, as text columns and their ``POSITION``.
 
     A record with broken quoting or the wrong number of fields fails the read, and so does another header.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     lines = with_preceding(
-        spark.read.text(path, lineSep="\n").select("value", *position()),
+        spark.read.text(paths, lineSep="\n").select("value", *position()),
         ["_part"],
         ["_split", "_row"],
         lines_before=total(F.lit(1)),

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schemas import ACTIVITY, ORDERS, PRICES, RESEARCH
+from tillhouse.schemas import ACTIVITY, ORDERS, PRICES, RESEARCH, Feed
 from tillhouse.scratch import scratch_folder
 from tillhouse.sources import shop_files
 from tillhouse.sources.database import Database
@@ -17,10 +17,13 @@ from tillhouse.staging.cleaning import clean, with_load_dates
 
 logger = logging.getLogger(__name__)
 
+# Site activity with only its time and customer typed, so that no other value can spoil a line.
+LOOSE_ACTIVITY = replace(ACTIVITY, columns={**ACTIVITY.columns, "item_id": "string", "promo_code": "string"})
+
 
 def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the shops' order files, whatever their layout, and quarantine bad lines; returns the staged rows."""
-    parsed = shop_files.parse_files(Snapshot(spark, folder).table("landing_lines"), ORDERS)
+    parsed = shop_files.parse_files(Snapshot(spark, folder).shop_lines(), ORDERS)
     warehouse = Warehouse.temporary(spark)
     staging = warehouse.table(ORDERS.staging)
     rejected = warehouse.table(shop_files.QUARANTINE).append(parsed.rejected())
@@ -31,25 +34,26 @@ def read_order_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the shops' order files that cannot be staged, each with the first reason why."""
-    return shop_files.parse_files(Snapshot(spark, folder).table("landing_lines"), ORDERS).rejected()
+    return shop_files.parse_files(Snapshot(spark, folder).shop_lines(), ORDERS).rejected()
 
 
-def read_day_files(spark: SparkSession, folder: str, day: date = date(2025, 1, 31)) -> DataFrame:
-    """The good lines of one day's activity files. Only time and customer are typed; the rest stays text."""
-    feed = replace(ACTIVITY, columns={**ACTIVITY.columns, "item_id": "string", "promo_code": "string"})
-    parsed = shop_files.parse_files(Snapshot(spark, folder).table("landing_lines"), feed, day)
+def read_day_files(
+    spark: SparkSession, folder: str, feed: Feed = LOOSE_ACTIVITY, day: date = date(2025, 1, 31)
+) -> DataFrame:
+    """The good lines of the shop files named for one feed and day. The number of bad lines is logged."""
+    parsed = shop_files.parse_files(Snapshot(spark, folder).shop_lines(), feed, day)
     logger.info("Rejected %d lines of %s on %s", parsed.rejected().count(), feed.name, day)
     return parsed.accepted().drop("extras")
 
 
 def infer_feed_types(spark: SparkSession, folder: str) -> DataFrame:
     """The column types that the shops' research and price files imply."""
-    return shop_files.infer_types(Snapshot(spark, folder).table("landing_lines"), [RESEARCH, PRICES])
+    return shop_files.infer_types(Snapshot(spark, folder).shop_lines(), [RESEARCH, PRICES])
 
 
 def feed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, extra and reordered columns in every delivered order file."""
-    return shop_files.header_drift(Snapshot(spark, folder).table("landing_lines"), ORDERS)
+    return shop_files.header_drift(Snapshot(spark, folder).shop_lines(), ORDERS)
 
 
 def export_order_feed(spark: SparkSession, folder: str) -> DataFrame:

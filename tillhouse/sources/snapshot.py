@@ -37,12 +37,13 @@ LAST_FULL_DAY = date(2025, 1, 26)
 FIRST_INCREMENT = date(2025, 1, 27)
 LAST_INCREMENT = date(2025, 2, 2)
 
+SHOP_LINES = "landing_lines"
 TABLES = {
     **{log.name: {"id": "bigint", **log.columns} for log in LOGS},
-    **{f"{log.name}_inc": {"id": "bigint", **log.columns, "business_date": "date"} for log in LOGS},
+    **{log.increment_name: {"id": "bigint", **log.columns, "business_date": "date"} for log in LOGS},
     RESEARCH.name: {"id": "bigint", **RESEARCH.columns, "business_date": "date"},
     PRICES.name: PRICES.columns,
-    "landing_lines": LINE_COLUMNS,
+    SHOP_LINES: LINE_COLUMNS,
     **{
         spec.name: {name: frame_type(kind) for name, kind in spec.columns.items() if name != "added_on"}
         for spec in (*DIMENSIONS, AUDIT)
@@ -69,7 +70,7 @@ class Snapshot:
         """All daily increments of the feed, as delivered, each row with the ``business_date`` of its file."""
         if feed is RESEARCH:
             return self.table(feed.name).dropna(subset=["business_date"])
-        return self.table(f"{feed.name}_inc")
+        return self.table(feed.increment_name)
 
     def increment(self, feed: Feed, day: date) -> DataFrame:
         return self.increments(feed).where(F.col("business_date") == day).drop("business_date")
@@ -84,6 +85,10 @@ class Snapshot:
     def activity(self) -> DataFrame:
         return self.log(ACTIVITY)
 
+    def shop_lines(self) -> DataFrame:
+        """The shops' raw files, one row per line."""
+        return self.table(SHOP_LINES)
+
     def restore(self, feeds: Sequence[Feed] = (), tables: Sequence[TableSpec] = ()) -> Warehouse:
         """A temporary warehouse with the full exports of ``feeds`` staged and ``tables`` as they were stored."""
         warehouse = Warehouse.temporary(self.spark)

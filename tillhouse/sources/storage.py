@@ -14,11 +14,10 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def holds_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the path is a file of more than ``size`` bytes, or a folder that holds one."""
-    if total_bytes(spark, path) <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+def hold_file_above(spark: SparkSession, paths: list[str], size: int) -> bool:
+    """Whether one of the paths is a file of more than ``size`` bytes, or a folder that holds one."""
+    large = [path for path in paths if total_bytes(spark, path) > size]
+    return bool(large) and not spark.read.format("binaryFile").load(large).where(F.col("length") > size).isEmpty()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import conform
-from tillhouse.operators.joins import null_safe_join, stack
+from tillhouse.operators.joins import missing_rows, stack
 from tillhouse.schemas import TableSpec, ddl
 from tillhouse.scratch import materialize, scratch_folder
 
@@ -75,7 +75,7 @@ class Table:
 
     def append_unique(self, rows: DataFrame, key: str) -> int | None:
         """Append the whole batch, or nothing and return ``None`` if any of its non-null keys is stored."""
-        if not rows.join(self.read(key), key, "left_semi").isEmpty():
+        if not self.read(key).join(rows, key, "left_semi").isEmpty():
             return None
         return self.append(rows)
 
@@ -85,7 +85,7 @@ class Table:
         ``among`` narrows the stored rows that have to be searched.
         """
         stored = self.read() if among is None else self.read().where(among)
-        return self.append(null_safe_join(rows, stored.select(*keys), keys, "left_anti"))
+        return self.append(missing_rows(rows, stored, keys))
 
     def overwrite(self, rows: DataFrame) -> int:
         """Replace all stored rows, which the new ones may be derived from. If those fail, the old ones stay."""

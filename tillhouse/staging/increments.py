@@ -7,7 +7,7 @@ steps, with the outcome that one run per day in date order would have: ``plan_da
 """
 
 import logging
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import null_safe_join, stack
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Table, distinct_days
 
@@ -36,6 +36,9 @@ DAY_LOAD_COLUMNS = {
     "staged_rows": "bigint",
 }
 
+# What makes a stored row the same as a batch row, even without a business key.
+_IDENTITY = ("uniq_id", "loaded_on", "business_date")
+
 
 @dataclass(frozen=True, order=True)
 class DayLoad:
@@ -74,11 +77,13 @@ def plan_days(table: Table, batches: DataFrame, days: Sequence[date], empty_clea
     the rows to the sizes of lots and the lots that share keys. Their number depends only on the number of days, so
     the days are then settled in order without another pass over the data.
     """
-    arriving = _in_lots(batches, days).withColumn("batch", F.col("loaded_on"))
-    rows = stack([_in_lots(table.read(), days), arriving])
-    (sizes, kept_keyless), clashes = concurrently(
-        table.spark, [partial(_lot_sizes, rows), partial(_clashes, arriving, rows)]
-    )
+    rows = stack([table.read(), batches.withColumn("batch", F.col("loaded_on"))])
+    rows = rows.withColumn("dated", F.when(table.in_days(days), F.col("business_date")))
+    if "uniq_id" in table.spec.columns:
+        scans = [partial(_lot_sizes, rows), partial(_clashes, batches, rows), partial(_keyless, table, batches, days)]
+        sizes, clashes, keyless_stored = concurrently(table.spark, scans)
+    else:
+        sizes, clashes, keyless_stored = _lot_sizes(rows), {}, set()
 
     staged = {lot: size for lot, size in sizes.items() if lot.batch is None}
     loads = []
@@ -93,7 +98,7 @@ def plan_days(table: Table, batches: DataFrame, days: Sequence[date], empty_clea
             outcome = LOADED
             removed = sum(staged.pop(lot) for lot in list(staged) if lot.dated == day)
             staged |= batch
-            if day in kept_keyless:
+            if day in keyless_stored:
                 staged[_Lot(day, None)] -= 1
         loads.append(DayLoad(table.spec.name, day, outcome, sum(batch.values()), removed, sum(staged.values())))
     return loads
@@ -113,38 +118,32 @@ def apply_days(table: Table, batches: DataFrame, loads: Sequence[DayLoad]) -> No
     table.replace_days(rows.where(replaced & (F.col("business_date") <= F.col("loaded_on"))), days)
     strays = rows.where(~replaced)
     if other_days := distinct_days(strays, "business_date"):
-        identity = ["uniq_id", "loaded_on", "business_date"]
-        table.append_missing(strays, identity, among=table.in_days(other_days) & of_these_batches)
+        table.append_missing(strays, _IDENTITY, among=table.in_days(other_days) & of_these_batches)
 
 
 def loaded_days(loads: Sequence[DayLoad]) -> list[date]:
     return [load.business_date for load in loads if load.outcome == LOADED]
 
 
-def _in_lots(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    """What planning needs of each row. A batch's one keyless row is known by its batch and date instead."""
-    dated = F.when(F.col("business_date").isin(*days), F.col("business_date"))
-    key = F.col("uniq_id") if "uniq_id" in rows.columns else F.lit(None).cast("string")
-    stray = key.isNull() & dated.isNull() & F.col("loaded_on").isin(*days)
-    keyless = F.when(stray, F.struct("loaded_on", "business_date"))
-    return rows.select(key.alias("uniq_id"), "loaded_on", dated.alias("dated"), keyless.alias("keyless"))
-
-
-def _lot_sizes(rows: DataFrame) -> tuple[dict[_Lot, int], set[date]]:
-    """Each lot's size, and the days whose keyless row an earlier load has already stored under another date."""
-    counts = rows.groupBy("batch", "dated", "keyless").count().collect()
-    sizes = Counter()
-    for batch, dated, _, size in counts:
-        sizes[_Lot(batch, dated)] += size
-    stored = {row.keyless for row in counts if row.keyless and not row.batch}
-    return sizes, {row.batch for row in counts if row.batch and row.keyless in stored}
+def _lot_sizes(rows: DataFrame) -> dict[_Lot, int]:
+    return {_Lot(batch, dated): size for batch, dated, size in rows.groupBy("batch", "dated").count().collect()}
 
 
-def _clashes(arriving: DataFrame, rows: DataFrame) -> dict[date, set[_Lot]]:
+def _clashes(batches: DataFrame, rows: DataFrame) -> dict[date, set[_Lot]]:
     """For each day, the earlier lots that hold one of its batch's keys. A batch holds a key only once."""
-    shared = rows.join(arriving.select("uniq_id", F.col("batch").alias("day")), "uniq_id")
+    shared = rows.join(batches.select("uniq_id", F.col("loaded_on").alias("day")), "uniq_id")
     earlier = shared.where(F.isnull("batch") | (F.col("batch") < F.col("day")))
     clashes = defaultdict(set)
     for day, batch, dated in earlier.select("day", "batch", "dated").distinct().collect():
         clashes[day].add(_Lot(batch, dated))
     return clashes
+
+
+def _keyless(table: Table, batches: DataFrame, days: Sequence[date]) -> set[date]:
+    """The days whose one keyless row an earlier load has stored under another date. It is not added again."""
+    strays = batches.where(F.isnull("uniq_id") & ~table.in_days(days))
+    other_days = distinct_days(strays, "business_date")
+    if not other_days:
+        return set()
+    stored = table.read_days(other_days).where(F.isnull("uniq_id"))
+    return distinct_days(null_safe_join(strays, stored, _IDENTITY, "left_semi"), "loaded_on")

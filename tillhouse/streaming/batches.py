@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.schemas import Columns, ddl
 from tillhouse.scratch import materialize
 from tillhouse.session import session_defaults
+from tillhouse.sources.feeds import STRICT_CSV
 
 # Keys are remembered for good, so state belongs on disk, and a checkpoint should only upload what changed.
 STATE_SETTINGS = {
@@ -20,9 +21,10 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, inbox: str, columns: Columns) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream with the declared columns."""
-    return spark.readStream.schema(ddl(columns)).parquet(inbox)
+def read_arrivals(spark: SparkSession, inbox: str, columns: Columns, *, csv: bool = False) -> DataFrame:
+    """The Parquet files, or CSV files with exactly the declared header, that appear in a folder, as a stream."""
+    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True)
+    return reader.options(**STRICT_CSV, multiLine=True).csv(inbox) if csv else reader.parquet(inbox)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str] = ("uniq_id",), order: str = "id") -> DataFrame:

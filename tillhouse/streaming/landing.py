@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
 from tillhouse.operators.skew import with_group_totals
-from tillhouse.schemas import LINE_COLUMNS, Columns, ddl
-from tillhouse.sources.feeds import CSV_DIALECT
-from tillhouse.streaming.batches import process_available
+from tillhouse.schemas import LINE_COLUMNS, Columns
+from tillhouse.streaming.batches import process_available, read_arrivals
 from tillhouse.streaming.tables import BatchLog
 
 
@@ -59,7 +58,5 @@ def ingest_new_files(spark: SparkSession, inbox: str, target: str, checkpoint: s
 
     A file is known by its name, so rewriting one changes nothing. All files must have the declared header.
     """
-    options = {**CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    files = spark.readStream.schema(ddl(columns)).options(**options, recursiveFileLookup=True).csv(inbox)
-    writer = files.writeStream.format("parquet").trigger(availableNow=True)
+    writer = read_arrivals(spark, inbox, columns, csv=True).writeStream.format("parquet").trigger(availableNow=True)
     writer.start(target, checkpointLocation=checkpoint).awaitTermination()

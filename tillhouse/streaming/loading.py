@@ -52,6 +52,12 @@ def add_customers(orders: DataFrame, warehouse: Warehouse, checkpoint: str, run_
     process_available(orders.select("id", *CUSTOMER.columns), checkpoint, append_new)
 
 
+def added_customers(warehouse: Warehouse) -> DataFrame:
+    """The customers that ``add_customers`` has stored, each with the ``source_id`` of the order that added them."""
+    sources = warehouse.table(CUSTOMER_SOURCES).read()
+    return warehouse.table(CUSTOMERS).read(*CUSTOMER.columns).join(sources, "customer_id")
+
+
 def route_late_orders(
     increments: DataFrame, warehouse: Warehouse, folder: str, lateness_minutes: int = ALLOWED_LATENESS_MINUTES
 ) -> None:

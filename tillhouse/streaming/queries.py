@@ -4,6 +4,7 @@ The snapshot arrives in ``waves``. After each wave the job is started from its c
 every result has come through a restart.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -11,14 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
-from tillhouse.mart.dimensions import CUSTOMER
-from tillhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, ORDERS, ddl
+from tillhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, LINE_COLUMNS, ORDERS, TableSpec, ddl
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import Landing
-from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, TABLES, Snapshot
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import loading, views
+from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, SHOP_LINES, TABLES, Snapshot
+from tillhouse.streaming.batches import read_arrivals
+from tillhouse.streaming.jobs import StreamJobs
 from tillhouse.streaming.landing import LandingZone, ingest_new_files
 from tillhouse.streaming.replay import replay
 
@@ -27,9 +27,10 @@ WAVES = 2
 
 def land_new_files(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Land the first delivery of every shop file; returns what landed under each name."""
-    zone = LandingZone(spark, scratch_folder(spark, "landed"))
-    for lines in replay(Snapshot(spark, folder), "landing_lines", waves):
-        zone.catch_up(lines)
+    scratch = scratch_folder(spark, "stream")
+    zone = LandingZone(spark, f"{scratch}/landed")
+    for _ in replay(Snapshot(spark, folder), [SHOP_LINES], scratch, waves):
+        zone.catch_up(read_arrivals(spark, f"{scratch}/{SHOP_LINES}", LINE_COLUMNS))
     return zone.files()
 
 
@@ -37,7 +38,7 @@ def ingest_order_files(
     spark: SparkSession, folder: str, waves: int = WAVES, first: date = FIRST_INCREMENT, last: date = LAST_INCREMENT
 ) -> DataFrame:
     """Archive each day's order CSV as Parquet exactly once, uncleaned; returns the archive."""
-    snapshot, scratch = Snapshot(spark, folder), scratch_folder(spark, "ingest")
+    snapshot, scratch = Snapshot(spark, folder), scratch_folder(spark, "stream")
     inbox = Landing(spark, f"{scratch}/inbox")
     days = days_between(first, last)
     for wave in range(waves):
@@ -49,70 +50,54 @@ def ingest_order_files(
 
 def stream_stage_orders(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Stage arriving order increments, each business key once; returns the rows with the date of their file."""
-    warehouse, checkpoint = Warehouse.temporary(spark), scratch_folder(spark, "stage-orders")
-    for increments in replay(Snapshot(spark, folder), f"{ORDERS.name}_inc", waves):
-        loading.stage_orders(increments, warehouse, checkpoint)
-    return warehouse.table(ORDERS.staging).read(*ORDERS.columns, F.col("loaded_on").alias("business_date"))
+    staged = _replayed(Snapshot(spark, folder), StreamJobs.stage_orders, [ORDERS.increment_name], waves)
+    return staged.select(*ORDERS.columns, F.col("loaded_on").alias("business_date"))
 
 
-def stream_dim_customer(
-    spark: SparkSession, folder: str, waves: int = WAVES, run_date: date = FIRST_INCREMENT
-) -> DataFrame:
+def stream_dim_customer(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Add customers to the dimension as their first orders arrive; returns those added, with that order's id."""
-    snapshot = Snapshot(spark, folder)
-    warehouse, checkpoint = snapshot.restore(tables=[CUSTOMERS]), scratch_folder(spark, "add-customers")
-    for orders in replay(snapshot, ORDERS.name, waves):
-        loading.add_customers(orders, warehouse, checkpoint, run_date)
-    sources = warehouse.table(loading.CUSTOMER_SOURCES).read()
-    return warehouse.table(CUSTOMERS).read(*CUSTOMER.columns).join(sources, "customer_id")
+    return _replayed(Snapshot(spark, folder), StreamJobs.add_customers, [ORDERS.name], waves, stored=[CUSTOMERS])
 
 
 def stream_late_orders(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Stage timely orders and set aside those over a day behind or undated; returns the side table."""
-    warehouse, state = Warehouse.temporary(spark), scratch_folder(spark, "late-orders")
-    for increments in replay(Snapshot(spark, folder), f"{ORDERS.name}_inc", waves):
-        loading.route_late_orders(increments, warehouse, state)
-    side = warehouse.table(loading.LATE_ORDERS)
-    return side.read(F.col("loaded_on").alias("business_date"), "uniq_id", "date_time", "horizon", "reason")
+    side = _replayed(Snapshot(spark, folder), StreamJobs.late_orders, [ORDERS.increment_name], waves)
+    return side.select(F.col("loaded_on").alias("business_date"), "uniq_id", "date_time", "horizon", "reason")
 
 
 def stream_daily_sales(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Sales per day and city, kept current as orders arrive."""
-    snapshot = Snapshot(spark, folder)
-    view = views.DailySales(spark, scratch_folder(spark, "daily-sales"))
-    for orders in replay(snapshot, ORDERS.name, waves):
-        view.catch_up(orders)
-    return view.read(snapshot.table(CALENDAR.name))
+    return _replayed(Snapshot(spark, folder), StreamJobs.daily_sales, [ORDERS.name], waves, stored=[CALENDAR])
 
 
 def stream_item_retention(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Each item's new, returning and refunding customers, kept current as orders arrive."""
-    view = views.ItemRetention(spark, scratch_folder(spark, "item-retention"))
-    for orders in replay(Snapshot(spark, folder), ORDERS.name, waves):
-        view.catch_up(orders)
-    return view.read()
+    return _replayed(Snapshot(spark, folder), StreamJobs.item_retention, [ORDERS.name], waves)
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """The null-customer check for each hour of arriving site activity."""
-    view = views.QualityMonitor(spark, scratch_folder(spark, "quality-monitor"))
-    for activity in replay(Snapshot(spark, folder), ACTIVITY.name, waves):
-        view.catch_up(activity)
-    return view.read()
+    return _replayed(Snapshot(spark, folder), StreamJobs.quality_monitor, [ACTIVITY.name], waves)
 
 
 def stream_sessions(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Customers' sessions, built and merged as site activity arrives."""
-    view = views.Sessions(spark, scratch_folder(spark, "sessions"))
-    for activity in replay(Snapshot(spark, folder), ACTIVITY.name, waves):
-        view.catch_up(activity)
-    return view.read()
+    return _replayed(Snapshot(spark, folder), StreamJobs.sessions, [ACTIVITY.name], waves)
 
 
 def stream_abandoned_carts(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Cart events not bought within an hour, from the activity and order streams together."""
-    snapshot = Snapshot(spark, folder)
-    view = views.AbandonedCarts(spark, scratch_folder(spark, "abandoned-carts"))
-    for activity, orders in zip(replay(snapshot, ACTIVITY.name, waves), replay(snapshot, ORDERS.name, waves)):
-        view.catch_up(activity, orders)
-    return view.read()
+    return _replayed(Snapshot(spark, folder), StreamJobs.abandoned_carts, [ACTIVITY.name, ORDERS.name], waves)
+
+
+def _replayed(
+    snapshot: Snapshot,
+    job: Callable[[StreamJobs], DataFrame],
+    tables: Sequence[str],
+    waves: int,
+    stored: Sequence[TableSpec] = (),
+) -> DataFrame:
+    """The job's table once all waves of ``tables`` have arrived at a warehouse that held the ``stored`` tables."""
+    scratch = scratch_folder(snapshot.spark, "stream")
+    jobs = StreamJobs(snapshot.restore(tables=stored), f"{scratch}/inboxes", f"{scratch}/state")
+    return [job(jobs) for _ in replay(snapshot, tables, jobs.inboxes, waves)][-1]

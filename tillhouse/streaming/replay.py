@@ -1,34 +1,38 @@
 """Playing a snapshot's tables back as arriving files, every row once and unchanged."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import scratch_folder
-from tillhouse.sources.snapshot import TABLES, Snapshot
-from tillhouse.streaming.batches import read_arrivals
+from tillhouse.session import concurrently
+from tillhouse.sources.snapshot import Snapshot
 
 CUT_ACCURACY = 100
 
 
-def replay(snapshot: Snapshot, table: str, waves: int) -> Iterator[DataFrame]:
-    """Deliver a table to a new inbox in its order of arrival, yielding the inbox's stream after each wave."""
+def replay(snapshot: Snapshot, tables: Sequence[str], inboxes: str, waves: int) -> Iterator[int]:
+    """Deliver each table to ``<inboxes>/<table>`` in its order of arrival, pausing after every wave."""
     if waves < 1:
         raise ValueError("A replay needs at least one wave")
-    rows = snapshot.table(table)
+    parts = {f"{inboxes}/{table}": _in_waves(snapshot.table(table), waves) for table in tables}
+    for wave in range(waves):
+        writes = (partial(rows[wave].write.parquet, inbox, mode="append") for inbox, rows in parts.items())
+        concurrently(snapshot.spark, writes)
+        yield wave
+
+
+def _in_waves(rows: DataFrame, waves: int) -> list[DataFrame]:
+    """The rows cut into consecutive parts of about equal size."""
     arrival = _arrival(rows)
     shares = [(wave + 1) / waves for wave in range(waves)]
     cuts = rows.agg(F.percentile_approx(arrival, shares, CUT_ACCURACY)).first()[0] or [0] * waves
-
-    inbox = scratch_folder(snapshot.spark, "inbox")
-    stream = read_arrivals(snapshot.spark, inbox, TABLES[table])
+    parts = []
     for cut in cuts[:-1]:
-        rows.where(arrival <= cut).write.mode("append").parquet(inbox)
-        yield stream
+        parts.append(rows.where(arrival <= cut))
         rows = rows.where(arrival > cut)
-    rows.write.mode("append").parquet(inbox)
-    yield stream
+    return [*parts, rows]
 
 
 def _arrival(rows: DataFrame) -> Column:
