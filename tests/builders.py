@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import ACTIVITY, LINE_COLUMNS, ORDERS, Columns, ddl
-from tillhouse.sources.snapshot import TABLES
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -59,11 +58,11 @@ def numbers(spark: SparkSession, names: str, rows) -> DataFrame:
 
 def orders(spark: SparkSession, *rows: dict) -> DataFrame:
     """An order feed in the given file order. Each row states only what is special about it."""
-    return frame(spark, TABLES[ORDERS.name], _filled(rows, USUAL_ORDER))
+    return frame(spark, ORDERS.delivered_columns, _filled(rows, USUAL_ORDER))
 
 
 def events(spark: SparkSession, *rows: dict) -> DataFrame:
-    return frame(spark, TABLES[ACTIVITY.name], _filled(rows, USUAL_EVENT))
+    return frame(spark, ACTIVITY.delivered_columns, _filled(rows, USUAL_EVENT))
 
 
 def lines(spark: SparkSession, *deliveries: tuple[str, str]) -> DataFrame:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.settings import AS_IF_LARGE
 from tests.snapshots import awkward_tables, write_snapshot
 from tillhouse.session import local_session, session_defaults
 from tillhouse.sources.feeds import Landing
@@ -57,10 +58,5 @@ def landing(spark, tmp_path) -> Landing:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs like large ones: many slices, and no join side that happens to fit a broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_defaults(spark, settings):
+    with session_defaults(spark, AS_IF_LARGE):
         yield

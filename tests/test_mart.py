@@ -36,7 +36,7 @@ id,uniq_id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,
 @pytest.fixture(scope="module")
 def case(spark, tmp_path_factory):
     path = write_text(tmp_path_factory.mktemp("case") / "orders.csv", WORKED_CASE)
-    return materialize(first_per_key(read_feed(spark, path, {"id": "bigint", **ORDERS.columns})))
+    return materialize(first_per_key(read_feed(spark, path, ORDERS.delivered_columns)))
 
 
 @pytest.mark.parametrize(

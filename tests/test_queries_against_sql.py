@@ -1,21 +1,40 @@
-"""Every query whose result plain SQL can state returns exactly that result."""
+"""Every query whose result plain SQL can state returns exactly that result.
+
+On data this small a query mostly waits for its own stages, so the comparisons run side by side, each in a session of
+its own, and each test waits for its outcome.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
+from tests.settings import AS_IF_LARGE
 from tillhouse.catalog import all_queries, defining_sql
+from tillhouse.session import session_defaults
 
 QUERIES = {name: query for name, query in all_queries().items() if defining_sql(query)}
+SIDE_BY_SIDE = 4
+
 
-every_query = pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_snapshot):
+    """The running comparison for each selected test of this module, by query name and kind of data."""
+    setups = {"realistic": (str(data_dir / "sf0.001"), {}), "awkward": (awkward_snapshot, AS_IF_LARGE)}
 
+    def compare(name, data):
+        folder, settings = setups[data]
+        session = spark.newSession()
+        with session_defaults(session, settings):
+            assert_matches_sql(QUERIES[name](session, folder), defining_sql(QUERIES[name]), folder)
 
-@every_query
-def test_on_realistic_data(spark, data_dir, query):
-    folder = str(data_dir / "sf0.001")
-    assert_matches_sql(query(spark, folder), defining_sql(query), folder)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(SIDE_BY_SIDE)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_query
-def test_on_awkward_data(spark, awkward_snapshot, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_snapshot), defining_sql(query), awkward_snapshot)
+@pytest.mark.parametrize("data", ["realistic", "awkward"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_query_equals_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -46,22 +46,24 @@ def customer_groups(orders: Column, refunds: Column) -> list[Group]:
     ]
 
 
-def customer_item_summary(orders: DataFrame, day: date) -> DataFrame:
-    """The history of each customer and item with an order on ``day``. ``refunded_amount`` counts refunds.
+def pair_histories(orders: DataFrame, day: date) -> DataFrame:
+    """Each customer and item with an order on ``day``: the counts of its history and of the day, and their products.
 
     The orders must hold each non-null ``uniq_id`` once, as staging does.
     """
-    pairs = (
-        orders.dropna(subset=["customer_id", "item_id"])
-        .groupBy("customer_id", "item_id")
-        .agg(
-            *_history_counts(),
-            F.count_if(on_day(day)).alias("day_lines"),
-            F.sum(F.when(on_day(day), signed_amount())).alias("day_net"),
-            F.max("date_time").alias("order_date"),
-        )
+    pairs = orders.groupBy("customer_id", "item_id").agg(
+        *_history_counts(),
+        F.count_if(on_day(day)).alias("day_lines"),
+        F.sum(F.when(on_day(day), signed_amount())).alias("day_net"),
+        F.max("date_time").alias("order_date"),
     )
-    return pairs.where(F.col("day_lines") > 0).select("customer_id", "item_id", *_products(), "order_date")
+    return pairs.where(F.col("day_lines") > 0).select("*", *_products())
+
+
+def customer_item_summary(orders: DataFrame, day: date) -> DataFrame:
+    """What the fact needs of each known customer and item sold on ``day``. ``refunded_amount`` counts refunds."""
+    pairs = pair_histories(orders.dropna(subset=["customer_id", "item_id"]), day)
+    return pairs.select("customer_id", "item_id", "order_count", "refunded_amount", "total_payment", "order_date")
 
 
 def customer_retention(orders: DataFrame, day: date) -> DataFrame:

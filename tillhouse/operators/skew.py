@@ -13,6 +13,11 @@ HOT_GROUP_ROWS = 20_000
 MAX_BROADCAST_GROUPS = 2_000
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A number that scatters rows. Unlike a random one, it is the same when a lost task is run again."""
+    return F.hash(*(name for name, kind in rows.dtypes if "map<" not in kind))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], *, hot_rows: int = HOT_GROUP_ROWS, **aggregates: Column
 ) -> DataFrame:
@@ -27,7 +32,7 @@ def with_group_totals(
     hot = totals.where(F.col("_size") >= hot_rows).orderBy(F.desc("_size")).limit(MAX_BROADCAST_GROUPS)
 
     routed = null_safe_join(rows, F.broadcast(hot.select(*keys, F.col("_totals").alias("_hot"))), keys, "left")
-    by_key, by_row = F.hash(*keys), F.hash(*rows.columns)
+    by_key, by_row = F.hash(*keys), row_hash(rows)
     routed = routed.withColumn("_route", F.when(F.col("_hot").isNull(), by_key).otherwise(by_row))
     joined = null_safe_join(routed, totals.withColumn("_route", by_key), [*keys, "_route"], "left")
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_totals")[name].alias(name) for name in aggregates))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import minutes, time_slot
 from tillhouse.operators.joins import stack
-from tillhouse.operators.skew import latest, with_preceding
+from tillhouse.operators.skew import latest, row_hash, with_preceding
 from tillhouse.scratch import materialize
 
 MAX_BROADCAST_ENTRIES = 500_000
@@ -23,19 +23,13 @@ def asof_join(
     merged into one timeline and the latest entry is carried forward, so no event is ever paired with several.
     """
     values = [name for name in entries.columns if name not in (*keys, at)]
-    timeline = stack(
-        [
-            entries.dropna(subset=[*keys, at]).select(
-                *keys, at, F.lit(0).alias("_side"), *tiebreak, F.struct(*values).alias("_entry")
-            ),
-            events.select(*keys, at, F.lit(1).alias("_side"), F.struct("*").alias("_event")),
-        ]
-    )
+    offers = entries.dropna(subset=[*keys, at]).select(*keys, at, *tiebreak, F.struct(*values).alias("_entry"))
     # The hash lets many events of one key and time fall into different slices.
-    order = [at, "_side", *tiebreak, "_spread"]
-    timeline = timeline.withColumn("_spread", F.hash("_event"))
-    matched = with_preceding(timeline, keys, order, _match=latest(F.col("_entry")))
-    return matched.where(F.col("_side") == 1).select("_event.*", "_match.*")
+    asks = events.select(*keys, at, row_hash(events).alias("_spread"), F.struct("*").alias("_event"))
+    is_event = F.isnotnull("_spread")
+    order = [at, is_event, *tiebreak, "_spread"]
+    matched = with_preceding(stack([offers, asks]), keys, order, _match=latest(F.col("_entry")))
+    return matched.where(is_event).select("_event.*", "_match.*")
 
 
 def asof_lookup(

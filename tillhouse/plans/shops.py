@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import run_timestamp
 from tillhouse.mart.calendar import calendar_between, extend_calendar
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import missing_rows, stack
 from tillhouse.operators.ranking import keep_first
 from tillhouse.plans.daily import refresh_mart
 from tillhouse.quality import checks
 from tillhouse.quality.audit import log_checks
 from tillhouse.schemas import CALENDAR, DAILY_FEEDS, FEEDS, LOGS, STAGING, TableSpec
+from tillhouse.scratch import materialize
 from tillhouse.session import concurrently_by_name, one_row
 from tillhouse.sources.shop_files import QUARANTINE, ParsedFiles, file_date, parse_files
 from tillhouse.sources.warehouse import Warehouse, distinct_days
 from tillhouse.staging.cleaning import with_load_dates
 from tillhouse.streaming.landing import LandingZone
 
+LINE = ("file_path", "line_no")
 PROGRESS = TableSpec(STAGING, "shop_file_runs", {"batch_id": "bigint", "business_date": "date"})
 
 
@@ -42,7 +44,7 @@ def run_shop_files(warehouse: Warehouse, zone: LandingZone, arrivals: DataFrame)
     parsed = concurrently_by_name(spark, {feed: partial(parse_files, lines, feed) for feed in FEEDS})
     rejected = stack(files.rejected() for files in parsed.values())
     writes = {feed.name: partial(_stage, warehouse, files) for feed, files in parsed.items()}
-    writes[QUARANTINE.name] = partial(warehouse.table(QUARANTINE).append_missing, rejected, ["file_path", "line_no"])
+    writes[QUARANTINE.name] = partial(warehouse.table(QUARANTINE).append_missing, rejected, LINE)
     written = concurrently_by_name(spark, writes)
 
     if days := sorted(distinct_days(lines.select(file_date().alias("day")), "day") - {None}):
@@ -59,9 +61,11 @@ def run_shop_files(warehouse: Warehouse, zone: LandingZone, arrivals: DataFrame)
 def _stage(warehouse: Warehouse, files: ParsedFiles) -> int:
     """Append what is not staged yet. A record is known by its business key or, without one, by file and line."""
     table = warehouse.table(files.feed.staging)
-    rows = with_load_dates(files.feed, files.unique(), file_date())
+    rows = materialize(with_load_dates(files.feed, files.unique(), file_date()))
+    new = []
     if files.feed.is_log:
-        rows = rows.withColumn("apart", F.when(F.isnull("uniq_id"), F.struct("file_path", "line_no")))
-        rows = keep_first(rows, ["uniq_id", "apart"], ["loaded_on", "file_path", "line_no"]).drop("apart")
-        rows = rows.join(table.read("uniq_id"), "uniq_id", "left_anti")
-    return table.append_missing(rows, ["file_path", "line_no"], among=F.isnotnull("file_path"))
+        keyed = keep_first(rows.where(F.isnotnull("uniq_id")), ["uniq_id"], ["loaded_on", *LINE])
+        new.append(missing_rows(keyed, table.read(), ["uniq_id"]))
+        rows = rows.where(F.isnull("uniq_id"))
+    new.append(missing_rows(rows, table.read().where(F.isnotnull("file_path")), LINE))
+    return table.append(stack(new))

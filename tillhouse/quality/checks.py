@@ -15,6 +15,7 @@ from tillhouse.functions.orders import is_refund
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import AUDIT, Feed
 from tillhouse.session import one_row
+from tillhouse.sources.shop_files import file_shop
 
 PASSED = 0
 FAILED = 1
@@ -127,7 +128,7 @@ def check_feeds_present(lines: DataFrame, feeds: Sequence[Feed], days: Sequence[
     files = lines.groupBy("file_path").agg(
         F.count_distinct("delivery_id").alias("deliveries"), F.bool_or(F.col("line_text") != "").alias("filled")
     )
-    shops = lines.where(F.col("file_path").contains("/")).select(F.substring_index("file_path", "/", 1).alias("shop"))
+    shops = lines.select(file_shop().alias("shop")).dropna()
     expected = (
         shops.distinct()
         .withColumn("business_date", F.explode(F.lit(list(days)).cast("array<date>")))

@@ -10,7 +10,8 @@ from tillhouse.mart.dimensions import ORDER_DIMENSIONS
 from tillhouse.operators.joins import stack
 from tillhouse.quality import audit, checks, profiling, reconciliation
 from tillhouse.schemas import AUDIT, CALENDAR, DAILY_FEEDS, LOGS, ORDERS
-from tillhouse.sources.snapshot import FIRST_DAY, FIRST_INCREMENT, LAST_INCREMENT, Snapshot
+from tillhouse.sources.shop_files import parse_files
+from tillhouse.sources.snapshot import FIRST_DAY, FIRST_INCREMENT, LAST_FULL_DAY, LAST_INCREMENT, Snapshot
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.cleaning import first_per_key
 
@@ -98,5 +99,15 @@ def daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.reconcile_days(snapshot.export(ORDERS), snapshot.orders(), snapshot.table(CALENDAR.name))
 
 
+def shop_order_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the records of each shop's order files, per day."""
+    return reconciliation.account_for_files(parse_files(Snapshot(spark, folder).shop_lines(), ORDERS))
+
+
+def retention_reconciliation(spark: SparkSession, folder: str, day: date = LAST_FULL_DAY) -> DataFrame:
+    """Why each item's revenue in the retention fact differs from its net sales of the day."""
+    return reconciliation.reconcile_retention(Snapshot(spark, folder).orders(), day)
+
+
 def _logged(results: DataFrame) -> DataFrame:
     return audit.log_checks(Warehouse.temporary(results.sparkSession), results, F.col("business_date"))

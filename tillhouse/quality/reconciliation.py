@@ -1,16 +1,18 @@
-"""Accounting for rows and amounts: between feed and fact, and between staging and an increment."""
+"""Accounting for rows and amounts on their way from files and feeds to staging and the facts."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.aggregates import money_sum, only_if
+from tillhouse.functions.aggregates import money, money_sum, only_if
 from tillhouse.functions.dates import as_date, on_day
 from tillhouse.functions.orders import is_refund, signed_amount
 from tillhouse.mart.calendar import with_date_id
+from tillhouse.mart.retention import pair_histories
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import ORDERS
+from tillhouse.sources.shop_files import ParsedFiles, file_date, file_shop
 
 
 def reconcile_days(raw: DataFrame, orders: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -44,3 +46,51 @@ def diff_day(orders: DataFrame, batch: DataFrame, day: date) -> DataFrame:
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("uniq_id", change.alias("change_type"), "old_net", "new_net")
     )
+
+
+def account_for_files(files: ParsedFiles) -> DataFrame:
+    """Per shop and file date: a log's records, and how many were rejected, repeated a key or were kept.
+
+    ``misdated`` counts the kept records that are dated on another day than their file.
+    """
+    fates = {"rejected": files.rejected(), "accepted": files.accepted(), "kept": files.unique()}
+    records = stack(rows.withColumn("fate", F.lit(fate)) for fate, rows in fates.items())
+    rejected, accepted, kept = (F.col("fate") == fate for fate in fates)
+    return records.groupBy(file_shop().alias("shop"), file_date().alias("business_date")).agg(
+        F.count_if(rejected | accepted).alias("records"),
+        F.count_if(rejected).alias("rejected"),
+        (F.count_if(accepted) - F.count_if(kept)).alias("repeated"),
+        F.count_if(kept).alias("kept"),
+        F.count_if(kept & (as_date() != file_date())).alias("misdated"),
+    )
+
+
+def reconcile_retention(orders: DataFrame, day: date) -> DataFrame:
+    """Per item sold on the day: the steps from its net sales to its new and returning revenue in the retention fact.
+
+    The two differ by design, so a reader who compares them needs the bridge. ``unattributed`` takes out sales to
+    unknown customers and to those who are neither new nor returning. ``history_effect`` adds what multiplying by each
+    customer's history does, and ``equal_totals_effect`` takes out totals that another customer already had.
+    ``later_orders_effect`` takes out the rest where a later order keeps the item out of the fact.
+    """
+    known = F.isnotnull("customer_id")
+    pairs = pair_histories(orders.where(F.isnotnull("item_id")), day)
+    group = F.when(known & (F.col("order_count") > 0), F.col("order_count") > 1).alias("returning")
+    totals = pairs.groupBy("item_id", group, "total_payment").agg(
+        F.sum("day_net").alias("net"),
+        F.sum("total_payment").alias("multiplied"),
+        F.bool_or(known & ~on_day(day, "order_date")).alias("ordered_later"),
+    )
+
+    counted = F.isnotnull("returning")
+    sold, attributed = money_sum("net"), money_sum(only_if(counted, "net"))
+    multiplied, distinct = money_sum(only_if(counted, "multiplied")), money_sum(only_if(counted, "total_payment"))
+    reported = F.when(F.bool_or("ordered_later"), 0).otherwise(distinct)
+    return totals.groupBy("item_id").agg(
+        sold.alias("net_sales"),
+        money(attributed - sold).alias("unattributed"),
+        money(multiplied - attributed).alias("history_effect"),
+        money(distinct - multiplied).alias("equal_totals_effect"),
+        money(reported - distinct).alias("later_orders_effect"),
+        money(reported).alias("retention_revenue"),
+    )

@@ -62,6 +62,21 @@ def weekly_customer_flow(orders: DataFrame) -> DataFrame:
     )
 
 
+def weekly_new_people(orders: DataFrame, identities: DataFrame) -> DataFrame:
+    """Each week's first-time customer ids, split into new people and people signing up again.
+
+    ``identities`` gives each ``customer_id`` the ``group_id`` of the person that it seems to be.
+    """
+    first_weeks = orders.where(is_purchase()).groupBy("customer_id").agg(week_start(F.min("date_time")).alias("week"))
+    sign_ups = first_weeks.join(identities, "customer_id").groupBy("group_id", "week").count()
+    people = F.count_if(F.col("week") == F.col("first_week"))
+    return (
+        sign_ups.withColumn("first_week", F.min("week").over(Window.partitionBy("group_id")))
+        .groupBy(F.col("week").alias("week_start"))
+        .agg(F.sum("count").alias("new_ids"), people.alias("new_people"), (F.sum("count") - people).alias("repeat_ids"))
+    )
+
+
 def repurchase_intervals(orders: DataFrame) -> DataFrame:
     """Per item, the days between a customer's consecutive purchases of it.
 

@@ -121,6 +121,12 @@ def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     return customers.identity_groups(snapshot.orders(), snapshot.table(CUSTOMERS.name))
 
 
+def weekly_new_people(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each week's new customer ids are new people, and how many have bought under another id."""
+    identities = customer_identity_groups(spark, folder)
+    return loyalty.weekly_new_people(Snapshot(spark, folder).orders(), identities)
+
+
 def session_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Site sessions with the purchases that they led to."""
     snapshot = Snapshot(spark, folder)

@@ -52,10 +52,20 @@ class Feed:
         """Logs carry the business key ``uniq_id`` and are staged under the date of each row."""
         return "uniq_id" in self.columns
 
+    @property
+    def delivered_columns(self) -> Columns:
+        """The columns of a complete delivery: the source's row id, which rises in file order, then the feed's."""
+        return {"id": "bigint", **self.columns}
+
     @property
     def increment_name(self) -> str:
         return f"{self.name}_inc"
 
+    @property
+    def increment_columns(self) -> Columns:
+        """The columns of several increments taken together, where each row has the date of its file."""
+        return {**self.delivered_columns, "business_date": "date"}
+
     @property
     def staging(self) -> TableSpec:
         """The feed's staging table, partitioned by business date if the feed has daily increments."""

@@ -135,14 +135,14 @@ class Landing:
         return path
 
     def _read(self, feed: Feed, paths: list[str]) -> DataFrame:
-        columns = {"id": "bigint", **feed.columns}
+        columns = feed.delivered_columns
         return read_feed(
             self.spark, paths, columns, null_tokens=self.null_tokens, multiline=self.multiline, with_position=True
         )
 
 
 def _as_delivery(feed: Feed, rows: DataFrame, *more: Column) -> DataFrame:
-    declared = [name for name in rows.columns if name == "id" or name in feed.columns]
+    declared = [name for name in rows.columns if name in feed.delivered_columns]
     unknown = [name for name in rows.columns if name not in (*declared, *POSITION)]
     selected = [*declared, *more]
     if unknown:

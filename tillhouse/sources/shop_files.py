@@ -42,6 +42,11 @@ def is_file_of(feed: Feed, day: date | None = None) -> Column:
     return F.col("file_path").endswith(f"/{day}{feed.name}.csv" if day else f"{feed.name}.csv")
 
 
+def file_shop() -> Column:
+    """The shop that a line's file came from: the first folder of its path, if any."""
+    return F.when(F.col("file_path").contains("/"), F.substring_index("file_path", "/", 1))
+
+
 def file_date() -> Column:
     """The business date that a line's file name starts with, if any."""
     return F.regexp_extract("file_path", r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$", 1).try_cast("date")
@@ -78,11 +83,10 @@ def parse_files(lines: DataFrame, feed: Feed, day: date | None = None) -> Parsed
     Columns bind by exact name, the first if a name is repeated. Absent columns and missing trailing fields are
     null, or the feed's default for an absent column. Columns that the feed does not declare go to ``extras``.
     """
-    declared = F.lit(list(feed.columns))
     records = _with_header(
         lines.where(is_file_of(feed, day)),
-        places=lambda names: _places(declared, names),
-        unknown=lambda names: F.array_except(names, F.array_append(declared, "id")),
+        places=lambda names: _places(F.lit(list(feed.columns)), names),
+        unknown=lambda names: F.array_except(names, F.lit(list(feed.delivered_columns))),
     ).where("is_record")
 
     places = {name: F.col("places")[number] for number, name in enumerate(feed.columns)}
@@ -132,7 +136,7 @@ def header_drift(lines: DataFrame, feed: Feed) -> DataFrame:
         .agg(F.min(line)["line_text"].alias("header"), F.count_if(F.col("line_text") != "").alias("filled"))
         .withColumn("names", header_names(F.col("header")))
     )
-    expected = F.lit(["id", *feed.columns])
+    expected = F.lit(list(feed.delivered_columns))
     return deliveries.select(
         "delivery_id",
         "file_path",

@@ -39,9 +39,9 @@ LAST_INCREMENT = date(2025, 2, 2)
 
 SHOP_LINES = "landing_lines"
 TABLES = {
-    **{log.name: {"id": "bigint", **log.columns} for log in LOGS},
-    **{log.increment_name: {"id": "bigint", **log.columns, "business_date": "date"} for log in LOGS},
-    RESEARCH.name: {"id": "bigint", **RESEARCH.columns, "business_date": "date"},
+    **{log.name: log.delivered_columns for log in LOGS},
+    **{log.increment_name: log.increment_columns for log in LOGS},
+    RESEARCH.name: RESEARCH.increment_columns,
     PRICES.name: PRICES.columns,
     SHOP_LINES: LINE_COLUMNS,
     **{

@@ -4,6 +4,7 @@ Plain Parquet has no transactions. A table expects one writer at a time, and a s
 it again.
 """
 
+import atexit
 import posixpath
 import re
 import threading
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import conform
 from tillhouse.operators.joins import missing_rows, stack
-from tillhouse.schemas import TableSpec, ddl
+from tillhouse.schemas import MART, STAGING, TableSpec, ddl
 from tillhouse.scratch import materialize, scratch_folder
 
 Days = Collection[date | None]
@@ -166,8 +167,11 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse on shared storage whose files go away when the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid.uuid4().hex}_")
+        """An empty warehouse on shared storage that goes away when the application ends."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), f"tmp_{uuid.uuid4().hex}_")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_forget_temporary, warehouse.prefix)
+        return warehouse
 
     def table(self, spec: TableSpec) -> Table:
         """The table, created along with its namespace if absent."""
@@ -179,3 +183,10 @@ class Warehouse:
                 self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}{location}")
                 self._tables[name] = Table(self.spark, name, spec).ensure()
         return self._tables[name]
+
+
+def _forget_temporary(prefix: str) -> None:
+    """Take the namespaces that this application made for a temporary warehouse out of a lasting catalog."""
+    if spark := SparkSession.getActiveSession():
+        for layer in (STAGING, MART):
+            spark.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")

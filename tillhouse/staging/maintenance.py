@@ -30,7 +30,7 @@ def merge_increments(table: Table, batches: DataFrame) -> None:
     )
     fresh = (
         batches.dropna(subset=["uniq_id"])
-        .join(stored, "uniq_id", "left")
+        .join(stored.join(batches, "uniq_id", "left_semi"), "uniq_id", "left")
         .where(F.isnull("stored_on") | (F.col("loaded_on") > F.col("stored_on")))
     )
     changes = fresh.groupBy("uniq_id").agg(

@@ -6,8 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.schemas import ACTIVITY, CALENDAR, ORDERS
-from tillhouse.sources.snapshot import TABLES
+from tillhouse.schemas import ACTIVITY, CALENDAR, ORDERS, Columns, Feed
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import loading, views
 from tillhouse.streaming.batches import read_arrivals
@@ -40,41 +39,47 @@ class StreamJobs:
         return {job.__name__.replace("_", "-"): job for job in jobs}
 
     def stage_orders(self) -> DataFrame:
-        loading.stage_orders(self._inbox(ORDERS.increment_name), self.warehouse, f"{self.folder}/stage-orders")
+        loading.stage_orders(self._increments(ORDERS), self.warehouse, f"{self.folder}/stage-orders")
         return self.warehouse.table(ORDERS.staging).read()
 
     def late_orders(self) -> DataFrame:
-        loading.route_late_orders(self._inbox(ORDERS.increment_name), self.warehouse, f"{self.folder}/late-orders")
+        loading.route_late_orders(self._increments(ORDERS), self.warehouse, f"{self.folder}/late-orders")
         return self.warehouse.table(loading.LATE_ORDERS).read()
 
     def add_customers(self) -> DataFrame:
-        loading.add_customers(self._inbox(ORDERS.name), self.warehouse, f"{self.folder}/add-customers", date.today())
+        loading.add_customers(self._arrivals(ORDERS), self.warehouse, f"{self.folder}/add-customers", date.today())
         return loading.added_customers(self.warehouse)
 
     def daily_sales(self) -> DataFrame:
         view = views.DailySales(self.warehouse.spark, f"{self.folder}/daily-sales")
-        view.catch_up(self._inbox(ORDERS.name))
+        view.catch_up(self._arrivals(ORDERS))
         return view.read(self.warehouse.table(CALENDAR).read())
 
     def item_retention(self) -> DataFrame:
         view = views.ItemRetention(self.warehouse.spark, f"{self.folder}/item-retention")
-        view.catch_up(self._inbox(ORDERS.name))
+        view.catch_up(self._arrivals(ORDERS))
         return view.read()
 
     def quality_monitor(self) -> DataFrame:
         view = views.QualityMonitor(self.warehouse.spark, f"{self.folder}/quality-monitor")
-        view.catch_up(self._inbox(ACTIVITY.name))
+        view.catch_up(self._arrivals(ACTIVITY))
         return view.read()
 
     def sessions(self) -> DataFrame:
         view = views.Sessions(self.warehouse.spark, f"{self.folder}/sessions")
-        view.catch_up(self._inbox(ACTIVITY.name))
+        view.catch_up(self._arrivals(ACTIVITY))
         return view.read()
 
     def abandoned_carts(self) -> DataFrame:
         view = views.AbandonedCarts(self.warehouse.spark, f"{self.folder}/abandoned-carts")
-        view.catch_up(self._inbox(ACTIVITY.name), self._inbox(ORDERS.name))
+        view.catch_up(self._arrivals(ACTIVITY), self._arrivals(ORDERS))
         return view.read()
 
-    def _inbox(self, table: str) -> DataFrame:
-        return read_arrivals(self.warehouse.spark, f"{self.inboxes}/{table}", TABLES[table], csv=self.csv)
+    def _arrivals(self, feed: Feed) -> DataFrame:
+        return self._inbox(feed.name, feed.delivered_columns)
+
+    def _increments(self, feed: Feed) -> DataFrame:
+        return self._inbox(feed.increment_name, feed.increment_columns)
+
+    def _inbox(self, name: str, columns: Columns) -> DataFrame:
+        return read_arrivals(self.warehouse.spark, f"{self.inboxes}/{name}", columns, csv=self.csv)

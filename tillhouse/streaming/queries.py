@@ -16,7 +16,7 @@ from tillhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, LINE_COLUMNS, ORDER
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import Landing
-from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, SHOP_LINES, TABLES, Snapshot
+from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, SHOP_LINES, Snapshot
 from tillhouse.streaming.batches import read_arrivals
 from tillhouse.streaming.jobs import StreamJobs
 from tillhouse.streaming.landing import LandingZone, ingest_new_files
@@ -44,8 +44,8 @@ def ingest_order_files(
     for wave in range(waves):
         deliveries = {inbox.increment_path(ORDERS, day): snapshot.increment(ORDERS, day) for day in days[wave::waves]}
         concurrently(spark, (partial(inbox.land, rows, path) for path, rows in deliveries.items()))
-        ingest_new_files(spark, inbox.folder, f"{scratch}/archive", f"{scratch}/checkpoint", TABLES[ORDERS.name])
-    return spark.read.schema(ddl(TABLES[ORDERS.name])).parquet(f"{scratch}/archive")
+        ingest_new_files(spark, inbox.folder, f"{scratch}/archive", f"{scratch}/checkpoint", ORDERS.delivered_columns)
+    return spark.read.schema(ddl(ORDERS.delivered_columns)).parquet(f"{scratch}/archive")
 
 
 def stream_stage_orders(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
