@@ -1,11 +1,15 @@
 """The command line, run against the tests' session. The feeds are made up for the tests."""
 
+from datetime import date
+
 import pytest
 
 from tests.builders import write_text
 from tests.comparing import assert_rows
 from tillhouse import cli
 from tillhouse.catalog import all_queries
+from tillhouse.mart.retention import RETENTION_HISTORY
+from tillhouse.mart.sales import SALES_HISTORY
 from tillhouse.schemas import DAILY_FEEDS, ORDERS, SALES
 
 
@@ -28,6 +32,18 @@ def test_a_day_is_loaded_and_deleted_again(run, warehouse, landing, capsys):
     assert warehouse.table(ORDERS.staging).read().isEmpty()
 
 
+def test_a_correction_is_merged_and_reaches_the_history(run, warehouse, landing):
+    header = "id,uniq_id,date_time,customer_id,item_id,payment_amount\n"
+    deliveries = {"2024-01-03": "1,a,2024-01-01,1,7,5\n2,b,2024-01-03,1,7,5", "2024-01-04": "1,b,2024-01-04,1,7,6"}
+    for day, records in deliveries.items():
+        write_text(f"{landing.folder}/{day}/user_order_log_inc.csv", header + records)
+        assert run("merge-orders", landing.folder, day, day) == 0
+        assert run("rebuild-history", "2024-01-02", "2024-01-04") == 0
+    assert_rows(warehouse.table(SALES_HISTORY).read("sale_date", "payment_amount"), [(date(2024, 1, 4), 6)])
+    retention = warehouse.table(RETENTION_HISTORY).read("business_date", "returning_customers_revenue")
+    assert_rows(retention, [(date(2024, 1, 4), 12)])
+
+
 def test_failed_checks_set_the_exit_status_and_can_be_listed(run, landing, capsys):
     assert run("checked-load", landing.folder, "2024-01-03") == cli.CHECK_FAILED
     capsys.readouterr()

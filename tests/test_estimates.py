@@ -38,6 +38,10 @@ def test_distinct_buyers_at_every_level(spark, folder):
     assert_close({(week, item): count for week, item, count in estimates}, exact, exact)
 
 
+def test_without_orders_there_is_an_overall_count_of_no_buyers(spark, empty_snapshot):
+    assert queries.approx_distinct_customers(spark, empty_snapshot).collect() == [(None, None, 0)]
+
+
 def test_visitors_shared_by_every_two_weeks(spark, folder):
     feed = with_week(raw_rows(folder, "user_activity_log").dropna(subset=["customer_id", "date_time"]))
     visitors = feed.groupby("week").customer_id.agg(set)

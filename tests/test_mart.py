@@ -62,6 +62,12 @@ def test_a_new_item_with_two_names_is_reported_and_a_stored_one_keeps_its_name(s
     assert "[77]" in caplog.text
 
 
+@pytest.mark.parametrize(("dimension", "added"), [(CITY, 0), (CUSTOMER, 0), (ITEM, 1)])
+def test_a_stored_null_id_blocks_all_but_the_items_that_facts_need(spark, warehouse, dimension, added):
+    assert extend_dimension(warehouse, dimension, orders(spark, {dimension.key: None}), DAY) == 1
+    assert extend_dimension(warehouse, dimension, orders(spark, {dimension.key: None}, {}), DAY) == added
+
+
 def test_the_calendar_gains_only_missing_days(spark, warehouse, case):
     assert extend_calendar(warehouse, calendar_between(spark, date(2023, 12, 31), DAY), DAY) == 4
     assert extend_calendar(warehouse, calendar_spanning(case), DAY) == 5

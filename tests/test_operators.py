@@ -14,7 +14,7 @@ from tests.comparing import assert_rows
 from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import orphan_rows, unseen_keys
-from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.ranking import keep_first, keep_first_where
 from tillhouse.operators.skew import latest, total, with_group_totals, with_preceding
 from tillhouse.operators.temporal import asof_join, asof_lookup, merge_intervals, slot_ends, totals_within
 
@@ -32,6 +32,11 @@ def test_keep_first_treats_null_keys_as_one(spark):
     assert_rows(keep_first(rows, ["key"], ["id"]), [(1, 1), (None, 3), (2, 5)])
 
 
+def test_an_unwanted_first_row_still_beats_a_wanted_one(spark):
+    rows = numbers(spark, "key id day", [(1, 1, 6), (1, 2, 7), (2, 3, 7), (2, 4, 6), (3, 5, None), (3, 6, 7)])
+    assert_rows(keep_first_where(rows, ["key"], ["id"], F.col("day") == 7), [(2, 3, 7)])
+
+
 @pytest.mark.parametrize(("stored", "unseen"), [([], [1, 2, None]), ([1, 1], [2]), ([1, None], [])])
 def test_unseen_keys_follow_not_in(spark, stored, unseen):
     source = numbers(spark, "key", zip([1, 2, None]))

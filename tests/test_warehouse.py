@@ -1,5 +1,6 @@
 """Stored tables: writes, constraints and the scratch space that they use."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from types import SimpleNamespace
@@ -62,6 +63,12 @@ def test_replacing_days_clears_those_without_rows(spark, daily):
     assert daily.days() == {MONDAY, TUESDAY}
 
 
+def test_days_before_the_gregorian_calendar_are_partitions_like_any_other(spark, daily):
+    ancient = [date(1, 1, 1), date(1582, 10, 10)]
+    daily.replace_days(frame(spark, DAILY.columns, enumerate(ancient)), ancient)
+    assert_rows(daily.read_days(ancient), enumerate(ancient))
+
+
 def test_an_upsert_moves_rows_between_days_and_leaves_other_files_alone(spark, daily):
     untouched = [path for path in daily.read().select(F.input_file_name()).collect() if str(TUESDAY) in path[0]]
     daily.upsert(frame(spark, DAILY.columns, [(1, FRIDAY), (3, FRIDAY), (None, None)]), "key")
@@ -73,6 +80,11 @@ def test_opening_a_warehouse_again_finds_its_rows(spark, warehouse, daily):
     assert Warehouse(spark, warehouse.root, warehouse.prefix).table(DAILY).read().count() == 3
 
 
+def test_a_table_of_the_same_name_with_other_columns_is_refused(spark, warehouse, daily):
+    with pytest.raises(ConstraintViolation, match="other columns"):
+        Warehouse(spark, warehouse.root, warehouse.prefix).table(replace(PLAIN, name=DAILY.name))
+
+
 def test_amounts_are_rounded_to_their_type(spark, warehouse):
     table = warehouse.table(RETENTION)
     table.append(one_row(spark).select(F.lit(Decimal("1.005")).alias("customers_refunded")))

@@ -13,6 +13,7 @@ from tillhouse.plans.backfill import run_backfill
 from tillhouse.plans.daily import RunReport, run_daily
 from tillhouse.plans.full_load import run_checked_load, run_initial_load
 from tillhouse.plans.shops import run_shop_files
+from tillhouse.plans.upkeep import merge_orders, rebuild_history
 from tillhouse.quality.audit import failed_checks
 from tillhouse.quality.checks import EXPECTED_CUSTOMERS, TOLERANCE
 from tillhouse.schemas import AUDIT, LOGS
@@ -79,6 +80,16 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     StreamJobs.by_name()[options.job](jobs).show(ROWS_SHOWN)
 
 
+def _merge_orders(warehouse: Warehouse, options: Options) -> None:
+    """Upsert a range of order increments by business key, so that corrections win."""
+    merge_orders(warehouse, _landing(warehouse, options), options.first, options.last)
+
+
+def _rebuild_history(warehouse: Warehouse, options: Options) -> None:
+    """Rebuild a range of days in the all-days sales and retention facts."""
+    _print_written(rebuild_history(warehouse, options.first, options.last))
+
+
 def _extend_calendar(warehouse: Warehouse, options: Options) -> None:
     """Add a range of days to the calendar dimension."""
     days = calendar_between(warehouse.spark, options.first, options.last)
@@ -140,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inboxes", help="folder with one subfolder of arriving files per feed")
     stream.add_argument("state", help="folder for the jobs' checkpoints and summary tables")
     stream.add_argument("--csv", action="store_true", help="the files are CSV rather than Parquet")
+    command(_merge_orders, "first", "last", landing=True)
+    command(_rebuild_history, "first", "last")
     command(_extend_calendar, "first", "last")
     delete = command(_delete_range)
     delete.add_argument("log", choices=[log.name for log in LOGS])

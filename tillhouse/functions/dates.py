@@ -1,5 +1,6 @@
 """Calendar arithmetic on zoneless timestamps. No result depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -24,6 +25,11 @@ def as_date(moment: str | Column = "date_time") -> Column:
     return _column(moment).cast("date")
 
 
+def date_literals(days: Iterable[date]) -> list[Column]:
+    """Literals for dates that came from data. ``F.lit`` refuses or shifts dates before the Gregorian calendar."""
+    return [F.lit(day.isoformat()).cast("date") for day in sorted(days)]
+
+
 def as_timestamp(moment: date | datetime) -> Column:
     """A zoneless timestamp literal; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -22,7 +22,8 @@ IDS_PER_WARNING = 20
 class Dimension:
     """How orders define members: one per distinct key and names, with the highest value of other attributes.
 
-    ``referenced`` marks a dimension that a fact points to by key, so that a key held twice is worth a warning.
+    ``referenced`` marks a dimension that a fact points to by key. A key held twice is then worth a warning, and a
+    stored null key must not keep new members out, or the fact could never be stored again.
     """
 
     spec: TableSpec
@@ -42,6 +43,9 @@ class Dimension:
             return orders.select(*identity).distinct()
         return orders.groupBy(*identity).agg(*(F.max(name).alias(name) for name in self.highest))
 
+    def unseen(self, members: DataFrame, stored: DataFrame) -> DataFrame:
+        return unseen_keys(members, stored, self.key, null_blocks=not self.referenced)
+
 
 CITY = Dimension(CITIES, "city_id", ("city_name",))
 ITEM = Dimension(ITEMS, "item_id", ("item_name",), referenced=True)
@@ -53,7 +57,7 @@ def extend_dimension(warehouse: Warehouse, dimension: Dimension, orders: DataFra
     """Add the members whose id is not stored; returns how many. Orders shrink to members before the join."""
     table = warehouse.table(dimension.spec)
     members = dimension.members(orders.withColumn("added_on", F.lit(day)))
-    return _insert(table, dimension, unseen_keys(members, table.read(), dimension.key))
+    return _insert(table, dimension, dimension.unseen(members, table.read()))
 
 
 def extend_dimension_by_day(warehouse: Warehouse, dimension: Dimension, orders: DataFrame) -> int:
@@ -65,10 +69,10 @@ def extend_dimension_by_day(warehouse: Warehouse, dimension: Dimension, orders:
     members = materialize(dimension.members(orders))
     added = 0
     if table.read().isEmpty():
-        # Only the run that finds the dimension empty admits a null id, which then blocks all later runs.
+        # Only the run that finds the dimension empty admits a null id, which can then block all later runs.
         opening_day = members.agg(F.min("added_on")).first()[0]
         added = _insert(table, dimension, members.where(F.col("added_on") == opening_day))
-    unseen = materialize(unseen_keys(members, table.read(), dimension.key))
+    unseen = materialize(dimension.unseen(members, table.read()))
     dated = with_group_totals(unseen, [dimension.key], first_seen=F.min("added_on"))
     return added + _insert(table, dimension, dated.where(F.col("added_on") == F.col("first_seen")))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import count_sum, money_sum
+from tillhouse.functions.dates import date_literals
 from tillhouse.mart import calendar, customers, retention, sales
 from tillhouse.mart.dimensions import CITY, CUSTOMER, ITEM, Dimension, extend_dimension
 from tillhouse.operators.joins import orphan_rows, stack
@@ -61,7 +62,7 @@ def fact_sales_day(spark: SparkSession, folder: str, day: date = LAST_FULL_DAY)
     """Replace the sales fact by one day's order lines; returns the stored fact."""
     snapshot = Snapshot(spark, folder)
     table = Warehouse.temporary(spark).table(SALES)
-    table.overwrite(sales.sales_of_day(snapshot.orders(), snapshot.table(CALENDAR.name), day))
+    table.overwrite(sales.sales_of_day(snapshot.orders_on(day), snapshot.table(CALENDAR.name), day))
     return table.read()
 
 
@@ -87,7 +88,7 @@ def fact_history_refresh(spark: SparkSession, folder: str, day: date = FIRST_INC
     replace_day(staging, batch, day)
     sales.rebuild_history_days(warehouse, dates, touched)
 
-    days = one_row(spark).select(F.explode(F.lit(sorted(touched))).alias("sale_date"))
+    days = one_row(spark).select(F.explode(F.array(*date_literals(touched))).alias("sale_date"))
     return (
         stack([days, before, sales.day_totals(history.read_days(touched), "new")])
         .groupBy("sale_date")

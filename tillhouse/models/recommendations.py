@@ -22,6 +22,8 @@ PRIOR_LINKS = 20
 # Weaker or rarer links count as chance, and their affinity is 0.
 MIN_AFFINITY = 0.01
 MIN_LINKS = 2
+# Beyond this, a score only shows the order in which its parts were added, which must not decide ties.
+SCORE_DIGITS = 12
 
 
 def recommend_items(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -53,10 +55,11 @@ def recommend_items(orders: DataFrame, cutoff: date, count: int = 10) -> DataFra
         .select("customer_id", F.explode(F.sequence(F.lit(0), F.col("count") + count - 1)).alias("rank"))
         .join(popular, "rank")
     )
+    score = F.round(F.max("popularity") + F.zeroifnull(F.sum("affinity")), SCORE_DIGITS)
     scored = (
         stack([related, fallback, owned.withColumn("owned", F.lit(True))])
         .groupBy("customer_id", "item_id")
-        .agg((F.max("popularity") + F.zeroifnull(F.sum("affinity"))).alias("score"), F.count("owned").alias("owned"))
+        .agg(score.alias("score"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "item_id"], count)

@@ -34,15 +34,15 @@ def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return child.dropna(subset=[key]).join(parent.select(key), key, "left_anti")
 
 
-def unseen_keys(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen_keys(source: DataFrame, stored: DataFrame, key: str, null_blocks: bool = True) -> DataFrame:
     """Source rows whose key is ``NOT IN`` the stored keys, with SQL's rules for nulls.
 
-    Every row passes while nothing is stored, and none once a null is. Spark's own ``NOT IN`` broadcasts the stored
-    keys whatever their size; settling the two null cases first leaves an ordinary anti join.
+    Every row passes while nothing is stored, and none once a null is, unless ``null_blocks`` is false. Spark's own
+    ``NOT IN`` broadcasts the stored keys whatever their size; settling the null cases first leaves a plain anti join.
     """
     stored_rows, stored_keys = stored.agg(F.count("*"), F.count(key)).first()
     if stored_rows == 0:
         return source
-    if stored_keys < stored_rows:
+    if null_blocks and stored_keys < stored_rows:
         return source.where(F.lit(False))
     return orphan_rows(source, stored, key)

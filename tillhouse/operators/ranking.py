@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import stack
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, place: str = "place"
@@ -21,3 +23,14 @@ def top_per_group(
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """One row per key: the first in the given order, where ``dropDuplicates`` would keep any."""
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
+def keep_first_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column) -> DataFrame:
+    """``keep_first(...).where(wanted)`` for a condition that few rows meet.
+
+    The filter cannot simply come first, because an unwanted row may be its key's first. Such rows still compete, but
+    with their keys and order alone: their other columns are neither read nor shuffled.
+    """
+    rivals = rows.where(~wanted.eqNullSafe(True)).select(*keys, *order)
+    candidates = stack([rows.where(wanted).withColumn("_wanted", F.lit(True)), rivals])
+    return keep_first(candidates, keys, order).where("_wanted").drop("_wanted")

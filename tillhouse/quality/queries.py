@@ -90,7 +90,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def increment_day_diff(spark: SparkSession, folder: str, day: date = FIRST_INCREMENT) -> DataFrame:
     """The orders that a day's increment would add, remove or change in staging."""
     snapshot = Snapshot(spark, folder)
-    return reconciliation.diff_day(snapshot.orders(), first_per_key(snapshot.increment(ORDERS, day)), day)
+    return reconciliation.diff_day(snapshot.orders_on(day), first_per_key(snapshot.increment(ORDERS, day)), day)
 
 
 def daily_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

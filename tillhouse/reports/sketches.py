@@ -6,9 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import week_start
+from tillhouse.functions.dates import date_literals, week_start
 from tillhouse.functions.orders import is_shipped
+from tillhouse.operators.joins import stack
 from tillhouse.schemas import MART, TableSpec
+from tillhouse.sources.warehouse import distinct_days
 
 # Log2 of the sketch sizes. Both give a standard error below 1% and are exact for small groups.
 HLL_PRECISION = 14
@@ -34,8 +36,9 @@ def buyer_sketches(orders: DataFrame) -> DataFrame:
 
 def estimate_buyers(sketches: DataFrame) -> DataFrame:
     """Distinct customers by week and item, by week, by item and overall, from the sketches alone."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return sketches.cube("week_start", "item_id").agg(estimate.alias("customer_estimate"))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customer_estimate")
+    levels = [["week_start", "item_id"], ["week_start"], ["item_id"]]
+    return stack([sketches.groupingSets(levels, "week_start", "item_id").agg(estimate), sketches.agg(estimate)])
 
 
 def visitor_sketches(activity: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def visitor_sketches(activity: DataFrame) -> DataFrame:
 
 def estimate_week_overlap(sketches: DataFrame) -> DataFrame:
     """The visitors that each week shares with each later one. A sketch is only copied for weeks that exist."""
-    weeks = F.lit(sorted(row[0] for row in sketches.select("week_start").collect())).cast("array<date>")
+    weeks = F.array(*date_literals(distinct_days(sketches, "week_start"))).cast("array<date>")
     later = F.explode(F.filter(weeks, lambda week: week > F.col("week_a")))
     earlier = sketches.toDF("week_a", "sketch_a").withColumn("week_b", later)
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))

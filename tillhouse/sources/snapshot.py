@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import on_day
 from tillhouse.operators.constraints import frame_type
-from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.ranking import keep_first, keep_first_where
 from tillhouse.schemas import (
     ACTIVITY,
     AUDIT,
@@ -82,6 +83,10 @@ class Snapshot:
     def orders(self) -> DataFrame:
         return self.log(ORDERS)
 
+    def orders_on(self, day: date) -> DataFrame:
+        """Those of ``orders`` that are dated on the day."""
+        return keep_first_where(self.export(ORDERS), ["uniq_id"], ["id"], on_day(day))
+
     def activity(self) -> DataFrame:
         return self.log(ACTIVITY)
 

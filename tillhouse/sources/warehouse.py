@@ -9,14 +9,15 @@ import posixpath
 import re
 import threading
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.constraints import conform
+from tillhouse.functions.dates import date_literals
+from tillhouse.operators.constraints import ConstraintViolation, conform
 from tillhouse.operators.joins import missing_rows, stack
 from tillhouse.schemas import MART, STAGING, TableSpec, ddl
 from tillhouse.scratch import materialize, scratch_folder
@@ -35,11 +36,13 @@ class Table:
     spec: TableSpec
 
     def ensure(self) -> "Table":
-        """Create the table if it is absent."""
+        """Create the table if it is absent. One of that name with other columns is refused."""
         statement = f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.columns)}) USING parquet"
         if self.spec.partition:
             statement += f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.spec.partition})"
         self.spark.sql(statement)
+        if (found := self.read().columns) != list(self.spec.columns):
+            raise ConstraintViolation(f"{self.name} exists with other columns: {', '.join(found)}")
         return self
 
     def reset(self) -> "Table":
@@ -59,13 +62,12 @@ class Table:
     def in_days(self, days: Days) -> Column:
         """Whether a row belongs to one of the partitions; never null."""
         partition = F.col(self.spec.partition)
-        dated = partition.isNotNull() & partition.isin([day for day in days if day is not None])
+        dated = partition.isNotNull() & partition.isin(date_literals(day for day in days if day is not None))
         return dated | partition.isNull() if None in days else dated
 
     def days(self) -> set[date | None]:
         """The stored partitions, as the catalog lists them."""
-        values = [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
-        return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
+        return _as_days(row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
 
     def append(self, rows: DataFrame) -> int:
         return self._write(rows, overwrite=False)[0]
@@ -141,11 +143,17 @@ class Table:
         if partition:
             # Rebalancing gives each day few, large files and still splits a busy day over many tasks.
             rows = rows.hint("rebalance", partition)
-            metrics += [F.collect_set(partition).alias("days"), F.count_if(F.isnull(partition)).alias("undated")]
+        if partition and overwrite:
+            # Wrapping each date in an array keeps the null one in the set.
+            metrics.append(F.flatten(F.collect_set(F.array(partition))).cast("array<string>").alias("days"))
         observation = Observation()
         rows.observe(observation, *metrics).write.insertInto(self.name, overwrite=overwrite)
         seen = observation.get
-        return seen["rows"], {*seen.get("days", ()), *([None] if seen.get("undated") else [])}
+        return seen["rows"], _as_days(seen.get("days", ()))
+
+
+def _as_days(values: Iterable[str | None]) -> set[date | None]:
+    return {None if value in (None, NULL_PARTITION) else date.fromisoformat(value) for value in values}
 
 
 def distinct_days(rows: DataFrame, column: str) -> set[date | None]:

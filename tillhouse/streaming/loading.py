@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import minutes
+from tillhouse.functions.dates import date_literals, minutes
 from tillhouse.mart.dimensions import CUSTOMER
 from tillhouse.operators.joins import null_safe_join, orphan_rows, stack
 from tillhouse.operators.ranking import keep_first
@@ -71,7 +71,7 @@ def route_late_orders(
     identity = ["loaded_on", "uniq_id"]
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        same_files = F.col("loaded_on").isin(*distinct_days(batch, "business_date"))
+        same_files = F.col("loaded_on").isin(date_literals(distinct_days(batch, "business_date")))
         routed = stack(table.read(*identity).where(same_files) for table in (staging, side))
         new = materialize(null_safe_join(clean_batches(ORDERS, batch), routed, identity, "left_anti"))
         marks.write(new.groupBy("loaded_on").agg(F.max("date_time").alias("latest")), batch_id)
