@@ -19,14 +19,17 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def missing_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a batch whose keys a much larger table lacks, null equal to null.
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch, null equal to null.
 
-    An anti join can only broadcast the stored side. Finding the stored matches first lets Spark broadcast the batch
-    instead when that is small, so that the table is scanned but not shuffled.
+    Spark broadcasts the batch's keys when they are few, and the table is then scanned but not shuffled.
     """
-    matches = null_safe_join(stored.select(*keys), batch.select(*keys), keys, "left_semi")
-    return null_safe_join(batch, matches.distinct(), keys, "left_anti")
+    return null_safe_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def missing_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a batch whose keys a large table lacks. A bare anti join would shuffle all stored keys."""
+    return null_safe_join(batch, sharing_keys(stored.select(*keys), batch, keys).distinct(), keys, "left_anti")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

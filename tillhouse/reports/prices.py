@@ -18,7 +18,10 @@ def price_entries(prices: DataFrame) -> DataFrame:
 
 
 def price_periods(prices: DataFrame) -> DataFrame:
-    """The periods over which an item's price stayed the same. The last one has no end."""
+    """The periods over which an item's price stayed the same. The last one has no end.
+
+    The window holds one item's price changes, whose number does not depend on how much is sold.
+    """
     in_order = Window.partitionBy("item_id").orderBy("date_time")
     return (
         price_entries(prices)

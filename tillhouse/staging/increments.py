@@ -79,11 +79,10 @@ def plan_days(table: Table, batches: DataFrame, days: Sequence[date], empty_clea
     """
     rows = stack([table.read(), batches.withColumn("batch", F.col("loaded_on"))])
     rows = rows.withColumn("dated", F.when(table.in_days(days), F.col("business_date")))
+    sizes, clashes, keyless_stored = _lot_sizes(rows), {}, set()
     if "uniq_id" in table.spec.columns:
-        scans = [partial(_lot_sizes, rows), partial(_clashes, batches, rows), partial(_keyless, table, batches, days)]
-        sizes, clashes, keyless_stored = concurrently(table.spark, scans)
-    else:
-        sizes, clashes, keyless_stored = _lot_sizes(rows), {}, set()
+        scans = [partial(_clashes, batches, rows), partial(_keyless, table, batches, days)]
+        clashes, keyless_stored = concurrently(table.spark, scans)
 
     staged = {lot: size for lot, size in sizes.items() if lot.batch is None}
     loads = []

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import conform
-from tillhouse.operators.joins import null_safe_join, stack
+from tillhouse.operators.joins import sharing_keys, stack
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import STAGING, Columns, TableSpec, ddl
 from tillhouse.session import one_row
@@ -64,15 +64,14 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before the batch ``before``."""
-        base, changes = self._batches(before)
-        versions = stack([self._compacted.read(base), self._changes.read(changes)])
-        if len(base) + len(changes) > 1:
-            versions = keep_first(versions, self.keys, [F.desc("batch_id")])
-        return versions.where(F.isnull("deleted")).select(*self.keys, *self.values)
+        return self._latest(self._versions(before))
+
+    def lookup(self, rows: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
+        """The rows that stood before a batch and share their key, or the part ``on`` of it, with ``rows``.
 
-    def lookup(self, rows: DataFrame, before: int) -> DataFrame:
-        """The rows that stood before a batch and share a key with ``rows``."""
-        return null_safe_join(self.read(before), rows.select(*self.keys), self.keys, "left_semi")
+        Other keys are dropped first, so that only the versions of the wanted ones are shuffled and compared.
+        """
+        return self._latest(sharing_keys(self._versions(before), rows, on or self.keys))
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Store one batch's new and changed rows, and delete the keys of ``deleted``. No key may come twice."""
@@ -92,6 +91,14 @@ class KeyedTable:
         """The rows that one batch stored."""
         return self._changes.read([batch_id]).where(F.isnull("deleted")).select(*self.keys, *self.values)
 
+    def _versions(self, before: int | None) -> DataFrame:
+        base, changes = self._batches(before)
+        return stack([self._compacted.read(base), self._changes.read(changes)])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = keep_first(versions, self.keys, [F.desc("batch_id")])
+        return latest.where(F.isnull("deleted")).select(*self.keys, *self.values)
+
     def _batches(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest compaction, if any, and the batches of changes since."""
 

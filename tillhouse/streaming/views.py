@@ -12,7 +12,7 @@ from tillhouse.functions.dates import as_date, hour_start, minutes
 from tillhouse.functions.orders import is_refund, is_shipped, signed_amount
 from tillhouse.mart.calendar import with_date_id
 from tillhouse.mart.retention import Group, customer_groups
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import sharing_keys, stack
 from tillhouse.operators.temporal import merge_intervals, slot_ends, totals_within
 from tillhouse.quality.checks import not_null, verdict
 from tillhouse.reports.activity import CART, SESSION_GAP_MINUTES
@@ -169,7 +169,7 @@ class Sessions:
         """Merge the events, as sessions of no length, with their customers' stored sessions."""
         moment, one = F.col("date_time"), F.lit(1)
         arrived = events.withColumns({"session_start": moment, "session_end": moment, "event_count": one, "new": one})
-        stored = self._sessions.read(batch_id).join(events.select("customer_id").distinct(), "customer_id", "left_semi")
+        stored = self._sessions.lookup(events, batch_id, on=["customer_id"])
         merged = merge_intervals(
             stack([arrived, stored]),
             ["customer_id"],
@@ -198,7 +198,7 @@ class AbandonedCarts:
         pair = dict.fromkeys(self._PAIR, "bigint")
         self._orders = BatchLog(spark, f"{folder}/orders", {**pair, "ordered_at": "timestamp_ntz"})
         self._carts = KeyedTable(
-            spark, f"{folder}/carts", {"uniq_id": "string"}, {**pair, "date_time": "timestamp_ntz"}
+            spark, f"{folder}/carts", {"uniq_id": "string", **pair}, {"date_time": "timestamp_ntz"}
         )
 
     def catch_up(self, activity: DataFrame, orders: DataFrame) -> None:
@@ -217,8 +217,9 @@ class AbandonedCarts:
         orders = rows.where("is_order").withColumnRenamed("date_time", "ordered_at")
         self._orders.write(slot_ends(orders, self._PAIR, "ordered_at", self._patience), batch_id)
 
-        new = self._with_orders(rows.where(~F.col("is_order")).drop("is_order"), self._orders.read())
-        waiting = self._with_orders(self._carts.read(batch_id), self._orders.read([batch_id]))
+        carts, new_orders = rows.where(~F.col("is_order")).drop("is_order"), self._orders.read([batch_id])
+        new = self._with_orders(carts, sharing_keys(self._orders.read(), carts, self._PAIR))
+        waiting = self._with_orders(self._carts.lookup(new_orders, batch_id, on=self._PAIR), new_orders)
         bought = F.col("orders") > 0
         self._carts.upsert(new.where(~bought).drop("orders"), batch_id, deleted=waiting.where(bought))
 
