@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         # An odd zone with daylight saving shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Australia/Lord_Howe",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:+UseParallelGC",
     }
     session = local_session(min(os.cpu_count(), 8), settings)
     session.sparkContext.setLogLevel("OFF")

@@ -22,6 +22,7 @@ from tillhouse.schemas import AMOUNT, ITEMS, MART, RETENTION, TableSpec
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+# The label of every retention row; ``period_id`` is the ISO week.
 PERIOD_NAME = "weekly"
 
 RETENTION_HISTORY = TableSpec(

@@ -7,6 +7,8 @@ from tillhouse.operators.skew import with_group_totals
 from tillhouse.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 6
+MAX_BROADCAST_NODES = 1_000_000
+SALTS = 32
 
 
 def connected_components(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -46,7 +48,9 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.select("node", "component").union(links.select("component", "node")).toDF("centre", "neighbour")
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, broadcast_nodes: int = MAX_BROADCAST_NODES
+) -> DataFrame:
     """Each ``node``'s long-run ``score`` in a random walk over ``source``, ``target`` and ``weight`` links.
 
     The walk follows a link with probability ``damping``, and otherwise, or where no link has weight, jumps to any
@@ -73,12 +77,21 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         jump = (1 - damping + damping * stranded / mass) / node_count
         scores = ranks
         for _ in range(STEPS_PER_CHECKPOINT):
-            flows = moves.join(scores.select(F.col("node").alias("source"), "score"), "source")
+            flows = _with_source_score(moves, scores, few=node_count <= broadcast_nodes)
             inflow = F.sum(F.col("chance") * F.col("score")) + jump
             scores = flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("score"))
         ranks = materialize(scores.join(ranks.withColumnRenamed("score", "before"), "node"))
 
 
+def _with_source_score(moves: DataFrame, scores: DataFrame, few: bool) -> DataFrame:
+    """Few scores are broadcast. Otherwise the join is salted, so that a hub's links do not meet in one task."""
+    scores = scores.select(F.col("node").alias("source"), "score")
+    if few:
+        return moves.join(F.broadcast(scores), "source")
+    salted = moves.withColumn("salt", F.pmod(F.hash("target"), F.lit(SALTS)))
+    return salted.join(scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["source", "salt"])
+
+
 def _moves(links: DataFrame, damping: float) -> DataFrame:
     """The chance of following each link. A weightless loop on every node keeps it in every step."""
     nodes = links.select(F.explode(F.array("source", "target")).alias("source")).distinct()

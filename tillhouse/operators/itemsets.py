@@ -5,7 +5,7 @@ Algorithms for Mining Association Rules", 1994). MLlib's FP-growth cannot stop a
 forty items would make it list a trillion subsets.
 
 A narrow basket is one row that holds its few items, so it yields a bounded number of candidates per item. A wide
-basket is never gathered or expanded: it stays one row per item, and candidates are looked up in it by joins.
+basket is never gathered: it stays one row per item, and only sets that can still be frequent are looked up in it.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,32 +28,27 @@ def frequent_itemsets(
     sized = _sized_baskets(members, min_baskets)
     narrow = sized.where(F.col("size").between(2, narrow_items))
     wide = sized.where(F.col("size") > narrow_items).select("basket", "item")
-    any_wide = not wide.isEmpty()
 
     baskets = narrow.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
     baskets = materialize(baskets.groupBy("rest").agg(F.count("*").alias("baskets")))
-    in_narrow = _grow(baskets.withColumn("items", F.slice("rest", 1, 0)))
-    in_wide = None
-    levels: list[DataFrame] = []
-    for size in range(2, max_size + 1):
-        in_narrow = _grow(in_narrow)
-        found = [in_narrow.select("items", "baskets")]
-        if any_wide:
-            if size == 2:
-                candidates = _pair_candidates(wide, in_narrow, min_baskets, narrow_items)
-            else:
-                candidates = _follow(in_wide, levels[0])
-            in_wide = candidates.withColumn("item", _last()).join(wide, ["basket", "item"], "left_semi")
-            found.append(in_wide.select("items", F.lit(1).alias("baskets")))
-
-        counted = stack(found).groupBy("items").agg(F.sum("baskets").alias("baskets"))
-        levels.append(materialize(counted.where(F.col("baskets") >= min_baskets)))
-        in_narrow = in_narrow.where(F.size("rest") > 0).join(levels[-1], "items", "left_semi")
-        if any_wide:
-            in_wide = in_wide.join(levels[-1], "items", "left_semi")
+    # Which sets of the current size each basket holds, starting with pairs.
+    in_narrow = _grow(_grow(baskets.withColumn("items", F.slice("rest", 1, 0))))
+    in_wide = None if wide.isEmpty() else _wide_pairs(wide, in_narrow, min_baskets, narrow_items)
+    levels = [_frequent(in_narrow, in_wide, min_baskets)]
+    for _ in range(2, max_size):
+        in_narrow = _grow(in_narrow.where(F.size("rest") > 0).join(levels[-1], "items", "left_semi"))
+        if in_wide is not None:
+            in_wide = _grow_wide(wide, materialize(in_wide.join(levels[-1], "items", "left_semi")), levels[0])
+        levels.append(_frequent(in_narrow, in_wide, min_baskets))
     return stack(levels)
 
 
+def _frequent(in_narrow: DataFrame, in_wide: DataFrame | None, min_baskets: int) -> DataFrame:
+    found = in_narrow if in_wide is None else stack([in_narrow, in_wide.withColumn("baskets", F.lit(1))])
+    counted = found.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+    return materialize(counted.where(F.col("baskets") >= min_baskets))
+
+
 def _sized_baskets(members: DataFrame, min_baskets: int) -> DataFrame:
     """The members whose item is in enough baskets, with the ``size`` of what remains of their basket."""
     counted = with_group_totals(members, ["item"], holders=F.count("*"))
@@ -71,30 +66,45 @@ def _grow(sets: DataFrame) -> DataFrame:
     )
 
 
-def _follow(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Extend each wide basket's set by the items that ``pairs`` lists after the set's highest item."""
-    steps = pairs.select(F.col("items")[0].alias("highest"), _last().alias("next"))
-    followed = sets.withColumn("highest", _last()).join(steps, "highest")
-    return followed.select("basket", F.array_append("items", F.col("next")).alias("items"))
+def _wide_pairs(wide: DataFrame, narrow_pairs: DataFrame, min_baskets: int, tile_items: int) -> DataFrame:
+    """Each wide basket's pairs that can be frequent.
 
+    A pair with an item that too few wide baskets hold must also occur in a narrow basket, so only such pairs are
+    looked up for that item. The items that do recur are matched with each other in tiles of bounded size.
+    """
+    recurring = _sized_baskets(wide, min_baskets)
+    either_end = F.stack(F.lit(2), _item(1), _item(2), _item(2), _item(1)).alias("item", "partner")
+    partners = narrow_pairs.select("items").distinct().select("items", either_end)
+    rare = wide.join(recurring, ["basket", "item"], "left_anti")
+    looked_up = _if_held(wide, rare.join(partners, "item")).distinct()
+
+    tiles = F.ceil(F.col("size") / tile_items)
+    pieces = recurring.groupBy("basket", tiles.alias("tiles"), F.pmod(F.xxhash64("item"), tiles).alias("tile")).agg(
+        F.collect_list("item").alias("piece")
+    )
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+    matched = pieces.select("basket", F.col("piece").alias("lows"), every_tile).join(pieces, ["basket", "tile"])
+    # Tiles are small but grow a lot, so they are spread over all tasks rather than packed by size.
+    tiled = (
+        matched.repartition(int(wide.sparkSession.conf.get("spark.sql.shuffle.partitions")), "lows", "piece", "basket")
+        .withColumn("low", F.explode("lows"))
+        .withColumn("high", F.explode("piece"))
+        .where(F.col("low") < F.col("high"))
+    )
+    return looked_up.unionByName(tiled.select("basket", F.array("low", "high").alias("items")))
 
-def _pair_candidates(wide: DataFrame, narrow_pairs: DataFrame, min_baskets: int, tile_items: int) -> DataFrame:
-    """The pairs worth looking for in each wide basket.
 
-    A frequent pair either occurs in a narrow basket, or both of its items recur in enough wide baskets. Only such
-    recurring items are matched with each other, tile by tile, so that no task sees a whole basket.
-    """
-    singles = wide.select("basket", F.array("item").alias("items"))
-    known = _follow(singles, narrow_pairs.select("items").distinct())
+def _grow_wide(wide: DataFrame, sets: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
+    """Extend each wide basket's set by those frequent partners of its highest item that the basket holds."""
+    steps = frequent_pairs.select(_item(1).alias("highest"), _item(2).alias("partner"))
+    longer = sets.withColumn("highest", _item(-1)).join(steps, "highest")
+    return _if_held(wide, longer.withColumn("items", F.array_append("items", F.col("partner"))))
+
 
-    recurring = _sized_baskets(wide, min_baskets).withColumn("tiles", F.ceil(F.col("size") / tile_items))
-    own_tile = F.pmod(F.xxhash64("item"), F.col("tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    lower = recurring.select("basket", F.col("item").alias("low"), own_tile.alias("x"), every_tile.alias("y"))
-    upper = recurring.select("basket", F.col("item").alias("high"), every_tile.alias("x"), own_tile.alias("y"))
-    tiled = lower.join(upper.hint("shuffle_hash"), ["basket", "x", "y"]).where(F.col("low") < F.col("high"))
-    return known.unionByName(tiled.select("basket", F.array("low", "high").alias("items"))).distinct()
+def _if_held(wide: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates whose ``partner`` item is in their basket."""
+    return candidates.join(wide.toDF("basket", "partner"), ["basket", "partner"], "left_semi").select("basket", "items")
 
 
-def _last() -> Column:
-    return F.element_at("items", -1)
+def _item(place: int) -> Column:
+    return F.element_at("items", place)

@@ -19,8 +19,10 @@ from tillhouse.sources.shop_files import file_shop
 
 PASSED = 0
 FAILED = 1
+# Names under which checks appear in the audit log.
 FILE_CHECK = "file_sensor"
 WEEK_ON_WEEK_CHECK = "customers_week_on_week"
+# Defaults of the distinct-customer check: the expected count, and the share by which it may be off.
 EXPECTED_CUSTOMERS = 3
 TOLERANCE = Decimal("0.1")
 
@@ -44,14 +46,10 @@ def within_tolerance(observed: Column, expected: Column, tolerance: Decimal) ->
     return F.abs(observed - expected) <= expected * F.lit(Decimal(str(tolerance)))
 
 
-def null_check_name(table_name: str) -> str:
-    return f"{table_name}_isNull"
-
-
 def not_null(table_name: str, column: str = "customer_id") -> Check:
     """Passes if no row lacks the column."""
     nulls = F.count_if(F.isnull(column))
-    return Check(null_check_name(table_name), nulls, nulls == 0)
+    return Check(f"{table_name}_isNull", nulls, nulls == 0)
 
 
 def distinct_count(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import money
 from tillhouse.functions.orders import is_shipped
+from tillhouse.operators.skew import latest, with_preceding
 from tillhouse.operators.temporal import asof_lookup
-from tillhouse.scratch import materialize
 
 MIN_LINES_FOR_ELASTICITY = 30
 
@@ -18,22 +18,12 @@ def price_entries(prices: DataFrame) -> DataFrame:
 
 
 def price_periods(prices: DataFrame) -> DataFrame:
-    """The periods over which an item's price stayed the same. The last one has no end.
-
-    The window holds one item's price changes, whose number does not depend on how much is sold.
-    """
-    in_order = Window.partitionBy("item_id").orderBy("date_time")
-    return (
-        price_entries(prices)
-        .withColumn("unchanged", F.col("list_price").eqNullSafe(F.lag("list_price").over(in_order)))
-        .where(~F.col("unchanged"))
-        .select(
-            "item_id",
-            F.col("date_time").alias("valid_from"),
-            F.lead("date_time").over(in_order).alias("valid_to"),
-            F.col("list_price").alias("price"),
-        )
-    )
+    """The periods over which an item's price stayed the same. The last one has no end."""
+    entries = price_entries(prices).toDF("item_id", "valid_from", "price")
+    compared = with_preceding(entries, ["item_id"], ["valid_from"], before=latest(F.col("price")))
+    changes = compared.where(~F.col("price").eqNullSafe(F.col("before")))
+    periods = with_preceding(changes, ["item_id"], [F.desc("valid_from")], valid_to=latest(F.col("valid_from")))
+    return periods.select("item_id", "valid_from", "valid_to", "price")
 
 
 def with_list_price(orders: DataFrame, prices: DataFrame) -> DataFrame:
@@ -54,7 +44,7 @@ def audit_payments(orders: DataFrame, prices: DataFrame) -> DataFrame:
 
 def sales_by_price_period(orders: DataFrame, prices: DataFrame) -> DataFrame:
     """Every price period with the shipped lines, units and revenue that fell within it."""
-    periods = materialize(price_periods(prices))
+    periods = price_periods(prices)
     shipped = orders.where(is_shipped()).select("item_id", "date_time", "quantity", "payment_amount")
     starts = periods.select("item_id", F.col("valid_from").alias("date_time"), "valid_from")
     sold = (

@@ -15,6 +15,7 @@ from tillhouse.sources.warehouse import distinct_days
 # Log2 of the sketch sizes. Both give a standard error below 1% and are exact for small groups.
 HLL_PRECISION = 14
 THETA_PRECISION = 14
+MERGE_FAN_IN = 256
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -42,11 +43,16 @@ def estimate_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def visitor_sketches(activity: DataFrame) -> DataFrame:
-    """A theta sketch of each week's visitors. Unlike HyperLogLog, these can be intersected."""
+    """A theta sketch of each week's visitors. Unlike HyperLogLog, these can be intersected.
+
+    They are also larger, so the tasks' sketches of a week are merged in two steps rather than all in one task.
+    """
     return (
         activity.dropna(subset=["customer_id", "date_time"])
-        .groupBy(week_start().alias("week_start"))
+        .groupBy(week_start().alias("week_start"), F.pmod(F.spark_partition_id(), F.lit(MERGE_FAN_IN)))
         .agg(F.theta_sketch_agg("customer_id", THETA_PRECISION).alias("sketch"))
+        .groupBy("week_start")
+        .agg(F.theta_union_agg("sketch", THETA_PRECISION).alias("sketch"))
     )
 
 

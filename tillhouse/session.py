@@ -24,6 +24,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_MEMORY = "4g"
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -42,6 +43,8 @@ def build_session(
 def local_session(cores: int, settings: Mapping[str, str] | None = None, *, metastore: bool = False) -> SparkSession:
     """A session on this machine, with shuffles sized for its cores and partitions listed without a Spark job."""
     sized = {
+        "spark.driver.memory": LOCAL_MEMORY,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }

@@ -50,7 +50,8 @@ class KeyedTable:
 
     A batch stores only the rows it changes, and reading takes each key's latest. Every ``compact_every`` batches
     the whole table is written out, so a read never opens more than that many folders. A batch builds on the table
-    as it stood before that batch, which is why a repeated batch computes the same changes.
+    as it stood before that batch, which is why a repeated batch computes the same changes. Nothing is removed;
+    folders older than the last two compactions can be expired by the storage's own rules.
     """
 
     def __init__(
