@@ -3,6 +3,7 @@
 The CSV files, including their corrupted lines, are made up for the tests.
 """
 
+from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,6 +11,7 @@ import pytest
 
 from tests.builders import lines, write_text
 from tests.comparing import assert_rows, rows_of
+from tests.snapshots import INCREMENT_DAYS, awkward_tables, write_snapshot
 from tillhouse.functions.dates import days_between
 from tillhouse.plans import backfill, queries, shops
 from tillhouse.plans.daily import run_daily
@@ -109,6 +111,14 @@ def test_a_backfill_equals_daily_runs(warehouse, delivered, day_by_day, monkeypa
     assert contents(warehouse) == tables
 
 
+def test_a_restarted_backfill_insists_on_the_files_that_it_planned_with(warehouse, delivered, landing, monkeypatch):
+    monkeypatch.setattr(backfill, "extend_dimension_by_day", stop)
+    with pytest.raises(Stopped):
+        backfill.run_backfill(warehouse, delivered, FIRST, FIRST)
+    with pytest.raises(MissingFeed):
+        backfill.run_backfill(warehouse, landing, FIRST, FIRST)
+
+
 def test_a_backfill_passes_over_missing_days(warehouse, landing):
     write_text(landing.increment_path(ORDERS, FIRST), HEADER)
     write_text(landing.increment_path(ORDERS, LAST), HEADER + INCREMENTS[LAST])
@@ -172,23 +182,37 @@ def test_shop_files_reach_the_mart_once_across_runs_and_stops(spark, warehouse,
     assert zone.lines().count() == 13
 
 
-def test_shop_files_account_for_every_order_line(spark, data_dir):
-    folder = str(data_dir / "sf0.001")
-    parsed = source_queries.read_order_files(spark, folder).collect()
+def test_shop_files_account_for_every_order_line(spark, awkward_snapshot):
+    parsed = source_queries.read_order_files(spark, awkward_snapshot).collect()
     staged = {}
-    for line in sorted(parsed, key=lambda line: (line.file_path.partition("/")[2], line.file_path, line.line_no)):
+    for line in sorted(parsed, key=lambda line: (line.file_path.rpartition("/")[2], line.file_path, line.line_no)):
         staged.setdefault(line.uniq_id or (line.file_path, line.line_no), line)
-    last_day = [line for line in staged.values() if line.date_time and line.date_time.date() == date(2025, 2, 2)]
+    last_day = [line for line in staged.values() if line.date_time and line.date_time.date() == INCREMENT_DAYS[-1]]
 
-    report = {row.table_name: row for row in queries.shop_files_to_mart(spark, folder).collect()}
+    report = {row.table_name: row for row in queries.shop_files_to_mart(spark, awkward_snapshot).collect()}
     assert report[ORDERS.name].row_count == len(staged)
     assert report[ORDERS.name].amount_total == sum(line.payment_amount or 0 for line in staged.values())
     assert report[SALES.name].row_count == len(last_day) > 0
 
 
-def test_a_backfill_reports_each_new_customer_on_one_day(spark, data_dir):
-    folder = data_dir / "sf0.001"
-    stored = {row.customer_id for row in spark.read.parquet(str(folder / "d_customer.parquet")).collect()}
-    added = set(rows_of(queries.backfill_new_customers(spark, str(folder)), "customer_id", "added_on"))
-    assert len(dict(added)) == len(added) > 0
-    assert not stored & set(dict(added))
+def test_a_backfill_adds_the_customers_that_a_plain_daily_loop_adds(spark, tmp_path):
+    tables = awkward_tables(seed=2) | {"d_customer": [(1, "Ana", "Ames", 1)]}
+    tables[ORDERS.name] = tables[ORDERS.name][:25]
+
+    def first_per_key(rows):
+        return list({row["uniq_id"]: row for row in sorted(rows, key=lambda row: -row["id"])}.values())
+
+    staged, added = first_per_key(tables[ORDERS.name]), []
+    for day in INCREMENT_DAYS:
+        batch = first_per_key(row for row in tables[ORDERS.increment_name] if row["business_date"] == day)
+        others = [row for row in staged if not row["date_time"] or row["date_time"].date() != day]
+        if batch and not {row["uniq_id"] for row in batch} & {row["uniq_id"] for row in others} - {None}:
+            staged = others + batch
+        known, cities = {None, 1, *(member[0] for member in added)}, defaultdict(set)
+        for row in staged:
+            if row["customer_id"] not in known:
+                cities[row["customer_id"], row["first_name"], row["last_name"]].add(row["city_id"])
+        added += [(*member, max(seen - {None}, default=None), day) for member, seen in cities.items()]
+
+    assert len({member[-1] for member in added}) > 1
+    assert_rows(queries.backfill_new_customers(spark, write_snapshot(tmp_path, tables)), added)

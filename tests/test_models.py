@@ -1,6 +1,8 @@
 """The models beat simple baselines on days that they have not seen, and cannot see those days."""
 
+from collections import Counter
 from datetime import datetime
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -10,7 +12,8 @@ from tests.builders import orders
 from tests.comparing import assert_rows, first_rows, purchases
 from tests.snapshots import awkward_tables, write_snapshot
 from tillhouse.models import queries
-from tillhouse.models.recommendations import recommend_items
+from tillhouse.models.recommendations import MIN_AFFINITY, MIN_LINKS, PRIOR_LINKS, recommend_items
+from tillhouse.sources.snapshot import FIRST_INCREMENT
 
 CUTOFF = pd.Timestamp(queries.CUSTOMER_CUTOFF)
 DAY = pd.Timedelta(days=1)
@@ -25,10 +28,21 @@ MODELS = [
 
 
 @pytest.fixture(scope="module")
-def folder(data_dir):
+def realistic(data_dir):
     return str(data_dir / "sf0.1")
 
 
+@pytest.fixture(params=["realistic", "awkward_snapshot"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def result_of(spark):
+    """A model's rows for a snapshot, computed once for all tests."""
+    return cache(lambda model, snapshot: model(spark, snapshot).toPandas())
+
+
 def between(rows, start, end):
     return rows[(rows.date_time >= start) & (rows.date_time < end)]
 
@@ -42,36 +56,73 @@ def area_under_roc(outcomes, scores) -> float:
     return (ranks[hits].mean() - (hits.sum() + 1) / 2) / (~hits).sum()
 
 
-def test_churn_ranks_better_than_recency_and_is_calibrated(spark, folder):
-    result = queries.churn_prediction(spark, folder).toPandas().set_index("customer_id").sort_index()
-    bought = purchases(folder)
-    last = bought[bought.date_time < CUTOFF].groupby("customer_id").date_time.max()
-    returned = between(bought, CUTOFF, CUTOFF + 28 * DAY).customer_id
+def last_purchases(snapshot) -> pd.Series:
+    bought = purchases(snapshot)
+    return bought[bought.date_time < CUTOFF].groupby("customer_id").date_time.max()
+
+
+def spending(bought, customers) -> list:
+    paying = bought[bought.payment_amount.astype(float) > 0]
+    return list(paying.groupby("customer_id").payment_amount.sum().reindex(customers, fill_value=0))
+
+
+def items_by_customer(snapshot, earlier: bool) -> dict:
+    bought = purchases(snapshot).dropna(subset="item_id")
+    return bought[(bought.date_time < CUTOFF) == earlier].groupby("customer_id").item_id.agg(set).to_dict()
 
-    assert list(result.index) == list(last.index)
-    assert (result.churned == ~result.index.isin(returned)).all()
+
+def units_sold(snapshot) -> pd.Series:
+    sold = first_rows(snapshot).query("status == 'shipped' and quantity > 0")
+    return sold.groupby(["item_id", sold.date_time.dt.normalize()]).quantity.sum()
+
+
+def units_on(units, forecast, shift=0 * DAY):
+    wanted = pd.MultiIndex.from_arrays([forecast.item_id, pd.to_datetime(forecast.forecast_date) + shift])
+    return units.reindex(wanted, fill_value=0).to_numpy()
+
+
+def test_every_earlier_buyer_gets_a_churn_outcome_and_probability(result_of, folder):
+    result = result_of(queries.churn_prediction, folder)
+    returned = between(purchases(folder), CUTOFF, CUTOFF + 28 * DAY).customer_id
+    assert sorted(result.customer_id) == list(last_purchases(folder).index)
+    assert (result.churned == ~result.customer_id.isin(returned)).all()
     assert result.churn_probability.between(0, 1).all()
-    assert area_under_roc(result.churned, result.churn_probability) > area_under_roc(result.churned, CUTOFF - last)
+
+
+def test_churn_ranks_better_than_recency_and_is_calibrated(result_of, realistic):
+    result = result_of(queries.churn_prediction, realistic)
+    recency = CUTOFF - result.customer_id.map(last_purchases(realistic))
+    assert area_under_roc(result.churned, result.churn_probability) > area_under_roc(result.churned, recency)
     assert result.churn_probability.mean() == pytest.approx(result.churned.mean(), abs=0.15)
 
 
-def test_predicted_spending_beats_repeating_the_last_four_weeks(spark, folder):
-    result = queries.customer_value_forecast(spark, folder).toPandas().set_index("customer_id").sort_index()
-    bought = purchases(folder)
-    assert list(result.index) == sorted(set(bought[bought.date_time < CUTOFF].customer_id))
-    paying = bought[bought.payment_amount.astype(float) > 0]
+def test_every_earlier_buyer_gets_previous_actual_and_predicted_spending(result_of, folder):
+    result = result_of(queries.customer_value_forecast, folder)
+    assert sorted(result.customer_id) == list(last_purchases(folder).index)
     for column, start in (("previous_spend", CUTOFF - 28 * DAY), ("actual_spend", CUTOFF)):
-        spent = between(paying, start, start + 28 * DAY).groupby("customer_id").payment_amount.sum()
-        assert list(result[column]) == list(spent.reindex(result.index, fill_value=0))
-
-    logs = np.log1p(result.astype(float))
+        assert list(result[column]) == spending(between(purchases(folder), start, start + 28 * DAY), result.customer_id)
     assert (result.predicted_spend >= 0).all()
+
+
+def test_predicted_spending_beats_repeating_the_last_four_weeks(result_of, realistic):
+    logs = np.log1p(result_of(queries.customer_value_forecast, realistic).astype(float))
     actual = logs.actual_spend
     assert squared_error(logs.predicted_spend, actual) < squared_error(logs.previous_spend, actual)
 
 
-def test_segments_are_tighter_than_spending_quintiles(spark, folder):
-    result = queries.customer_segments(spark, folder).toPandas()
+def test_every_buyer_is_measured_and_equal_buyers_share_a_segment(result_of, folder):
+    result = result_of(queries.customer_segments, folder).sort_values("customer_id")
+    day = pd.Timestamp(FIRST_INCREMENT)
+    bought = between(purchases(folder), pd.Timestamp(0), day)
+    dates = bought.date_time.dt.normalize().groupby(bought.customer_id)
+    assert list(result.recency_days) == list((day - dates.max()).dt.days)
+    assert list(result.frequency) == list(dates.nunique())
+    assert list(result.spend) == spending(bought, result.customer_id)
+    assert (result.groupby(["recency_days", "frequency", "spend"]).segment.nunique() == 1).all()
+
+
+def test_segments_are_tighter_than_spending_quintiles(result_of, realistic):
+    result = result_of(queries.customer_segments, realistic)
     logs = np.log1p(result[["recency_days", "frequency", "spend"]].astype(float))
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
@@ -85,62 +136,89 @@ def test_segments_are_tighter_than_spending_quintiles(spark, folder):
     assert scatter(result.segment) < scatter(pd.qcut(logs.spend.rank(method="first"), 5, labels=False))
 
 
-def test_refund_risk_ranks_better_than_the_items_refund_share(spark, folder):
-    result = queries.refund_risk(spark, folder).toPandas()
-    lines = first_rows(folder)
+def test_every_new_purchase_gets_a_refund_outcome_and_probability(result_of, folder):
+    result = result_of(queries.refund_risk, folder)
     scored = between(purchases(folder).dropna(subset="item_id"), CUTOFF, CUTOFF + 14 * DAY)
-    pairs = scored.merge(lines[lines.status == "refunded"], on=["customer_id", "item_id"], suffixes=("", "_refund"))
+    refunds = first_rows(folder).query("status == 'refunded'")
+    pairs = scored.merge(refunds, on=["customer_id", "item_id"], suffixes=("", "_refund"))
     followed = pairs[(pairs.date_time_refund - pairs.date_time).between(0 * DAY, 14 * DAY, inclusive="right")]
     assert len(result) == len(scored)
     assert set(result[result.refunded].uniq_id) == set(followed.uniq_id)
+    assert result.refund_probability.between(0, 1).all()
 
+
+def test_refund_risk_ranks_better_than_the_items_refund_share(result_of, realistic):
+    result = result_of(queries.refund_risk, realistic)
+    lines = first_rows(realistic)
     earlier = lines[lines.date_time < CUTOFF]
     share = result.item_id.map((earlier.status == "refunded").groupby(earlier.item_id).mean()).fillna(0)
-    assert result.refund_probability.between(0, 1).all()
     assert area_under_roc(result.refunded, result.refund_probability) > area_under_roc(result.refunded, share)
 
 
-def test_recommendations_hit_more_customers_than_bestsellers(spark, folder):
-    result = queries.item_recommendations(spark, folder).toPandas().sort_values(["customer_id", "place"])
-    bought = purchases(folder).dropna(subset="item_id")
-    earlier = bought[bought.date_time < CUTOFF]
-    owned = earlier.groupby("customer_id").item_id.agg(set)
-    later = bought[bought.date_time >= CUTOFF].groupby("customer_id").item_id.agg(set).to_dict()
-    buyers = earlier.groupby("item_id").customer_id.nunique()
-    bestsellers = list(buyers.sort_values(ascending=False, kind="stable").index)
+def test_every_earlier_buyer_gets_ten_ranked_items_that_they_do_not_own(result_of, folder):
+    result = result_of(queries.item_recommendations, folder).sort_values("place")
+    owned = items_by_customer(folder, earlier=True)
+    catalogue = set().union(*owned.values())
+    assert set(result.customer_id) == {customer for customer, items in owned.items() if catalogue - items}
+    for customer, rows in result.groupby("customer_id"):
+        candidates = catalogue - owned[customer]
+        assert list(rows.place) == list(range(1, min(len(candidates), 10) + 1))
+        assert len(set(rows.item_id) & candidates) == len(rows)
+        assert rows.score.is_monotonic_decreasing
+
+
+def test_recommendations_hit_more_customers_than_bestsellers(result_of, realistic):
+    recommended = result_of(queries.item_recommendations, realistic).groupby("customer_id").item_id.agg(set)
+    owned, later = items_by_customer(realistic, earlier=True), items_by_customer(realistic, earlier=False)
+    buyers = Counter(item for items in owned.values() for item in items)
+    bestsellers = sorted(buyers, key=lambda item: (-buyers[item], item))
 
-    assert set(result.customer_id) == set(owned.index)
     hits = baseline_hits = 0
-    for customer, rows in result.groupby("customer_id"):
+    for customer in owned.keys() & later.keys():
         baseline = [item for item in bestsellers[: 10 + len(owned[customer])] if item not in owned[customer]][:10]
-        assert list(rows.place) == list(range(1, len(baseline) + 1))
-        assert rows.score.is_monotonic_decreasing
-        assert len(set(rows.item_id) - owned[customer]) == len(baseline)
-        hits += bool(later.get(customer, set()) & set(rows.item_id))
-        baseline_hits += bool(later.get(customer, set()) & set(baseline))
+        hits += bool(later[customer] & recommended[customer])
+        baseline_hits += bool(later[customer] & set(baseline))
     assert hits > baseline_hits
 
 
+def test_recommendations_equal_scoring_every_item_for_every_customer(result_of, folder):
+    bought = purchases(folder).dropna(subset="item_id").query("date_time < @CUTOFF")
+    bought = bought.sort_values(["customer_id", "date_time", "id"])
+    (buyer, customers), (item, items) = pd.factorize(bought.customer_id), pd.factorize(bought.item_id)
+    owns, links = np.zeros((len(customers), len(items))), np.zeros((len(items), len(items)))
+    owns[buyer, item] = 1
+    moved = (buyer[1:] == buyer[:-1]) & (item[1:] != item[:-1])
+    np.add.at(links, (item[:-1][moved], item[1:][moved]), 1)
+    links = links + links.T
+
+    degrees = links.sum(axis=1, keepdims=True)
+    affinity = (links - degrees * degrees.T / links.sum()) / (degrees + PRIOR_LINKS)
+    affinity[(affinity < MIN_AFFINITY) | (links < MIN_LINKS)] = 0
+    scores = owns.sum(axis=0) / owns.sum() + owns @ affinity / owns.sum(axis=1, keepdims=True)
+    best_first = -np.sort(-scores * (1 - owns))
+
+    result = result_of(queries.item_recommendations, folder)
+    expected = best_first[customers.get_indexer(result.customer_id), result.place - 1]
+    assert np.allclose(result.score, expected, rtol=0, atol=1e-11)
+
+
 def test_a_customer_with_few_candidates_gets_them_all(spark):
     owned = [(1, 10), (1, 20), (1, 30), (2, 10), (3, 10), (3, 30)]
     feed = orders(spark, *({"customer_id": customer, "item_id": item} for customer, item in owned))
     assert_rows(recommend_items(feed, queries.CUSTOMER_CUTOFF).drop("score"), [(2, 1, 30), (2, 2, 20), (3, 1, 20)])
 
 
-def test_demand_forecasts_beat_repeating_last_week(spark, folder):
-    result = queries.item_demand_forecast(spark, folder).toPandas()
-    sold = first_rows(folder).query("status == 'shipped' and quantity > 0").dropna(subset=["item_id", "date_time"])
-    units = sold.groupby(["item_id", sold.date_time.dt.normalize()]).quantity.sum()
+def test_every_item_sold_before_gets_a_week_of_actual_and_predicted_units(result_of, folder):
+    result, units = result_of(queries.item_demand_forecast, folder), units_sold(folder)
+    assert len(result) == 7 * len({item for item, day in units.index if day.date() < queries.DEMAND_CUTOFF})
+    assert (result.actual_units == units_on(units, result)).all()
+    assert (result.predicted_units >= 0).all()
 
-    def units_on(days):
-        return units.reindex(pd.MultiIndex.from_arrays([result.item_id, days]), fill_value=0).to_numpy()
 
-    days = pd.to_datetime(result.forecast_date)
-    assert len(result) == 7 * sold[sold.date_time < days.min()].item_id.nunique()
-    assert (result.actual_units == units_on(days)).all()
-    assert (result.predicted_units >= 0).all()
-    actual = result.actual_units
-    assert squared_error(result.predicted_units, actual) < squared_error(units_on(days - 7 * DAY), actual)
+def test_demand_forecasts_beat_repeating_last_week(result_of, realistic):
+    result = result_of(queries.item_demand_forecast, realistic)
+    last_week = units_on(units_sold(realistic), result, shift=-7 * DAY)
+    assert squared_error(result.predicted_units, result.actual_units) < squared_error(last_week, result.actual_units)
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,7 @@ def run_backfill(
 
     tables = {feed: warehouse.table(feed.staging) for feed in DAILY_FEEDS}
     batches = concurrently_by_name(
-        spark, {feed: partial(_delivered, landing, feed, table, days) for feed, table in tables.items()}
+        spark, {feed: partial(_batches, landing, feed, table, days, loads) for feed, table in tables.items()}
     )
     if not loads:
         plans = (partial(plan_days, tables[feed], batches[feed], days, empty_clears=False) for feed in tables)
@@ -64,10 +64,13 @@ def run_backfill(
     return RunReport(loads, mart_rows)
 
 
-def _delivered(landing: Landing, feed: Feed, table: Table, days: list[date]) -> DataFrame:
-    """The batches of those days whose increment has arrived."""
-    arrived = [day for day in days if landing.arrived(landing.increment_path(feed, day))]
-    return read_batches(landing, feed, arrived) if arrived else table.read().where(F.lit(False))
+def _batches(landing: Landing, feed: Feed, table: Table, days: list[date], planned: list[DayLoad]) -> DataFrame:
+    """The batches that have arrived. A restart needs exactly those that its plan loads, and fails without one."""
+    if planned:
+        wanted = loaded_days([load for load in planned if load.table_name == feed.name])
+    else:
+        wanted = [day for day in days if landing.arrived(landing.increment_path(feed, day))]
+    return read_batches(landing, feed, wanted) if wanted else table.read().where(F.lit(False))
 
 
 def _orders_as_first_seen(staging: Table, batches: DataFrame, loaded: list[date], first: date) -> DataFrame:

@@ -19,11 +19,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark ignores, and forgets the names of, files that are a week older than the newest.
+FILE_MEMORY = "36500d"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, columns: Columns, *, csv: bool = False) -> DataFrame:
     """The Parquet files, or CSV files with exactly the declared header, that appear in a folder, as a stream."""
-    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True)
+    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True, maxFileAge=FILE_MEMORY)
     return reader.options(**STRICT_CSV, multiLine=True).csv(inbox) if csv else reader.parquet(inbox)
 
 
