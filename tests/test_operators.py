@@ -136,7 +136,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(connected_components(numbers(spark, "a b", edges), "a", "b"), expected)
 
 
-@pytest.mark.parametrize("limit", [0, 100], ids=["salted", "broadcast"])
+@pytest.mark.parametrize("limit", [0, 100], ids=["salted", "unsalted"])
 def test_page_rank_matches_the_exact_solution(spark, limit):
     links = [(0, 1, 3), (0, 2, 1), (1, 2, 1), (1, 0, 1), (2, 0, 2), (2, 3, 2), (4, 4, 0), (5, 0, 1)]
     weights = np.zeros((6, 6))
@@ -145,7 +145,7 @@ def test_page_rank_matches_the_exact_solution(spark, limit):
     moves = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
     exact = np.linalg.solve(np.eye(6) - 0.85 * moves.T, np.ones(6))
 
-    scores = dict(page_rank(numbers(spark, "source target weight", links), broadcast_nodes=limit).collect())
+    scores = dict(page_rank(numbers(spark, "source target weight", links), unsalted_nodes=limit).collect())
     assert scores == pytest.approx(dict(enumerate(exact / exact.sum())), abs=1e-9)
 
 

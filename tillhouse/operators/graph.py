@@ -7,7 +7,7 @@ from tillhouse.operators.skew import with_group_totals
 from tillhouse.scratch import materialize
 
 STEPS_PER_CHECKPOINT = 6
-MAX_BROADCAST_NODES = 1_000_000
+MAX_UNSALTED_NODES = 100_000
 SALTS = 32
 
 
@@ -49,7 +49,7 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, broadcast_nodes: int = MAX_BROADCAST_NODES
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, unsalted_nodes: int = MAX_UNSALTED_NODES
 ) -> DataFrame:
     """Each ``node``'s long-run ``score`` in a random walk over ``source``, ``target`` and ``weight`` links.
 
@@ -77,17 +77,17 @@ def page_rank(
         jump = (1 - damping + damping * stranded / mass) / node_count
         scores = ranks
         for _ in range(STEPS_PER_CHECKPOINT):
-            flows = _with_source_score(moves, scores, few=node_count <= broadcast_nodes)
+            flows = _with_source_score(moves, scores, few=node_count <= unsalted_nodes)
             inflow = F.sum(F.col("chance") * F.col("score")) + jump
             scores = flows.groupBy(F.col("target").alias("node")).agg(inflow.alias("score"))
         ranks = materialize(scores.join(ranks.withColumnRenamed("score", "before"), "node"))
 
 
 def _with_source_score(moves: DataFrame, scores: DataFrame, few: bool) -> DataFrame:
-    """Few scores are broadcast. Otherwise the join is salted, so that a hub's links do not meet in one task."""
+    """A hub has up to one link per node, so with many nodes the join is salted to spread those over tasks."""
     scores = scores.select(F.col("node").alias("source"), "score")
     if few:
-        return moves.join(F.broadcast(scores), "source")
+        return moves.join(scores, "source")
     salted = moves.withColumn("salt", F.pmod(F.hash("target"), F.lit(SALTS)))
     return salted.join(scores.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["source", "salt"])
 
