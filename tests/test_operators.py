@@ -126,14 +126,19 @@ def test_intervals_merge_up_to_exactly_the_gap(spark):
     assert_rows(merged, [(1, minute(0), minute(230), 4), (1, minute(261), minute(262), 2)])
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+def test_components_follow_long_chains_and_hubs(spark, capsys):
     shuffled = random.Random(5).sample(range(100, 140), 40)
     groups = [list(range(-5, 30)), shuffled]
     edges = [edge for chain in groups for edge in zip(chain, chain[1:])]
     edges += [(999, spoke) for spoke in range(500, 600)] + [(77, 77), (78, None), edges[0]]
     groups.append([*range(500, 600), 999])
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
-    assert_rows(connected_components(numbers(spark, "a b", edges), "a", "b"), expected)
+    components = connected_components(numbers(spark, "a b", edges), "a", "b")
+    assert_rows(components, expected)
+
+    # A size estimate that is squared in every pass would stall the planner on longer chains.
+    components.explain("cost")
+    assert "KiB" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("limit", [0, 100], ids=["salted", "unsalted"])

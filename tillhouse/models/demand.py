@@ -29,29 +29,36 @@ def forecast_demand(orders: DataFrame, cutoff: date) -> DataFrame:
         .where(F.col("offset") < WEEK_DAYS)
     )
     past = F.col("offset") < 0
-    item_weight = F.sum(F.when(past, F.col("units") * _decay(ITEM_HALF_LIFE_WEEKS)))
-
-    # Dividing by the weights of all weeks since the first sale counts a week without sales as 0 units.
-    weekly_decay = 0.5 ** (1 / SHOP_HALF_LIFE_WEEKS)
-    all_weeks = (1 - F.min(_decay(SHOP_HALF_LIFE_WEEKS)) * weekly_decay) / (1 - weekly_decay)
-    weekday = F.pmod("offset", F.lit(WEEK_DAYS))
-    weighted = F.col("units") * _decay(SHOP_HALF_LIFE_WEEKS)
-    units_per_weight = sales.where(past).agg(
-        *(F.try_divide(F.sum(F.when(weekday == day, weighted)), all_weeks * item_weight) for day in range(WEEK_DAYS))
-    )
-
+    item_weight = F.sum(F.when(past, _faded_units(ITEM_HALF_LIFE_WEEKS)))
     days = [
         F.struct(
             F.lit(cutoff + timedelta(day)).alias("forecast_date"),
             count_sum(only_if(F.col("offset") == day, "units")).alias("actual_units"),
-            (item_weight * (factor or 0.0)).alias("predicted_units"),
+            (item_weight * factor).alias("predicted_units"),
         )
-        for day, factor in enumerate(units_per_weight.first())
+        for day, factor in enumerate(_units_per_weight(sales.where(past)))
     ]
     items = sales.groupBy("item_id").agg(F.array(*days).alias("days"), F.bool_or(past).alias("sold_before"))
     return items.where("sold_before").select("item_id", F.inline("days"))
 
 
+def _units_per_weight(past_sales: DataFrame) -> list[float]:
+    """For each of the coming days: the shop's smoothed units on that weekday, over the weight of all items."""
+    # Dividing by the weights of all weeks since the first sale counts a week without sales as 0 units.
+    weekly_decay = 0.5 ** (1 / SHOP_HALF_LIFE_WEEKS)
+    all_weeks = (1 - F.min(_decay(SHOP_HALF_LIFE_WEEKS)) * weekly_decay) / (1 - weekly_decay)
+    weekday = F.pmod("offset", F.lit(WEEK_DAYS))
+    shop_units = [
+        F.sum(F.when(weekday == day, _faded_units(SHOP_HALF_LIFE_WEEKS))) / all_weeks for day in range(WEEK_DAYS)
+    ]
+    all_items = F.sum(_faded_units(ITEM_HALF_LIFE_WEEKS))
+    return list(past_sales.agg(*(F.zeroifnull(F.try_divide(units, all_items)) for units in shop_units)).first())
+
+
+def _faded_units(half_life_weeks: float) -> Column:
+    return F.col("units") * _decay(half_life_weeks)
+
+
 def _decay(half_life_weeks: float) -> Column:
     """The weight of a past day: 1 in the week before the cutoff, and falling week by week."""
     weeks_back = F.floor((-F.col("offset") - 1) / WEEK_DAYS)

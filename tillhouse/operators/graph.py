@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.skew import with_group_totals
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_as_table
 
 STEPS_PER_CHECKPOINT = 6
 MAX_UNSALTED_NODES = 100_000
@@ -35,7 +35,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Relink each node and its lower neighbours to the lowest of them."""
     below = with_group_totals(links, ["node"], lowest=F.min("component"))
     moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    return materialize(below.select(moved.alias("node"), F.col("lowest").alias("component")).distinct())
+    return materialize_as_table(below.select(moved.alias("node"), F.col("lowest").alias("component")).distinct())
 
 
 def _only_stars(links: DataFrame) -> bool:

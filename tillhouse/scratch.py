@@ -38,5 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a loop that joins its rows with themselves.
+
+    A checkpoint keeps the optimizer's size estimate. Each self-join squares that number, until computing it takes
+    longer than the job. Rows read back from files start from their true size.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     return storage.make_temporary(spark, f"{parent}/tillhouse-{label}-{uuid.uuid4().hex}")
