@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+FILTER_WORDS = 1 << 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -19,12 +21,29 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys occur in a batch, null equal to null.
+def maybe_sharing_keys(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """All rows of a large table whose keys occur in a batch, null equal to null, and a few others.
 
-    Spark broadcasts the batch's keys when they are few, and the table is then scanned but not shuffled.
+    The batch's keys set bits in a blocked Bloom filter of at most ``words`` 64-bit words, which is broadcast and
+    tested at the scan, so the table is not shuffled. With the default size, 3% of the other rows pass at eight million
+    keys. A far larger batch lets most rows pass, which costs time but loses none.
     """
-    return null_safe_join(stored, batch.select(*keys).distinct(), keys, "left_semi")
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(words))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda one, other: one.bitwiseOR(other), masks)
+    wanted = batch.select(*(F.col(key).cast(stored.schema[key].dataType.simpleString()).alias(key) for key in keys))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == sieve["_word"]) & (bits.bitwiseAND(sieve["_bits"]) == bits)
+    return stored.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in a batch, null equal to null. Few others are shuffled."""
+    return null_safe_join(maybe_sharing_keys(stored, batch, keys), batch.select(*keys).distinct(), keys, "left_semi")
 
 
 def missing_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
