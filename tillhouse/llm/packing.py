@@ -42,7 +42,7 @@ class Packing(NamedTuple):
     capacity: int = 4096
     open_windows: int = 64
     max_padding: int = 16
-    fan_in: int = 256
+    fan_in: int = 8
 
 
 class _Piece(NamedTuple):
