@@ -18,7 +18,8 @@ from tillhouse.llm.words import Words, bare, split_words
 from tillhouse.operators.ranking import keep_first, top_per_group
 
 STEM_LENGTHS = range(4, 10)
-MIN_CUE_DOCUMENTS = 3
+FULL_WEIGHT_WORDS = 200
+MIN_CUE_HITS = 3
 MIN_CUE_PRECISION = 0.6
 MAX_CANDIDATE_CUES = 50_000
 CUES_PER_DOCUMENT = 2
@@ -26,11 +27,15 @@ INDUCED_LEXICONS = 4
 
 
 class Lexicon(NamedTuple):
-    """Fires if at least ``least`` words of a text are entries. An entry that ends in ``*`` matches a word's start."""
+    """Fires if at least ``least`` words of a text, and that ``share`` of them, are entries.
+
+    An entry that ends in ``*`` matches a word's start.
+    """
 
     name: str
     entries: Sequence[str]
     least: int = 1
+    share: float = 0.0
 
 
 class Pattern(NamedTuple):
@@ -93,7 +98,8 @@ class Panel:
         votes = np.empty((len(texts), len(self.voters)), bool)
         for place, voter in enumerate(self.voters):
             if isinstance(voter, Lexicon):
-                votes[:, place] = np.bincount(hit_texts[listed_by[:, place]], minlength=len(texts)) >= voter.least
+                found = np.bincount(hit_texts[listed_by[:, place]], minlength=len(texts))
+                votes[:, place] = found >= np.maximum(voter.least, voter.share * np.diff(words.offsets))
             else:
                 votes[:, place] = pc.match_substring_regex(texts, voter.expression).to_numpy(zero_copy_only=False)
         return Ballot(votes, words, hit_texts, matched.max(axis=0))
@@ -102,33 +108,39 @@ class Panel:
 def induce_lexicons(examples: DataFrame, max_cues: int) -> list[Lexicon]:
     """Lexicons of at most ``max_cues`` words and stems that mark the ``toxic`` ones among rows of ``text``.
 
-    Cues are ranked by the evidence that they give. A rare word can look like one just because it stands in a few toxic
-    documents, so each toxic document names only its best cues, and cues that no two documents name are dropped.
-    ``examples`` is read three times.
+    Cues are ranked by the evidence that they give, in which no document weighs more than ``FULL_WEIGHT_WORDS`` distinct
+    words. A rare word can look like a cue just because it stands in a few toxic documents, so each toxic document names
+    only its best cues, and cues that no two documents name are dropped. ``examples`` is read three times.
     """
     size, toxic_size = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic_size < size:
         return []
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}]+"))
     documents = examples.select(F.xxhash64("text").alias("document"), "toxic", F.array_remove(words, "").alias("words"))
-    cues = documents.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform("words", _forms)))).alias("cue"))
-    counts = cues.groupBy("cue").agg(F.count_if("toxic").alias("hits"), F.count_if(~F.col("toxic")).alias("misses"))
+    weighted = documents.withColumn("weight", FULL_WEIGHT_WORDS / F.greatest(F.size("words"), F.lit(FULL_WEIGHT_WORDS)))
+    uses = weighted.select("document", "toxic", "weight", F.explode("words").alias("word"))
+    by_word = uses.groupBy("word").agg(
+        F.sum(F.when(F.col("toxic"), F.col("weight")).otherwise(0)).alias("hits"),
+        F.sum(F.when(F.col("toxic"), 0).otherwise(F.col("weight"))).alias("misses"),
+    )
+    by_cue = by_word.withColumn("cue", F.explode(_forms(F.col("word")))).groupBy("cue")
+    counts = by_cue.agg(*(F.round(F.sum(name), 3).alias(name) for name in ("hits", "misses")))
 
     hits, misses, prior = F.col("hits"), F.col("misses"), toxic_size / size
     precision = (hits + prior) / (hits + misses + 1)
     evidence = hits * F.log(precision / prior) + misses * F.log((1 - precision) / (1 - prior))
-    telling = counts.where((hits >= MIN_CUE_DOCUMENTS) & (precision >= max(MIN_CUE_PRECISION, (1 + prior) / 2)))
+    telling = counts.where((hits >= MIN_CUE_HITS) & (precision >= max(MIN_CUE_PRECISION, (1 + prior) / 2)))
     best_first = [F.desc("evidence"), F.length("cue"), "cue"]
     candidates = telling.select("cue", evidence.alias("evidence")).orderBy(*best_first).limit(MAX_CANDIDATE_CUES)
 
-    used = documents.where("toxic").select("document", F.explode("words").alias("word"))
-    used = used.withColumn("cue", F.explode(_forms(F.col("word")))).join(F.broadcast(candidates), "cue")
-    per_word = keep_first(used, ["document", "word"], best_first)
+    used = uses.where("toxic").withColumn("cue", F.explode(_forms(F.col("word")))).join(F.broadcast(candidates), "cue")
+    per_word = keep_first(used, ["document", "word"], best_first).select("document", "cue", "evidence").distinct()
     named = top_per_group(per_word, ["document"], best_first, CUES_PER_DOCUMENT)
-    backed = named.groupBy("cue", "evidence").agg(F.count_distinct("document").alias("backers")).where("backers > 1")
+    backed = named.groupBy("cue", "evidence").agg(F.count("*").alias("backers")).where("backers > 1")
     chosen = [row.cue for row in backed.orderBy(*best_first).limit(max_cues).collect()]
     shares = [Lexicon(f"cues_{place}", chosen[place::INDUCED_LEXICONS]) for place in range(INDUCED_LEXICONS)]
-    return [*shares, Lexicon("any_cue", chosen), Lexicon("two_cues", chosen, 2), Lexicon("four_cues", chosen, 4)]
+    amounts = {"any_cue": (1, 0.0), "frequent_cues": (1, 0.004), "dense_cues": (2, 0.008)}
+    return [*shares, *(Lexicon(name, chosen, *amount) for name, amount in amounts.items())]
 
 
 def _forms(word: Column) -> Column:
