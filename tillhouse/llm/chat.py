@@ -149,7 +149,9 @@ def _assemble(template: Template, turns: pa.RecordBatch, groups: np.ndarray) ->
         np.frombuffer(output, np.uint8)[ranges(byte_offsets[place:-1:3], np.diff(offsets))] = data
 
     trained = pc.equal(roles, template.trained_role).to_numpy(zero_copy_only=False)
-    spans = pa.StructArray.from_arrays([char_offsets[1::3][trained], char_offsets[2::3][trained]], ["start", "end"])
+    row_starts = np.repeat(char_offsets[3 * groups[:-1]], np.diff(groups))
+    bounds = [(char_offsets[place::3] - row_starts)[trained] for place in (1, 2)]
+    spans = pa.StructArray.from_arrays(bounds, ["start", "end"])
     keys = turns.select(["conv_id", "part"]).take(groups[:-1])
     formatted = keys.append_column("text", from_buffers(output, byte_offsets[3 * groups], pa.string()))
     return formatted.append_column("loss", pa.ListArray.from_arrays(offsets_of(trained)[groups], spans))
