@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILTER_WORDS = 1 << 20
@@ -30,15 +30,24 @@ def maybe_sharing_keys(
     tested at the scan, so the table is not shuffled. With the default size, 3% of the other rows pass at eight million
     keys. A far larger batch lets most rows pass, which costs time but loses none.
     """
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(hashed, F.lit(words))
-    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
-    masks = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
-    bits = reduce(lambda one, other: one.bitwiseOR(other), masks)
-    wanted = batch.select(*(F.col(key).cast(stored.schema[key].dataType.simpleString()).alias(key) for key in keys))
+    return stored.join(*_sieve(stored, batch, keys, words), "left_semi")
+
+
+def flag_shared_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
+    """All rows of a large table, with a ``flag`` that tells which of them ``maybe_sharing_keys`` would keep."""
+    matched = stored.join(*_sieve(stored, batch, keys, FILTER_WORDS), "left")
+    return matched.withColumn(flag, F.isnotnull("_word")).drop("_word", "_bits")
+
+
+def _sieve(stored: DataFrame, batch: DataFrame, keys: Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """The filter's non-zero words, and the condition that a row's word has all four of the row's bits set."""
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod({hashed}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52, 58)))
+    types = dict(stored.dtypes)
+    wanted = batch.select(*(F.col(key).cast(types[key]).alias(key) for key in keys))
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == sieve["_word"]) & (bits.bitwiseAND(sieve["_bits"]) == bits)
-    return stored.join(F.broadcast(sieve), passes, "left_semi")
+    return F.broadcast(sieve), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 
 
 def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

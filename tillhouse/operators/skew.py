@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import null_safe_join
-from tillhouse.scratch import materialize
+from tillhouse.operators.joins import maybe_sharing_keys, null_safe_join
+from tillhouse.scratch import materialize, materialize_measuring
 
 HOT_GROUP_ROWS = 20_000
 MAX_BROADCAST_GROUPS = 2_000
+MAX_SALTS = 4_096
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -38,6 +39,44 @@ def with_group_totals(
     return joined.select(*rows.columns, *(F.coalesce("_hot", "_totals")[name].alias(name) for name in aggregates))
 
 
+def salted_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    hot_rows: int = HOT_GROUP_ROWS,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join on keys, of which a few may hold most of ``rows``, also the null one.
+
+    The rows of the largest keys, at most ``MAX_BROADCAST_GROUPS``, are scattered over as many salts as their number
+    calls for, and the other side's rows of those keys are copied to each. ``rows`` is read twice, unless ``sizes``
+    has the ``count`` of each key.
+    """
+    sizes = (rows.groupBy(*keys).count() if sizes is None else sizes).where(F.col("count") >= hot_rows)
+    salts = F.least(F.ceil(F.col("count") * 8 / hot_rows), F.lit(MAX_SALTS)).cast("int").alias("_salts")
+    hot = F.broadcast(materialize(sizes.orderBy(F.desc("count")).limit(MAX_BROADCAST_GROUPS).select(*keys, salts)))
+    salts = F.coalesce("_salts", F.lit(1))
+    scattered = null_safe_join(rows, hot, keys, "left").withColumn("_salt", F.pmod(row_hash(rows), salts))
+    copied = null_safe_join(other, hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return scattered.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_shared_totals(rows: DataFrame, key: str, *, hot_rows: int = HOT_GROUP_ROWS, **aggregates: Column) -> DataFrame:
+    """The rows whose non-null key another row has too, with the ``count`` and the aggregates of their group.
+
+    This is ``with_group_totals`` for mostly unique keys: few other rows meet the totals. ``rows`` is read twice.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    totals = rows.groupBy(key).agg(F.count("*").alias("count"), *named).where("count > 1")
+    totals, largest = materialize_measuring(totals, F.zeroifnull(F.max("count")))
+    rows = maybe_sharing_keys(rows, totals, [key])
+    if largest < hot_rows:
+        return rows.join(totals, key)
+    return salted_join(rows, totals, [key], hot_rows=hot_rows, sizes=totals)
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate over earlier rows that can be computed in pieces: ``combine`` joins two pieces in order."""

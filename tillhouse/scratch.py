@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillhouse.sources import storage
 
@@ -39,15 +40,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """``materialize`` for a loop that joins its rows with themselves.
+    """``materialize`` as Parquet: for many rows, for a costly last stage, or in a loop of self-joins.
 
-    A checkpoint keeps the optimizer's size estimate. Each self-join squares that number, until computing it takes
-    longer than the job. Rows read back from files start from their true size.
+    A checkpoint runs the last stage twice and keeps the optimizer's size estimate. Each self-join squares that number,
+    until computing it takes longer than the job. Rows read back from files start from their true size.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """``materialize_as_table``, and an aggregate of the rows from the same pass."""
+    observation = Observation()
+    return materialize_as_table(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
+
+
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     return storage.make_temporary(spark, f"{parent}/tillhouse-{label}-{uuid.uuid4().hex}")
