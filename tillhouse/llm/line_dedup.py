@@ -8,6 +8,7 @@ a block are verified by edit similarity, and the first occurrence of each connec
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, offsets_of, owners, ranges, rows_as_binary, text_slices
+from tillhouse.llm.batches import Batches, buffers, offsets_of, owners, ranges, rows_as_binary, text_slices
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.linking import TILE_NODES, linked_groups
-from tillhouse.llm.words import Words, as_objects, bare, coded_lists, hashes, mixed, word_lists
+from tillhouse.llm.words import as_objects, bare, mixed, word_lists
 from tillhouse.operators.joins import maybe_sharing_keys
 from tillhouse.operators.ranking import keep_first
 from tillhouse.scratch import materialize_as_table
@@ -28,6 +29,16 @@ MAX_DIFFERING_BITS_SHARE = 0.3
 
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_SLICE_BYTES = 1 << 18
+
+
+class HashedWords(NamedTuple):
+    """The hash and the bytes of each word of some lines, and each line's offset among them. Every line has a word."""
+
+    hashes: np.ndarray
+    lengths: np.ndarray
+    offsets: np.ndarray
 
 
 class SimHash:
@@ -47,23 +58,24 @@ class SimHash:
         self.bands = blocks
         self._edits_allowed = (1 - Fraction(str(threshold))).as_integer_ratio()
 
-    def sketches(self, words: Words) -> np.ndarray:
-        """The hash of each line, as a row of bytes. Every line must have a word.
+    def sketches(self, words: HashedWords) -> np.ndarray:
+        """The hash of each line, as a row of bytes.
 
         A block with too few letters behind it would gather unrelated lines, so it takes a hash of all the words.
         """
-        pairs = np.sort(owners(words.offsets) << 32 | words.codes)
-        pairs = pairs[np.concatenate(([True], pairs[1:] != pairs[:-1]))]
-        codes, sizes = pairs & 0xFFFFFFFF, np.bincount(pairs >> 32)
-        features = hashes(words.vocabulary)[codes]
-        lengths = pc.binary_length(words.vocabulary).to_numpy().astype(np.uint64)[codes]
+        # A key holds a word's line, hash and length, in that order, so one sort finds each line's distinct words.
+        lengths = np.minimum(words.lengths, MIN_BLOCK_EVIDENCE_BYTES).astype(np.uint64)
+        keys = np.sort(owners(words.offsets).astype(np.uint64) << 40 | words.hashes >> 29 << 5 | lengths)
+        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
+        features, lengths, sizes = mixed(keys << 24), keys & 31, np.bincount((keys >> 40).view(np.int64))
         starts, runs = offsets_of(sizes)[:-1], -(-sizes // _VOTES_PER_BYTE)
         run_starts = np.repeat(starts, runs) + _VOTES_PER_BYTE * ranges(np.zeros_like(runs), runs)
         first_runs, all_words = offsets_of(runs)[:-1], np.add.reduceat(features, starts)
 
         blocks = np.empty((len(sizes), self.bands), np.uint32)
         for block, seed in enumerate(mixed(np.arange(1, self.bands + 1, dtype=np.uint64))):
-            drawn = mixed(features ^ seed)
+            drawn = features * (seed | 1)
+            drawn ^= drawn >> 32
             voting = drawn >> 63
             lanes = -voting & _LOW_BIT_OF_EACH_BYTE
             # Each addition counts eight bits at once, one per byte, over runs too short to overflow a byte.
@@ -89,6 +101,27 @@ class SimHash:
         return within_edits(left, right, max(len(left), len(right)) * numerator // denominator)
 
 
+def hashed_words(lines: pa.StringArray) -> tuple[np.ndarray, HashedWords]:
+    """Which lines have a word once normalised, and those lines' words, hashed eight bytes at a time."""
+    data, offsets = buffers(pc.binary_join_element_wise("", bare(lines), " "))
+    data = np.concatenate((data, np.full(8, ord(" "), np.uint8)))
+    in_word = data != ord(" ")
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def chunks(places: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return eight_bytes[places] << (8 * np.maximum(places + 8 - limits, 0)).view(np.uint64)
+
+    sums, long = chunks(starts, ends), np.flatnonzero(ends - starts > 8)
+    more = (ends[long] - starts[long] - 1) // 8
+    owner, number = np.repeat(long, more), ranges(np.ones_like(more), more)
+    later = chunks(starts[owner] + 8 * number, ends[owner])
+    np.add.at(sums, owner, mixed(later + number.view(np.uint64) * _ODD_FACTOR))
+    firsts = np.searchsorted(starts, offsets)
+    worded = np.flatnonzero(np.diff(firsts))
+    return worded, HashedWords(mixed(sums), ends - starts, np.append(firsts[worded], len(starts)))
+
+
 def dedup_lines(
     documents: DataFrame,
     simhash: SimHash | None = None,
@@ -110,7 +143,7 @@ def dedup_lines(
     repeats = _repeats(documents.select(document, text.alias("text")), simhash or SimHash(), tile_nodes)
     cuts = repeats.groupBy("origin.document").agg(F.sort_array(F.collect_set("origin.line")).alias("cuts"))
 
-    rows = documents.select(F.struct("*").alias("row"), document).join(cuts, "document", "left")
+    rows = documents.select(F.struct("*").alias("row"), document).join(cuts.hint("shuffle_hash"), "document", "left")
     text = F.col("row")[text_column].cast("string")
     row = F.col("row").withField(text_column, F.when(F.col("cuts").isNull(), text).otherwise(_cut(text, F.col("cuts"))))
     row = row.withField(removed_column, F.coalesce("cuts", F.array().cast("array<int>")))
@@ -125,35 +158,41 @@ def _repeats(texts: DataFrame, simhash: SimHash, tile_nodes: int) -> DataFrame:
     firsts = occurrences.groupBy("line_hash", "sketch").agg(F.min("origin").alias("origin"), F.count("*").alias("n"))
     firsts = materialize_as_table(firsts.withColumn("node", F.monotonically_increasing_id()))
     copied = firsts.where("n > 1")
-    exact = maybe_sharing_keys(occurrences, copied, ["line_hash"]).join(copied, "origin", "left_anti")
+    exact = maybe_sharing_keys(occurrences, copied, ["line_hash"])
+    exact = exact.join(maybe_sharing_keys(firsts, copied, ["line_hash"]), "origin", "left_anti")
 
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.select(F.struct("document", "line").alias("origin"), "text")
-    links = linked_groups(firsts, lines, simhash, tile_nodes)
+    links = linked_groups(firsts, partial(_lines_at, texts), simhash, tile_nodes)
     groups = links.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
-    members = maybe_sharing_keys(firsts, groups, ["node"]).join(groups, "node").select("origin", "component")
+    members = maybe_sharing_keys(firsts, groups, ["node"]).join(groups, "node")
+    members = materialize_as_table(members.select("origin", "component"))
     fuzzy = members.join(keep_first(members, ["component"], ["origin"]), "origin", "left_anti")
     return materialize_as_table(exact.select("origin").union(fuzzy.select("origin")))
 
 
+def _lines_at(texts: DataFrame, origins: DataFrame) -> DataFrame:
+    texts = maybe_sharing_keys(texts, origins.select("origin.document"), ["document"])
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    return maybe_sharing_keys(lines.select(F.struct("document", "line").alias("origin"), "text"), origins, ["origin"])
+
+
 def _sketch_lines(simhash: SimHash, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in text_slices(batch["text"], 1 << 19):
+        for rows, texts in text_slices(batch["text"]):
             lines = pc.split_pattern(texts, "\n")
-            lists = word_lists(bare(lines.flatten()))
-            worded = np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False))
-            if not len(worded):
-                continue
-            lists, offsets = lists.drop_null(), lines.offsets.to_numpy()
-            owner = owners(offsets)[worded]
-            origin = [batch["document"][rows].take(owner), pa.array(worded - offsets[owner], pa.int32())]
-            yield pa.record_batch(
-                {
-                    "origin": pa.StructArray.from_arrays(origin, ["document", "line"]),
-                    "line_hash": hashes(pc.binary_join(lists, " ")).view(np.int64),
-                    "sketch": rows_as_binary(simhash.sketches(coded_lists(lists))),
-                }
-            )
+            offsets, owner = lines.offsets.to_numpy(), lines.value_parent_indices().to_numpy()
+            origin = [batch["document"][rows].take(owner), pa.array(np.arange(len(owner)) - offsets[owner], pa.int32())]
+            origins = pa.StructArray.from_arrays(origin, ["document", "line"])
+            for places, some in text_slices(lines.flatten(), _SLICE_BYTES):
+                worded, words = hashed_words(some)
+                if len(worded):
+                    hashed = _line_hashes(words), rows_as_binary(simhash.sketches(words))
+                    yield pa.record_batch([origins[places].take(worded), *hashed], ["origin", "line_hash", "sketch"])
+
+
+def _line_hashes(words: HashedWords) -> np.ndarray:
+    """A hash of each line's words in their order. Lines that are equal in it and in their sketch count as equal."""
+    places = ranges(np.zeros_like(words.offsets[1:]), np.diff(words.offsets)).view(np.uint64)
+    return np.add.reduceat(mixed(words.hashes + places * _ODD_FACTOR), words.offsets[:-1]).view(np.int64)
 
 
 def _cut(text: Column, numbers: Column) -> Column:

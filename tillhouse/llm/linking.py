@@ -10,7 +10,7 @@ Both passes work in tiles of about ``2 * tile_nodes`` nodes, so a hot bucket spr
 once to each tile in which its sketch has a plausible partner, not once per pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import Any, Protocol
@@ -21,15 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, binary_as_rows, group_offsets, offsets_of, text_slices, whole_groups
-from tillhouse.operators.graph import connected_components
+from tillhouse.llm.components import connected_components
 from tillhouse.operators.joins import maybe_sharing_keys
-from tillhouse.operators.skew import with_group_totals
-from tillhouse.scratch import materialize_as_table
+from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.skew import with_shared_totals
+from tillhouse.scratch import materialize_as_table, materialize_measuring
 
 TILE_NODES = 512
 
 _NO_SIDE = -1
 
+Texts = Callable[[DataFrame], DataFrame]
+
 
 class Likeness(Protocol):
     """What makes two texts alike."""
@@ -47,18 +50,18 @@ class Likeness(Protocol):
         """Whether two prepared texts are alike."""
 
 
-def linked_groups(nodes: DataFrame, texts: DataFrame, likeness: Likeness, tile_nodes: int = TILE_NODES) -> DataFrame:
+def linked_groups(nodes: DataFrame, texts: Texts, likeness: Likeness, tile_nodes: int = TILE_NODES) -> DataFrame:
     """Map each ``node`` to the lowest node connected to it, its ``component``; lowest nodes get no row.
 
     ``nodes`` holds a unique long ``node``, its binary ``sketch`` and its ``origin``, and should be materialized.
-    ``texts`` holds the ``text`` of every ``origin``; it is scanned at most twice.
+    ``texts`` is asked at most twice for the ``origin`` and ``text`` of some origins, and may give a few more.
     """
     members = _crowded_buckets(nodes, likeness)
-    nodes = maybe_sharing_keys(nodes, members, ["node"])
-    stars = _confirmed_links(_star_tiles(members, tile_nodes), nodes, texts, likeness)
-    groups = connected_components(stars, "node", "component")
-    bridges = _confirmed_links(_remaining_tiles(members, groups, tile_nodes), nodes, texts, likeness)
-    return groups if bridges.isEmpty() else connected_components(groups.unionByName(bridges), "node", "component")
+    nodes = materialize_as_table(maybe_sharing_keys(nodes, members, ["node"]).select("node", "sketch", "origin"))
+    stars, star_count = _confirmed_links(_star_tiles(members, tile_nodes), nodes, texts, likeness)
+    groups = connected_components(stars, star_count)
+    bridges, bridge_count = _confirmed_links(_remaining_tiles(members, groups, tile_nodes), nodes, texts, likeness)
+    return connected_components(groups.union(bridges), star_count + bridge_count) if bridge_count else groups
 
 
 def _crowded_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
@@ -66,10 +69,8 @@ def _crowded_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     band_value = F.substring("sketch", F.col("band") * likeness.band_bytes + 1, F.lit(likeness.band_bytes))
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
     members = banded.select("node", "band", F.xxhash64("band", band_value).alias("bucket"))
-    crowded = members.groupBy("bucket").count().where("count > 1")
-    members = materialize_as_table(maybe_sharing_keys(members, crowded, ["bucket"]))
-    counted = with_group_totals(members, ["bucket"], size=F.count("*"), pivot=F.min("node"))
-    return materialize_as_table(counted.where("size > 1"))
+    crowded = with_shared_totals(members, "bucket", pivot=F.min("node"))
+    return materialize_as_table(crowded.withColumnRenamed("count", "size"))
 
 
 def _star_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
@@ -83,7 +84,7 @@ def _star_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
 def _remaining_tiles(members: DataFrame, groups: DataFrame, tile_nodes: int) -> DataFrame:
     """Tiles in which every slice of a bucket meets every slice that lies outside the bucket's largest group."""
     members = members.where("node != pivot AND size > 2").join(groups, "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    members = materialize_as_table(members.withColumn("component", F.coalesce("component", "node")))
     shares = members.groupBy("bucket", "size", "component").count()
     unsettled = shares.groupBy("bucket", "size").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
@@ -114,15 +115,18 @@ def _slice(slices: Column) -> Column:
     return F.pmod(F.xxhash64("node"), slices).cast("int")
 
 
-def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Enough links between components to connect all that are alike within a tile."""
+def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: Texts, likeness: Likeness) -> tuple[DataFrame, int]:
+    """Enough links between components to connect all that are alike within a tile, and their number."""
     origin = nodes.schema["origin"].dataType.simpleString()
     schema = f"tile long, node long, component long, origin {origin}, partners array<long>"
-    sketched = _by_tile(tiles.join(nodes.select("node", "sketch", "origin"), "node"))
-    candidates = materialize_as_table(sketched.mapInArrow(partial(_find_partners, likeness), schema))
-    wanted = maybe_sharing_keys(texts, candidates, ["origin"]).select("origin", "text").distinct()
+    candidates = _by_tile(tiles.join(nodes, "node")).mapInArrow(partial(_find_partners, likeness), schema)
+    candidates, count = materialize_measuring(candidates, F.count("*"))
+    if not count:
+        return candidates.select("node", "component"), 0
+    wanted = keep_first(texts(candidates.select("origin")), ["origin"], ["origin"])
     spelled = _by_tile(candidates.join(wanted, "origin").drop("origin"))
-    return materialize_as_table(spelled.mapInArrow(partial(_confirm_partners, likeness), "node long, component long"))
+    links = spelled.mapInArrow(partial(_confirm_partners, likeness), "node long, component long")
+    return materialize_measuring(links, F.count("*"))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import Batches, offsets_of, owners, ranges, rows_as_binary, text_slices
 from tillhouse.llm.linking import TILE_NODES, linked_groups
 from tillhouse.llm.words import hashes, mixed, split_words
+from tillhouse.operators.joins import maybe_sharing_keys
 from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.skew import with_group_totals
 from tillhouse.scratch import materialize_as_table
@@ -125,7 +126,8 @@ def _groups(documents: DataFrame, minhash: MinHash, id_column: str, text_column:
     signed = materialize_as_table(keep_first(signed, ["node"], ["origin.text_hash"]))
     distinct = materialize_as_table(keep_first(signed.where("n_shingles > 0"), ["set_hash"], ["node"]))
 
-    linked = signed.drop("sketch").join(linked_groups(distinct, texts, minhash, tile_nodes), "node", "left")
+    groups = linked_groups(distinct, lambda wanted: maybe_sharing_keys(texts, wanted, ["origin"]), minhash, tile_nodes)
+    linked = signed.drop("sketch").join(groups, "node", "left")
     copies = with_group_totals(linked, ["set_hash"], lowest=F.min(F.coalesce("component", "node")))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("node"))
     return copies.withColumns({"component_id": component, "kept": component == F.col("node")})

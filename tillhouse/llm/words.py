@@ -39,14 +39,10 @@ def word_lists(texts: pa.StringArray) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), pa.scalar(None, pa.string()), trimmed))
 
 
-def coded_lists(lists: pa.ListArray) -> Words:
-    """Dictionary-code lists of words, null read as empty."""
-    return coded(lists.flatten(), offsets_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
-
-
 def split_words(texts: pa.StringArray) -> Words:
     """Split texts at ASCII white space."""
-    return coded_lists(word_lists(texts))
+    lists = word_lists(texts)
+    return coded(lists.flatten(), offsets_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
 
 
 def bare(texts: pa.StringArray) -> pa.StringArray:
