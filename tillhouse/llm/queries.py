@@ -75,6 +75,4 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     model = SentencePieces(spark, tokenizer_file("piece_bpe_32k.model", tokenizer_folder))
-    encoded = read_table(spark, folder, "documents").select("doc_id", "text", model.encode(F.col("text")).alias("ids"))
-    restored = model.decode(F.col("ids")).eqNullSafe(F.col("text"))
-    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), restored.alias("round_trip"))
+    return model.tokenize(read_table(spark, folder, "documents")).withColumn("n_tokens", F.array_size("ids"))

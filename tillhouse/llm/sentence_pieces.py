@@ -1,15 +1,25 @@
 """SentencePiece encoding and decoding of text columns, by a transducer that is compiled once and broadcast."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Kernel, bounded_slices, broadcast, buffers, from_buffers, map_texts, offsets_of
+from tillhouse.llm.batches import (
+    Batches,
+    Kernel,
+    bounded_slices,
+    broadcast,
+    buffers,
+    from_buffers,
+    map_texts,
+    offsets_of,
+    text_slices,
+)
 from tillhouse.llm.piece_model import PieceModel, read_piece_model
 from tillhouse.llm.transducer import Transducer
 from tillhouse.llm.words import WordEncoder, Words, as_objects, coded
@@ -20,15 +30,26 @@ _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
 class SentencePieces:
-    """Column functions that give the ids and texts that the ``sentencepiece`` library gives for a model file.
+    """The ids and texts that the ``sentencepiece`` library gives for a model file.
 
-    Both work row by row and without a shuffle, so repeated rows, other columns and empty tables need no care.
+    All methods work row by row and without a shuffle: a repeated row is encoded again, and no rows give none.
     """
 
     def __init__(self, spark: SparkSession, model_file: str):
         model = read_piece_model(model_file)
         self._transducer, self._speller = broadcast(spark, Transducer(model)), broadcast(spark, Speller(model))
 
+    def tokenize(self, documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        """Each row's id, its ``ids``, and whether decoding them gives the text back, as ``round_trip``.
+
+        This equals ``encode`` and then ``decode``, but streams small slices through a single worker. Other columns are
+        ignored.
+        """
+        texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+        schema = f"id {dict(texts.dtypes)['id']}, ids array<int>, round_trip boolean"
+        tokenized = texts.mapInArrow(partial(_tokenize, self._transducer, self._speller), schema)
+        return tokenized.withColumnRenamed("id", id_column)
+
     def encode(self, text: Column) -> Column:
         """The ids of a whole text of any length: none for an empty text, and null for null.
 
@@ -96,6 +117,17 @@ class Speller:
             return pa.array([text.translate(_STRAY_BYTES) for text in escaped])
 
 
+def _tokenize(
+    transducer: Callable[[], Transducer], speller: Callable[[], Speller], batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    encode, spell = new_encoder(transducer()), speller()
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            ids = encode(texts)
+            given = pc.if_else(batch["text"][rows].is_valid(), ids, pa.scalar(None, ids.type))
+            yield pa.record_batch({"id": batch["id"][rows], "ids": given, "round_trip": pc.equal(spell(ids), texts)})
+
+
 def _cut(texts: pa.StringArray, into_words: bool) -> Words:
     """Cut normalised texts before every run of spaces, or else leave them whole."""
     data, offsets = buffers(texts)
