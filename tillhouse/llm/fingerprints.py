@@ -8,6 +8,7 @@ term and ``t``, a hash of the least ``a`` stands for both.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,26 +17,32 @@ SAMPLES = 64
 DIGITS_PER_SAMPLE = 4
 HOPELESS = 20.0
 
+# Samples that one aggregate row keeps. With many more, the generated code is too large for the JVM to compile.
+_PER_ROW = 8
+
 
 def fingerprint_texts(
     documents: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = SAMPLES, *, text_column: str = "text"
 ) -> DataFrame:
     """The ``keys`` of each document and its ``fingerprint``, a string of four hex digits per sample.
 
-    Terms are lower-case runs of anything but ASCII white space, from the whole text. They are counted within their
-    row and sampled map-side, so one row per document is shuffled. Null, empty and blank texts share one fingerprint.
-    Rows equal in keys and text give one row, and a null key is a key like any other. Other columns are ignored, and an
-    empty table gives an empty result. Above about 90 samples, Spark stops generating code for the aggregate.
+    Terms are lower-case runs of anything but ASCII white space, from the whole text, however long. They are counted
+    within their row and sampled map-side, so only winners are shuffled. Null, empty and blank texts share one
+    fingerprint. Rows equal in keys and text give one row, and a null key is a key like any other. Other columns are
+    ignored, and an empty table gives an empty result.
     """
+    if samples < 1 or samples % _PER_ROW:
+        raise ValueError(f"The number of samples must be a positive multiple of {_PER_ROW}")
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     names = [f"key_{place}" for place in range(len(keys))]
     texts = documents.select(*keys, F.xxhash64(text), _sorted_terms(text)).toDF(*names, "text_hash", "terms")
     terms = texts.select(*names, "text_hash", "terms", F.size("terms").alias("total"))
     terms = terms.select(*names, "text_hash", "total", F.inline_outer(_run_lengths(F.col("terms"))))
-    drawn = _contenders(terms, samples)
-    winners = [F.min(F.when(F.col("sample") == sample, F.col("a"))) for sample in range(samples)]
-    digits = F.transform(F.array(*winners), lambda a: F.substring(F.md5(F.hash(a).cast("string")), 1, DIGITS_PER_SAMPLE))
-    signed = drawn.groupBy(*names, "text_hash").agg(F.array_join(digits, ""))
+    winners = (F.min(F.when(F.col("sample") % _PER_ROW == place, F.col("a"))) for place in range(_PER_ROW))
+    parts = _contenders(terms, samples).groupBy(*names, "text_hash", F.expr(f"sample div {_PER_ROW}").alias("part"))
+    parts = parts.agg(F.concat(*map(_digits, winners)).alias("digits"))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "digits")))["digits"]
+    signed = parts.groupBy(*names, "text_hash").agg(F.array_join(in_order, ""))
     return signed.drop("text_hash").toDF(*keys, "fingerprint")
 
 
@@ -47,15 +54,20 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(other.isNotNull(), F.size(agreeing) / F.size(starts))
 
 
+def _digits(winner: Column) -> Column:
+    return F.lpad(F.hex(F.pmod(F.hash(winner), F.lit(16**DIGITS_PER_SAMPLE))), DIGITS_PER_SAMPLE, "0")
+
+
 def _sorted_terms(text: Column) -> Column:
-    """The hashes of a text's terms, in order of hash. A text without terms has the empty term."""
-    words = F.split(F.btrim(F.lower(text), F.lit(" \t\n\x0b\f\r")), r"\s+")
-    return F.sort_array(F.transform(words, lambda word: F.xxhash64(word)))
+    """The hashes of a text's terms, in order of hash. Splitting at one character needs no regular expression."""
+    spaced = reduce(lambda some, space: F.replace(some, F.lit(space), F.lit(" ")), "\t\n\x0b\f\r", F.lower(text))
+    return F.sort_array(F.transform(F.array_remove(F.split(spaced, " "), ""), lambda word: F.xxhash64(word)))
 
 
 def _run_lengths(terms: Column) -> Column:
     """Each distinct ``term`` of a sorted array with its count, ``weight``."""
-    ends = F.filter(F.sequence(F.lit(1), F.size(terms)), lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
+    places = F.when(F.size(terms) > 0, F.sequence(F.lit(1), F.size(terms)))
+    ends = F.filter(places, lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
 
     def runs(ends: Column) -> Column:
         def run(end: Column, number: Column) -> Column:
@@ -76,7 +88,7 @@ def _contenders(terms: DataFrame, samples: int) -> DataFrame:
     rate. It exceeds ``HOPELESS`` times its mean in 2 of a billion samples, and a draw certain to do so is not finished.
     """
     drawn = terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    drawn = drawn.withColumn("bits", F.explode(F.array(F.xxhash64(F.col("term").bitwiseXOR(F.col("sample"))))))
+    drawn = drawn.withColumn("bits", F.xxhash64(F.col("term").bitwiseXOR(F.col("sample"))))
     u1, u2, u3, u4 = _uniform(36, 28), _uniform(24, 12), _uniform(12, 12), _uniform(0, 12)
     weight, step = F.col("weight"), u1 * u2
     t = F.floor(F.log(u2 / weight) / F.log(step))
