@@ -36,8 +36,10 @@ def fingerprint_texts(
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     names = [f"key_{place}" for place in range(len(keys))]
     texts = documents.select(*keys, F.xxhash64(text), _sorted_terms(text)).toDF(*names, "text_hash", "terms")
-    terms = texts.select(*names, "text_hash", "terms", F.size("terms").alias("total"))
-    terms = terms.select(*names, "text_hash", "total", F.inline_outer(_run_lengths(F.col("terms"))))
+    # A text without terms gets one that stands for emptiness.
+    terms = texts.withColumn("terms", F.when(F.size("terms") > 0, F.col("terms")).otherwise(F.array(F.lit(0))))
+    terms = terms.withColumn("total", F.size("terms"))
+    terms = terms.select(*names, "text_hash", "total", F.inline(_run_lengths(F.col("terms"))))
     winners = (F.min(F.when(F.col("sample") % _PER_ROW == place, F.col("a"))) for place in range(_PER_ROW))
     parts = _contenders(terms, samples).groupBy(*names, "text_hash", F.expr(f"sample div {_PER_ROW}").alias("part"))
     parts = parts.agg(F.concat(*map(_digits, winners)).alias("digits"))
@@ -66,8 +68,7 @@ def _sorted_terms(text: Column) -> Column:
 
 def _run_lengths(terms: Column) -> Column:
     """Each distinct ``term`` of a sorted array with its count, ``weight``."""
-    places = F.when(F.size(terms) > 0, F.sequence(F.lit(1), F.size(terms)))
-    ends = F.filter(places, lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
+    ends = F.filter(F.sequence(F.lit(1), F.size(terms)), lambda end: ~F.get(terms, end).eqNullSafe(terms[end - 1]))
 
     def runs(ends: Column) -> Column:
         def run(end: Column, number: Column) -> Column:
