@@ -19,7 +19,8 @@ from tillhouse.operators.ranking import keep_first, top_per_group
 
 STEM_LENGTHS = range(4, 10)
 FULL_WEIGHT_WORDS = 200
-MIN_CUE_HITS = 3
+# A log likelihood ratio that chance gives to about one word in twenty thousand.
+MIN_CUE_EVIDENCE = 10
 MIN_CUE_PRECISION = 0.6
 MAX_CANDIDATE_CUES = 50_000
 CUES_PER_DOCUMENT = 2
@@ -129,7 +130,7 @@ def induce_lexicons(examples: DataFrame, max_cues: int) -> list[Lexicon]:
     hits, misses, prior = F.col("hits"), F.col("misses"), toxic_size / size
     precision = (hits + prior) / (hits + misses + 1)
     evidence = hits * F.log(precision / prior) + misses * F.log((1 - precision) / (1 - prior))
-    telling = counts.where((hits >= MIN_CUE_HITS) & (precision >= max(MIN_CUE_PRECISION, (1 + prior) / 2)))
+    telling = counts.where((evidence >= MIN_CUE_EVIDENCE) & (precision >= max(MIN_CUE_PRECISION, (1 + prior) / 2)))
     best_first = [F.desc("evidence"), F.length("cue"), "cue"]
     candidates = telling.select("cue", evidence.alias("evidence")).orderBy(*best_first).limit(MAX_CANDIDATE_CUES)
 
