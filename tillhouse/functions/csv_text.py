@@ -4,6 +4,9 @@ Spark's CSV reader guesses its way through broken quoting and binds one header t
 tell a bad line from a good one instead, so that it can be set aside with a reason.
 """
 
+import re
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,19 +14,56 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+# A strict field holds no quote unless it is quoted. In a loose one, only a leading quote is special.
+STRICT_FIELD = rf'(?:{_QUOTED}"|[^",]*+)'
+LOOSE_FIELD = rf'(?:{_QUOTED}"|(?!")[^,\r\n]*+)'
+# All up to the next line end outside quotes, whether or not it is well formed.
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){_QUOTED}"?|")++'
 _DIGITS = r"[+-]?[0-9]++"
 _PLAIN_DECIMAL = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, field: str = STRICT_FIELD) -> Column:
     """The line's comma-separated fields, still quoted; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    well_quoted = _matches(line, f"{_FIELD}(?:,{_FIELD})*+")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({field}),"))
+    well_quoted = _matches(line, f"{field}(?:,{field})*+")
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether a text of loose fields is well formed but for a quote that is still open at its end."""
+    return _matches(text, rf"(?:{LOOSE_FIELD}[,\r\n])*+{_QUOTED}")
+
+
+def ends_outside_quotes(text: Column) -> Column:
+    """Whether a text of loose fields is well formed."""
+    return _matches(text, rf"{LOOSE_FIELD}(?:[,\r\n]{LOOSE_FIELD})*+")
+
+
+def names_in_header(record: str) -> list[str]:
+    """The names in a header record of loose fields."""
+    if not re.fullmatch(f"{LOOSE_FIELD}(?:,{LOOSE_FIELD})*", record):
+        raise ValueError(f"Malformed CSV header: {record:.200}")
+    fields = re.findall(f"({LOOSE_FIELD}),", f"{record},")
+    return [field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields]
+
+
+def distinct_names(names: Sequence[str], declared: Collection[str] = ()) -> list[str]:
+    """Names that Spark can tell apart, although it ignores case.
+
+    An empty or repeated name, or one that differs only in case from an earlier or a declared one, gets its place
+    appended.
+    """
+    reserved, chosen = {name.lower() for name in declared}, {"": None}
+    for place, name in enumerate(names):
+        while name.lower() in chosen or (name.lower() in reserved and name not in declared):
+            name = f"{name}_{place}"
+        chosen[name.lower()] = name
+    return list(chosen.values())[1:]
+
+
 def unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -1,7 +1,7 @@
 """Type, length and range constraints, which Parquet tables cannot declare for themselves."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,14 @@ def refuse_unless(acceptable: Column, value: Column, result: Column, complaint:
     return F.when(value.isNotNull() & ~acceptable, F.raise_error(message)).otherwise(result)
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows in the table's column order and types; columns that they lack are null.
+def conform(rows: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows in the table's column order and types, then the columns to ``carry``; those that they lack are null.
 
-    Decimals are rounded. A value that overflows its type or leaves its range fails the write before anything is
-    committed, whether or not the session is in ANSI mode. The table's own VARCHAR columns refuse long text.
+    Decimals are rounded. A value that overflows its type, is too long or leaves its range fails the write before
+    anything is committed, whether or not the session is in ANSI mode.
     """
     given = dict(rows.dtypes)
-    if undeclared := [name for name in given if name not in spec.columns]:
+    if undeclared := [name for name in given if name not in (*spec.columns, *carry)]:
         raise ConstraintViolation(f"{spec.name} has no column {', '.join(undeclared)}")
 
     def conformed(name: str, kind: str) -> Column:
@@ -41,13 +41,16 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         if given[name] != kind:
             cast = value.try_cast(kind)
             value = refuse_unless(cast.isNotNull(), value, cast, f"{spec.name}.{name} does not fit {kind}")
+        if limit := _length_limit(spec.columns[name]):
+            complaint = f"{spec.name}.{name} exceeds the length limit of {limit}"
+            value = refuse_unless(F.length(F.rtrim(value)) <= limit, value, F.left(value, F.lit(limit)), complaint)
         if name in spec.ranges:
             low, high = spec.ranges[name]
             complaint = f"{spec.name}.{name} is outside {low} to {high}"
             value = refuse_unless(value.between(low, high), value, value, complaint)
         return value
 
-    return rows.select(*(conformed(name, frame_type(kind)).alias(name) for name, kind in spec.columns.items()))
+    return rows.select(*(conformed(name, frame_type(kind)).alias(name) for name, kind in spec.columns.items()), *carry)
 
 
 def breaks_range(spec: TableSpec) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
+from tillhouse.operators.joins import maybe_sharing_keys
 
 
 def top_per_group(
@@ -28,9 +28,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
 def keep_first_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Column) -> DataFrame:
     """``keep_first(...).where(wanted)`` for a condition that few rows meet.
 
-    The filter cannot simply come first, because an unwanted row may be its key's first. Such rows still compete, but
-    with their keys and order alone: their other columns are neither read nor shuffled.
+    The filter cannot simply come first, because an unwanted row may be its key's first. But only rows that share a key
+    with a wanted one can be, and few others are shuffled.
     """
-    rivals = rows.where(~wanted.eqNullSafe(True)).select(*keys, *order)
-    candidates = stack([rows.where(wanted).withColumn("_wanted", F.lit(True)), rivals])
-    return keep_first(candidates, keys, order).where("_wanted").drop("_wanted")
+    return keep_first(maybe_sharing_keys(rows, rows.where(wanted), keys), keys, order).where(wanted)

@@ -6,12 +6,16 @@ from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.scratch import materialize
 
 URL_SETTING = "spark.tillhouse.jdbc.url"
 ROWS_PER_REQUEST = 10_000
 LOAD_ATTEMPTS = 3
+# Tables created here scatter their rows over the values of this column, so that reads split evenly.
+BUCKET = "row_bucket"
+BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -38,17 +42,23 @@ class Database:
         system.getProperties().putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
+    def ensure(self, rows: DataFrame, table: str) -> None:
+        """Create a table for such rows, unless there is one of that name."""
+        self._write(rows.limit(0).withColumn(BUCKET, F.lit(None).cast("int")), table, "ignore")
+
     def append(self, rows: DataFrame, table: str) -> int:
         """Append all rows or none, by column name, creating the table if absent; returns the rows written.
 
         Each task commits on its own, and one that is lost just after its commit is run again. Tasks therefore fill
         a load table. Once that holds exactly the batch, a single statement moves it into the target.
         """
+        self.ensure(rows, table)
         batch = materialize(rows.repartition(self.connections))
+        if BUCKET in self._reader().load(dbtable=table).columns:
+            batch = batch.withColumn(BUCKET, F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(BUCKETS)))
         size = batch.count()
         load = f"{table}_{uuid.uuid4().hex[:12]}"
         columns = ", ".join(map(self._quoted, batch.columns))
-        self._write(batch.limit(0), table, "ignore")
         self._write(batch.limit(0), load, "errorifexists")
         try:
             for _ in range(LOAD_ATTEMPTS):
@@ -61,14 +71,12 @@ class Database:
             self._execute(f"DROP TABLE {load}")
         raise RuntimeError(f"Repeated tasks spoiled all {LOAD_ATTEMPTS} attempts to load {table}")
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """All rows of the table, fetched in parallel by ranges of the integer column ``split_by``."""
+    def read(self, table: str, split_by: str = BUCKET) -> DataFrame:
+        """All rows of the table, fetched in parallel. A table made elsewhere needs an even integer ``split_by``."""
         column = self._quoted(split_by)
         low, high = self._query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
-        if low == high:
-            return self._reader().load(dbtable=table)
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return self._reader().load(dbtable=table, numPartitions=self.connections, **ranges)
+        ranges = {"partitionColumn": split_by, "lowerBound": low or 0, "upperBound": high or 0}
+        return self._reader().load(dbtable=table, numPartitions=self.connections, **ranges).drop(BUCKET)
 
     def _reader(self) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": ROWS_PER_REQUEST, "preferTimestampNTZ": True, **self.properties}

@@ -9,13 +9,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import csv_text
 from tillhouse.functions.csv_text import NULL_TOKENS, narrowest_type, parse_cell
 from tillhouse.operators.constraints import refuse_unless
 from tillhouse.operators.joins import stack
 from tillhouse.schemas import Columns, Feed
 from tillhouse.session import concurrently
 from tillhouse.sources import storage
-from tillhouse.sources.large_csv import POSITION, position, read_records
+from tillhouse.sources.csv_records import CHUNK_BYTES, POSITION, first_record, read_records
 
 # Quotes are doubled rather than escaped with a backslash, and no value is trimmed.
 CSV_DIALECT = {
@@ -26,13 +27,6 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Fail on a malformed record, and on a header that differs from the expected one.
-STRICT_CSV = {**CSV_DIALECT, "mode": "FAILFAST", "enforceSchema": "false"}
-# The largest file that one task may read whole.
-WHOLE_FILE_BYTES = 2**30
-
-# Naming a null marker that no feed uses makes Spark keep quoted empty text apart from an absent value.
-_UNUSED_MARKER = "\ufdd0"
 
 
 class MissingFeed(FileNotFoundError):
@@ -51,39 +45,62 @@ def read_feed(
     columns: Columns | None = None,
     *,
     null_tokens: Sequence[str] = NULL_TOKENS,
-    multiline: bool = True,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    whole_file_bytes: int = CHUNK_BYTES,
     with_position: bool = False,
 ) -> DataFrame:
     """Read files that share a header, by column name. Without declared ``columns`` the types are inferred.
 
-    Declared columns are typed, and a value that does not fit fails the read. Other columns stay text, and absent
-    ones stay absent. ``with_position`` adds the ``POSITION`` columns, which give the file order.
+    Declared columns are typed, other columns stay text, and absent ones stay absent. Missing trailing fields are null.
+    An unnamed or repeated column is named by its place. Broken quoting, surplus fields or a value that does not fit
+    fail the read. ``with_position`` adds the ``POSITION`` columns, which give the file order.
 
-    A file above ``whole_file_bytes`` is shared between tasks. That takes a sort of its lines, unless
-    ``multiline=False`` promises that no value holds a line break.
+    A file above ``whole_file_bytes`` is shared between tasks, which changes no result.
     """
     paths = [path] if isinstance(path, str) else path
-    raw = _read_text(spark, paths, multiline)
-    header = raw.columns
-    if multiline and storage.hold_file_above(spark, paths, whole_file_bytes):
-        raw = read_records(spark, paths, header)
-    else:
-        raw = raw.select("*", *position())
-
-    texts = {name: F.when(~_named(name).isin(*null_tokens), _named(name)) for name in header}
+    header = read_header(spark, paths)
+    if not header:
+        raise MissingFeed(f"There is no header in {', '.join(paths)}")
+    fields = F.col("_fields")
+    records = read_records(spark, paths, whole_file_bytes)
+    records = records.withColumn("_fields", csv_text.split_fields(F.col("value"), csv_text.LOOSE_FIELD))
+    is_expected = F.transform(fields, csv_text.unquote).eqNullSafe(F.lit(list(header)))
+    checked_header = refuse_unless(is_expected, F.col("_part"), F.lit(False), "The header differs from the others in")
+    records = records.where(F.when(F.col("is_header"), checked_header).otherwise(True))
+    fits = F.coalesce(F.array_size(fields) <= len(header), F.lit(False))
+    checked = refuse_unless(fits, F.left("value", F.lit(200)), fields, "Malformed CSV record")
+    records = records.withColumn("_fields", checked)
+
+    names = csv_text.distinct_names([*POSITION, *header], columns or ())[len(POSITION) :]
+    cells = (F.get(fields, place) for place in range(len(header)))
+    raw = records.select(*(F.when(cell != "", csv_text.unquote(cell)) for cell in cells), *POSITION)
+    raw = raw.toDF(*names, *POSITION)
+    texts = {name: F.when(~_named(name).isin(*null_tokens), _named(name)) for name in names}
     if columns is None:
-        columns = dict(zip(header, raw.agg(*map(narrowest_type, texts.values())).first()))
+        columns = dict(zip(names, raw.agg(*map(narrowest_type, texts.values())).first()))
     typed = [_typed(name, text, columns.get(name, "string")).alias(name) for name, text in texts.items()]
     return raw.select(*typed, *(POSITION if with_position else ()))
 
 
+def read_header(spark: SparkSession, paths: list[str]) -> tuple[str, ...]:
+    """The names in the header of the first file that has one."""
+    record = first_record(spark, paths)
+    return () if record is None else tuple(csv_text.names_in_header(record))
+
+
+def by_header(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The paths grouped by their header, so that each group can share a scan."""
+    groups = defaultdict(list)
+    for path, header in zip(paths, concurrently(spark, (partial(read_header, spark, [path]) for path in paths))):
+        groups[header].append(path)
+    return groups
+
+
 @dataclass(frozen=True)
 class Landing:
     """The folder that feeds are delivered to.
 
     A full export is ``<feed>.csv`` or ``<yyyy-MM-dd><feed>.csv``, and a day's increment is
-    ``<yyyy-MM-dd>/<feed>_inc.csv``. The last two fields are passed to ``read_feed``.
+    ``<yyyy-MM-dd>/<feed>_inc.csv``. ``null_tokens`` is passed to ``read_feed``.
 
     Rows come back typed. Undeclared columns are folded into the text map ``extras``, so that a new column breaks no
     table. A log without ``id`` keeps the ``POSITION`` columns as its file order.
@@ -92,7 +109,6 @@ class Landing:
     spark: SparkSession
     folder: str
     null_tokens: Sequence[str] = NULL_TOKENS
-    multiline: bool = True
 
     def export_path(self, feed: Feed, day: date | None = None) -> str:
         return f"{self.folder}/{day or ''}{feed.name}.csv"
@@ -118,15 +134,10 @@ class Landing:
         Files with the same header share a scan, so the plan for a year is no larger than that for a day.
         """
         paths = [self._required(self.increment_path(feed, day)) for day in days]
-        scans = concurrently(self.spark, (partial(_read_text, self.spark, [path], self.multiline) for path in paths))
-        by_header = defaultdict(list)
-        for path, scan in zip(paths, scans):
-            by_header[tuple(scan.columns)].append(path)
-
         day_folder = F.substring_index(F.substring_index("_part", f"/{feed.increment_name}.csv", 1), "/", -1)
         return stack(
             _as_delivery(feed, self._read(feed, alike), day_folder.cast("date").alias("business_date"))
-            for alike in by_header.values()
+            for alike in by_header(self.spark, paths).values()
         )
 
     def _required(self, path: str) -> str:
@@ -135,10 +146,7 @@ class Landing:
         return path
 
     def _read(self, feed: Feed, paths: list[str]) -> DataFrame:
-        columns = feed.delivered_columns
-        return read_feed(
-            self.spark, paths, columns, null_tokens=self.null_tokens, multiline=self.multiline, with_position=True
-        )
+        return read_feed(self.spark, paths, feed.delivered_columns, null_tokens=self.null_tokens, with_position=True)
 
 
 def _as_delivery(feed: Feed, rows: DataFrame, *more: Column) -> DataFrame:
@@ -152,10 +160,6 @@ def _as_delivery(feed: Feed, rows: DataFrame, *more: Column) -> DataFrame:
     return rows.select(*selected)
 
 
-def _read_text(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
-    return spark.read.options(**STRICT_CSV, multiLine=multiline).csv(paths, nullValue=_UNUSED_MARKER)
-
-
 def _typed(name: str, text: Column, kind: str) -> Column:
     if kind == "string":
         return text

@@ -5,13 +5,15 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import stack
 from tillhouse.schemas import ACTIVITY, ORDERS, PRICES, RESEARCH, Feed
 from tillhouse.scratch import scratch_folder
-from tillhouse.sources import shop_files
+from tillhouse.sources import shop_files, uploads
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import read_feed, write_feed
-from tillhouse.sources.snapshot import Snapshot
+from tillhouse.sources.snapshot import UPLOAD_LINES, Snapshot
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.staging.cleaning import clean, with_load_dates
 
@@ -56,6 +58,15 @@ def feed_header_drift(spark: SparkSession, folder: str) -> DataFrame:
     return shop_files.header_drift(Snapshot(spark, folder).shop_lines(), ORDERS)
 
 
+def load_uploaded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Load each uploaded order file whole or refuse it whole; returns the staged orders and a row per refused file."""
+    warehouse = Warehouse.temporary(spark)
+    uploads.store_uploads(warehouse, uploads.uploads_of_lines(Snapshot(spark, folder).table(UPLOAD_LINES)))
+    outcomes = {"loaded": uploads.UPLOADED_ORDERS, "refused": uploads.REFUSED_UPLOADS}
+    stored = stack(warehouse.table(spec).read("*", F.lit(name).alias("outcome")) for name, spec in outcomes.items())
+    return stored.select(*uploads.FILE, "outcome", *ORDERS.columns)
+
+
 def export_order_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Write the order feed as CSV and return what a consumer reads from it: all but empty text survives."""
     orders = Snapshot(spark, folder).export(ORDERS)
@@ -71,4 +82,4 @@ def publish_to_database(
     database = database or Database.configured(spark)
     batch = clean(ORDERS, Snapshot(spark, folder).increment(ORDERS, day)).select(*ORDERS.columns)
     logger.info("Published %d orders of %s", database.append(batch, ORDERS.name), day)
-    return database.read(ORDERS.name, split_by="item_id")
+    return database.read(ORDERS.name)

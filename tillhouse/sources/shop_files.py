@@ -16,7 +16,7 @@ from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.skew import total, with_group_totals, with_preceding
 from tillhouse.schemas import LINE_COLUMNS, STAGING, Feed, TableSpec
 from tillhouse.scratch import materialize
-from tillhouse.sources.large_csv import position
+from tillhouse.sources.csv_records import position
 
 QUARANTINE = TableSpec(
     STAGING,
@@ -32,9 +32,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = with_preceding(
         text.select("value", delivery, *position()), ["_part"], ["_split", "_row"], lines_before=total(F.lit(1))
     )
-    # Spark reports paths as URIs, in which a plus sign stands for itself.
-    address = F.replace(F.substring_index("_part", "/", -2), F.lit("+"), F.lit("%2B"))
-    return lines.select("delivery_id", F.url_decode(address), F.col("lines_before") + 1, "value").toDF(*LINE_COLUMNS)
+    address = decoded(F.substring_index("_part", "/", -2))
+    return lines.select("delivery_id", address, F.col("lines_before") + 1, "value").toDF(*LINE_COLUMNS)
+
+
+def decoded(address: Column) -> Column:
+    """A part of a URI without its percent escapes. A plus sign stands for itself."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
 
 
 def is_file_of(feed: Feed, day: date | None = None) -> Column:
@@ -83,23 +87,14 @@ def parse_files(lines: DataFrame, feed: Feed, day: date | None = None) -> Parsed
     Columns bind by exact name, the first if a name is repeated. Absent columns and missing trailing fields are
     null, or the feed's default for an absent column. Columns that the feed does not declare go to ``extras``.
     """
-    records = _with_header(
+    records = with_header(
         lines.where(is_file_of(feed, day)),
-        places=lambda names: _places(F.lit(list(feed.columns)), names),
+        places=lambda names: places_of(F.lit(list(feed.columns)), names),
         unknown=lambda names: F.array_except(names, F.lit(list(feed.delivered_columns))),
     ).where("is_record")
 
-    places = {name: F.col("places")[number] for number, name in enumerate(feed.columns)}
-    texts = {name: F.get("cells", place) for name, place in places.items()}
-    texts |= {name: F.when(places[name] < 0, value).otherwise(texts[name]) for name, value in feed.defaults.items()}
-    reason = F.when(F.isnull("cells"), "broken quoting").when(F.size("cells") > F.size("names"), "surplus fields")
-    for name, kind in feed.columns.items():
-        if kind != "string":
-            reason = reason.when(texts[name].isNotNull() & F.isnull(name), f"{name} does not fit {kind}")
-    extras = F.transform(_places(F.col("unknown"), F.col("names")), lambda place: F.get("cells", place))
-
-    typed = records.withColumns({name: parse_cell(texts[name], kind) for name, kind in feed.columns.items()})
-    parsed = typed.withColumn("reason", reason).select(
+    extras = F.transform(F.col("unknown"), cell_named)
+    parsed = with_typed_cells(records, feed).select(
         "file_path",
         "line_no",
         *feed.columns,
@@ -111,22 +106,47 @@ def parse_files(lines: DataFrame, feed: Feed, day: date | None = None) -> Parsed
     return ParsedFiles(feed, materialize(parsed))
 
 
+def with_typed_cells(records: DataFrame, feed: Feed) -> DataFrame:
+    """Add the feed's columns, taken from their ``places`` among the ``cells``, and the first ``reason`` to reject."""
+    places = {name: F.col("places")[number] for number, name in enumerate(feed.columns)}
+    texts = {name: F.get("cells", place) for name, place in places.items()}
+    texts |= {name: F.when(places[name] < 0, value).otherwise(texts[name]) for name, value in feed.defaults.items()}
+    reason = F.when(F.isnull("cells"), "broken quoting").when(F.size("cells") > F.size("names"), "surplus fields")
+    for name, kind in feed.columns.items():
+        if kind != "string":
+            reason = reason.when(texts[name].isNotNull() & F.isnull(name), f"{name} does not fit {kind}")
+    typed = records.withColumns({name: parse_cell(texts[name], kind) for name, kind in feed.columns.items()})
+    return typed.withColumn("reason", reason)
+
+
 def infer_types(lines: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The narrowest of bigint, double and string that holds every value of each column of each feed."""
     feed_name = F.coalesce(*(F.when(is_file_of(feed), feed.name) for feed in feeds))
-    headed = _with_header(lines.where(feed_name.isNotNull()))
-    readable = F.col("is_record") & F.isnotnull("cells") & (F.size("cells") <= F.size("names"))
+    return column_types(with_header(lines.where(feed_name.isNotNull())), feed_name.alias("feed"))
+
+
+def column_types(headed: DataFrame, *within: Column) -> DataFrame:
+    """The type and the numbers of values and nulls of each column of lines that are ``with_header``."""
     # Unreadable lines and the header stay, without values, so that a column of a header-only file is listed.
-    cells = headed.withColumn("counts", readable).withColumn("column_name", F.explode(F.array_distinct("names")))
-    text = F.get("cells", _place(F.col("column_name"), F.col("names")))
-    cells = cells.withColumn("text", F.when(F.col("counts"), text))
-    return cells.groupBy(feed_name.alias("feed"), "column_name").agg(
+    cells = headed.withColumn("counts", is_readable()).withColumn("column_name", F.explode(F.array_distinct("names")))
+    cells = cells.withColumn("text", F.when(F.col("counts"), cell_named(F.col("column_name"))))
+    return cells.groupBy(*within, "column_name").agg(
         narrowest_type(F.col("text")).alias("inferred_type"),
         F.count("text").alias("value_count"),
         (F.count_if("counts") - F.count("text")).alias("null_count"),
     )
 
 
+def is_readable() -> Column:
+    """Whether a line ``with_header`` is a record with sound quoting and no surplus fields."""
+    return F.col("is_record") & F.isnotnull("cells") & (F.size("cells") <= F.size("names"))
+
+
+def cell_named(name: Column) -> Column:
+    """A line's cell under the first column of that name; null if there is none."""
+    return F.get("cells", _place(name, F.col("names")))
+
+
 def header_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     """How the header of every delivery of the feed departs from ``id`` followed by the declared columns."""
     line = F.struct("line_no", "line_text")
@@ -147,7 +167,7 @@ def header_drift(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _with_header(lines: DataFrame, **layout: Callable[[Column], Column]) -> DataFrame:
+def with_header(lines: DataFrame, **layout: Callable[[Column], Column]) -> DataFrame:
     """The lines of each path's first delivery as ``cells`` of text, beside the header's ``names``.
 
     ``layout`` derives further columns from the names, once per file.
@@ -170,7 +190,7 @@ def _with_header(lines: DataFrame, **layout: Callable[[Column], Column]) -> Data
     )
 
 
-def _places(wanted: Column, names: Column) -> Column:
+def places_of(wanted: Column, names: Column) -> Column:
     """Where each wanted name first stands in the header, counted from 0; -1 if it is absent."""
     return F.transform(wanted, lambda name: _place(name, names))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import on_day
 from tillhouse.operators.constraints import frame_type
+from tillhouse.operators.joins import maybe_sharing_keys
 from tillhouse.operators.ranking import keep_first, keep_first_where
 from tillhouse.schemas import (
     ACTIVITY,
@@ -39,12 +40,14 @@ FIRST_INCREMENT = date(2025, 1, 27)
 LAST_INCREMENT = date(2025, 2, 2)
 
 SHOP_LINES = "landing_lines"
+UPLOAD_LINES = "upload_lines"
 TABLES = {
     **{log.name: log.delivered_columns for log in LOGS},
     **{log.increment_name: log.increment_columns for log in LOGS},
     RESEARCH.name: RESEARCH.increment_columns,
     PRICES.name: PRICES.columns,
     SHOP_LINES: LINE_COLUMNS,
+    UPLOAD_LINES: LINE_COLUMNS,
     **{
         spec.name: {name: frame_type(kind) for name, kind in spec.columns.items() if name != "added_on"}
         for spec in (*DIMENSIONS, AUDIT)
@@ -87,6 +90,12 @@ class Snapshot:
         """Those of ``orders`` that are dated on the day."""
         return keep_first_where(self.export(ORDERS), ["uniq_id"], ["id"], on_day(day))
 
+    def orders_of_pairs(self, day: date) -> DataFrame:
+        """All ``orders`` of each customer and item with one on the day, and few others. The rest is never shuffled."""
+        raw = self.export(ORDERS)
+        wanted = maybe_sharing_keys(raw, raw.where(on_day(day)), ["customer_id", "item_id"])
+        return keep_first(maybe_sharing_keys(raw, wanted, ["uniq_id"]), ["uniq_id"], ["id"])
+
     def activity(self) -> DataFrame:
         return self.log(ACTIVITY)
 

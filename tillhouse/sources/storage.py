@@ -3,6 +3,8 @@
 import posixpath
 import uuid
 from collections.abc import Callable
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,21 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength() if system.exists(location) else 0
 
 
-def hold_file_above(spark: SparkSession, paths: list[str], size: int) -> bool:
-    """Whether one of the paths is a file of more than ``size`` bytes, or a folder that holds one."""
-    large = [path for path in paths if total_bytes(spark, path) > size]
-    return bool(large) and not spark.read.format("binaryFile").load(large).where(F.col("length") > size).isEmpty()
+def file_above(spark: SparkSession, paths: list[str], size: int) -> str | None:
+    """The URI of a file of more than ``size`` bytes that is one of the paths or lies in one, if there is any."""
+    if large := [path for path in paths if total_bytes(spark, path) > size]:
+        files = spark.read.format("binaryFile").load(large).where(F.col("length") > size)
+        return files.agg(F.min("_metadata.file_path")).first()[0]
+    return None
+
+
+def head(spark: SparkSession, uri: str, size: int) -> str:
+    """The text in the first ``size`` bytes of a file, which is unpacked if its name says that it is compressed."""
+    system, location = _locate(spark, unquote(uri))
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    with closing(system.open(location)) as stream:
+        codec = codecs.getCodec(location)
+        return (codec.createInputStream(stream) if codec else stream).readNBytes(size).decode(errors="replace")
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -26,6 +39,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)] if system.exists(location) else []
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def make_temporary(spark: SparkSession, folder: str) -> str:
     """Create a folder that must not exist yet, to be removed when the application ends; returns its full URI."""
     system, location = _locate(spark, folder)

@@ -1,7 +1,8 @@
 """Parquet tables in the session catalog, with the inserts, upserts and deletes that jobs need.
 
 Plain Parquet has no transactions. A table expects one writer at a time, and a stopped job is recovered by running
-it again.
+it again. Rows that a job could not make again are never overwritten in place: their successors go to a new folder,
+and the catalog then points the table or day at it. The files that this retires are left to the storage's own expiry.
 """
 
 import atexit
@@ -9,11 +10,12 @@ import posixpath
 import re
 import threading
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literals
@@ -23,10 +25,17 @@ from tillhouse.schemas import MART, STAGING, TableSpec, ddl
 from tillhouse.scratch import materialize, scratch_folder
 
 Days = Collection[date | None]
+Save = Callable[[DataFrameWriter], None]
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class _Written(NamedTuple):
+    rows: int
+    copies: int
+    days: set[date | None]
+
+
 @dataclass(frozen=True)
 class Table:
     """One stored table. Writes match columns by name, enforce the spec and return the rows written."""
@@ -47,7 +56,10 @@ class Table:
 
     def reset(self) -> "Table":
         """Drop the table and create it again, empty and with its declared types."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.spark.catalog.tableExists(self.name):
+            # Spark only creates a table whose default folder is empty, so that is the one that it has to drop.
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._folder(self.spec.name)!r}")
+            self.spark.sql(f"DROP TABLE {self.name}")
         return self.ensure()
 
     def read(self, *columns: str | Column) -> DataFrame:
@@ -70,7 +82,12 @@ class Table:
         return _as_days(row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
 
     def append(self, rows: DataFrame) -> int:
-        return self._write(rows, overwrite=False)[0]
+        return self._write(rows, self._inserting(overwrite=False)).rows
+
+    def append_summaries(self, rows: DataFrame, copies: str) -> tuple[int, int]:
+        """Append rows that each stand for ``copies`` others; returns the rows written and those they stand for."""
+        written = self._write(rows, self._inserting(overwrite=False), copies=copies)
+        return written.rows, written.copies
 
     def insert_select(self, rows: DataFrame, columns: Sequence[str]) -> int:
         """Append by position into the listed columns; the others are null."""
@@ -91,13 +108,13 @@ class Table:
         return self.append(missing_rows(rows, stored, keys))
 
     def overwrite(self, rows: DataFrame) -> int:
-        """Replace all stored rows, which the new ones may be derived from. If those fail, the old ones stay."""
+        """Replace all stored rows, which the new ones may be derived from. Until those are whole, the old ones stay."""
         if self.spec.partition:
-            return self.replace_days(rows, self.days())
-        if not self.read().inputFiles():
-            return self.append(rows)
-        # Spark empties an unpartitioned table before it computes the first new row.
-        return self._write(materialize(conform(rows, self.spec)), overwrite=True)[0]
+            return self.swap_days(rows, stored) if (stored := self.days()) else self.append(rows)
+        folder = self._new_version()
+        written = self._write(rows, lambda writer: writer.parquet(folder))
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {folder!r}")
+        return written.rows
 
     def truncate(self) -> None:
         """Delete all rows."""
@@ -105,16 +122,25 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Days) -> int:
         """Replace the partitions that the rows fall in, and drop those of ``days`` that get no rows."""
-        written, filled = self._write(rows, overwrite=True)
-        self.drop_days(set(days) - filled)
-        return written
+        written = self._write(rows, self._inserting(overwrite=True))
+        self.drop_days(set(days) - written.days)
+        return written.rows
+
+    def swap_days(self, rows: DataFrame, days: Days, *, rebalance: bool = True) -> int:
+        """``replace_days`` for rows that exist nowhere else: each day switches to its new files in one step."""
+        folder, partition, stored = self._new_version(), self.spec.partition, self.days()
+        written = self._write(rows, lambda writer: writer.partitionBy(partition).parquet(folder), rebalance=rebalance)
+        for day in written.days:
+            change = f"{self._partition(day)} SET" if day in stored else f"ADD {self._partition(day)}"
+            location = f"{folder}/{partition}={day or NULL_PARTITION}"
+            self.spark.sql(f"ALTER TABLE {self.name} {change} LOCATION {location!r}")
+        self.drop_days(set(days) - written.days)
+        return written.rows
 
     def drop_days(self, days: Days) -> None:
         """Drop whole partitions without reading them."""
-        literals = ["NULL" if day is None else f"'{day.isoformat()}'" for day in days]
-        if literals:
-            partitions = ", ".join(f"PARTITION ({self.spec.partition} = {literal})" for literal in literals)
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
+        if days:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(map(self._partition, days))}")
 
     def upsert(self, changes: DataFrame, key: str) -> None:
         """Store the changes in place of all rows that share their keys. A null key replaces nothing."""
@@ -133,23 +159,33 @@ class Table:
             return
         affected = stack(rows.select(partition) for rows in [self.read().join(doomed, key, "left_semi"), *added])
         if days := distinct_days(affected, partition):
-            self.replace_days(stack([self.read_days(days).join(doomed, key, "left_anti"), *added]), days)
+            self.swap_days(stack([self.read_days(days).join(doomed, key, "left_anti"), *added]), days)
 
-    def _write(self, rows: DataFrame, overwrite: bool) -> tuple[int, set[date | None]]:
-        """Write, and learn from the same pass how many rows went to which partitions."""
-        rows = conform(rows, self.spec)
-        partition = self.spec.partition
-        metrics = [F.count("*").alias("rows")]
-        if partition:
+    def _write(self, rows: DataFrame, save: Save, *, rebalance: bool = True, copies: str | None = None) -> _Written:
+        """Write, and learn from the last stage, whose tasks count only once, how many rows went to which partitions."""
+        rows = conform(rows, self.spec, carry=[copies] if copies else [])
+        metrics = [F.count("*").alias("rows"), F.zeroifnull(F.sum(copies or F.lit(1))).alias("copies")]
+        if partition := self.spec.partition:
             # Rebalancing gives each day few, large files and still splits a busy day over many tasks.
-            rows = rows.hint("rebalance", partition)
-        if partition and overwrite:
-            # Wrapping each date in an array keeps the null one in the set.
-            metrics.append(F.flatten(F.collect_set(F.array(partition))).cast("array<string>").alias("days"))
+            rows = rows.hint("rebalance", partition) if rebalance else rows
+            day = F.coalesce(F.col(partition).cast("string"), F.lit(NULL_PARTITION))
+            metrics.append(F.collect_set(day).alias("days"))
         observation = Observation()
-        rows.observe(observation, *metrics).write.insertInto(self.name, overwrite=overwrite)
+        save(rows.observe(observation, *metrics).select(*self.spec.columns).write)
         seen = observation.get
-        return seen["rows"], _as_days(seen.get("days", ()))
+        return _Written(seen["rows"], seen["copies"], _as_days(seen.get("days", ())))
+
+    def _inserting(self, overwrite: bool) -> Save:
+        return lambda writer: writer.insertInto(self.name, overwrite=overwrite)
+
+    def _partition(self, day: date | None) -> str:
+        return f"PARTITION ({self.spec.partition} = {'NULL' if day is None else repr(day.isoformat())})"
+
+    def _new_version(self) -> str:
+        return self._folder(f"{self.spec.name}.versions/{uuid.uuid4().hex}")
+
+    def _folder(self, name: str) -> str:
+        return posixpath.join(self.spark.catalog.getDatabase(self.name.partition(".")[0]).locationUri, name)
 
 
 def _as_days(values: Iterable[str | None]) -> set[date | None]:
