@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import unseen_keys
 from tillhouse.operators.skew import with_group_totals
-from tillhouse.schemas import CITIES, CUSTOMERS, ITEMS, TableSpec
-from tillhouse.scratch import materialize
-from tillhouse.sources.warehouse import Table, Warehouse
+from tillhouse.schemas import CITIES, CUSTOMERS, ITEMS, MART, TableSpec
+from tillhouse.scratch import materialize, materialize_as_table
+from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-IDS_PER_WARNING = 20
-
 
 @dataclass(frozen=True)
 class Dimension:
     """How orders define members: one per distinct key and names, with the highest value of other attributes.
 
-    ``referenced`` marks a dimension that a fact points to by key. A key held twice is then worth a warning, and a
-    stored null key must not keep new members out, or the fact could never be stored again.
+    ``referenced`` marks a dimension that a fact points to by key. A key held twice is then listed in ``repeats``,
+    and a stored null key must not keep new members out, or the fact could never be stored again.
     """
 
     spec: TableSpec
@@ -36,6 +34,11 @@ class Dimension:
     def columns(self) -> list[str]:
         return [self.key, *self.names, *self.highest]
 
+    @property
+    def repeats(self) -> TableSpec:
+        """The table of all keys that more than one member holds."""
+        return TableSpec(MART, f"{self.spec.name}_repeats", {self.key: "bigint", "count": "bigint"})
+
     def members(self, orders: DataFrame) -> DataFrame:
         """The members among orders, separately for each value of their ``added_on`` column."""
         identity = [self.key, *self.names, "added_on"]
@@ -53,11 +56,21 @@ CUSTOMER = Dimension(CUSTOMERS, "customer_id", ("first_name", "last_name"), high
 ORDER_DIMENSIONS = (CITY, ITEM, CUSTOMER)
 
 
+def shrink_orders(orders: DataFrame) -> dict[Dimension, DataFrame]:
+    """For each dimension, the distinct values of its columns and ``added_on`` among orders, all from one scan."""
+    columns = list(dict.fromkeys(name for dimension in ORDER_DIMENSIONS for name in dimension.columns))
+    copies = orders.withColumn("dimension", F.explode(F.lit([each.spec.name for each in ORDER_DIMENSIONS])))
+    users = {name: [each.spec.name for each in ORDER_DIMENSIONS if name in each.columns] for name in columns}
+    used = (F.when(F.col("dimension").isin(users[name]), F.col(name)).alias(name) for name in columns)
+    values = materialize_as_table(copies.select("dimension", "added_on", *used).distinct())
+    return {each: values.where(F.col("dimension") == each.spec.name) for each in ORDER_DIMENSIONS}
+
+
 def extend_dimension(warehouse: Warehouse, dimension: Dimension, orders: DataFrame, day: date) -> int:
     """Add the members whose id is not stored; returns how many. Orders shrink to members before the join."""
     table = warehouse.table(dimension.spec)
     members = dimension.members(orders.withColumn("added_on", F.lit(day)))
-    return _insert(table, dimension, dimension.unseen(members, table.read()))
+    return _insert(warehouse, dimension, dimension.unseen(members, table.read()))
 
 
 def extend_dimension_by_day(warehouse: Warehouse, dimension: Dimension, orders: DataFrame) -> int:
@@ -71,10 +84,10 @@ def extend_dimension_by_day(warehouse: Warehouse, dimension: Dimension, orders:
     if table.read().isEmpty():
         # Only the run that finds the dimension empty admits a null id, which can then block all later runs.
         opening_day = members.agg(F.min("added_on")).first()[0]
-        added = _insert(table, dimension, members.where(F.col("added_on") == opening_day))
+        added = _insert(warehouse, dimension, members.where(F.col("added_on") == opening_day))
     unseen = materialize(dimension.unseen(members, table.read()))
     dated = with_group_totals(unseen, [dimension.key], first_seen=F.min("added_on"))
-    return added + _insert(table, dimension, dated.where(F.col("added_on") == F.col("first_seen")))
+    return added + _insert(warehouse, dimension, dated.where(F.col("added_on") == F.col("first_seen")))
 
 
 def repeated_keys(members: DataFrame, key: str) -> DataFrame:
@@ -82,11 +95,11 @@ def repeated_keys(members: DataFrame, key: str) -> DataFrame:
     return members.dropna(subset=[key]).groupBy(key).count().where(F.col("count") > 1)
 
 
-def _insert(table: Table, dimension: Dimension, members: DataFrame) -> int:
-    columns = [*dimension.columns, "added_on"]
+def _insert(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> int:
+    table, columns = warehouse.table(dimension.spec), [*dimension.columns, "added_on"]
     added = table.insert_select(members.select(*columns), columns)
-    if added and dimension.referenced:
-        repeated = repeated_keys(table.read(), dimension.key)
-        if lowest := [row[0] for row in repeated.orderBy(dimension.key).take(IDS_PER_WARNING)]:
-            logger.warning("%s holds %d ids more than once, starting with %s", table.name, repeated.count(), lowest)
+    if dimension.referenced:
+        repeats = warehouse.table(dimension.repeats)
+        if repeated := repeats.overwrite(repeated_keys(table.read(), dimension.key)):
+            logger.warning("%s holds %d ids more than once; %s lists them", table.name, repeated, repeats.name)
     return added

@@ -25,7 +25,7 @@ def dim_city_extend(spark: SparkSession, folder: str, day: date = FIRST_INCREMEN
 
 
 def dim_item_extend(spark: SparkSession, folder: str, day: date = FIRST_INCREMENT) -> DataFrame:
-    """The item dimension after adding the items first seen in orders. Ids that come twice are logged."""
+    """The item dimension after adding the items first seen in orders. Ids that come twice go to a side table."""
     return _extended(Snapshot(spark, folder), ITEM, day)
 
 
@@ -101,13 +101,13 @@ def fact_history_refresh(spark: SparkSession, folder: str, day: date = FIRST_INC
 
 def customer_item_summary(spark: SparkSession, folder: str, day: date = LAST_FULL_DAY) -> DataFrame:
     """The order history of each customer and item sold on the business date."""
-    return retention.customer_item_summary(Snapshot(spark, folder).orders(), day)
+    return retention.customer_item_summary(Snapshot(spark, folder).orders_of_pairs(day), day)
 
 
 def fact_customer_retention(spark: SparkSession, folder: str, day: date = LAST_FULL_DAY) -> DataFrame:
     """Recreate the retention fact for one business date; returns the stored fact."""
     table = Warehouse.temporary(spark).table(RETENTION).reset()
-    table.overwrite(retention.customer_retention(Snapshot(spark, folder).orders(), day))
+    table.overwrite(retention.customer_retention(Snapshot(spark, folder).orders_of_pairs(day), day))
     return table.read()
 
 
@@ -127,9 +127,8 @@ def cascade_item_delete(spark: SparkSession, folder: str, day: date = LAST_FULL_
     """Delete items without a list price, and their retention rows; returns the ids left in both tables."""
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.restore(tables=[ITEMS])
-    orders = snapshot.orders().dropna(subset=["item_id"])
-    extend_dimension(warehouse, ITEM, orders, day)
-    retention.store_retention(warehouse, retention.customer_retention(orders, day))
+    extend_dimension(warehouse, ITEM, snapshot.orders().dropna(subset=["item_id"]), day)
+    retention.store_retention(warehouse, retention.customer_retention(snapshot.orders_of_pairs(day), day))
 
     retention.delete_items(warehouse, orphan_rows(warehouse.table(ITEMS).read(), snapshot.export(PRICES), "item_id"))
     return stack(

@@ -17,7 +17,7 @@ from tillhouse.functions.aggregates import only_if
 from tillhouse.functions.dates import as_date, iso_week, iso_year, on_day, week_start
 from tillhouse.functions.orders import is_refund, signed_amount
 from tillhouse.operators.constraints import ConstraintViolation
-from tillhouse.operators.joins import orphan_rows
+from tillhouse.operators.joins import maybe_sharing_keys, orphan_rows
 from tillhouse.schemas import AMOUNT, ITEMS, MART, RETENTION, TableSpec
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -47,6 +47,14 @@ def customer_groups(orders: Column, refunds: Column) -> list[Group]:
     ]
 
 
+def history_of_pairs(orders: DataFrame, sold: DataFrame) -> DataFrame:
+    """The orders of every customer and item that occur together in ``sold``, and few others.
+
+    A day's fact needs no more than these, and they are picked at the scan, so other history is never shuffled.
+    """
+    return maybe_sharing_keys(orders, sold, ["customer_id", "item_id"])
+
+
 def pair_histories(orders: DataFrame, day: date) -> DataFrame:
     """Each customer and item with an order on ``day``: the counts of its history and of the day, and their products.
 

@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.aggregates import only_if
 from tillhouse.functions.dates import as_date
 from tillhouse.operators.constraints import breaks_length, breaks_range
+from tillhouse.operators.joins import null_safe_join, stack
 from tillhouse.quality.checks import FAILED, PASSED
-from tillhouse.schemas import AUDIT
+from tillhouse.schemas import AUDIT, STAGING, TableSpec
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+# How often the audit table held each of a run's outcomes before that run first logged it.
+AUDIT_MARKS = TableSpec(STAGING, "dq_checks_marks", {"run": "string", **AUDIT.columns, "held_before": "bigint"})
+
 
 def log_checks(warehouse: Warehouse, results: DataFrame, when: Column) -> DataFrame:
     """Append passes and failures alike, timed at ``when``. Returns the results, which are computed only once."""
@@ -19,6 +23,22 @@ def log_checks(warehouse: Warehouse, results: DataFrame, when: Column) -> DataFr
     return results
 
 
+def log_checks_once(warehouse: Warehouse, results: DataFrame, when: Column, run: str) -> int:
+    """Append the outcomes of a named run that an earlier start of it has not; returns how many.
+
+    Audit rows have no identity, and equal ones are legitimate, so they are told apart by counting.
+    """
+    audit, marks, outcome = warehouse.table(AUDIT), warehouse.table(AUDIT_MARKS), list(AUDIT.columns)
+    due = results.withColumn("datetime", when).select(*outcome, F.lit(1).alias("due"))
+    counts = stack([due, audit.read()]).groupBy(*outcome)
+    counts = counts.agg(F.count("due").alias("due"), F.count_if(F.isnull("due")).alias("held")).where("due > 0")
+    counts = materialize(counts.withColumn("run", F.lit(run)))
+    marks.append_missing(counts.select("run", *outcome, F.col("held").alias("held_before")), ["run", *outcome])
+    marked = null_safe_join(counts, marks.read(), ["run", *outcome], "inner")
+    missing = F.explode(F.array_repeat(F.lit(0), F.expr("int(held_before + due - held)")))
+    return audit.append(marked.withColumn("copy", missing).select(*outcome))
+
+
 def import_outcomes(warehouse: Warehouse, reported: DataFrame) -> DataFrame:
     """Store the reported outcomes that the audit table accepts; returns the others, flagged with the reason."""
     flagged = reported.withColumns({"bad_result": breaks_range(AUDIT), "bad_length": breaks_length(AUDIT)})

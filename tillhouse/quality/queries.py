@@ -106,7 +106,7 @@ def shop_order_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def retention_reconciliation(spark: SparkSession, folder: str, day: date = LAST_FULL_DAY) -> DataFrame:
     """Why each item's revenue in the retention fact differs from its net sales of the day."""
-    return reconciliation.reconcile_retention(Snapshot(spark, folder).orders(), day)
+    return reconciliation.reconcile_retention(Snapshot(spark, folder).orders_of_pairs(day), day)
 
 
 def _logged(results: DataFrame) -> DataFrame:
