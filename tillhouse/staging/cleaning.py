@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import as_date
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import Feed
-from tillhouse.sources.large_csv import POSITION
+from tillhouse.sources.csv_records import POSITION
 
 FILE_ORDER = ("id", *POSITION)
 
@@ -22,6 +22,18 @@ def clean(feed: Feed, rows: DataFrame, loaded_on: date | None = None) -> DataFra
     return with_load_dates(feed, with_defaults(feed, first_per_key(rows)).drop(*FILE_ORDER), loaded_on)
 
 
+def clean_counting(feed: Feed, rows: DataFrame, copies: str) -> DataFrame:
+    """``clean`` for a full export, where ``copies`` tells how many delivered rows each kept one stands for."""
+    if "uniq_id" in rows.columns:
+        values = [name for name in rows.columns if name != "uniq_id"]
+        first = F.min_by(F.struct(*values), F.struct(*_file_order(rows)))
+        rows = rows.groupBy("uniq_id").agg(first.alias("first"), F.count("*").alias(copies))
+        rows = rows.select("uniq_id", "first.*", copies)
+    else:
+        rows = rows.withColumn(copies, F.lit(1))
+    return with_load_dates(feed, with_defaults(feed, rows).drop(*FILE_ORDER), None)
+
+
 def clean_batches(feed: Feed, increments: DataFrame) -> DataFrame:
     """Clean many increments in one pass, each on its own. ``business_date`` tells which file held a row."""
     rows = with_defaults(feed, first_per_key(increments, "business_date")).drop(*FILE_ORDER)
@@ -35,10 +47,13 @@ def first_per_key(rows: DataFrame, *within: str) -> DataFrame:
     """
     if "uniq_id" not in rows.columns:
         return rows
-    order = [name for name in FILE_ORDER if name in rows.columns]
-    if not order:
-        raise ValueError("Rows with a uniq_id need an id to tell which of them came first")
-    return keep_first(rows, [*within, "uniq_id"], order)
+    return keep_first(rows, [*within, "uniq_id"], _file_order(rows))
+
+
+def _file_order(rows: DataFrame) -> list[str]:
+    if order := [name for name in FILE_ORDER if name in rows.columns]:
+        return order
+    raise ValueError("Rows with a uniq_id need an id to tell which of them came first")
 
 
 def with_defaults(feed: Feed, rows: DataFrame) -> DataFrame:

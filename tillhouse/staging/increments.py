@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import null_safe_join, stack
+from tillhouse.operators.joins import flag_shared_keys, null_safe_join, stack
+from tillhouse.scratch import materialize_as_table
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Table, distinct_days
 
@@ -79,11 +80,16 @@ def plan_days(table: Table, batches: DataFrame, days: Sequence[date], empty_clea
     """
     rows = stack([table.read(), batches.withColumn("batch", F.col("loaded_on"))])
     rows = rows.withColumn("dated", F.when(table.in_days(days), F.col("business_date")))
-    sizes, clashes, keyless_stored = _lot_sizes(rows), {}, set()
+    lots, clashes, keyless_stored = rows.groupBy("batch", "dated").count(), {}, set()
     if "uniq_id" in table.spec.columns:
-        scans = [partial(_clashes, batches, rows), partial(_keyless, table, batches, days)]
+        # One scan serves sizes and clashes: rows are counted by lot, and by key only if a batch may hold that key.
+        suspect = F.when(F.col("suspect"), F.col("uniq_id")).alias("uniq_id")
+        flagged = flag_shared_keys(rows, batches, ["uniq_id"], "suspect")
+        lots = materialize_as_table(flagged.groupBy("batch", "dated", suspect).count())
+        scans = [partial(_clashes, batches, lots), partial(_keyless, table, batches, days)]
         clashes, keyless_stored = concurrently(table.spark, scans)
 
+    sizes = _lot_sizes(lots)
     staged = {lot: size for lot, size in sizes.items() if lot.batch is None}
     loads = []
     for day in sorted(days):
@@ -124,8 +130,8 @@ def loaded_days(loads: Sequence[DayLoad]) -> list[date]:
     return [load.business_date for load in loads if load.outcome == LOADED]
 
 
-def _lot_sizes(rows: DataFrame) -> dict[_Lot, int]:
-    return {_Lot(batch, dated): size for batch, dated, size in rows.groupBy("batch", "dated").count().collect()}
+def _lot_sizes(lots: DataFrame) -> dict[_Lot, int]:
+    return {_Lot(batch, dated): size for batch, dated, size in lots.groupBy("batch", "dated").sum("count").collect()}
 
 
 def _clashes(batches: DataFrame, rows: DataFrame) -> dict[date, set[_Lot]]:

@@ -2,18 +2,22 @@
 
 import logging
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import days_between
-from tillhouse.operators.joins import stack
-from tillhouse.schemas import ACTIVITY, LOGS, ORDERS, RESEARCH, Feed
+from tillhouse.functions.dates import date_literals
+from tillhouse.operators.joins import null_safe_join, stack
+from tillhouse.schemas import ACTIVITY, LOGS, ORDERS, PRICES, RESEARCH, TOTAL, Feed
 from tillhouse.scratch import materialize
-from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, Snapshot
+from tillhouse.session import concurrently
+from tillhouse.sources.snapshot import FIRST_INCREMENT, Snapshot
 from tillhouse.sources.warehouse import Warehouse, distinct_days
 from tillhouse.staging.cleaning import clean, clean_batches
+from tillhouse.staging.compaction import TARGET_FILE_BYTES, compact, day_files
 from tillhouse.staging.increments import replace_day
+from tillhouse.staging.inferred import stage_inferred
 from tillhouse.staging.maintenance import daily_volumes, delete_range, merge_increments
 
 logger = logging.getLogger(__name__)
@@ -56,7 +60,7 @@ def merge_order_increments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_order_increments(
-    spark: SparkSession, folder: str, first: date = FIRST_INCREMENT, last: date = LAST_INCREMENT
+    spark: SparkSession, folder: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Append each day's orders to empty staging, skipping whole any batch that repeats a stored key.
 
@@ -64,7 +68,7 @@ def append_order_increments(
     """
     staging = Warehouse.temporary(spark).table(ORDERS.staging)
     batches = materialize(clean_batches(ORDERS, Snapshot(spark, folder).increments(ORDERS)))
-    for day in days_between(first, last):
+    for day in sorted(day for day in distinct_days(batches, "loaded_on") if first <= day <= last):
         if staging.append_unique(batches.where(F.col("loaded_on") == day), "uniq_id") is None:
             logger.warning("Skipped the orders of %s, which repeat a stored key", day)
     return staging.read(*ORDERS.columns, "loaded_on")
@@ -96,6 +100,43 @@ def delete_time_range(
     return daily_volumes(staging)
 
 
+def stage_inferred_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the shops' research and price files in tables of the types that they show; returns the stored cells."""
+    warehouse, lines = Warehouse.temporary(spark), Snapshot(spark, folder).shop_lines()
+    loads = concurrently(spark, (partial(stage_inferred, warehouse, lines, feed) for feed in (RESEARCH, PRICES)))
+    for load in loads:
+        logger.info("Staged %d rows in %s", load.rows_written, load.table.name)
+    return stack(load.cells() for load in loads)
+
+
+def compact_staged_logs(spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Append every delivery of both logs and merge their small files; returns each day's totals and file counts."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.restore(LOGS)
+    return stack(concurrently(spark, (partial(_compacted, snapshot, warehouse, log, target_bytes) for log in LOGS)))
+
+
+def _compacted(snapshot: Snapshot, warehouse: Warehouse, log: Feed, target_bytes: int) -> DataFrame:
+    table = warehouse.table(log.staging)
+    batches = materialize(clean_batches(log, snapshot.increments(log)))
+    for day in date_literals(distinct_days(batches, "loaded_on")):
+        table.append(batches.where(F.col("loaded_on") == day))
+    before = materialize(day_files(table).select("business_date", F.col("files").alias("files_before")))
+    compact(table, target_bytes)
+
+    after = day_files(table).select("business_date", F.col("files").alias("files_after"))
+    amount = F.sum("payment_amount") if "payment_amount" in log.columns else F.lit(None)
+    days = table.read().groupBy(F.lit(log.name).alias("table_name"), "business_date")
+    days = days.agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("uniq_id").alias("key_count"),
+        amount.cast(TOTAL).alias("amount_total"),
+    )
+    for files in (before, after):
+        days = null_safe_join(days, files, ["business_date"], "inner")
+    return days.withColumnRenamed("business_date", "log_date")
+
+
 def _replace_day(snapshot: Snapshot, log: Feed, day: date) -> DataFrame:
     staging = snapshot.restore([log]).table(log.staging)
     replace_day(staging, materialize(clean(log, snapshot.increment(log, day), day)), day)

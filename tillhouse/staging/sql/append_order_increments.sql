@@ -2,7 +2,7 @@ WITH RECURSIVE kept AS (
     SELECT * FROM user_order_log_inc QUALIFY row_number() OVER (PARTITION BY business_date, uniq_id ORDER BY id) = 1
 ),
 runs (run_day, appended) AS (
-    SELECT DATE '2025-01-27', []::DATE[]
+    SELECT min(business_date), []::DATE[] FROM kept
     UNION ALL
     SELECT run_day + 1,
         CASE
@@ -13,7 +13,7 @@ runs (run_day, appended) AS (
             ELSE list_append(appended, run_day)
         END
     FROM runs
-    WHERE run_day <= DATE '2025-02-02'
+    WHERE run_day <= (SELECT max(business_date) FROM kept)
 )
 SELECT * EXCLUDE (id, business_date), business_date AS loaded_on
 FROM kept
