@@ -7,21 +7,35 @@ journalled plan instead of planning again on half-changed tables.
 
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
-from tillhouse.mart.dimensions import ORDER_DIMENSIONS, extend_dimension_by_day
+from tillhouse.mart.dimensions import extend_dimension_by_day, shrink_orders
 from tillhouse.operators.joins import stack
 from tillhouse.plans.daily import RunReport, read_batches, rebuild_facts
 from tillhouse.schemas import DAILY_FEEDS, ORDERS, STAGING, Feed, TableSpec
 from tillhouse.session import concurrently, concurrently_by_name, report_frame
+from tillhouse.sources import storage
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.warehouse import Table, Warehouse
 from tillhouse.staging.increments import DAY_LOAD_COLUMNS, DayLoad, apply_days, loaded_days, plan_days
 
-JOURNAL = TableSpec(STAGING, "backfill_journal", {"run_id": "string", "finished": "boolean", **DAY_LOAD_COLUMNS})
+JOURNAL = TableSpec(
+    STAGING,
+    "backfill_runs",
+    {"run_id": "string", "attempt": "bigint", "files": "string", "finished": "boolean", **DAY_LOAD_COLUMNS},
+)
+
+
+class _Attempt(NamedTuple):
+    """One plan of a run, made when its increments had the sizes in ``files``."""
+
+    run_id: str
+    attempt: int
+    files: str
 
 
 def run_backfill(
@@ -30,19 +44,27 @@ def run_backfill(
     """Load the increments from ``first`` to ``last`` and leave the facts holding the last day.
 
     An absent or empty increment is reported as missing, and later days still run. A run is known by ``run_id``, by
-    default its range: starting it again finishes it, or does nothing if it has finished. To load the same range
-    anew, give it another id.
+    default its range. Starting it again finishes it, and then loads the range anew if an increment has arrived or
+    changed its size since; otherwise it does nothing. To force a new load, give it another id.
     """
-    spark = warehouse.spark
     days = days_between(first, last)
     run_id = run_id or f"{first}..{last}"
-    journal = warehouse.table(JOURNAL)
-    loads, finished = _recall(journal, run_id)
+    latest, loads, finished = _recall(warehouse.table(JOURNAL), run_id)
     if loads and {load.business_date for load in loads} != set(days):
         raise ValueError(f"The run {run_id} was started for another range of days")
-    if finished:
-        return RunReport(loads, {})
+    report = RunReport(loads, {}) if finished else _carry_out(warehouse, landing, days, latest, loads)
+    paths = (landing.increment_path(feed, day) for day in days for feed in DAILY_FEEDS)
+    files = ",".join(str(storage.total_bytes(warehouse.spark, path)) for path in paths)
+    if files == latest.files:
+        return report
+    return _carry_out(warehouse, landing, days, _Attempt(run_id, latest.attempt + 1, files), [])
 
+
+def _carry_out(
+    warehouse: Warehouse, landing: Landing, days: list[date], attempt: _Attempt, loads: list[DayLoad]
+) -> RunReport:
+    """Follow the journalled plan ``loads``, or make and journal one if there is none."""
+    spark, journal, first, last = warehouse.spark, warehouse.table(JOURNAL), days[0], days[-1]
     tables = {feed: warehouse.table(feed.staging) for feed in DAILY_FEEDS}
     batches = concurrently_by_name(
         spark, {feed: partial(_batches, landing, feed, table, days, loads) for feed, table in tables.items()}
@@ -50,17 +72,17 @@ def run_backfill(
     if not loads:
         plans = (partial(plan_days, tables[feed], batches[feed], days, empty_clears=False) for feed in tables)
         loads = sorted(load for plan in concurrently(spark, plans) for load in plan)
-        _record(journal, run_id, loads, finished=False)
+        _record(journal, attempt, loads, finished=False)
     plan = {feed: [load for load in loads if load.table_name == feed.name] for feed in tables}
 
     # Dimensions come first: they need the staged rows that later days are about to remove.
-    orders = _orders_as_first_seen(tables[ORDERS], batches[ORDERS], loaded_days(plan[ORDERS]), first)
+    shrunk = shrink_orders(_orders_as_first_seen(tables[ORDERS], batches[ORDERS], loaded_days(plan[ORDERS]), first))
     mart_rows = concurrently_by_name(
-        spark, {each.spec.name: partial(extend_dimension_by_day, warehouse, each, orders) for each in ORDER_DIMENSIONS}
+        spark, {each.spec.name: partial(extend_dimension_by_day, warehouse, each, shrunk[each]) for each in shrunk}
     )
     concurrently(spark, (partial(apply_days, tables[feed], batches[feed], plan[feed]) for feed in tables))
     mart_rows |= rebuild_facts(warehouse, last)
-    _record(journal, run_id, loads, finished=True)
+    _record(journal, attempt, loads, finished=True)
     return RunReport(loads, mart_rows)
 
 
@@ -80,14 +102,16 @@ def _orders_as_first_seen(staging: Table, batches: DataFrame, loaded: list[date]
     return stack([staged, arriving])
 
 
-def _recall(journal: Table, run_id: str) -> tuple[list[DayLoad], bool]:
-    """The run's plan, if it has one, and whether it finished. There is an entry per table, day and state."""
+def _recall(journal: Table, run_id: str) -> tuple[_Attempt, list[DayLoad], bool]:
+    """The run's latest attempt, its plan, and whether nothing is left of it. An entry is a table, day and state."""
     entries = journal.read().where(F.col("run_id") == run_id).collect()
+    latest = max((_Attempt(run_id, entry.attempt, entry.files) for entry in entries), default=_Attempt(run_id, 0, ""))
+    entries = [entry for entry in entries if entry.attempt == latest.attempt]
     loads = {DayLoad(*(entry[name] for name in DAY_LOAD_COLUMNS)) for entry in entries}
-    return sorted(loads), any(entry.finished for entry in entries)
+    return latest, sorted(loads), not entries or any(entry.finished for entry in entries)
 
 
-def _record(journal: Table, run_id: str, loads: list[DayLoad], finished: bool) -> None:
+def _record(journal: Table, attempt: _Attempt, loads: list[DayLoad], finished: bool) -> None:
     """Journal a state of the run as a single file, so that it is stored whole or not at all."""
-    entries = report_frame(journal.spark, loads, DAY_LOAD_COLUMNS)
-    journal.append(entries.withColumns({"run_id": F.lit(run_id), "finished": F.lit(finished)}).coalesce(1))
+    state = {name: F.lit(value) for name, value in {**attempt._asdict(), "finished": finished}.items()}
+    journal.append(report_frame(journal.spark, loads, DAY_LOAD_COLUMNS).withColumns(state).coalesce(1))

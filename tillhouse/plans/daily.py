@@ -1,7 +1,8 @@
 """The daily job: stage three increments, extend the dimensions and rebuild both facts.
 
 Its two halves share nothing but the stored tables, and each can be repeated. A run that stopped anywhere is
-therefore finished by running it again.
+therefore finished by running it again. All staged orders are scanned three times: for clashing keys, for the
+dimensions and for retention.
 """
 
 from collections.abc import Sequence
@@ -10,9 +11,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.mart.dimensions import ORDER_DIMENSIONS, extend_dimension
-from tillhouse.mart.retention import customer_retention, store_retention
+from tillhouse.mart.dimensions import extend_dimension, shrink_orders
+from tillhouse.mart.retention import customer_retention, history_of_pairs, store_retention
 from tillhouse.mart.sales import sales_of_day
 from tillhouse.schemas import CALENDAR, DAILY_FEEDS, ORDERS, RETENTION, SALES, Feed
 from tillhouse.scratch import materialize
@@ -54,17 +56,19 @@ def read_batches(landing: Landing, feed: Feed, days: Sequence[date]) -> DataFram
 
 def refresh_mart(warehouse: Warehouse, day: date) -> dict[str, int]:
     """Extend the dimensions from all staged orders, then rebuild the facts; returns the rows written per table."""
-    orders = warehouse.table(ORDERS.staging).read()
-    extensions = {each.spec.name: partial(extend_dimension, warehouse, each, orders, day) for each in ORDER_DIMENSIONS}
+    shrunk = shrink_orders(warehouse.table(ORDERS.staging).read().withColumn("added_on", F.lit(day)))
+    extensions = {each.spec.name: partial(extend_dimension, warehouse, each, shrunk[each], day) for each in shrunk}
     return concurrently_by_name(warehouse.spark, extensions) | rebuild_facts(warehouse, day)
 
 
 def rebuild_facts(warehouse: Warehouse, day: date) -> dict[str, int]:
     """Replace the sales and retention facts by those of the day; returns the rows written per table."""
     staging = warehouse.table(ORDERS.staging)
-    sales = sales_of_day(staging.read_days([day]), warehouse.table(CALENDAR).read(), day)
+    sold = staging.read_days([day])
+    sales = sales_of_day(sold, warehouse.table(CALENDAR).read(), day)
+    retention = customer_retention(history_of_pairs(staging.read(), sold), day)
     rebuilds = {
         SALES.name: partial(warehouse.table(SALES).overwrite, sales),
-        RETENTION.name: partial(store_retention, warehouse, customer_retention(staging.read(), day)),
+        RETENTION.name: partial(store_retention, warehouse, retention),
     }
     return concurrently_by_name(warehouse.spark, rebuilds)

@@ -17,7 +17,7 @@ from tillhouse.schemas import DAILY_FEEDS, FEEDS, LOGS, Feed
 from tillhouse.session import concurrently, one_row
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.staging.cleaning import clean
+from tillhouse.staging.cleaning import clean_counting
 
 logger = logging.getLogger(__name__)
 
@@ -93,8 +93,5 @@ def run_checked_load(
 
 
 def _stage(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> FeedLoad:
-    append = partial(warehouse.table(feed.staging).append, clean(feed, rows))
-    if feed.is_log:
-        return FeedLoad(feed.name, *concurrently(warehouse.spark, [rows.count, append]))
-    written = append()
-    return FeedLoad(feed.name, written, written)
+    written, read = warehouse.table(feed.staging).append_summaries(clean_counting(feed, rows, "copies"), "copies")
+    return FeedLoad(feed.name, read, written)

@@ -1,7 +1,7 @@
 """The end-to-end jobs, replayed from a snapshot folder: its feeds are landed as CSV and loaded like any others."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, run_timestamp
+from tillhouse.mart.sales import sales_lines
 from tillhouse.operators.joins import stack
 from tillhouse.plans.backfill import run_backfill
 from tillhouse.plans.daily import run_daily, stage_day
+from tillhouse.plans.erasure import erase_inactive
 from tillhouse.plans.full_load import run_checked_load, run_initial_load
+from tillhouse.plans.publishing import publish
 from tillhouse.plans.shops import run_shop_files
 from tillhouse.quality.checks import EXPECTED_CUSTOMERS, TOLERANCE
 from tillhouse.schemas import (
     AMOUNT,
     AUDIT,
+    CALENDAR,
     CITIES,
     CUSTOMERS,
     DAILY_FEEDS,
@@ -25,6 +29,7 @@ from tillhouse.schemas import (
     FEEDS,
     ITEMS,
     LOGS,
+    ORDERS,
     RETENTION,
     SALES,
     TOTAL,
@@ -32,10 +37,12 @@ from tillhouse.schemas import (
 )
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import concurrently, report_frame
+from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.shop_files import QUARANTINE
 from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, Snapshot
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.staging.cleaning import clean
 from tillhouse.staging.increments import DAY_LOAD_COLUMNS
 from tillhouse.streaming.landing import LandingZone
 
@@ -109,6 +116,22 @@ def shop_files_to_mart(spark: SparkSession, folder: str) -> DataFrame:
     return _inventory(warehouse, [QUARANTINE, AUDIT, *(feed.staging for feed in FEEDS), *DIMENSIONS, SALES, RETENTION])
 
 
+def publish_feeds_to_database(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
+    """Publish the four cleaned full feeds to a relational database; returns the measures of each column there."""
+    snapshot, database = Snapshot(spark, folder), database or Database.configured(spark)
+    feeds = {feed.name: clean(feed, snapshot.export(feed)).select(*feed.columns) for feed in FEEDS}
+    return stack(publish(database, rows, name) for name, rows in feeds.items())
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, cutoff: datetime = datetime(2024, 12, 1)) -> DataFrame:
+    """Erase the customers not seen since the cutoff from four tables; returns the rows affected per table and id."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = snapshot.restore(LOGS, [CUSTOMERS])
+    lines = sales_lines(warehouse.table(ORDERS.staging).read(), snapshot.table(CALENDAR.name))
+    warehouse.table(SALES).append(lines.select(*SALES.columns))
+    return erase_inactive(warehouse, cutoff)
+
+
 def _new_landing(spark: SparkSession) -> Landing:
     """A landing folder for feeds written by ``write_feed``, in which no text stands for null."""
     return Landing(spark, scratch_folder(spark, "landing"), null_tokens=())

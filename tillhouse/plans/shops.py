@@ -16,7 +16,7 @@ from tillhouse.operators.joins import missing_rows, stack
 from tillhouse.operators.ranking import keep_first
 from tillhouse.plans.daily import refresh_mart
 from tillhouse.quality import checks
-from tillhouse.quality.audit import log_checks
+from tillhouse.quality.audit import log_checks_once
 from tillhouse.schemas import CALENDAR, DAILY_FEEDS, FEEDS, LOGS, STAGING, TableSpec
 from tillhouse.scratch import materialize
 from tillhouse.session import concurrently_by_name, one_row
@@ -51,7 +51,8 @@ def run_shop_files(warehouse: Warehouse, zone: LandingZone, arrivals: DataFrame)
         day = max(days[-1], day or date.min)
         outcomes = [checks.run_checks(parsed[log].accepted(), log.name, [checks.not_null(log.name)]) for log in LOGS]
         outcomes.append(checks.check_feeds_present(zone.lines().where(file_date().isin(days)), DAILY_FEEDS, days))
-        log_checks(warehouse, stack(outcomes), F.coalesce("business_date", run_timestamp(day)))
+        when = F.coalesce("business_date", run_timestamp(day))
+        log_checks_once(warehouse, stack(outcomes), when, f"shop files after batch {done}")
         written[CALENDAR.name] = extend_calendar(warehouse, calendar_between(spark, days[0], day), day)
         written |= refresh_mart(warehouse, day)
     progress.insert_select(one_row(spark).select(F.lit(batch_id), F.lit(day)), ["batch_id", "business_date"])
