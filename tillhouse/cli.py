@@ -11,19 +11,26 @@ from tillhouse.catalog import all_queries
 from tillhouse.mart.calendar import calendar_between, extend_calendar
 from tillhouse.plans.backfill import run_backfill
 from tillhouse.plans.daily import RunReport, run_daily
+from tillhouse.plans.erasure import erase_inactive
 from tillhouse.plans.full_load import run_checked_load, run_initial_load
+from tillhouse.plans.publishing import publish
 from tillhouse.plans.shops import run_shop_files
 from tillhouse.plans.upkeep import merge_orders, rebuild_history
 from tillhouse.quality.audit import failed_checks
 from tillhouse.quality.checks import EXPECTED_CUSTOMERS, TOLERANCE
-from tillhouse.schemas import AUDIT, LOGS
+from tillhouse.schemas import AUDIT, DAILY_FEEDS, FEEDS, LOGS
 from tillhouse.session import build_session, local_session
+from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import Landing
 from tillhouse.sources.shop_files import read_lines
+from tillhouse.sources.uploads import REFUSED_UPLOADS
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.staging.cleaning import clean
+from tillhouse.staging.compaction import TARGET_FILE_BYTES, compact
 from tillhouse.staging.maintenance import delete_range
 from tillhouse.streaming.jobs import StreamJobs
 from tillhouse.streaming.landing import LandingZone
+from tillhouse.streaming.uploads import stage_uploads
 
 Options = argparse.Namespace
 
@@ -80,6 +87,33 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     StreamJobs.by_name()[options.job](jobs).show(ROWS_SHOWN)
 
 
+def _uploads(warehouse: Warehouse, options: Options) -> None:
+    """Stage new uploaded order files, each whole or not at all, and list the refused ones."""
+    stage_uploads(warehouse, options.inbox, options.state)
+    warehouse.table(REFUSED_UPLOADS).read().orderBy("delivery_id", ascending=False).show(ROWS_SHOWN, truncate=False)
+
+
+def _publish(warehouse: Warehouse, options: Options) -> None:
+    """Append a staged table, or a landed full feed, to the configured database and reconcile it."""
+    feed = next(feed for feed in FEEDS if feed.name == options.feed)
+    if options.landing:
+        rows = clean(feed, _landing(warehouse, options).read_export(feed))
+    else:
+        rows = warehouse.table(feed.staging).read()
+    publish(Database.configured(warehouse.spark), rows.select(*feed.columns), feed.name).show(ROWS_SHOWN)
+
+
+def _compact(warehouse: Warehouse, options: Options) -> None:
+    """Merge the small files in each day of a staging table."""
+    feed = next(feed for feed in DAILY_FEEDS if feed.name == options.feed)
+    print(f"{compact(warehouse.table(feed.staging), options.target_bytes)} days rewritten")
+
+
+def _erase_inactive(warehouse: Warehouse, options: Options) -> None:
+    """Erase the customers who have no order or event from a cutoff on."""
+    erase_inactive(warehouse, options.cutoff).groupBy("table_name", "action").sum("row_count").show()
+
+
 def _merge_orders(warehouse: Warehouse, options: Options) -> None:
     """Upsert a range of order increments by business key, so that corrections win."""
     merge_orders(warehouse, _landing(warehouse, options), options.first, options.last)
@@ -132,7 +166,6 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         if landing:
             sub.add_argument("landing", help="folder that the feeds are delivered to")
-            sub.add_argument("--single-line", action="store_true", help="no value holds a line break: split files")
         for argument in dates:
             sub.add_argument(argument, type=date.fromisoformat, help="yyyy-MM-dd")
         return sub
@@ -151,6 +184,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inboxes", help="folder with one subfolder of arriving files per feed")
     stream.add_argument("state", help="folder for the jobs' checkpoints and summary tables")
     stream.add_argument("--csv", action="store_true", help="the files are CSV rather than Parquet")
+    uploads = command(_uploads)
+    uploads.add_argument("inbox", help="folder of delivery_id=<n>/file_path=<escaped name>/<file>")
+    uploads.add_argument("state", help="folder for the job's checkpoints")
+    published = command(_publish)
+    published.add_argument("feed", choices=[feed.name for feed in FEEDS])
+    published.add_argument("--landing", help="publish the full feed in this folder instead of the staged table")
+    compacted = command(_compact)
+    compacted.add_argument("feed", choices=[feed.name for feed in DAILY_FEEDS])
+    compacted.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    command(_erase_inactive).add_argument("cutoff", type=datetime.fromisoformat, help="yyyy-MM-dd[THH:mm:ss]")
     command(_merge_orders, "first", "last", landing=True)
     command(_rebuild_history, "first", "last")
     command(_extend_calendar, "first", "last")
@@ -175,7 +218,7 @@ def _date_or_time(text: str) -> date | datetime:
 
 
 def _landing(warehouse: Warehouse, options: Options) -> Landing:
-    return Landing(warehouse.spark, options.landing, multiline=not options.single_line)
+    return Landing(warehouse.spark, options.landing)
 
 
 def _print_report(report: RunReport) -> None:

@@ -2,14 +2,16 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import Columns, ddl
 from tillhouse.scratch import materialize
 from tillhouse.session import session_defaults
-from tillhouse.sources.feeds import STRICT_CSV
 
 # Keys are remembered for good, so state belongs on disk, and a checkpoint should only upload what changed.
 STATE_SETTINGS = {
@@ -21,34 +23,63 @@ STATE_SETTINGS = {
 }
 # By default Spark ignores, and forgets the names of, files that are a week older than the newest.
 FILE_MEMORY = "36500d"
+# A backlog is worked off in batches of at most this many bytes of Parquet, or this many CSV files.
+BATCH_BYTES = 64 * 2**30
+FILES_PER_BATCH = 1_000
 
+Handler = Callable[[DataFrame, int], None]
 
-def read_arrivals(spark: SparkSession, inbox: str, columns: Columns, *, csv: bool = False) -> DataFrame:
-    """The Parquet files, or CSV files with exactly the declared header, that appear in a folder, as a stream."""
+
+def read_arrivals(
+    spark: SparkSession, inbox: str, columns: Columns, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that appear in a folder, oldest first, as a stream. A batch holds at least one file."""
     reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup=True, maxFileAge=FILE_MEMORY)
-    return reader.options(**STRICT_CSV, multiLine=True).csv(inbox) if csv else reader.parquet(inbox)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(inbox)
+
+
+def process_files(
+    spark: SparkSession,
+    inbox: str,
+    checkpoint: str,
+    handle: Callable[[DataFrame, list[str], int], None],
+    files_per_batch: int | None = FILES_PER_BATCH,
+) -> None:
+    """``process_available`` for files that ``handle`` reads itself. It gets their ``uri`` rows, paths and batch id."""
+    listed = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(listed)
+    reader = reader.options(recursiveFileLookup=True, maxFileAge=FILE_MEMORY)
+    files = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(inbox)
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        if paths := sorted(unquote(row.uri) for row in batch.collect()):
+            handle(batch, paths, batch_id)
 
+    process_available(files.select(F.col("_metadata.file_path").alias("uri")), checkpoint, handle_batch)
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str] = ("uniq_id",), order: str = "id") -> DataFrame:
-    """Each key's first row, emitted in the micro-batch that brings it. Null keys count as one key.
 
-    ``dropDuplicates`` would keep any of a key's rows within a batch; this keeps the lowest in ``order``. In update
-    mode an aggregation emits the keys that a batch touched, and those touched by no other batch are the new ones.
-    The state holds every column, so select only those needed.
+def process_first_arrivals(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Handler,
+    keys: Sequence[str] = ("uniq_id",),
+    order: Sequence[str | Column] = ("id",),
+) -> None:
+    """``process_available`` for each key's first row only. Null keys count as one key.
+
+    The state holds nothing but the keys seen, and tells which of a batch's keys are new. Of a new key's rows in that
+    batch, the lowest in ``order`` is the first, where ``dropDuplicates`` would keep any.
     """
-    values = [name for name in stream.columns if name not in (*keys, order)]
-    firsts = (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(
-            *(F.min_by(name, order).alias(name) for name in values),
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_new"),
-        )
-    )
-    return firsts.where("_new").drop("_new")
-
-
-def process_available(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    new_keys = stream.select(*keys).dropDuplicates().withColumn("_new", F.lit(True))
+
+    def handle_firsts(rows: DataFrame, batch_id: int) -> None:
+        firsts = keep_first(rows.where(F.isnull("_new")).drop("_new"), keys, order)
+        handle(materialize(null_safe_join(firsts, rows.where("_new").select(*keys), keys, "left_semi")), batch_id)
+
+    process_available(new_keys.unionByName(stream, allowMissingColumns=True), checkpoint, handle_firsts)
+
+
+def process_available(stream: DataFrame, checkpoint: str, handle: Handler) -> None:
     """Hand everything that arrived since the checkpoint to ``handle``, batch by batch, then stop.
 
     After a failure Spark repeats the unfinished batch with the same rows and id, so ``handle`` must be safe to

@@ -7,22 +7,27 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.schemas import ACTIVITY, CALENDAR, ORDERS, Columns, Feed
+from tillhouse.sources import storage
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import loading, views
-from tillhouse.streaming.batches import read_arrivals
+from tillhouse.streaming.batches import BATCH_BYTES, read_arrivals
+from tillhouse.streaming.landing import ingest_new_files
+from tillhouse.streaming.tables import BatchLog
 
 
 @dataclass(frozen=True)
 class StreamJobs:
     """Jobs that read new files from ``<inboxes>/<feed>/`` and keep their state in ``folder``, one folder per job.
 
-    Each catches up, stops and returns the table that it maintains.
+    Each catches up, stops and returns the table that it maintains. With ``csv``, new files are first parsed into a
+    Parquet archive that all jobs share.
     """
 
     warehouse: Warehouse
     inboxes: str
     folder: str
     csv: bool = False
+    batch_bytes: int | None = BATCH_BYTES
 
     @classmethod
     def by_name(cls) -> dict[str, Callable[["StreamJobs"], DataFrame]]:
@@ -76,10 +81,16 @@ class StreamJobs:
         return view.read()
 
     def _arrivals(self, feed: Feed) -> DataFrame:
-        return self._inbox(feed.name, feed.delivered_columns)
+        return self._inbox(feed, feed.name, feed.delivered_columns)
 
     def _increments(self, feed: Feed) -> DataFrame:
-        return self._inbox(feed.increment_name, feed.increment_columns)
-
-    def _inbox(self, name: str, columns: Columns) -> DataFrame:
-        return read_arrivals(self.warehouse.spark, f"{self.inboxes}/{name}", columns, csv=self.csv)
+        return self._inbox(feed, feed.increment_name, feed.increment_columns)
+
+    def _inbox(self, feed: Feed, name: str, columns: Columns) -> DataFrame:
+        spark, inbox = self.warehouse.spark, f"{self.inboxes}/{name}"
+        if self.csv:
+            archive = BatchLog(spark, f"{self.folder}/archives/{name}/rows", columns)
+            storage.make_folder(spark, archive.folder)
+            ingest_new_files(inbox, archive, f"{self.folder}/archives/{name}/checkpoint", feed.defaults)
+            inbox = archive.folder
+        return read_arrivals(spark, inbox, columns, self.batch_bytes)

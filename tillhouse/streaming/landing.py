@@ -1,12 +1,18 @@
 """Landing arriving files exactly once by name."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.csv_text import NULL_TOKENS
 from tillhouse.operators.joins import stack
-from tillhouse.operators.skew import with_group_totals
-from tillhouse.schemas import LINE_COLUMNS, Columns
-from tillhouse.streaming.batches import process_available, read_arrivals
+from tillhouse.operators.skew import total, with_group_totals, with_preceding
+from tillhouse.schemas import LINE_COLUMNS
+from tillhouse.scratch import materialize_as_table
+from tillhouse.sources.csv_records import POSITION
+from tillhouse.sources.feeds import by_header, read_feed
+from tillhouse.streaming.batches import process_available, process_files
 from tillhouse.streaming.tables import BatchLog
 
 
@@ -53,10 +59,30 @@ class LandingZone:
         )
 
 
-def ingest_new_files(spark: SparkSession, inbox: str, target: str, checkpoint: str, columns: Columns) -> None:
-    """Append the CSV files of a folder that no earlier call has read to a Parquet folder.
+def ingest_new_files(
+    inbox: str,
+    archive: BatchLog,
+    checkpoint: str,
+    defaults: Mapping[str, str] | None = None,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+) -> None:
+    """Append the CSV files of a folder that no earlier call has read to an archive, as ``read_feed`` reads them.
 
-    A file is known by its name, so rewriting one changes nothing. All files must have the declared header.
+    Each file's own header binds it to the archive's columns. One that it lacks gets its default, or null, and others
+    are left out. A missing ``id`` is counted in file order. A file is known by its name, so rewriting one changes
+    nothing.
     """
-    writer = read_arrivals(spark, inbox, columns, csv=True).writeStream.format("parquet").trigger(availableNow=True)
-    writer.start(target, checkpointLocation=checkpoint).awaitTermination()
+    spark, columns = archive.spark, archive.spec.columns
+    absent = {name: F.lit((defaults or {}).get(name)).cast(kind).alias(name) for name, kind in columns.items()}
+
+    def parsed(paths: list[str]) -> DataFrame:
+        rows = read_feed(spark, paths, columns, null_tokens=null_tokens, with_position=True)
+        if "id" in columns and "id" not in rows.columns:
+            rows = with_preceding(materialize_as_table(rows), [], POSITION, id=total(F.lit(1)))
+        return rows.select(*(name if name in rows.columns else absent[name] for name in columns))
+
+    def append(_: DataFrame, paths: list[str], batch_id: int) -> None:
+        if groups := [alike for header, alike in by_header(spark, paths).items() if header]:
+            archive.write(stack(map(parsed, groups)), batch_id)
+
+    process_files(spark, inbox, checkpoint, append)

@@ -1,7 +1,6 @@
 """Streams that load warehouse tables.
 
-The tables themselves are the state: a row is only appended if its key is not stored. That makes a repeated batch
-harmless, and it also respects the rows that batch jobs have loaded.
+A row is only appended if it is not stored, which makes a repeated batch harmless.
 """
 
 from datetime import date
@@ -17,7 +16,7 @@ from tillhouse.schemas import CUSTOMERS, MART, ORDERS, STAGING, TableSpec
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, distinct_days
 from tillhouse.staging.cleaning import clean_batches, with_load_dates
-from tillhouse.streaming.batches import process_available
+from tillhouse.streaming.batches import process_available, process_first_arrivals, read_arrivals
 from tillhouse.streaming.tables import BatchLog
 
 ALLOWED_LATENESS_MINUTES = 24 * 60
@@ -28,15 +27,25 @@ LATE_ORDERS = TableSpec(
 CUSTOMER_SOURCES = TableSpec(MART, "d_customer_source", {"customer_id": "bigint", "source_id": "bigint"})
 
 
-def stage_orders(increments: DataFrame, warehouse: Warehouse, checkpoint: str) -> None:
-    """Stage the first row of each business key from a stream of increments, however much later a repeat comes."""
-    staging = warehouse.table(ORDERS.staging)
-
-    def append_new(batch: DataFrame, _: int) -> None:
-        firsts = keep_first(batch, ["uniq_id"], ["business_date", "id"]).drop("id")
-        staging.append_missing(with_load_dates(ORDERS, firsts, F.col("business_date")), ["uniq_id"])
+def stage_orders(increments: DataFrame, warehouse: Warehouse, folder: str) -> None:
+    """Stage the first row of each business key from a stream of increments, however much later a repeat comes.
 
-    process_available(increments, checkpoint, append_new)
+    The keys seen are kept as state in ``folder``, so a batch never searches all of staging. Those that are staged when
+    the stream first starts count as seen; from then on it must be the table's only writer.
+    """
+    staging = warehouse.table(ORDERS.staging)
+    earlier = BatchLog(warehouse.spark, f"{folder}/earlier", {"uniq_id": "string", "is_staged": "boolean"})
+    earlier.write(staging.read("uniq_id", F.lit(True).alias("is_staged")), 0)
+
+    def append_new(firsts: DataFrame, _: int) -> None:
+        new = with_load_dates(ORDERS, firsts.where(F.isnull("is_staged")), F.col("business_date"))
+        same_files = F.col("loaded_on").isin(date_literals(distinct_days(new, "loaded_on") - {None}))
+        maybe_retried = staging.in_days(distinct_days(new, "business_date")) & (same_files | F.isnull("loaded_on"))
+        staging.append_missing(new.drop("id", "is_staged"), ["uniq_id"], among=maybe_retried)
+
+    seeded = stack([increments, read_arrivals(warehouse.spark, earlier.folder, earlier.spec.columns, batch_bytes=None)])
+    order = [F.desc_nulls_last("is_staged"), "business_date", "id"]
+    process_first_arrivals(seeded, f"{folder}/checkpoint", append_new, order=order)
 
 
 def add_customers(orders: DataFrame, warehouse: Warehouse, checkpoint: str, run_date: date) -> None:

@@ -1,26 +1,29 @@
 """The streaming jobs, run on a snapshot folder.
 
 The snapshot arrives in ``waves``. After each wave the job is started from its checkpoint, catches up and stops, so
-every result has come through a restart.
+every result has come through a restart. The files of one wave arrive together, so a wave is never split into batches.
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import days_between
-from tillhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, LINE_COLUMNS, ORDERS, TableSpec, ddl
+from tillhouse.functions.dates import date_literals
+from tillhouse.schemas import ACTIVITY, CALENDAR, CUSTOMERS, LINE_COLUMNS, ORDERS, TableSpec
 from tillhouse.scratch import scratch_folder
 from tillhouse.session import concurrently
 from tillhouse.sources.feeds import Landing
-from tillhouse.sources.snapshot import FIRST_INCREMENT, LAST_INCREMENT, SHOP_LINES, Snapshot
+from tillhouse.sources.snapshot import SHOP_LINES, UPLOAD_LINES, Snapshot
+from tillhouse.sources.uploads import UPLOADED_ORDERS
+from tillhouse.sources.warehouse import Warehouse, distinct_days
 from tillhouse.streaming.batches import read_arrivals
 from tillhouse.streaming.jobs import StreamJobs
 from tillhouse.streaming.landing import LandingZone, ingest_new_files
-from tillhouse.streaming.replay import replay
+from tillhouse.streaming.replay import replay, replay_as_files
+from tillhouse.streaming.tables import BatchLog
+from tillhouse.streaming.uploads import stage_uploads
 
 WAVES = 2
 
@@ -30,22 +33,30 @@ def land_new_files(spark: SparkSession, folder: str, waves: int = WAVES) -> Data
     scratch = scratch_folder(spark, "stream")
     zone = LandingZone(spark, f"{scratch}/landed")
     for _ in replay(Snapshot(spark, folder), [SHOP_LINES], scratch, waves):
-        zone.catch_up(read_arrivals(spark, f"{scratch}/{SHOP_LINES}", LINE_COLUMNS))
+        zone.catch_up(read_arrivals(spark, f"{scratch}/{SHOP_LINES}", LINE_COLUMNS, batch_bytes=None))
     return zone.files()
 
 
-def ingest_order_files(
-    spark: SparkSession, folder: str, waves: int = WAVES, first: date = FIRST_INCREMENT, last: date = LAST_INCREMENT
-) -> DataFrame:
+def ingest_order_files(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Archive each day's order CSV as Parquet exactly once, uncleaned; returns the archive."""
-    snapshot, scratch = Snapshot(spark, folder), scratch_folder(spark, "stream")
-    inbox = Landing(spark, f"{scratch}/inbox")
-    days = days_between(first, last)
+    increments, scratch = Snapshot(spark, folder).increments(ORDERS), scratch_folder(spark, "stream")
+    inbox = Landing(spark, scratch_folder(spark, "inbox"))
+    archive = BatchLog(spark, f"{scratch}/archive", ORDERS.delivered_columns)
+    days = sorted(distinct_days(increments, "business_date"))
+    batches = (increments.where(F.col("business_date") == day).drop("business_date") for day in date_literals(days))
+    deliveries = [partial(inbox.land, rows, inbox.increment_path(ORDERS, day)) for day, rows in zip(days, batches)]
     for wave in range(waves):
-        deliveries = {inbox.increment_path(ORDERS, day): snapshot.increment(ORDERS, day) for day in days[wave::waves]}
-        concurrently(spark, (partial(inbox.land, rows, path) for path, rows in deliveries.items()))
-        ingest_new_files(spark, inbox.folder, f"{scratch}/archive", f"{scratch}/checkpoint", ORDERS.delivered_columns)
-    return spark.read.schema(ddl(ORDERS.delivered_columns)).parquet(f"{scratch}/archive")
+        concurrently(spark, deliveries[wave::waves])
+        ingest_new_files(inbox.folder, archive, f"{scratch}/checkpoint", null_tokens=())
+    return archive.read().drop("batch_id")
+
+
+def stream_uploaded_orders(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
+    """Stage uploaded order files as they arrive, each key once across all accepted files; returns the staged rows."""
+    warehouse, scratch = Warehouse.temporary(spark), scratch_folder(spark, "stream")
+    for _ in replay_as_files(Snapshot(spark, folder).table(UPLOAD_LINES), f"{scratch}/inbox", waves):
+        stage_uploads(warehouse, f"{scratch}/inbox", f"{scratch}/state", files_per_batch=None)
+    return warehouse.table(UPLOADED_ORDERS).read("delivery_id", *ORDERS.columns)
 
 
 def stream_stage_orders(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
@@ -99,5 +110,5 @@ def _replayed(
 ) -> DataFrame:
     """The job's table once all waves of ``tables`` have arrived at a warehouse that held the ``stored`` tables."""
     scratch = scratch_folder(snapshot.spark, "stream")
-    jobs = StreamJobs(snapshot.restore(tables=stored), f"{scratch}/inboxes", f"{scratch}/state")
+    jobs = StreamJobs(snapshot.restore(tables=stored), f"{scratch}/inboxes", f"{scratch}/state", batch_bytes=None)
     return [job(jobs) for _ in replay(snapshot, tables, jobs.inboxes, waves)][-1]

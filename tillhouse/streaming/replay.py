@@ -23,6 +23,15 @@ def replay(snapshot: Snapshot, tables: Sequence[str], inboxes: str, waves: int)
         yield wave
 
 
+def replay_as_files(lines: DataFrame, inbox: str, waves: int) -> Iterator[int]:
+    """Deliver a table of lines as the text files that they came from, pausing after every wave."""
+    file = ["delivery_id", "file_path"]
+    for wave, some in enumerate(_in_waves(lines, waves)):
+        ordered = some.repartition(*file).sortWithinPartitions(*file, "line_no").drop("line_no")
+        ordered.write.partitionBy(*file).mode("append").text(inbox)
+        yield wave
+
+
 def _in_waves(rows: DataFrame, waves: int) -> list[DataFrame]:
     """The rows cut into consecutive parts of about equal size."""
     arrival = _arrival(rows)

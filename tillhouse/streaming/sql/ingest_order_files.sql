@@ -1,10 +1 @@
-SELECT * EXCLUDE (business_date) REPLACE (
-    nullif(uniq_id, '') AS uniq_id,
-    nullif(city_name, '') AS city_name,
-    nullif(first_name, '') AS first_name,
-    nullif(last_name, '') AS last_name,
-    nullif(item_name, '') AS item_name,
-    nullif(status, '') AS status
-)
-FROM user_order_log_inc
-WHERE business_date BETWEEN DATE '2025-01-27' AND DATE '2025-02-02'
+SELECT * EXCLUDE (business_date) FROM user_order_log_inc

@@ -1,7 +1,8 @@
 """Parquet sinks for streams. Each micro-batch writes one folder, once, so repeating a batch changes nothing."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +13,18 @@ from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import STAGING, Columns, TableSpec, ddl
 from tillhouse.session import one_row
 from tillhouse.sources import storage
+from tillhouse.sources.warehouse import distinct_days
 
-COMPACT_EVERY = 16
+COMPACT_EVERY = 8
 
 
 class BatchLog:
-    """An append-only table with one ``batch_id=<n>`` folder per micro-batch."""
+    """An append-only table with one ``batch_id=<n>`` folder per micro-batch, and in it one per non-null ``day``."""
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Columns):
+    def __init__(self, spark: SparkSession, folder: str, columns: Columns, day: str | None = None):
         self.spark = spark
         self.folder = folder
-        self.spec = TableSpec(STAGING, folder, columns)
+        self.spec = TableSpec(STAGING, folder, columns, day)
 
     def batch_ids(self) -> list[int]:
         found = (re.fullmatch(r"batch_id=(\d+)", name) for name in storage.names_in(self.spark, self.folder))
@@ -30,16 +32,21 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch, unless it is stored already."""
-        storage.write_once(self.spark, self._path(batch_id), conform(rows, self.spec).write.parquet)
+        rows, day = conform(rows, self.spec), self.spec.partition
+        writer = rows.hint("rebalance", day).write.partitionBy(day) if day else rows.write
+        storage.write_once(self.spark, self._path(batch_id), writer.parquet)
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default all, each with its ``batch_id``."""
+    def read(self, batch_ids: Sequence[int] | None = None, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of the given batches and days, by default all, with their ``batch_id``. No other file is read."""
         paths = [self._path(batch_id) for batch_id in (self.batch_ids() if batch_ids is None else batch_ids)]
+        if days is not None:
+            wanted = {f"{self.spec.partition}={day}" for day in days}
+            paths = [f"{path}/{name}" for path in paths for name in wanted & set(storage.names_in(self.spark, path))]
         if not paths:
             nothing = conform(one_row(self.spark).where(F.lit(False)), self.spec)
             return nothing.withColumn("batch_id", F.lit(None).cast("bigint"))
         reader = self.spark.read.schema(ddl({**self.spec.columns, "batch_id": "bigint"}))
-        return reader.option("basePath", self.folder).parquet(*paths)
+        return reader.option("basePath", self.folder).parquet(*paths).select(*self.spec.columns, "batch_id")
 
     def _path(self, batch_id: int) -> str:
         return f"{self.folder}/batch_id={batch_id}"
@@ -48,39 +55,53 @@ class BatchLog:
 class KeyedTable:
     """A table of one row per key that a stream upserts into and deletes from.
 
-    A batch stores only the rows it changes, and reading takes each key's latest. Every ``compact_every`` batches
-    the whole table is written out, so a read never opens more than that many folders. A batch builds on the table
-    as it stood before that batch, which is why a repeated batch computes the same changes. Nothing is removed;
-    folders older than the last two compactions can be expired by the storage's own rules.
+    A batch stores only the rows it changes, and reading takes each key's latest. Every ``compact_every`` batches are
+    merged into one folder, as many of those into another, and so on. After n batches, a read opens about log n folders
+    and a row has been rewritten about log n times. If a date in the key is named as ``day``, rows are stored by it.
+
+    A batch builds on the table as it stood before that batch, which is why a repeated batch computes the same changes.
+    Nothing is removed; folders that have been merged can be expired by the storage's own rules.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Columns, values: Columns, compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Columns,
+        values: Columns,
+        compact_every: int = COMPACT_EVERY,
+        day: str | None = None,
     ):
+        if compact_every < 2:
+            raise ValueError("A compaction merges at least two batches")
         self.keys = list(keys)
         self.values = list(values)
         self.compact_every = compact_every
-        self._changes = BatchLog(spark, f"{folder}/changes", {**keys, **values, "deleted": "boolean"})
-        self._compacted = BatchLog(spark, f"{folder}/compacted", {**keys, **values})
+        self.day = day
+        columns = {**keys, **values, "deleted": "boolean"}
+        self._changes = BatchLog(spark, f"{folder}/changes", columns, day)
+        self._compacted = BatchLog(spark, f"{folder}/compacted", columns, day)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that stood before the batch ``before``."""
-        return self._latest(self._versions(before))
+        return self._standing(self._versions(before))
 
     def lookup(self, rows: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
         """The rows that stood before a batch and share their key, or the part ``on`` of it, with ``rows``.
 
-        Other keys are dropped first, so that only the versions of the wanted ones are shuffled and compared.
+        Only the days of ``rows`` are read, and only the versions of the wanted keys are shuffled and compared.
         """
-        return self._latest(sharing_keys(self._versions(before), rows, on or self.keys))
+        versions = self._versions(before, days=distinct_days(rows, self.day) if self.day else None)
+        return self._standing(sharing_keys(versions, rows, on or self.keys))
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Store one batch's new and changed rows, and delete the keys of ``deleted``. No key may come twice."""
         if deleted is not None:
             rows = stack([rows, deleted.select(*self.keys, F.lit(True).alias("deleted"))])
         self._changes.write(rows, batch_id)
-        if len(self._batches(batch_id + 1)[1]) >= self.compact_every:
-            self._compacted.write(self.read(batch_id + 1), batch_id)
+        if (first := self._first_merged(batch_id)) < batch_id:
+            merged = self._latest(self._versions(batch_id + 1, since=first))
+            self._compacted.write(merged if first else merged.where(F.isnull("deleted")), batch_id)
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add one batch's increments to the values, which are all sums."""
@@ -88,23 +109,28 @@ class KeyedTable:
         changes = increments.groupBy(*self.keys).agg(*sums)
         self.upsert(stack([changes, self.lookup(changes, batch_id)]).groupBy(*self.keys).agg(*sums), batch_id)
 
-    def changed_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._changes.read([batch_id]).where(F.isnull("deleted")).select(*self.keys, *self.values)
-
-    def _versions(self, before: int | None) -> DataFrame:
-        base, changes = self._batches(before)
-        return stack([self._compacted.read(base), self._changes.read(changes)])
+    def _versions(self, before: int | None, since: int = 0, days: Collection[date] | None = None) -> DataFrame:
+        """All that the batches from ``since`` up to ``before`` stored, from as few folders as hold it."""
+        available, compacted, changes = set(self._compacted.batch_ids()), [], []
+        for batch_id in reversed(self._changes.batch_ids()):
+            if batch_id < since or (before is not None and batch_id >= before):
+                continue
+            if batch_id in available:
+                compacted.append(batch_id)
+                before = self._first_merged(batch_id)
+            else:
+                changes.append(batch_id)
+        return stack([self._compacted.read(compacted, days), self._changes.read(changes, days)])
+
+    def _first_merged(self, batch_id: int) -> int:
+        """The first of the batches that are merged once this one is stored."""
+        span = 1
+        while (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return batch_id + 1 - span
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        latest = keep_first(versions, self.keys, [F.desc("batch_id")])
-        return latest.where(F.isnull("deleted")).select(*self.keys, *self.values)
-
-    def _batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest compaction, if any, and the batches of changes since."""
-
-        def earlier(log: BatchLog) -> list[int]:
-            return [batch_id for batch_id in log.batch_ids() if before is None or batch_id < before]
+        return keep_first(versions, self.keys, [F.desc("batch_id")]).drop("batch_id")
 
-        base = earlier(self._compacted)[-1:]
-        return base, [batch_id for batch_id in earlier(self._changes) if not base or batch_id > base[0]]
+    def _standing(self, versions: DataFrame) -> DataFrame:
+        return self._latest(versions).where(F.isnull("deleted")).select(*self.keys, *self.values)

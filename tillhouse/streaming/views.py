@@ -4,21 +4,23 @@ No row is ever too late for these, so they use no watermark. Each lives in one f
 ``catch_up`` processes what has arrived since the last call, and ``read`` returns the table as it stands.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.aggregates import money, only_if
-from tillhouse.functions.dates import as_date, hour_start, minutes
+from tillhouse.functions.dates import as_date, each_day, hour_start, minutes
 from tillhouse.functions.orders import is_refund, is_shipped, signed_amount
 from tillhouse.mart.calendar import with_date_id
 from tillhouse.mart.retention import Group, customer_groups
-from tillhouse.operators.joins import sharing_keys, stack
+from tillhouse.operators.joins import stack
 from tillhouse.operators.temporal import merge_intervals, slot_ends, totals_within
 from tillhouse.quality.checks import not_null, verdict
 from tillhouse.reports.activity import CART, SESSION_GAP_MINUTES
 from tillhouse.schemas import ACTIVITY, AUDIT, TOTAL
 from tillhouse.scratch import materialize
-from tillhouse.streaming.batches import first_arrivals, process_available
+from tillhouse.streaming.batches import process_available, process_first_arrivals, read_arrivals
 from tillhouse.streaming.tables import BatchLog, KeyedTable
 
 CART_PATIENCE_MINUTES = 60
@@ -45,39 +47,44 @@ class DailySales:
             is_refund().cast("int").alias("refund_count"),
             F.zeroifnull(signed_amount()).alias("net_revenue"),
         )
-        counted = first_arrivals(lines).dropna(subset=["sale_date"]).withColumn("line_count", F.lit(1))
-        process_available(counted.drop("uniq_id"), self._checkpoint, self._totals.add)
+        process_first_arrivals(lines.withColumn("line_count", F.lit(1)), self._checkpoint, self._update)
 
     def read(self, calendar: DataFrame) -> DataFrame:
         return with_date_id(self._totals.read(), calendar).select(*self._totals.keys, "date_id", *self._totals.values)
 
+    def _update(self, lines: DataFrame, batch_id: int) -> None:
+        self._totals.add(lines.dropna(subset=["sale_date"]), batch_id)
+
 
 class ItemRetention:
     """New, returning and refunding customers per item, over all orders so far.
 
-    A changed customer takes their old contribution out of the item's totals and puts the new one in, so a popular
-    item is never recounted.
+    One stream turns new orders into changes per customer and item, and a second keeps each pair's totals as state. A
+    changed customer takes their old contribution out of the item's totals and puts the new one in, so neither a popular
+    item nor an untouched pair is ever read again.
     """
 
+    _PAIR = ["item_id", "customer_id"]
+    _SUMS = {"lines": "bigint", "refunds": "bigint", "amounts": "bigint", "net": TOTAL}
+
     def __init__(self, spark: SparkSession, folder: str):
-        self._checkpoint = f"{folder}/checkpoint"
+        self._folder = folder
         self._groups = customer_groups(F.col("lines"), F.col("refunds"))
-        self._customers = KeyedTable(
-            spark,
-            f"{folder}/customers",
-            {"item_id": "bigint", "customer_id": "bigint"},
-            {"lines": "bigint", "refunds": "bigint", "net": TOTAL},
-        )
+        changed = {**dict.fromkeys([*self._PAIR, "arrival"], "bigint"), **self._SUMS}
+        self._changes = BatchLog(spark, f"{folder}/changes", changed)
+        self._applied = BatchLog(spark, f"{folder}/applied", {"arrival": "bigint"})
         measures = {}
         for group in self._groups:
             measures |= {group.count: "bigint", group.revenue: TOTAL, self._paying(group): "bigint"}
         self._items = KeyedTable(spark, f"{folder}/items", {"item_id": "bigint"}, measures)
 
     def catch_up(self, orders: DataFrame) -> None:
-        refunds, net = is_refund().cast("int").alias("refunds"), signed_amount().alias("net")
-        firsts = first_arrivals(orders.select("id", "uniq_id", "item_id", "customer_id", refunds, net))
-        lines = firsts.dropna(subset=["item_id", "customer_id"]).withColumn("lines", F.lit(1)).drop("uniq_id")
-        process_available(lines, self._checkpoint, self._update)
+        lines = orders.select("id", "uniq_id", *self._PAIR, "status", "payment_amount")
+        process_first_arrivals(lines, f"{self._folder}/checkpoint", self._log_changes)
+        if self._changes.batch_ids():
+            changes = read_arrivals(orders.sparkSession, self._changes.folder, self._changes.spec.columns, None)
+            pairs = changes.groupBy(*self._PAIR).agg(F.max("arrival").alias("arrival"), *self._sums())
+            process_available(pairs, f"{self._folder}/pairs", self._update)
 
     def read(self) -> DataFrame:
         return self._items.read().select(
@@ -86,12 +93,29 @@ class ItemRetention:
             *(only_if(F.col(self._paying(group)) > 0, group.revenue).alias(group.revenue) for group in self._groups),
         )
 
-    def _update(self, lines: DataFrame, batch_id: int) -> None:
-        self._customers.add(lines, batch_id)
-        after = self._customers.changed_by(batch_id)
-        before = self._customers.lookup(after, batch_id)
+    def _log_changes(self, lines: DataFrame, batch_id: int) -> None:
+        changes = lines.dropna(subset=self._PAIR).groupBy(*self._PAIR, F.lit(batch_id).alias("arrival"))
+        changes = changes.agg(
+            F.count("*").alias("lines"),
+            F.count_if(is_refund()).alias("refunds"),
+            F.count("payment_amount").alias("amounts"),
+            F.zeroifnull(F.sum(signed_amount())).alias("net"),
+        )
+        self._changes.write(changes, batch_id)
+
+    def _sums(self, sign: Column | int = 1) -> list[Column]:
+        return [F.sum(F.col(name) * sign).cast(kind).alias(name) for name, kind in self._SUMS.items()]
+
+    def _update(self, after: DataFrame, batch_id: int) -> None:
+        """``after`` holds the new totals of some pairs. The old ones lack the changes that arrived since last time."""
+        applied = self._applied.read([batch_id - 1]).first().arrival if batch_id else -1
+        latest = after.agg(F.coalesce(F.max("arrival"), F.lit(applied)).alias("arrival"))
+        self._applied.write(latest, batch_id)
+        changes = self._changes.read(range(applied + 1, latest.first().arrival + 1))
+        sign = F.when(F.isnull("batch_id"), 1).otherwise(-1)
+        before = stack([after, changes]).groupBy(*self._PAIR).agg(*self._sums(sign))
         moves = [after.select("item_id", *self._contribution(1)), before.select("item_id", *self._contribution(-1))]
-        self._items.add(stack(moves), batch_id)
+        self._items.add(materialize(stack(moves)), batch_id)
 
     def _contribution(self, sign: int) -> list[Column]:
         columns = []
@@ -100,7 +124,7 @@ class ItemRetention:
             columns += [
                 share.alias(group.count),
                 (share * money("net")).alias(group.revenue),
-                (share * F.isnotnull("net").cast("int")).alias(self._paying(group)),
+                (share * (F.col("amounts") > 0).cast("int")).alias(self._paying(group)),
             ]
         return columns
 
@@ -144,7 +168,11 @@ class QualityMonitor:
 
 
 class Sessions:
-    """Customers' sessions on the site, open ones included. A late event can join two sessions into one."""
+    """Customers' sessions on the site, open ones included. A late event can join two sessions into one.
+
+    Sessions are stored cut at midnight and by day, so a batch reads only the days of its events, however long a session
+    has run. Reading joins the pieces again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = SESSION_GAP_MINUTES):
         self._checkpoint = f"{folder}/checkpoint"
@@ -152,33 +180,30 @@ class Sessions:
         self._sessions = KeyedTable(
             spark,
             f"{folder}/sessions",
-            {"customer_id": "bigint", "session_start": "timestamp_ntz"},
+            {"customer_id": "bigint", "session_start": "timestamp_ntz", "day": "date"},
             {"session_end": "timestamp_ntz", "event_count": "bigint", "cart_count": "bigint"},
+            day="day",
         )
 
     def catch_up(self, activity: DataFrame) -> None:
         carts = F.col("action_name").eqNullSafe(CART).cast("int").alias("cart_count")
-        firsts = first_arrivals(activity.select("id", "uniq_id", "customer_id", "date_time", carts))
-        events = firsts.dropna(subset=["customer_id", "date_time"]).drop("uniq_id")
-        process_available(events, self._checkpoint, self._update)
+        events = activity.select("id", "uniq_id", "customer_id", "date_time", carts)
+        process_first_arrivals(events, self._checkpoint, self._update)
 
     def read(self) -> DataFrame:
-        return self._sessions.read()
+        return self._merged(self._sessions.read())
+
+    def _merged(self, sessions: DataFrame, *, within: Sequence[str] = (), sums: Sequence[str] = ()) -> DataFrame:
+        keys, sums = ["customer_id", *within], ["event_count", "cart_count", *sums]
+        return merge_intervals(sessions, keys, "session_start", "session_end", self._gap_minutes, sums)
 
     def _update(self, events: DataFrame, batch_id: int) -> None:
-        """Merge the events, as sessions of no length, with their customers' stored sessions."""
+        """Merge the events, as sessions of no length, with their customers' stored sessions of the same day."""
+        events = events.dropna(subset=["customer_id", "date_time"]).withColumn("day", as_date())
         moment, one = F.col("date_time"), F.lit(1)
         arrived = events.withColumns({"session_start": moment, "session_end": moment, "event_count": one, "new": one})
-        stored = self._sessions.lookup(events, batch_id, on=["customer_id"])
-        merged = merge_intervals(
-            stack([arrived, stored]),
-            ["customer_id"],
-            "session_start",
-            "session_end",
-            self._gap_minutes,
-            ["event_count", "cart_count", "new"],
-        )
-        merged = materialize(merged)
+        stored = self._sessions.lookup(events, batch_id, on=["customer_id", "day"])
+        merged = materialize(self._merged(stack([arrived, stored]), within=["day"], sums=["new"]))
         absorbed = stored.join(merged, self._sessions.keys, "left_anti")
         self._sessions.upsert(merged.where(F.col("new") > 0).drop("new"), batch_id, deleted=absorbed)
 
@@ -186,8 +211,8 @@ class Sessions:
 class AbandonedCarts:
     """Cart events that no shipped order of the same customer and item has followed in time, so far.
 
-    Orders may arrive before their cart or long after it. New carts are therefore matched with all orders so far,
-    and the carts still listed with each batch's new orders.
+    Orders may arrive before their cart or long after it. New carts are therefore matched with the orders so far, and
+    the carts still listed with each batch's new orders. Both are stored by day, and only days within reach are read.
     """
 
     _PAIR = ["customer_id", "item_id"]
@@ -195,11 +220,10 @@ class AbandonedCarts:
     def __init__(self, spark: SparkSession, folder: str, patience_minutes: int = CART_PATIENCE_MINUTES):
         self._checkpoint = f"{folder}/checkpoint"
         self._patience = patience_minutes
-        pair = dict.fromkeys(self._PAIR, "bigint")
-        self._orders = BatchLog(spark, f"{folder}/orders", {**pair, "ordered_at": "timestamp_ntz"})
-        self._carts = KeyedTable(
-            spark, f"{folder}/carts", {"uniq_id": "string", **pair}, {"date_time": "timestamp_ntz"}
-        )
+        pair, moment = {**dict.fromkeys(self._PAIR, "bigint"), "day": "date"}, "timestamp_ntz"
+        self._orders = KeyedTable(spark, f"{folder}/orders", {**pair, "ordered_at": moment}, {}, day="day")
+        cart = {"uniq_id": "string", **pair}
+        self._carts = KeyedTable(spark, f"{folder}/carts", cart, {"date_time": moment}, day="day")
 
     def catch_up(self, activity: DataFrame, orders: DataFrame) -> None:
         def tagged(log: DataFrame, is_order: bool, relevant: Column) -> DataFrame:
@@ -207,24 +231,30 @@ class AbandonedCarts:
             return log.select("id", "uniq_id", *self._PAIR, "date_time", *tags)
 
         both = tagged(activity, False, F.col("action_name") == CART).union(tagged(orders, True, is_shipped()))
-        firsts = first_arrivals(both, ["is_order", "uniq_id"]).where("relevant").drop("relevant")
-        process_available(firsts.dropna(subset=[*self._PAIR, "date_time"]), self._checkpoint, self._update)
+        process_first_arrivals(both, self._checkpoint, self._update, ["is_order", "uniq_id"])
 
     def read(self) -> DataFrame:
-        return self._carts.read()
+        return self._carts.read().drop("day")
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        orders = rows.where("is_order").withColumnRenamed("date_time", "ordered_at")
-        self._orders.write(slot_ends(orders, self._PAIR, "ordered_at", self._patience), batch_id)
-
-        carts, new_orders = rows.where(~F.col("is_order")).drop("is_order"), self._orders.read([batch_id])
-        new = self._with_orders(carts, sharing_keys(self._orders.read(), carts, self._PAIR))
-        waiting = self._with_orders(self._carts.lookup(new_orders, batch_id, on=self._PAIR), new_orders)
+        rows = rows.where("relevant").dropna(subset=[*self._PAIR, "date_time"])
+        carts = rows.where("NOT is_order").select("uniq_id", *self._PAIR, as_date().alias("day"), "date_time")
+        orders = slot_ends(rows.where("is_order"), self._PAIR, "date_time", self._patience).withColumn("day", as_date())
+        orders = materialize(orders.withColumnRenamed("date_time", "ordered_at"))
+        self._orders.upsert(orders, batch_id)
+
+        new = self._with_orders(carts, self._near(self._orders, carts, "date_time", self._patience, batch_id + 1))
+        waiting = self._with_orders(self._near(self._carts, orders, "ordered_at", -self._patience, batch_id), orders)
         bought = F.col("orders") > 0
         self._carts.upsert(new.where(~bought).drop("orders"), batch_id, deleted=waiting.where(bought))
 
+    def _near(self, table: KeyedTable, rows: DataFrame, at: str, reach_minutes: int, before: int) -> DataFrame:
+        """The stored rows of the same pairs on the days that lie within reach of the rows' times."""
+        days = each_day(as_date(at), as_date(F.col(at) + minutes(reach_minutes))).alias("day")
+        return table.lookup(rows.select(*self._PAIR, days), before, on=[*self._PAIR, "day"])
+
     def _with_orders(self, carts: DataFrame, orders: DataFrame) -> DataFrame:
         in_time = (F.col("date_time"), F.col("date_time") + minutes(self._patience))
         return totals_within(
-            carts, orders, self._PAIR, in_time, "ordered_at", self._patience, orders=F.count("ordered_at")
+            carts, orders.drop("day"), self._PAIR, in_time, "ordered_at", self._patience, orders=F.count("ordered_at")
         )
