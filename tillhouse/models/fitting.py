@@ -26,10 +26,10 @@ def fit_probability(examples: DataFrame, features: Features, outcome: Column) ->
 
 
 def fit_value(examples: DataFrame, features: Features, target: Column) -> Column:
-    """The expected target by ridge regression; its mean if there are too few examples or it does not vary."""
+    """The expected target by ridge regression; its mean if it does not vary."""
     training = _training(examples, features, target)
-    size, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    if size <= len(features) or not spread:
+    mean, spread = training.agg(F.avg("label"), F.stddev_pop("label")).first()
+    if not spread:
         return F.lit(mean or 0.0)
     model = LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(training)
     return _linear(features, model.coefficients, model.intercept)

@@ -13,22 +13,26 @@ from tillhouse.functions.aggregates import count_sum
 from tillhouse.functions.dates import as_timestamp
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.skew import latest, total, with_group_totals, with_preceding
+from tillhouse.operators.skew import latest, salted_join, total, with_group_totals, with_preceding
 from tillhouse.reports.baskets import item_purchases
 from tillhouse.scratch import materialize
 
 # An item's links are weighed as if it had this many more, which keeps a rare item's few links from ruling.
 PRIOR_LINKS = 20
-# Weaker or rarer links count as chance, and their affinity is 0.
 MIN_AFFINITY = 0.01
 MIN_LINKS = 2
 # Beyond this, a score only shows the order in which its parts were added, which must not decide ties.
 SCORE_DIGITS = 12
 
 
-def recommend_items(orders: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def recommend_items(
+    orders: DataFrame, cutoff: date, count: int = 10, min_affinity: float = MIN_AFFINITY, min_links: int = MIN_LINKS
+) -> DataFrame:
     """The ``count`` best items that each earlier buyer has not bought, learned from purchases before the cutoff.
 
+    The model is sparse: two items that were neighbours fewer than ``min_links`` times, or whose affinity is below
+    ``min_affinity``, count as unrelated. An item thus has at most ``1 / min_affinity`` related ones.
+
     The result equals scoring every item for every customer. An item without affinity scores by popularity alone, so
     for a customer who owns n items it can only place if it is among the ``count`` + n most popular.
     """
@@ -42,19 +46,12 @@ def recommend_items(orders: DataFrame, cutoff: date, count: int = 10) -> DataFra
     owned = materialize(steps.select("customer_id", "item_id").distinct())
     popular = _popularity(owned)
 
-    affinities = _affinities(steps).join(popular.drop("rank"), "item_id")
-    related = (
-        with_group_totals(owned, ["customer_id"], owns=F.count("*"))
-        .withColumnRenamed("item_id", "source")
-        .join(affinities, "source")
-        .select("customer_id", "item_id", "popularity", (F.col("affinity") / F.col("owns")).alias("affinity"))
-    )
-    fallback = (
-        owned.groupBy("customer_id")
-        .count()
-        .select("customer_id", F.explode(F.sequence(F.lit(0), F.col("count") + count - 1)).alias("rank"))
-        .join(popular, "rank")
-    )
+    affinities = _affinities(steps, min_affinity, min_links).join(popular.drop("rank"), "item_id")
+    sources = with_group_totals(owned, ["customer_id"], owns=F.count("*")).withColumnRenamed("item_id", "source")
+    related = salted_join(materialize(sources), affinities, ["source"])
+    related = related.select("customer_id", "item_id", "popularity", F.expr("affinity / owns AS affinity"))
+    ranks = F.explode(F.sequence(F.lit(0), F.col("count") + count - 1)).alias("rank")
+    fallback = salted_join(owned.groupBy("customer_id").count().select("customer_id", ranks), popular, ["rank"])
     score = F.round(F.max("popularity") + F.zeroifnull(F.sum("affinity")), SCORE_DIGITS)
     scored = (
         stack([related, fallback, owned.withColumn("owned", F.lit(True))])
@@ -73,7 +70,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
     return materialize(ranked.select("item_id", "rank", share.alias("popularity")))
 
 
-def _affinities(steps: DataFrame) -> DataFrame:
+def _affinities(steps: DataFrame, min_affinity: float, min_links: int) -> DataFrame:
     """The share of a ``source`` item's neighbours that are ``item_id``, beyond what that item's frequency explains."""
     moves = steps.where(F.col("previous") != F.col("item_id"))
     both_ways = F.stack(F.lit(2), "previous", "item_id", "item_id", "previous").alias("source", "item_id")
@@ -83,10 +80,10 @@ def _affinities(steps: DataFrame) -> DataFrame:
 
     by_chance = F.col("source_links") * F.try_divide("item_links", F.lit(all_links))
     return (
-        links.where(F.col("links") >= MIN_LINKS)
+        links.where(F.col("links") >= min_links)
         .join(degrees.toDF("source", "source_links"), "source")
         .join(degrees.toDF("item_id", "item_links"), "item_id")
         .withColumn("affinity", (F.col("links") - by_chance) / (F.col("source_links") + PRIOR_LINKS))
-        .where(F.col("affinity") >= MIN_AFFINITY)
+        .where(F.col("affinity") >= min_affinity)
         .select("source", "item_id", "affinity")
     )

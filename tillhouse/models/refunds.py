@@ -5,37 +5,38 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import MINUTES_PER_DAY, as_date, in_range
+from tillhouse.functions.dates import MINUTES_PER_DAY, as_date, in_range, time_slot
 from tillhouse.functions.orders import is_refund, is_shipped
 from tillhouse.models.fitting import fit_probability
-from tillhouse.operators.skew import with_group_totals
-from tillhouse.operators.temporal import slot_ends, totals_within
+from tillhouse.operators.skew import salted_join, with_group_totals
+from tillhouse.operators.temporal import slot_ends
 from tillhouse.scratch import materialize
 
 REFUND_WINDOW = timedelta(days=14)
 SCORING_PERIOD = timedelta(days=14)
-LOOKBACK_DAYS = 56
 # An item's or customer's refund share starts from this many imagined lines at the overall share.
 PRIOR_LINES = 20
 
 PAIR = ["customer_id", "item_id"]
 
 
-def score_refund_risk(orders: DataFrame, cutoff: date) -> DataFrame:
+def score_refund_risk(
+    orders: DataFrame, cutoff: date, training_periods: int = 2, half_life_days: float = 56.0
+) -> DataFrame:
     """Score the purchases of the period that starts at the cutoff, and tell whether each was in fact refunded.
 
-    The model is trained on the latest such period whose refund windows all closed before the cutoff. Each period's
-    purchases are described only by orders from before that period.
+    The model is trained on the latest ``training_periods`` such periods whose refund windows all closed before the
+    cutoff. A period's purchases are described by all orders from before it, whose weight halves every
+    ``half_life_days``.
     """
-    training_start = cutoff - REFUND_WINDOW - SCORING_PERIOD
     lines = orders.dropna(subset=[*PAIR, "date_time"]).where(is_shipped() | is_refund())
     lines = materialize(lines.select("uniq_id", *PAIR, "date_time", "status"))
 
-    starts = [training_start, cutoff]
+    starts = [cutoff, *(cutoff - REFUND_WINDOW - SCORING_PERIOD * (back + 1) for back in range(training_periods))]
     as_of = F.coalesce(*(F.when(in_range(start, start + SCORING_PERIOD - timedelta(1)), start) for start in starts))
     purchases = lines.where(is_shipped()).withColumn("as_of", as_of).where(F.isnotnull("as_of"))
-    history = _history(lines, starts)
-    examples = materialize(_with_outcome(purchases, lines.where(is_refund())).join(history, ["as_of", *PAIR]))
+    outcomes = materialize(_with_outcome(purchases, lines.where(is_refund())))
+    examples = materialize(salted_join(outcomes, _history(lines, starts, half_life_days), ["as_of", *PAIR]))
 
     earlier = lines.where(as_date() < cutoff)
     overall = earlier.agg((F.count_if(is_refund()) + 1) / (F.count("*") + 2)).first()[0]
@@ -58,21 +59,26 @@ def score_refund_risk(orders: DataFrame, cutoff: date) -> DataFrame:
 def _with_outcome(purchases: DataFrame, refunds: DataFrame) -> DataFrame:
     """Add whether a refund came after the purchase and within the refund window."""
     slot_minutes = REFUND_WINDOW.days * MINUTES_PER_DAY
-    decisive = slot_ends(refunds.withColumnRenamed("date_time", "refunded_at"), PAIR, "refunded_at", slot_minutes)
-    window = (F.col("date_time") + timedelta(microseconds=1), F.col("date_time") + REFUND_WINDOW)
-    return totals_within(
-        purchases, decisive, PAIR, window, "refunded_at", slot_minutes, refunded=F.count("refunded_at") > 0
-    )
-
-
-def _history(lines: DataFrame, starts: list[date]) -> DataFrame:
-    """Lines and refunds of each pair, its item and its customer in the lookback before each start."""
+    decisive = slot_ends(refunds, PAIR, "date_time", slot_minutes)
+    slot = time_slot("date_time", slot_minutes)
+    # A window covers its own slot and the next, which have at most four decisive refunds between them.
+    ahead = decisive.withColumn("slot", F.explode(F.array(slot, slot - 1))).groupBy(*PAIR, "slot")
+    ahead = ahead.agg(F.collect_list("date_time").alias("refunds"))
+    bought = F.col("date_time")
+    refunded = F.exists("refunds", lambda moment: (moment > bought) & (moment <= bought + REFUND_WINDOW))
+    matched = salted_join(purchases.withColumn("slot", slot), ahead, [*PAIR, "slot"], "left")
+    return matched.select(*purchases.columns, refunded.eqNullSafe(True).alias("refunded"))
+
+
+def _history(lines: DataFrame, starts: list[date], half_life_days: float) -> DataFrame:
+    """Weighted lines and refunds of each pair, its item and its customer in all history before each start."""
     age = F.date_diff("as_of", as_date())
+    weight = F.when(age > 0, F.pow(0.5, age / half_life_days)).otherwise(0.0)
     pairs = materialize(
         lines.withColumn("as_of", F.explode(F.lit(starts)))
-        .where(age.between(1 - SCORING_PERIOD.days, LOOKBACK_DAYS))
+        .where(age > -SCORING_PERIOD.days)
         .groupBy("as_of", *PAIR)
-        .agg(F.count_if(age > 0).alias("pair_lines"), F.count_if((age > 0) & is_refund()).alias("pair_refunds"))
+        .agg(F.sum(weight).alias("pair_lines"), F.sum(weight * is_refund().cast("int")).alias("pair_refunds"))
     )
     for level in ("item", "customer"):
         sums = {f"{level}_lines": F.sum("pair_lines"), f"{level}_refunds": F.sum("pair_refunds")}
