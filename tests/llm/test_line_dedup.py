@@ -46,7 +46,8 @@ def test_the_result_equals_comparing_all_pairs_of_lines(spark):
     templates = [prose(chance, 14) for _ in range(3)]
     pool = [*(edited(chance, line, chance.randint(0, 3)) for line in templates * 20), prose(chance, 20_000), "", "--"]
     texts = [*("\n".join(chance.sample(pool, 4)) for _ in range(40)), *ODD_TEXTS, *ODD_TEXTS]
-    lines = {(one, place): line for one, text in enumerate(texts) for place, line in enumerate((text or "").split("\n"))}
+    split = [(text or "").split("\n") for text in texts]
+    lines = {(one, place): line for one, some in enumerate(split) for place, line in enumerate(some)}
     plain = {origin: line for origin, line in zip(lines, SimHash().prepare(pa.array(lines.values()))) if line}
     hashed = dict(zip(plain, blocks(list(plain.values()))))
 

@@ -49,7 +49,8 @@ def test_documents_can_be_read_back_from_the_sequences(spark):
     for piece in sorted(pieces.collect(), key=lambda piece: piece.start):
         assert piece.start == len(restored[piece.doc_id, piece.doc_tokens])
         places = range(piece.offset, piece.offset + piece.length)
-        restored[piece.doc_id, piece.doc_tokens] += np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[places].tolist()
+        ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")
+        restored[piece.doc_id, piece.doc_tokens] += ids[places].tolist()
         filled[piece.sequence_id] += places
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_BPE))
     expected = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]

@@ -169,6 +169,9 @@ def _search_block(
         cells = binary_as_rows(block["cells"].combine_chunks()).astype(np.float64)
         vectors = _matrix(block["vector"].combine_chunks(), len(grid.low), score_type)
         queries = _matrix(query_block["vector"].combine_chunks(), len(grid.low), score_type)
+        reach = np.abs(vectors, dtype=float).max(axis=0)
+        if score_type is np.int64 and (np.abs(queries, dtype=float) @ reach).max() >= 2**63:
+            raise OverflowError("Scores of these integer vectors may not fit a long; search them as doubles")
         per_scan = max(1, min(QUERIES_PER_SCAN, 4 * BLOCK_COMPONENTS // len(ids)))
         for start in range(0, len(queries), per_scan):
             some = slice(start, start + per_scan)
