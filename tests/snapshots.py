@@ -85,7 +85,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         export = _log_rows(chance, 700, "k", [*EXPORT_DAYS * 12, FIRST_INCREMENT, FIRST_INCREMENT, INCREMENT_DAYS[2]])
         export += [{**_timed(chance, EXPORT_DAYS), "id": at, "uniq_id": key} for at, key in ((-1, ""), (-2, "NA"))]
         tables[log.name] = export
-        tables[f"{log.name}_inc"] = _increments(chance, export)
+        far_off = {**export[0], "uniq_id": "far off", "business_date": date(2025, 6, 1)}
+        tables[f"{log.name}_inc"] = [*_increments(chance, export), far_off]
     return tables
 
 

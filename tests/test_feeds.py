@@ -11,13 +11,14 @@ from tests.comparing import assert_rows, rows_of
 from tillhouse.schemas import ORDERS, RESEARCH
 from tillhouse.session import session_defaults
 from tillhouse.sources import storage
+from tillhouse.sources.csv_records import CHUNK_BYTES
 from tillhouse.sources.database import Database
-from tillhouse.sources.feeds import WHOLE_FILE_BYTES, MissingFeed, read_feed, write_feed
+from tillhouse.sources.feeds import MissingFeed, read_feed, write_feed
 from tillhouse.staging.cleaning import clean, first_per_key
 
 TROUBLE = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\x00", "\ufeff", "e\u0301", "NA", "\U0001d400"]
 
-whole_or_split = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["read whole", "split"])
+whole_or_split = pytest.mark.parametrize("limit", [CHUNK_BYTES, 0], ids=["read whole", "split"])
 
 
 @whole_or_split
@@ -71,7 +72,26 @@ def test_types_are_inferred_without_a_declaration(spark, tmp_path):
     assert_rows(rows, [(1, 1.5, "x"), (None, None, None)])
 
 
-@pytest.mark.parametrize(("record", "complaint"), [("two,x", "city_id does not fit"), ("1,x,y", "Malformed")])
+@pytest.mark.parametrize(
+    ("content", "rows"),
+    [
+        ('city_id,segment\n1,TV 32" wide\n2,"a\nb"\n3,c"', [(1, 'TV 32" wide'), (2, "a\nb"), (3, 'c"')]),
+        ("\n\r\ncity_id,segment\n1\n2,b\n", [(1, None), (2, "b")]),
+        ('city_id,segment\r1,"a\rb\nc"\r2,b\n3,c', [(1, "a\rb\nc"), (2, "b"), (3, "c")]),
+        (',City_id,city_id,"two\nlines",city_id\nw,x,1,y,z', [("w", "x", 1, "y", "z")]),
+    ],
+    ids=["quotes in bare fields", "blank lines and a short record", "lines ended by CR", "awkward names"],
+)
+@whole_or_split
+def test_one_grammar_holds_at_every_file_size(spark, tmp_path, content, rows, limit):
+    path = write_text(tmp_path / "a feed.csv", content)
+    assert_rows(read_feed(spark, path, RESEARCH.columns, whole_file_bytes=limit), rows)
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [("two,x", "city_id does not fit"), *((record, "Malformed") for record in ("1,x,y", '1,"a\n2,b\n3,c', '1,"a"b'))],
+)
 @whole_or_split
 def test_a_bad_record_fails_the_read(spark, tmp_path, record, complaint, limit):
     # Deliberately corrupted records, made up for the test.
@@ -80,13 +100,12 @@ def test_a_bad_record_fails_the_read(spark, tmp_path, record, complaint, limit):
         read_feed(spark, path, RESEARCH.columns, whole_file_bytes=limit).collect()
 
 
-@pytest.mark.parametrize(("multiline", "tasks"), [(False, 11), (True, 2)])
-def test_without_ids_the_first_row_in_the_file_wins_across_splits(spark, tmp_path, as_if_large, multiline, tasks):
+def test_without_ids_the_first_row_in_the_file_wins_across_splits(spark, tmp_path, as_if_large):
     records = [f"k{number % 50},{number}" for number in range(2000)]
     path = write_text(tmp_path / "feed.csv", "\n".join(["uniq_id,quantity", *records]))
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = read_feed(spark, path, ORDERS.columns, multiline=multiline, whole_file_bytes=0, with_position=True)
-        assert rows.select(F.spark_partition_id()).distinct().count() >= tasks
+        rows = read_feed(spark, path, ORDERS.columns, whole_file_bytes=0, with_position=True)
+        assert rows.select(F.spark_partition_id()).distinct().count() >= 4
         assert_rows(first_per_key(rows).select("quantity"), zip(range(50)))
 
 
@@ -140,7 +159,15 @@ def test_a_database_table_is_created_and_then_appended_to_by_name(spark):
     second = orders(spark, {"item_id": 2**40, "first_name": None, "date_time": "2024-10-06 02:15:00.000001"}).drop("id")
     assert database.append(first, "orders") == 2
     assert database.append(second.select(*reversed(second.columns)), "orders") == 1
-    assert rows_of(database.read("orders", split_by="item_id")) == rows_of(first.union(second))
+    assert rows_of(database.read("orders")) == rows_of(first.union(second))
+
+
+def test_equal_rows_are_read_back_from_a_database_by_all_connections(spark):
+    database = Database.configured(spark)
+    database.append(spark.range(2000).select(F.lit(1).alias("item_id")), "orders")
+    sizes = [size for _, size in database.read("orders").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000
+    assert max(sizes) < 2 * 2000 / database.connections
 
 
 def test_a_task_that_commits_twice_doubles_no_database_row(spark, monkeypatch):

@@ -126,7 +126,19 @@ def test_a_backfill_passes_over_missing_days(warehouse, landing):
     assert [(load.table_name, load.business_date) for load in loads if load.outcome != MISSING] == [(ORDERS.name, LAST)]
 
 
-@pytest.mark.parametrize(("research", "complaint"), [(None, "has not arrived"), ("amount\nlots\n", "does not fit")])
+def test_a_backfill_that_is_run_again_picks_up_a_file_that_was_missing(warehouse, landing):
+    write_text(landing.increment_path(RESEARCH, LAST), "amount\n3\n")
+    backfill.run_backfill(warehouse, landing, FIRST, LAST)
+    write_text(landing.increment_path(RESEARCH, FIRST), "amount\n1\n")
+    assert backfill.run_backfill(warehouse, landing, FIRST, LAST).mart_rows
+    assert not backfill.run_backfill(warehouse, landing, FIRST, LAST).mart_rows
+    assert_rows(warehouse.table(RESEARCH.staging).read("amount", "business_date"), [(1, FIRST), (3, LAST)])
+
+
+@pytest.mark.parametrize(
+    ("research", "complaint"),
+    [(None, "has not arrived"), ("amount\nlots\n", "does not fit"), ('amount,segment\n1,"a\n2,b\n3,c\n', "Malformed")],
+)
 def test_a_bad_increment_stops_the_day_before_any_write(warehouse, landing, research, complaint):
     write_text(landing.increment_path(ORDERS, FIRST), HEADER + INCREMENTS[FIRST])
     write_text(landing.increment_path(ACTIVITY, FIRST), "uniq_id\na\n")
@@ -182,6 +194,15 @@ def test_shop_files_reach_the_mart_once_across_runs_and_stops(spark, warehouse,
     assert zone.lines().count() == 13
 
 
+def test_a_restarted_shop_run_logs_each_outcome_once(spark, warehouse, tmp_path, monkeypatch):
+    arrivals = lines(spark, *((f"{shop}/2024-01-01user_order_log.csv", "uniq_id\na") for shop in ("north", "south")))
+    monkeypatch.setattr(shops, "extend_calendar", stop)
+    for _ in range(2):
+        with pytest.raises(Stopped):
+            shops.run_shop_files(warehouse, LandingZone(spark, str(tmp_path)), arrivals)
+        assert warehouse.table(AUDIT).read().count() == 2 + 2 * len(DAILY_FEEDS)
+
+
 def test_shop_files_account_for_every_order_line(spark, awkward_snapshot):
     parsed = source_queries.read_order_files(spark, awkward_snapshot).collect()
     staged = {}

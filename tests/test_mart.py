@@ -54,12 +54,18 @@ def test_a_dimension_is_filled_once(warehouse, case, dimension, members):
     assert_rows(warehouse.table(dimension.spec).read(*dimension.columns), members)
 
 
-def test_a_new_item_with_two_names_is_reported_and_a_stored_one_keeps_its_name(spark, warehouse, caplog):
+def test_a_new_item_with_two_names_is_reported_and_a_stored_one_keeps_its_name(spark, warehouse):
     extend_dimension(warehouse, ITEM, orders(spark, {}), DAY)
     renamed = orders(spark, {"item_name": "green tea"}, {"item_id": 77}, {"item_id": 77, "item_name": None})
     assert extend_dimension(warehouse, ITEM, renamed, DAY) == 2
     assert_rows(warehouse.table(ITEMS).read(*ITEM.columns), [(10, "tea"), (77, "tea"), (77, None)])
-    assert "[77]" in caplog.text
+    assert_rows(warehouse.table(ITEM.repeats).read(), [(77, 2)])
+
+
+def test_all_repeated_items_are_listed_even_by_a_run_that_adds_none(spark, warehouse):
+    warehouse.table(ITEMS).append(spark.range(50).selectExpr("id % 25 AS item_id"))
+    assert extend_dimension(warehouse, ITEM, orders(spark, {}), DAY) == 0
+    assert_rows(warehouse.table(ITEM.repeats).read(), [(item, 2) for item in range(25)])
 
 
 @pytest.mark.parametrize(("dimension", "added"), [(CITY, 0), (CUSTOMER, 0), (ITEM, 1)])

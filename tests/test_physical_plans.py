@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.builders import orders
 from tillhouse.mart.calendar import calendar_between
-from tillhouse.mart.retention import customer_retention
+from tillhouse.mart.retention import customer_retention, history_of_pairs
 from tillhouse.mart.sales import sales_of_day
-from tillhouse.operators.skew import total, with_group_totals, with_preceding
+from tillhouse.operators.joins import maybe_sharing_keys
+from tillhouse.operators.skew import salted_join, total, with_group_totals, with_preceding
 from tillhouse.reports import prices
 from tillhouse.reports import queries as reports
 from tillhouse.schemas import ORDERS, PRICES
@@ -67,6 +68,20 @@ def test_retention_needs_no_join(staging, plan_of):
     assert "Expand" not in plan
 
 
+def test_unrelated_history_does_not_reach_the_pair_aggregate(spark, plan_of):
+    history = spark.range(200_000).selectExpr("id % 50000 AS customer_id", "id % 100 AS item_id")
+    wanted = history_of_pairs(history, history.where("customer_id < 500"))
+    assert 2000 <= wanted.count() < 2010
+    assert "BroadcastHashJoin LeftSemi" in plan_of(wanted)
+
+
+def test_a_full_filter_loses_no_key_whatever_its_type(spark):
+    stored = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    batch = spark.range(500).selectExpr("int(nullif(id, 0)) AS key")
+    for words in (1, 64):
+        assert maybe_sharing_keys(stored, batch, ["key"], words).where("key IS NULL OR key < 500").count() == 500
+
+
 def test_a_small_price_list_is_broadcast(spark, staging, awkward_snapshot, as_if_large, plan_of):
     plan = plan_of(prices.audit_payments(staging.read(), Snapshot(spark, awkward_snapshot).export(PRICES)))
     assert "BroadcastHashJoin" in plan
@@ -78,8 +93,9 @@ def test_a_small_price_list_is_broadcast(spark, staging, awkward_snapshot, as_if
     [
         lambda rows: with_group_totals(rows, ["key"], result=F.count("*")),
         lambda rows: with_preceding(rows, ["key"], ["id"], result=total(F.lit(1))),
+        lambda rows: salted_join(rows, rows.selectExpr("id AS key", "id AS result"), ["key"]),
     ],
-    ids=["group totals", "running totals"],
+    ids=["group totals", "running totals", "salted join"],
 )
 def test_a_dominant_key_is_spread_over_tasks(spark, operator):
     session = spark.newSession()

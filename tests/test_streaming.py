@@ -8,8 +8,12 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import events, lines, numbers, orders, write_text
 from tests.comparing import assert_matches_sql, assert_rows
 from tillhouse.catalog import defining_sql
+from tillhouse.schemas import ORDERS
+from tillhouse.sources.snapshot import Snapshot
+from tillhouse.staging.cleaning import clean
 from tillhouse.streaming import batches, landing, loading, queries, views
-from tillhouse.streaming.tables import KeyedTable
+from tillhouse.streaming.jobs import StreamJobs
+from tillhouse.streaming.tables import BatchLog, KeyedTable
 
 STREAMS = [
     queries.land_new_files,
@@ -32,7 +36,7 @@ def deliver(rows, inbox):
 
 @pytest.mark.parametrize("query", STREAMS, ids=lambda query: query.__name__)
 def test_a_batch_that_fails_after_its_writes_is_repeated_harmlessly(spark, awkward_snapshot, monkeypatch, query):
-    failed = []
+    failed, process_available = [], batches.process_available
 
     def process_with_one_failure(stream, checkpoint, handle):
         def handle_then_fail(rows, batch_id):
@@ -42,14 +46,14 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_harmlessly(spark, awkwa
                 raise InterruptedError
 
         try:
-            batches.process_available(stream, checkpoint, handle_then_fail)
+            process_available(stream, checkpoint, handle_then_fail)
         except StreamingQueryException:
-            batches.process_available(stream, checkpoint, handle)
+            process_available(stream, checkpoint, handle)
 
-    for module in (landing, loading, views):
+    for module in (batches, landing, loading, views):
         monkeypatch.setattr(module, "process_available", process_with_one_failure)
     assert_matches_sql(query(spark, awkward_snapshot, waves=3), defining_sql(query), awkward_snapshot)
-    assert failed == [1]
+    assert failed == [1] * (2 if query is queries.stream_item_retention else 1)
 
 
 def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
@@ -66,6 +70,49 @@ def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
     assert_rows(table.read(), [(1, 7), (2, None), (3, 3), (None, 6)])
 
 
+def test_merges_of_merges_keep_deletions_and_leave_few_folders_to_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), {"key": "bigint"}, {}, compact_every=2)
+    for batch_id in range(7):
+        table.upsert(numbers(spark, "key", [(batch_id,)]), batch_id, deleted=numbers(spark, "key", [(batch_id - 4,)]))
+    assert_rows(table.read(), zip([3, 4, 5, 6]))
+    folders = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert folders == {"compacted/batch_id=3", "compacted/batch_id=5", "changes/batch_id=6"}
+
+
+@pytest.mark.parametrize("name", ["item_retention", "sessions", "abandoned_carts"])
+def test_a_backlog_is_worked_off_in_several_batches_with_the_same_result(warehouse, awkward_snapshot, tmp_path, name):
+    for table in ("user_order_log", "user_activity_log"):
+        rows = Snapshot(warehouse.spark, awkward_snapshot).table(table)
+        for part in ("id < 700", "id BETWEEN 700 AND 1400", "id > 1400"):
+            rows.where(part).coalesce(1).write.mode("append").parquet(str(tmp_path / table))
+    jobs = StreamJobs(warehouse, str(tmp_path), str(tmp_path / "state"), batch_bytes=1)
+    assert_matches_sql(getattr(jobs, name)(), defining_sql(getattr(queries, f"stream_{name}")), awkward_snapshot)
+    assert len(list(tmp_path.glob("state/*/checkpoint/commits/[0-9]"))) == 3
+
+
+def test_a_batch_does_not_read_other_days_and_sessions_still_span_midnight(spark, tmp_path):
+    moments = [datetime(2024, 1, 3, 23, 50), datetime(2024, 1, 4, 0, 10)]
+    activity = events(spark, *({"date_time": moment} for moment in moments))
+    sessions = views.Sessions(spark, str(tmp_path / "view"))
+    sessions.catch_up(deliver(activity.where("id = 2"), tmp_path / "inbox"))
+    [stored] = tmp_path.glob("view/sessions/changes/*/day=2024-01-04/*.parquet")
+    content = stored.read_bytes()
+
+    stored.write_bytes(b"deliberately unreadable")
+    sessions.catch_up(deliver(activity, tmp_path / "inbox"))
+    stored.write_bytes(content)
+    assert_rows(sessions.read(), [(1, *moments, 2, 0)])
+
+
+def test_csv_streams_bind_by_name_and_respect_what_was_staged_before(spark, warehouse, tmp_path):
+    warehouse.table(ORDERS.staging).append(clean(ORDERS, orders(spark, {"uniq_id": "old", "status": "kept"})))
+    write_text(tmp_path / ORDERS.increment_name / "a.csv", "quantity,uniq_id,promo\n1,a,x\n2,a\n3,old\nNA,b\n")
+    write_text(tmp_path / ORDERS.increment_name / "b.csv", "id,uniq_id,status\n2,c,later\n1,c,\n")
+    staged = StreamJobs(warehouse, str(tmp_path), str(tmp_path / "state"), csv=True).stage_orders()
+    expected = [("old", 1, "kept"), ("a", 1, "shipped"), ("b", None, "shipped"), ("c", None, None)]
+    assert_rows(staged.select("uniq_id", "quantity", "status"), expected)
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     moments = [datetime(2024, 1, 3, 10), datetime(2024, 1, 3, 11), datetime(2024, 1, 3, 10, 30)]
     activity = events(spark, *({"date_time": moment} for moment in moments))
@@ -101,8 +148,8 @@ def test_a_file_split_over_batches_lands_whole(spark, tmp_path):
 
 
 def test_a_rewritten_csv_file_is_not_ingested_again(spark, tmp_path):
-    folders = [str(tmp_path / name) for name in ("inbox", "archive", "checkpoint")]
+    archive = BatchLog(spark, str(tmp_path / "archive"), {"value": "bigint"})
     for day, value in ((date(2024, 1, 1), 1), (date(2024, 1, 1), 2), (date(2024, 1, 2), 3)):
         write_text(tmp_path / "inbox" / f"{day}.csv", f"value\n{value}\n")
-        landing.ingest_new_files(spark, *folders, {"value": "bigint"})
-    assert_rows(spark.read.parquet(folders[1]), [(1,), (3,)])
+        landing.ingest_new_files(str(tmp_path / "inbox"), archive, str(tmp_path / "checkpoint"))
+    assert_rows(archive.read().drop("batch_id"), [(1,), (3,)])

@@ -57,6 +57,17 @@ def test_a_table_can_be_emptied_in_three_ways(spark, warehouse, spec):
         assert_rows(table.read(), [])
 
 
+@pytest.mark.parametrize("spec", [PLAIN, DAILY], ids=["plain", "partitioned"])
+def test_an_overwrite_that_dies_while_writing_leaves_the_old_rows(spark, warehouse, spec):
+    table = warehouse.table(spec)
+    table.append(numbers(spark, "key", zip([1, 2])))
+    with pytest.raises(Exception, match="killed"):
+        table.overwrite(spark.range(100).selectExpr("if(id < 99, id, raise_error('killed')) AS key"))
+    assert_rows(table.read("key"), zip([1, 2]))
+    assert table.overwrite(table.read().where("key = 2")) == 1
+    assert_rows(table.read("key"), [(2,)])
+
+
 def test_replacing_days_clears_those_without_rows(spark, daily):
     assert daily.replace_days(frame(spark, DAILY.columns, [(4, MONDAY)]), [MONDAY, None, FRIDAY]) == 1
     assert_rows(daily.read(), [(4, MONDAY), (2, TUESDAY)])
@@ -95,7 +106,7 @@ def test_amounts_are_rounded_to_their_type(spark, warehouse):
     ("spec", "column", "good", "bad", "complaint"),
     [
         (RETENTION, "customers_refunded", Decimal(10**12 - 1), Decimal(10**12), "does not fit"),
-        (RETENTION, "period_name", "ten chars!", "eleven char", "EXCEED_LIMIT_LENGTH"),
+        (RETENTION, "period_name", "ten chars!", "eleven char", "exceeds the length limit"),
         (AUDIT, "dq_check_result", Decimal("0.5"), Decimal("1.01"), "outside 0 to 1"),
     ],
 )
