@@ -1,7 +1,7 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * CAST(x AS DOUBLE))) AS fixed_point
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * CAST(x AS DOUBLE))) AS fixed_point
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, v.vec_id, CAST(list_dot_product(q.fixed_point, v.fixed_point) AS BIGINT) AS score
     FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id

@@ -3,8 +3,8 @@ WITH RECURSIVE worded AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id,
-           unnest(list_transform(range(greatest(len(words) - 3, 1)), i -> array_to_string(words[i + 1:i + 4], ' '))) AS s
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1:i + 4], ' '))) AS s
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(s) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
