@@ -27,7 +27,7 @@ from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.skew import with_shared_totals
 from tillhouse.scratch import materialize_as_table, materialize_measuring
 
-TILE_NODES = 512
+TILE_NODES = 128
 
 _NO_SIDE = -1
 
