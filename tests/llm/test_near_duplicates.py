@@ -74,12 +74,28 @@ def test_components_span_tasks_along_a_long_chain_and_around_a_hub(spark):
     assert_rows(connected_components(table, 2 * len(links), links_per_task=300), expected)
 
 
+def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    chance, tile_rows, remaining_tiles = random.Random(5), [], linking._remaining_tiles
+    passage = prose(chance, 70)
+    texts = [f"{passage} {prose(chance, 30)}" for _ in range(2000)]
+    texts += [edited(chance, text, 2) for text in texts[1000:1010]]
+
+    def counted_tiles(*arguments):
+        tile_rows.append(remaining_tiles(*arguments).count())
+        return remaining_tiles(*arguments)
+
+    monkeypatch.setattr(linking, "_remaining_tiles", counted_tiles)
+    copies = near_duplicate_groups(documents(spark, texts), tile_nodes=16).where("NOT kept")
+    assert_rows(copies.select("doc_id", "component_id"), [(2000 + number, 1000 + number) for number in range(10)])
+    # Only buckets too small to be a crowd are still compared, however many documents there are.
+    assert tile_rows[0] < MinHash().bands * linking.CROWD_SLICES**2 * 16
+
+
 def test_a_crowd_with_one_outsider_is_compared_in_small_tiles_and_linear_work(spark):
     size = 20_000
-    constants = {"bucket": 1, "band": 0, "size": size, "pivot": 0}
-    members = spark.range(size).toDF("node").withColumns({name: F.lit(value) for name, value in constants.items()})
-    groups = spark.range(1, size - 1).selectExpr("id AS node", "0L AS component")
-    tiles = linking._remaining_tiles(members, groups, 100).groupBy("tile").count()
+    members = spark.range(size).selectExpr("id AS node", "1 AS bucket", "0 AS band", "least(id, 1) AS component")
+    members = members.withColumn("size", F.lit(size))
+    tiles = linking._remaining_tiles(members, linking._unsettled_buckets(members, 100)[0], 100).groupBy("tile").count()
     rows, largest = tiles.agg(F.sum("count"), F.max("count")).first()
     assert rows < 1.1 * size
     assert largest < 200

@@ -5,6 +5,7 @@ Links inside a group change nothing, which keeps large groups of near copies che
 
 1. Every bucket's members are compared with its lowest node only. That is linear, and connects most near copies.
 2. In buckets that still hold several groups, members of different groups are compared, so that no link is lost.
+   Where those are very many, the nodes that provably resemble none of the others can be taken out first.
 
 Both passes work in tiles of about ``2 * tile_nodes`` nodes, so a hot bucket spreads over many tasks. A text is sent
 once to each tile in which its sketch has a plausible partner, not once per pair.
@@ -22,12 +23,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, binary_as_rows, group_offsets, offsets_of, text_slices, whole_groups
 from tillhouse.llm.components import connected_components
-from tillhouse.operators.joins import maybe_sharing_keys
+from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys
 from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.skew import with_shared_totals
 from tillhouse.scratch import materialize_as_table, materialize_measuring
 
 TILE_NODES = 128
+CROWD_SLICES = 4
 
 _NO_SIDE = -1
 
@@ -50,17 +52,34 @@ class Likeness(Protocol):
         """Whether two prepared texts are alike."""
 
 
-def linked_groups(nodes: DataFrame, texts: Texts, likeness: Likeness, tile_nodes: int = TILE_NODES) -> DataFrame:
+def linked_groups(
+    nodes: DataFrame,
+    texts: Texts,
+    likeness: Likeness,
+    tile_nodes: int = TILE_NODES,
+    loners: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Map each ``node`` to the lowest node connected to it, its ``component``; lowest nodes get no row.
 
     ``nodes`` holds a unique long ``node``, its binary ``sketch`` and its ``origin``, and should be materialized.
-    ``texts`` is asked at most twice for the ``origin`` and ``text`` of some origins, and may give a few more.
+    ``texts`` is asked a few times for the ``origin`` and ``text`` of some origins, and may give a few more.
+    ``loners`` takes rows of ``node`` and ``text``, and names nodes that are alike to none of them.
     """
     members = _crowded_buckets(nodes, likeness)
     nodes = materialize_as_table(maybe_sharing_keys(nodes, members, ["node"]).select("node", "sketch", "origin"))
     stars, star_count = _confirmed_links(_star_tiles(members, tile_nodes), nodes, texts, likeness)
     groups = connected_components(stars, star_count)
-    bridges, bridge_count = _confirmed_links(_remaining_tiles(members, groups, tile_nodes), nodes, texts, likeness)
+
+    members = members.where("node != pivot AND size > 2").join(groups, "node", "left")
+    members = materialize_as_table(members.withColumn("component", F.coalesce("component", "node")))
+    unsettled, most_slices = _unsettled_buckets(members, tile_nodes)
+    if loners and most_slices > CROWD_SLICES:
+        members = flag_shared_keys(members, unsettled.where(F.col("outside") > CROWD_SLICES), ["bucket"], "in_crowd")
+        crowd = nodes.join(members.where("in_crowd"), "node", "left_semi").select("node", "origin")
+        alone = loners(_with_text(crowd, texts)).withColumn("in_crowd", F.lit(True))
+        members = materialize_as_table(members.join(alone, ["node", "in_crowd"], "left_anti"))
+        unsettled, _ = _unsettled_buckets(members, tile_nodes)
+    bridges, bridge_count = _confirmed_links(_remaining_tiles(members, unsettled, tile_nodes), nodes, texts, likeness)
     return connected_components(groups.union(bridges), star_count + bridge_count) if bridge_count else groups
 
 
@@ -81,18 +100,21 @@ def _star_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
     return ends.withColumns({"component": F.col("node"), "band": F.lit(0)})
 
 
-def _remaining_tiles(members: DataFrame, groups: DataFrame, tile_nodes: int) -> DataFrame:
-    """Tiles in which every slice of a bucket meets every slice that lies outside the bucket's largest group."""
-    members = members.where("node != pivot AND size > 2").join(groups, "node", "left")
-    members = materialize_as_table(members.withColumn("component", F.coalesce("component", "node")))
+def _unsettled_buckets(members: DataFrame, tile_nodes: int) -> tuple[DataFrame, int]:
+    """The buckets of several groups, with their slices inside and outside the ``largest``; and the most outside."""
     shares = members.groupBy("bucket", "size", "component").count()
-    unsettled = shares.groupBy("bucket", "size").agg(
+    buckets = shares.groupBy("bucket", "size").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         _slices(F.sum("count") - F.max("count"), tile_nodes).alias("outside"),
         _slices(F.max("count"), tile_nodes).alias("inside"),
     )
+    return materialize_measuring(buckets.where("outside > 0"), F.zeroifnull(F.max("outside")))
+
+
+def _remaining_tiles(members: DataFrame, unsettled: DataFrame, tile_nodes: int) -> DataFrame:
+    """Tiles in which every slice of a bucket meets every slice that lies outside the bucket's largest group."""
     salts = _slices(F.col("size"), tile_nodes)
-    unsettled = unsettled.where("outside > 0").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    unsettled = unsettled.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     members = members.withColumn("salt", _slice(salts)).join(unsettled, ["bucket", "salt"])
 
     outside, inside, in_largest = F.col("outside"), F.col("inside"), F.col("component") == F.col("largest")
@@ -123,12 +145,15 @@ def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: Texts, likeness:
     candidates, count = materialize_measuring(candidates, F.count("*"))
     if not count:
         return candidates.select("node", "component"), 0
-    wanted = keep_first(texts(candidates.select("origin")), ["origin"], ["origin"])
-    spelled = _by_tile(candidates.join(wanted, "origin").drop("origin"))
+    spelled = _by_tile(_with_text(candidates, texts))
     links = spelled.mapInArrow(partial(_confirm_partners, likeness), "node long, component long")
     return materialize_measuring(links, F.count("*"))
 
 
+def _with_text(rows: DataFrame, texts: Texts) -> DataFrame:
+    return rows.join(keep_first(texts(rows.select("origin")), ["origin"], ["origin"]), "origin").drop("origin")
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition("tile").sortWithinPartitions("tile", "node")
 

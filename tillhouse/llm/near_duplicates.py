@@ -42,7 +42,7 @@ class MinHash:
         if min(shingle_words, bands, rows) < 1 or not 0 < threshold <= 1:
             raise ValueError("Sizes must be positive, and the threshold above 0 and at most 1")
         self.shingle_words, self.bands, self.band_bytes = shingle_words, bands, rows
-        self._threshold = Fraction(str(threshold)).as_integer_ratio()
+        self.threshold = Fraction(str(threshold)).as_integer_ratio()
         minima = bands * rows
         self._multipliers = mixed(np.arange(1, minima + 1, dtype=np.uint64)) | np.uint64(1)
         self._least_agreeing = minima * threshold - SIGNATURE_SLACK * math.sqrt(minima * threshold * (1 - threshold))
@@ -80,7 +80,7 @@ class MinHash:
         both = np.concatenate((left, right))
         both.sort(kind="stable")
         shared = int(np.count_nonzero(both[1:] == both[:-1]))
-        numerator, denominator = self._threshold
+        numerator, denominator = self.threshold
         return shared * denominator >= (len(both) - shared) * numerator
 
 
@@ -126,13 +126,35 @@ def _groups(documents: DataFrame, minhash: MinHash, id_column: str, text_column:
     signed = materialize_as_table(keep_first(signed, ["node"], ["origin.text_hash"]))
     distinct = materialize_as_table(keep_first(signed.where("n_shingles > 0"), ["set_hash"], ["node"]))
 
-    groups = linked_groups(distinct, lambda wanted: maybe_sharing_keys(texts, wanted, ["origin"]), minhash, tile_nodes)
+    texts_at = partial(maybe_sharing_keys, texts, keys=["origin"])
+    groups = linked_groups(distinct, texts_at, minhash, tile_nodes, partial(_loners, minhash))
     linked = signed.drop("sketch").join(groups, "node", "left")
     copies = with_group_totals(linked, ["set_hash"], lowest=F.min(F.coalesce("component", "node")))
     component = F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("node"))
     return copies.withColumns({"component_id": component, "kept": component == F.col("node")})
 
 
+def _loners(minhash: MinHash, crowd: DataFrame) -> DataFrame:
+    """The nodes with so many shingles of their own that no other text of the crowd can reach the threshold.
+
+    Documents that merely share a long passage fill the same buckets, and this removes them in linear work.
+    """
+    shingles = crowd.mapInArrow(partial(_list_shingles, minhash), "node long, size long, shingle long")
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(x).alias(x) for x in ("node", "size")))
+    private = holders.where("n = 1").groupBy("node", "size").count()
+    numerator, denominator = minhash.threshold
+    return private.where((F.col("size") - F.col("count")) * denominator < F.col("size") * numerator).select("node")
+
+
+def _list_shingles(minhash: MinHash, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            sets = minhash.prepare(texts)
+            sizes = [len(one) for one in sets]
+            repeated = (np.repeat(column, sizes) for column in (batch["node"][rows].to_numpy(), sizes))
+            yield pa.record_batch([*repeated, np.concatenate(sets).view(np.int64)], ["node", "size", "shingle"])
+
+
 def _origin(id_column: str, text_column: str) -> Column:
     text_hash = F.xxhash64(F.col(text_column).cast("string"))
     return F.struct(F.col(id_column).cast("long").alias("id"), text_hash.alias("text_hash")).alias("origin")
