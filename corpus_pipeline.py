@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 before it kept. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillhouse.llm.packing import pack_documents
 from tillhouse.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, TOXIC_FROM
 from tillhouse.llm.toxicity import fit_toxicity_model, toxicity_score
 from tillhouse.scratch import materialize_as_table
+from tillhouse.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -78,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_as_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
