@@ -33,6 +33,13 @@ def test_edit_distance_equals_the_full_table(left, right, limit):
     assert within_edits(left, right, limit) == (table_distance(left, right) <= limit)
 
 
+def test_very_long_lines_with_scattered_edits_need_no_table(monkeypatch):
+    chance = random.Random(3)
+    line = prose(chance, 200_000)
+    monkeypatch.delattr("tillhouse.llm.edit_distance.levenshtein")
+    assert within_edits(line, f"start {edited(chance, line, 500)} end", len(line) // 100)
+
+
 def test_a_changed_word_rarely_hides_a_line_and_unrelated_lines_share_no_block():
     chance = random.Random(1)
     lines = [prose(chance, chance.choice([10, 20, 60, 400])) for _ in range(400)]

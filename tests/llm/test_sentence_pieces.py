@@ -54,6 +54,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(kind, unigram_file):
 def test_columns_round_trip_with_odd_and_very_long_texts(spark):
     chance, path = random.Random(2), tokenizer_file(PIECE_BPE)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(chance, 30_000, language) for language in SYLLABLES), "a▁b ▁"]
+    texts.append("x" * 200_001)
     library, pieces = SentencePieceProcessor(model_file=path), SentencePieces(spark, path)
     encoded = documents(spark, texts, ids_too=texts).select("doc_id", pieces.encode(F.col("text")).alias("ids"))
     expected = [

@@ -32,8 +32,27 @@ def levenshtein(left: str, right: str) -> int:
 
 
 def _rewriting_cost(left: str, right: str) -> int:
-    """An upper bound: with equally many words, retype each word that differs; otherwise everything."""
-    left_words, right_words = left.split(" "), right.split(" ")
-    if len(left_words) != len(right_words):
-        return max(len(left), len(right))
-    return sum(max(len(one), len(other)) for one, other in zip(left_words, right_words) if one != other)
+    """An upper bound in linear time: where the words differ, retype them until two in a row agree again."""
+    ours, theirs = left.split(" "), right.split(" ")
+    cost = one = other = 0
+    while one < len(ours) or other < len(theirs):
+        if ours[one : one + 1] == theirs[other : other + 1]:
+            one, other = one + 1, other + 1
+            continue
+        next_one, next_other = _next_agreement(ours, theirs, one, other)
+        cost += max(sum(map(len, gap)) + len(gap) for gap in (ours[one:next_one], theirs[other:next_other]))
+        one, other = next_one, next_other
+    return cost
+
+
+def _next_agreement(ours: list[str], theirs: list[str], one: int, other: int) -> tuple[int, int]:
+    """The nearest places at which both go on with the same two words, or have both ended."""
+    in_ours, in_theirs = {}, {}
+    while True:
+        our_pair, their_pair = tuple(ours[one : one + 2]), tuple(theirs[other : other + 2])
+        in_ours.setdefault(our_pair, one)
+        in_theirs.setdefault(their_pair, other)
+        for pair in (our_pair, their_pair):
+            if pair in in_ours and pair in in_theirs:
+                return in_ours[pair], in_theirs[pair]
+        one, other = one + 1, other + 1

@@ -11,6 +11,7 @@ there the state holds the last piece, and an arc costs infinity after a piece th
 """
 
 from collections.abc import Mapping
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ from tillhouse.llm.piece_model import WORD_MARK, PieceModel
 _NEVER = np.iinfo(np.int32).max
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _REMEMBERED_PAIR_BITS = 20
+_FEW_ARCS = 64
 
 
 class Transducer:
@@ -66,18 +68,14 @@ class Transducer:
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         starts, ends, pieces = starts[order], ends[order], pieces[order]
 
-        distance = np.full(len(data) + 1, np.inf)
-        last_piece, came_from = np.zeros(len(data) + 1, np.int32), np.zeros(len(data) + 1, np.intp)
-        for first, last in pairwise(offsets_of(np.bincount(depths)[1:]).tolist()):
-            start, end, piece = starts[first:last], ends[first:last], pieces[first:last]
-            cost, inner = self._costs[piece], np.flatnonzero(~is_cut[start])
-            cost[inner] += distance[start[inner]]
-            if self._merges:
-                cost[inner[self._merges.would_join(last_piece[start[inner]], piece[inner])]] = np.inf
-            np.minimum.at(distance, end, cost)
-            best = np.flatnonzero(cost == distance[end])
-            last_piece[end[best]], came_from[end[best]] = piece[best], start[best]
+        search = _Search(self._costs, self._merges, is_cut)
+        sizes = np.bincount(depths)[1:]
+        levels = offsets_of(sizes[: np.flatnonzero(sizes >= _FEW_ARCS).max(initial=-1) + 1]).tolist()
+        for first, last in pairwise(levels):
+            search.relax_together(starts[first:last], ends[first:last], pieces[first:last])
+        search.relax_in_turn(starts[levels[-1] :], ends[levels[-1] :], pieces[levels[-1] :])
 
+        came_from, last_piece = search.came_from, search.last_piece
         on_path, states = np.zeros(len(data) + 1, bool), cuts[1:]
         while len(states):
             on_path[states] = True
@@ -104,6 +102,36 @@ class Transducer:
         return tuple(np.concatenate(column) for column in zip(*arcs))
 
 
+class _Search:
+    """For each state of a lattice, the best path known from the last cut: its distance, last piece and last state."""
+
+    def __init__(self, costs: np.ndarray, merges: "_Merges | None", is_cut: np.ndarray):
+        self._costs, self._merges, self._is_cut = costs, merges, is_cut
+        self._distance = np.full(len(is_cut), np.inf)
+        self.last_piece, self.came_from = np.zeros(len(is_cut), np.int32), np.zeros(len(is_cut), np.intp)
+
+    def relax_together(self, start: np.ndarray, end: np.ndarray, piece: np.ndarray) -> None:
+        """Extend the best paths by arcs whose start states are all settled."""
+        cost, inner = self._costs[piece], np.flatnonzero(~self._is_cut[start])
+        cost[inner] += self._distance[start[inner]]
+        if self._merges:
+            cost[inner[self._merges.would_join(self.last_piece[start[inner]], piece[inner])]] = np.inf
+        np.minimum.at(self._distance, end, cost)
+        best = np.flatnonzero(cost == self._distance[end])
+        self.last_piece[end[best]], self.came_from[end[best]] = piece[best], start[best]
+
+    def relax_in_turn(self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray) -> None:
+        """The same for one arc after the other, which is faster deep inside a very long word."""
+        would_join = cache(lambda left, right: self._merges.would_join(np.array([left]), np.array([right]))[0])
+        tables = self._costs, self._is_cut, self._distance, self.last_piece, self.came_from
+        costs, is_cut, distance, last_piece, came_from = map(memoryview, tables)
+        for start, end, piece in zip(*map(memoryview, (starts, ends, pieces))):
+            if is_cut[start] or not (self._merges and would_join(last_piece[start], piece)):
+                cost = costs[piece] + (0 if is_cut[start] else distance[start])
+                if cost <= distance[end]:
+                    distance[end], last_piece[end], came_from[end] = cost, piece, start
+
+
 class _Merges:
     """Tells whether BPE would join the end of one piece to the start of the next, from how it builds each alone."""
 
