@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import lines, write_text
 from tests.comparing import assert_rows, rows_of
@@ -149,6 +150,25 @@ def test_a_bad_increment_stops_the_day_before_any_write(warehouse, landing, rese
     assert not any(contents(warehouse).values())
 
 
+def test_a_full_feed_is_parsed_once_and_a_daily_run_scans_history_three_times(spark, warehouse, delivered, monkeypatch):
+    sightings = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(key):
+        sightings.add(key == "old")
+        return True
+
+    def watched(read):
+        return lambda *given: rows.where(seen("uniq_id")) if "uniq_id" in (rows := read(*given)).columns else rows
+
+    monkeypatch.setattr(Landing, "read_export", watched(Landing.read_export))
+    run_initial_load(warehouse, delivered, [ORDERS])
+    assert sightings.value == 1
+    monkeypatch.setattr(Table, "read", watched(Table.read))
+    run_daily(warehouse, delivered, FIRST)
+    assert sightings.value == 1 + 3
+
+
 def test_a_missing_export_stops_the_initial_load_before_any_write(warehouse, delivered):
     with pytest.raises(MissingFeed):
         run_initial_load(warehouse, delivered)

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.builders import events, lines, numbers, orders
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, connect, rows_of
 from tillhouse.operators.constraints import ConstraintViolation
 from tillhouse.plans.erasure import RULES, erase_inactive
 from tillhouse.plans.publishing import publish
@@ -17,7 +17,7 @@ from tillhouse.sources.queries import infer_feed_types
 from tillhouse.staging.cleaning import clean
 from tillhouse.staging.compaction import compact, day_files
 from tillhouse.staging.inferred import stage_inferred
-from tillhouse.staging.queries import stage_inferred_feeds
+from tillhouse.staging.queries import compact_staged_logs, stage_inferred_feeds
 
 
 def stop_at_second_switch(patch):
@@ -54,6 +54,19 @@ def test_compaction_survives_a_stop_and_leaves_compact_days_alone(spark, warehou
     assert_rows(table.read("quantity"), zip([1, 1, 1, 1, 1, 5]))
 
 
+def test_compacted_logs_hold_every_delivery_in_one_file_a_day(spark, awkward_snapshot):
+    days = compact_staged_logs(spark, awkward_snapshot).where(F.col("table_name") == ORDERS.name)
+    with connect(awkward_snapshot) as connection:
+        expected = connection.execute(
+            """SELECT date_time::DATE, count(*), count(DISTINCT uniq_id), sum(payment_amount), 1 FROM (
+                FROM (FROM user_order_log UNION ALL BY NAME FROM user_order_log_inc)
+                QUALIFY row_number() OVER (PARTITION BY business_date, uniq_id ORDER BY id) = 1
+            ) GROUP BY 1"""
+        ).fetchall()
+    assert_rows(days.drop("table_name", "files_before"), expected)
+    assert days.agg(F.max("files_before")).first()[0] > 1
+
+
 def test_erasure_survives_a_stop_and_changes_nothing_else(spark, warehouse, monkeypatch):
     cutoff, just_before = datetime(2024, 2, 1), "2024-01-31 23:59:59.999999"
     bought = orders(spark, {}, {"customer_id": 2, "date_time": just_before}, {"customer_id": 2, "date_time": None})

@@ -2,7 +2,8 @@
 
 import inspect
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,5 +25,5 @@ def all_queries() -> dict[str, Query]:
 
 def defining_sql(query: Query) -> str | None:
     """The DuckDB statement in ``sql/`` beside the query that states its result, if SQL can."""
-    path = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

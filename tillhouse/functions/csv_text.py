@@ -75,9 +75,10 @@ def header_names(line: Column) -> Column:
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
-def cell_text(field: Column) -> Column:
-    """A field's text, or null if it is absent or holds a null token, quoted or not."""
-    return F.when(~field.isin(*NULL_TOKENS, *(f'"{token}"' for token in NULL_TOKENS)), unquote(field))
+def cell_texts(fields: Column, null_tokens: Sequence[str] = NULL_TOKENS) -> Column:
+    """Each field's text, or null if it is empty without quotes or holds a null token, quoted or not."""
+    nulls = ["", *null_tokens, *(f'"{token}"' for token in null_tokens)]
+    return F.transform(fields, lambda field: F.when(~field.isin(nulls), unquote(field)))
 
 
 def parse_cell(text: Column, kind: str) -> Column:

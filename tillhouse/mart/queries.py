@@ -128,7 +128,7 @@ def cascade_item_delete(spark: SparkSession, folder: str, day: date = LAST_FULL_
     snapshot = Snapshot(spark, folder)
     warehouse = snapshot.restore(tables=[ITEMS])
     extend_dimension(warehouse, ITEM, snapshot.orders().dropna(subset=["item_id"]), day)
-    retention.store_retention(warehouse, retention.customer_retention(snapshot.orders_of_pairs(day), day))
+    retention.store_retention(warehouse, materialize(retention.customer_retention(snapshot.orders_of_pairs(day), day)))
 
     retention.delete_items(warehouse, orphan_rows(warehouse.table(ITEMS).read(), snapshot.export(PRICES), "item_id"))
     return stack(

@@ -114,8 +114,7 @@ def weekly_retention(orders: DataFrame) -> DataFrame:
 
 
 def store_retention(warehouse: Warehouse, rows: DataFrame) -> int:
-    """Replace the stored fact, provided that the item dimension knows every item; returns the rows written."""
-    rows = materialize(rows)
+    """Replace the stored fact by materialized rows, if the item dimension knows all items; returns their number."""
     require_known_items(warehouse, rows)
     return warehouse.table(RETENTION).overwrite(rows)
 

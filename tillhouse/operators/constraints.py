@@ -34,9 +34,11 @@ def conform(rows: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> Data
     if undeclared := [name for name in given if name not in (*spec.columns, *carry)]:
         raise ConstraintViolation(f"{spec.name} has no column {', '.join(undeclared)}")
 
-    def conformed(name: str, kind: str) -> Column:
+    def conformed(name: str, kind: str) -> Column | str:
         if name not in given:
-            return F.lit(None).cast(kind)
+            return F.expr(f"CAST(NULL AS {kind}) AS `{name}`")
+        if given[name] == spec.columns[name] and name not in spec.ranges:
+            return name
         value = F.col(name)
         if given[name] != kind:
             cast = value.try_cast(kind)
@@ -48,9 +50,9 @@ def conform(rows: DataFrame, spec: TableSpec, carry: Sequence[str] = ()) -> Data
             low, high = spec.ranges[name]
             complaint = f"{spec.name}.{name} is outside {low} to {high}"
             value = refuse_unless(value.between(low, high), value, value, complaint)
-        return value
+        return value.alias(name)
 
-    return rows.select(*(conformed(name, frame_type(kind)).alias(name) for name, kind in spec.columns.items()), *carry)
+    return rows.select(*(conformed(name, frame_type(kind)) for name, kind in spec.columns.items()), *carry)
 
 
 def breaks_range(spec: TableSpec) -> Column:

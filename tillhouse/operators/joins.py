@@ -57,7 +57,7 @@ def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 def missing_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a batch whose keys a large table lacks. A bare anti join would shuffle all stored keys."""
-    return null_safe_join(batch, sharing_keys(stored.select(*keys), batch, keys).distinct(), keys, "left_anti")
+    return null_safe_join(batch, maybe_sharing_keys(stored.select(*keys), batch, keys).distinct(), keys, "left_anti")
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

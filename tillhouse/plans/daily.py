@@ -56,19 +56,31 @@ def read_batches(landing: Landing, feed: Feed, days: Sequence[date]) -> DataFram
 
 def refresh_mart(warehouse: Warehouse, day: date) -> dict[str, int]:
     """Extend the dimensions from all staged orders, then rebuild the facts; returns the rows written per table."""
-    shrunk = shrink_orders(warehouse.table(ORDERS.staging).read().withColumn("added_on", F.lit(day)))
-    extensions = {each.spec.name: partial(extend_dimension, warehouse, each, shrunk[each], day) for each in shrunk}
-    return concurrently_by_name(warehouse.spark, extensions) | rebuild_facts(warehouse, day)
+    steps = [partial(_extend_dimensions, warehouse, day), partial(_staged_retention, warehouse, day)]
+    added, retention = concurrently(warehouse.spark, steps)
+    return added | _store_facts(warehouse, day, retention)
 
 
 def rebuild_facts(warehouse: Warehouse, day: date) -> dict[str, int]:
     """Replace the sales and retention facts by those of the day; returns the rows written per table."""
+    return _store_facts(warehouse, day, _staged_retention(warehouse, day))
+
+
+def _extend_dimensions(warehouse: Warehouse, day: date) -> dict[str, int]:
+    shrunk = shrink_orders(warehouse.table(ORDERS.staging).read().withColumn("added_on", F.lit(day)))
+    extensions = {each.spec.name: partial(extend_dimension, warehouse, each, shrunk[each], day) for each in shrunk}
+    return concurrently_by_name(warehouse.spark, extensions)
+
+
+def _staged_retention(warehouse: Warehouse, day: date) -> DataFrame:
     staging = warehouse.table(ORDERS.staging)
-    sold = staging.read_days([day])
-    sales = sales_of_day(sold, warehouse.table(CALENDAR).read(), day)
-    retention = customer_retention(history_of_pairs(staging.read(), sold), day)
-    rebuilds = {
+    return materialize(customer_retention(history_of_pairs(staging.read(), staging.read_days([day])), day))
+
+
+def _store_facts(warehouse: Warehouse, day: date, retention: DataFrame) -> dict[str, int]:
+    sales = sales_of_day(warehouse.table(ORDERS.staging).read_days([day]), warehouse.table(CALENDAR).read(), day)
+    stores = {
         SALES.name: partial(warehouse.table(SALES).overwrite, sales),
         RETENTION.name: partial(store_retention, warehouse, retention),
     }
-    return concurrently_by_name(warehouse.spark, rebuilds)
+    return concurrently_by_name(warehouse.spark, stores)

@@ -23,7 +23,8 @@ POSITION = (*LINE_POSITION, "_record")
 CHUNK_BYTES = 32 << 20
 
 _BLOCK_BITS = 6
-_HEAD_BYTES = 1 << 16
+_HEAD_BYTES = 1 << 13
+_SPREAD_BYTES = 4 << 20
 
 
 def position() -> list[Column]:
@@ -39,6 +40,10 @@ def read_records(spark: SparkSession, paths: list[str], whole_file_bytes: int =
     unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     whole = spark.read.text(paths, wholetext=True).where(is_small)
     records = _records_in(whole.select(unmarked.alias("value"), *position(), F.lit(True).alias("is_header")))
+    cores = spark.sparkContext.defaultParallelism
+    if len(whole.inputFiles()) < cores and sum(storage.total_bytes(spark, path) for path in paths) > _SPREAD_BYTES:
+        # Finding records is cheap and parsing them is not, so a few files should not keep the other cores idle.
+        records = records.repartition(cores, *POSITION)
     if large := storage.file_above(spark, paths, whole_file_bytes):
         # Either line end gives the same records. The one that the file uses gives short lines.
         ending = "\r" if re.match(rf"[\r\n]*+{RECORD}\r[^\n]", storage.head(spark, large, _HEAD_BYTES)) else "\n"

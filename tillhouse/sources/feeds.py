@@ -68,16 +68,14 @@ def read_feed(
     records = records.where(F.when(F.col("is_header"), checked_header).otherwise(True))
     fits = F.coalesce(F.array_size(fields) <= len(header), F.lit(False))
     checked = refuse_unless(fits, F.left("value", F.lit(200)), fields, "Malformed CSV record")
-    records = records.withColumn("_fields", checked)
+    records = records.withColumn("_cells", csv_text.cell_texts(checked, null_tokens))
 
     names = csv_text.distinct_names([*POSITION, *header], columns or ())[len(POSITION) :]
-    cells = (F.get(fields, place) for place in range(len(header)))
-    raw = records.select(*(F.when(cell != "", csv_text.unquote(cell)) for cell in cells), *POSITION)
+    raw = records.selectExpr(*(f"get(_cells, {place})" for place in range(len(names))), *POSITION)
     raw = raw.toDF(*names, *POSITION)
-    texts = {name: F.when(~_named(name).isin(*null_tokens), _named(name)) for name in names}
     if columns is None:
-        columns = dict(zip(names, raw.agg(*map(narrowest_type, texts.values())).first()))
-    typed = [_typed(name, text, columns.get(name, "string")).alias(name) for name, text in texts.items()]
+        columns = dict(zip(names, raw.agg(*(narrowest_type(_named(name)) for name in names)).first()))
+    typed = [_typed(name, columns.get(name, "string")) for name in names]
     return raw.select(*typed, *(POSITION if with_position else ()))
 
 
@@ -160,11 +158,13 @@ def _as_delivery(feed: Feed, rows: DataFrame, *more: Column) -> DataFrame:
     return rows.select(*selected)
 
 
-def _typed(name: str, text: Column, kind: str) -> Column:
+def _typed(name: str, kind: str) -> Column:
+    text = _named(name)
     if kind == "string":
         return text
     readings = [text.try_cast(kind), *([parse_cell(text, kind)] if kind == "bigint" else [])]
-    return F.coalesce(*readings, refuse_unless(text == "", text, F.lit(None), f"{name} does not fit {kind}"))
+    unfit = F.when(text != "", F.raise_error(F.concat(F.lit(f"{name} does not fit {kind}: "), text)))
+    return F.coalesce(*readings, unfit).alias(name)
 
 
 def _named(name: str) -> Column:

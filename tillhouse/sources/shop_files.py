@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import cell_text, header_names, narrowest_type, parse_cell, split_fields
+from tillhouse.functions.csv_text import cell_texts, header_names, narrowest_type, parse_cell, split_fields
 from tillhouse.operators.ranking import keep_first
 from tillhouse.operators.skew import total, with_group_totals, with_preceding
 from tillhouse.schemas import LINE_COLUMNS, STAGING, Feed, TableSpec
@@ -185,7 +185,7 @@ def with_header(lines: DataFrame, **layout: Callable[[Column], Column]) -> DataF
     return headed.where(F.col("delivery_id") == F.col("first_delivery")).withColumns(
         {
             "is_record": (F.col("line_no") > F.col("header_no")) & (F.col("line_text") != ""),
-            "cells": F.transform(split_fields(F.col("line_text")), cell_text),
+            "cells": cell_texts(split_fields(F.col("line_text"))),
         }
     )
 

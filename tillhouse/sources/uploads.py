@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import LOOSE_FIELD, cell_text, split_fields, unquote
+from tillhouse.functions.csv_text import LOOSE_FIELD, cell_texts, split_fields, unquote
 from tillhouse.functions.dates import as_date
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import keep_first
@@ -59,7 +59,7 @@ def judge_uploads(records: DataFrame, files: DataFrame) -> Uploads:
     records = materialize_as_table(records.drop("value"))
     names = F.coalesce(F.transform(F.max(F.when(F.col("is_header"), fields)), unquote), F.array(F.lit("")))
     headed = with_group_totals(records, ["_part"], names=names, places=places_of(F.lit(list(ORDERS.columns)), names))
-    cells = F.transform(F.when(F.col("is_header"), F.slice(fields, 1, 0)).otherwise(fields), cell_text)
+    cells = cell_texts(F.when(F.col("is_header"), F.slice(fields, 1, 0)).otherwise(fields))
     typed = with_typed_cells(headed.withColumn("cells", cells), ORDERS)
     keyed = F.array_contains("names", "uniq_id").alias("keyed")
     typed = materialize_as_table(typed.select(*POSITION, *ORDERS.columns, "reason", "is_header", keyed))

@@ -69,20 +69,21 @@ def ingest_new_files(
     """Append the CSV files of a folder that no earlier call has read to an archive, as ``read_feed`` reads them.
 
     Each file's own header binds it to the archive's columns. One that it lacks gets its default, or null, and others
-    are left out. A missing ``id`` is counted in file order. A file is known by its name, so rewriting one changes
-    nothing.
+    are left out. A missing ``id`` rises with arrival and file order. A file is known by its name, so rewriting one
+    changes nothing.
     """
     spark, columns = archive.spark, archive.spec.columns
     absent = {name: F.lit((defaults or {}).get(name)).cast(kind).alias(name) for name, kind in columns.items()}
 
-    def parsed(paths: list[str]) -> DataFrame:
+    def parsed(paths: list[str], batch_id: int) -> DataFrame:
         rows = read_feed(spark, paths, columns, null_tokens=null_tokens, with_position=True)
         if "id" in columns and "id" not in rows.columns:
             rows = with_preceding(materialize_as_table(rows), [], POSITION, id=total(F.lit(1)))
+            rows = rows.withColumn("id", F.col("id") + (batch_id << 40))
         return rows.select(*(name if name in rows.columns else absent[name] for name in columns))
 
     def append(_: DataFrame, paths: list[str], batch_id: int) -> None:
         if groups := [alike for header, alike in by_header(spark, paths).items() if header]:
-            archive.write(stack(map(parsed, groups)), batch_id)
+            archive.write(stack(parsed(alike, batch_id) for alike in groups), batch_id)
 
     process_files(spark, inbox, checkpoint, append)
