@@ -24,7 +24,15 @@ MIN_CUE_EVIDENCE = 10
 MIN_CUE_PRECISION = 0.6
 MAX_CANDIDATE_CUES = 50_000
 CUES_PER_DOCUMENT = 2
-INDUCED_LEXICONS = 4
+# How many cues, and what share of its words, a text needs for each of the induced voters to fire.
+CUE_AMOUNTS = {
+    "any_cue": (1, 0.0),
+    "two_cues": (2, 0.0),
+    "frequent_cue": (1, 0.004),
+    "many_cues": (3, 0.004),
+    "dense_cues": (2, 0.008),
+    "very_dense_cues": (2, 0.016),
+}
 
 
 class Lexicon(NamedTuple):
@@ -139,9 +147,8 @@ def induce_lexicons(examples: DataFrame, max_cues: int) -> list[Lexicon]:
     named = top_per_group(per_word, ["document"], best_first, CUES_PER_DOCUMENT)
     backed = named.groupBy("cue", "evidence").agg(F.count("*").alias("backers")).where("backers > 1")
     chosen = [row.cue for row in backed.orderBy(*best_first).limit(max_cues).collect()]
-    shares = [Lexicon(f"cues_{place}", chosen[place::INDUCED_LEXICONS]) for place in range(INDUCED_LEXICONS)]
-    amounts = {"any_cue": (1, 0.0), "frequent_cues": (1, 0.004), "dense_cues": (2, 0.008)}
-    return [*shares, *(Lexicon(name, chosen, *amount) for name, amount in amounts.items())]
+    by_amount = (Lexicon(name, chosen, *amount) for name, amount in CUE_AMOUNTS.items())
+    return [*by_amount, Lexicon("strong_cue", chosen[: len(chosen) // 2 + 1])]
 
 
 def _forms(word: Column) -> Column:
