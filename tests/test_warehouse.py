@@ -68,6 +68,13 @@ def test_an_overwrite_that_dies_while_writing_leaves_the_old_rows(spark, warehou
     assert_rows(table.read("key"), [(2,)])
 
 
+def test_new_versions_stay_inside_a_warehouse_whose_path_needs_escaping(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path / "our tables"), "escaped_").table(PLAIN)
+    table.overwrite(numbers(spark, "key", [(1,)]))
+    assert_rows(table.read("key"), [(1,)])
+    assert [path.name for path in tmp_path.iterdir()] == ["our tables"]
+
+
 def test_replacing_days_clears_those_without_rows(spark, daily):
     assert daily.replace_days(frame(spark, DAILY.columns, [(4, MONDAY)]), [MONDAY, None, FRIDAY]) == 1
     assert_rows(daily.read(), [(4, MONDAY), (2, TUESDAY)])

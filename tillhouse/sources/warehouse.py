@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -185,7 +186,8 @@ class Table:
         return self._folder(f"{self.spec.name}.versions/{uuid.uuid4().hex}")
 
     def _folder(self, name: str) -> str:
-        return posixpath.join(self.spark.catalog.getDatabase(self.name.partition(".")[0]).locationUri, name)
+        namespace = self.spark.catalog.getDatabase(self.name.partition(".")[0])
+        return posixpath.join(unquote(namespace.locationUri), name)
 
 
 def _as_days(values: Iterable[str | None]) -> set[date | None]:
