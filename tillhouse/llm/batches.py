@@ -1,5 +1,7 @@
 """Arrow batches inside a task: slices of bounded size, whole groups, and views of their buffers."""
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -7,10 +9,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 6 << 20
 
 Batches = Iterable[pa.RecordBatch]
 Kernel = Callable[[pa.Array], pa.Array]
@@ -84,6 +89,17 @@ def broadcast(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: cloudpickle.loads(shared.value)
 
 
+def map_batches(texts: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts: in small batches, and leaving little memory in use."""
+
+    def compute(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        _release_memory()
+
+    _limit_batches(texts.sparkSession)
+    return texts.mapInArrow(compute, schema)
+
+
 def map_texts(text: Column, new_kernel: Callable[[], Kernel], result_type: str, limit: int = SLICE_BYTES) -> Column:
     """Compute a column from slices of texts. Each task makes one kernel, which may keep tables between slices."""
 
@@ -92,11 +108,27 @@ def map_texts(text: Column, new_kernel: Callable[[], Kernel], result_type: str,
         kernel = new_kernel()
         for batch in batches:
             yield pa.concat_arrays([kernel(texts) for _, texts in text_slices(batch, limit)])
+        _release_memory()
 
+    _limit_batches(SparkSession.active())
     # Otherwise the optimizer copies the call into every filter on its result, and each copy is run.
     return compute.asNondeterministic()(text.cast("string"))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on a batch's bytes, unless the user has set one. A worker holds several copies."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and would keep it while the JVM needs it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Where each run of rows with equal keys starts, and where the last one ends. Null equals null."""
     changed = np.zeros(len(batch) - 1, bool)

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, broadcast, buffers, map_texts, offsets_of, text_slices
+from tillhouse.llm.batches import Batches, broadcast, buffers, map_batches, map_texts, offsets_of, text_slices
 from tillhouse.llm.words import bare
 from tillhouse.scratch import materialize_as_table
 
@@ -55,7 +55,7 @@ def fit_language_model(
     """
     rows = examples.select(F.col(language_column).cast("string"), F.col(text_column).cast("string"))
     rows = rows.toDF("language", "text").dropna()
-    counted = rows.mapInArrow(partial(_count_ngrams, ngrams), "language string, bucket long, n long")
+    counted = map_batches(rows, partial(_count_ngrams, ngrams), "language string, bucket long, n long")
     totals = materialize_as_table(counted.groupBy("language", "bucket").agg(F.sum("n").alias("n")))
     if totals.where(F.col("bucket") == _DOCUMENTS).count() << ngrams.bits > MAX_MODEL_CELLS:
         raise ValueError("Too many languages for this many buckets; use fewer bits")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, buffers, offsets_of, owners, ranges, rows_as_binary, text_slices
+from tillhouse.llm.batches import Batches, buffers, map_batches, offsets_of, owners, ranges, rows_as_binary, text_slices
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.linking import TILE_NODES, linked_groups
 from tillhouse.llm.words import as_objects, bare, mixed, word_lists
@@ -154,7 +154,7 @@ def _repeats(texts: DataFrame, simhash: SimHash, tile_nodes: int) -> DataFrame:
     """The ``origin`` of every line that is not the first of its group."""
     origin = f"struct<document: {texts.schema['document'].dataType.simpleString()}, line: int>"
     schema = f"origin {origin}, line_hash long, sketch binary"
-    occurrences = materialize_as_table(texts.mapInArrow(partial(_sketch_lines, simhash), schema))
+    occurrences = materialize_as_table(map_batches(texts, partial(_sketch_lines, simhash), schema))
     firsts = occurrences.groupBy("line_hash", "sketch").agg(F.min("origin").alias("origin"), F.count("*").alias("n"))
     firsts = materialize_as_table(firsts.withColumn("node", F.monotonically_increasing_id()))
     copied = firsts.where("n > 1")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, offsets_of, owners, ranges, rows_as_binary, text_slices
+from tillhouse.llm.batches import Batches, map_batches, offsets_of, owners, ranges, rows_as_binary, text_slices
 from tillhouse.llm.linking import TILE_NODES, linked_groups
 from tillhouse.llm.words import hashes, mixed, split_words
 from tillhouse.operators.joins import maybe_sharing_keys
@@ -122,7 +122,7 @@ def _groups(documents: DataFrame, minhash: MinHash, id_column: str, text_column:
     named = documents.where(F.col(id_column).isNotNull())
     texts = named.select(_origin(id_column, text_column), F.col(text_column).cast("string").alias("text"))
     schema = "origin struct<id: long, text_hash: long>, n_shingles long, set_hash binary, sketch binary"
-    signed = texts.mapInArrow(partial(_sign, minhash), schema).withColumn("node", F.col("origin.id"))
+    signed = map_batches(texts, partial(_sign, minhash), schema).withColumn("node", F.col("origin.id"))
     signed = materialize_as_table(keep_first(signed, ["node"], ["origin.text_hash"]))
     distinct = materialize_as_table(keep_first(signed.where("n_shingles > 0"), ["set_hash"], ["node"]))
 
@@ -139,7 +139,7 @@ def _loners(minhash: MinHash, crowd: DataFrame) -> DataFrame:
 
     Documents that merely share a long passage fill the same buckets, and this removes them in linear work.
     """
-    shingles = crowd.mapInArrow(partial(_list_shingles, minhash), "node long, size long, shingle long")
+    shingles = map_batches(crowd, partial(_list_shingles, minhash), "node long, size long, shingle long")
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *(F.min(x).alias(x) for x in ("node", "size")))
     private = holders.where("n = 1").groupBy("node", "size").count()
     numerator, denominator = minhash.threshold

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.llm.batches import Batches, text_slices
+from tillhouse.llm.batches import Batches, map_batches, text_slices
 from tillhouse.llm.tokenizing import new_encoder
 from tillhouse.operators.joins import stack
 from tillhouse.scratch import materialize_as_table
@@ -80,7 +80,7 @@ def pack_documents(
     )
     arrow_schema = to_arrow_schema(schema)
     tokenizer = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    pieces = texts.mapInArrow(partial(_pack_partition, tokenizer, end_id, packing, arrow_schema), schema)
+    pieces = map_batches(texts, partial(_pack_partition, tokenizer, end_id, packing, arrow_schema), schema)
 
     placed = []
     for level in count(1):

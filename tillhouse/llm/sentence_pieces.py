@@ -16,6 +16,7 @@ from tillhouse.llm.batches import (
     broadcast,
     buffers,
     from_buffers,
+    map_batches,
     map_texts,
     offsets_of,
     text_slices,
@@ -47,7 +48,7 @@ class SentencePieces:
         """
         texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
         schema = f"id {dict(texts.dtypes)['id']}, ids array<int>, round_trip boolean"
-        tokenized = texts.mapInArrow(partial(_tokenize, self._transducer, self._speller), schema)
+        tokenized = map_batches(texts, partial(_tokenize, self._transducer, self._speller), schema)
         return tokenized.withColumnRenamed("id", id_column)
 
     def encode(self, text: Column) -> Column:
