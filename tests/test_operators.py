@@ -15,7 +15,7 @@ from tillhouse.operators.graph import connected_components, page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
 from tillhouse.operators.joins import orphan_rows, unseen_keys
 from tillhouse.operators.ranking import keep_first, keep_first_where
-from tillhouse.operators.skew import latest, total, with_group_totals, with_preceding
+from tillhouse.operators.skew import latest, total, with_group_totals, with_preceding, with_preceding_per_key
 from tillhouse.operators.temporal import asof_join, asof_lookup, merge_intervals, slot_ends, totals_within
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -71,6 +71,17 @@ def test_running_values_cross_slices(spark, keys):
     assert_rows(with_preceding(source, keys, ["place"], last=latest(value), sum=total(value)), expected)
 
 
+@pytest.mark.parametrize("hot_rows", [1, 50, 1000], ids=["all hot", "one hot", "none hot"])
+def test_running_values_do_not_depend_on_which_keys_are_hot(spark, hot_rows):
+    chance = random.Random(7)
+    rows = [(chance.choice(SKEWED_KEYS), place, chance.choice([place, None])) for place in range(200)]
+    source, columns = numbers(spark, "key place value", rows), {"last": latest(F.col("value")), "sum": total(F.lit(2))}
+    sliced = with_preceding(source, ["key"], ["place"], **columns)
+    result = with_preceding_per_key(source, ["key"], ["place"], hot_rows=hot_rows, **columns)
+    assert result.dtypes == sliced.dtypes
+    assert_rows(result, sliced.collect())
+
+
 def test_asof_join_takes_the_latest_entry_and_breaks_ties(spark):
     chance = random.Random(3)
     times = [*range(12), None]

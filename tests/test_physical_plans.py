@@ -11,7 +11,7 @@ from tillhouse.mart.calendar import calendar_between
 from tillhouse.mart.retention import customer_retention, history_of_pairs
 from tillhouse.mart.sales import sales_of_day
 from tillhouse.operators.joins import maybe_sharing_keys
-from tillhouse.operators.skew import salted_join, total, with_group_totals, with_preceding
+from tillhouse.operators.skew import salted_join, total, with_group_totals, with_preceding, with_preceding_per_key
 from tillhouse.reports import prices
 from tillhouse.reports import queries as reports
 from tillhouse.schemas import ORDERS, PRICES
@@ -88,14 +88,22 @@ def test_a_small_price_list_is_broadcast(spark, staging, awkward_snapshot, as_if
     assert "SortMergeJoin" not in plan
 
 
+def test_running_values_of_small_groups_take_one_shuffle(spark, plan_of):
+    rows = spark.range(50_000).withColumn("key", F.col("id") % 1000)
+    plan = plan_of(with_preceding_per_key(rows, ["key"], ["id"], result=total(F.lit(1))))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert "Join" not in plan
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         lambda rows: with_group_totals(rows, ["key"], result=F.count("*")),
         lambda rows: with_preceding(rows, ["key"], ["id"], result=total(F.lit(1))),
+        lambda rows: with_preceding_per_key(rows, ["key"], ["id"], result=total(F.lit(1))),
         lambda rows: salted_join(rows, rows.selectExpr("id AS key", "id AS result"), ["key"]),
     ],
-    ids=["group totals", "running totals", "salted join"],
+    ids=["group totals", "running totals", "running totals per key", "salted join"],
 )
 def test_a_dominant_key_is_spread_over_tasks(spark, operator):
     session = spark.newSession()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import keep_first
-from tillhouse.operators.skew import latest, total, with_preceding
+from tillhouse.operators.skew import latest, total, with_preceding_per_key
 from tillhouse.schemas import CUSTOMERS, MART, TableSpec
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
@@ -58,12 +58,12 @@ def customer_versions(orders: DataFrame) -> DataFrame:
     alone: each closes the version that the one before it opened, and the difference in position is the order count.
     """
     dated = materialize(_dated(orders).select("customer_id", "date_time", "id", F.struct(*ATTRIBUTES).alias("state")))
-    placed = with_preceding(
+    placed = with_preceding_per_key(
         dated, ["customer_id"], ["date_time", "id"], before=latest(F.col("state")), position=total(F.lit(1))
     )
     starts = placed.where(~F.col("state").eqNullSafe(F.col("before"))).drop("id", "before")
     ends = dated.groupBy("customer_id").agg(F.count("*").alias("position"))
-    boundaries = with_preceding(
+    boundaries = with_preceding_per_key(
         stack([starts, ends]),
         ["customer_id"],
         ["position"],

@@ -13,7 +13,14 @@ from tillhouse.functions.aggregates import count_sum
 from tillhouse.functions.dates import as_timestamp
 from tillhouse.operators.joins import stack
 from tillhouse.operators.ranking import top_per_group
-from tillhouse.operators.skew import latest, salted_join, total, with_group_totals, with_preceding
+from tillhouse.operators.skew import (
+    latest,
+    salted_join,
+    total,
+    with_group_totals,
+    with_preceding,
+    with_preceding_per_key,
+)
 from tillhouse.reports.baskets import item_purchases
 from tillhouse.scratch import materialize
 
@@ -37,7 +44,7 @@ def recommend_items(
     for a customer who owns n items it can only place if it is among the ``count`` + n most popular.
     """
     purchases = item_purchases(orders).where(F.col("date_time") < as_timestamp(cutoff))
-    steps = with_preceding(
+    steps = with_preceding_per_key(
         purchases.select("customer_id", "date_time", "id", "item_id"),
         ["customer_id"],
         ["date_time", "id"],

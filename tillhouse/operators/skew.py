@@ -1,17 +1,18 @@
 """Window-like operators that never send all rows of one key to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import maybe_sharing_keys, null_safe_join
-from tillhouse.scratch import materialize, materialize_measuring
+from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys, null_safe_join
+from tillhouse.scratch import materialize, materialize_as_table, materialize_measuring
 
 HOT_GROUP_ROWS = 20_000
 MAX_BROADCAST_GROUPS = 2_000
 MAX_SALTS = 4_096
+DRAWS_PER_HOT_GROUP = 200
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -128,3 +129,36 @@ def with_preceding(
 
     whole = [run.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, run in columns.items()]
     return null_safe_join(scanned, F.broadcast(carries), ["_slice", *keys], "left").select(*rows.columns, *whole)
+
+
+def with_preceding_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    *,
+    hot_rows: int = HOT_GROUP_ROWS,
+    **columns: Running,
+) -> DataFrame:
+    """``with_preceding`` for many keys of which few are hot, such as customers.
+
+    Only groups of about ``hot_rows`` or more are cut into slices. All others take a plain window, which is one shuffle.
+    The hot keys are found in a sample, which decides the way that a group takes but never its result.
+    """
+    rows = materialize_as_table(rows)
+    draws = min(DRAWS_PER_HOT_GROUP, hot_rows)
+    drawn = rows.select(*keys).sample(draws / hot_rows, seed=0).groupBy(*keys).agg(F.count("*").alias("_draws"))
+    hot, hot_keys = materialize_measuring(drawn.where(F.col("_draws") >= draws), F.count("*"))
+    if not hot_keys:
+        return _preceding_in_window(rows, keys, order, columns)
+    flagged = flag_shared_keys(rows, hot, keys, "_hot")
+    sliced = with_preceding(flagged.where("_hot"), keys, order, **columns)
+    return _preceding_in_window(flagged.where("NOT _hot"), keys, order, columns).unionByName(sliced).drop("_hot")
+
+
+def _preceding_in_window(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Mapping[str, Running]
+) -> DataFrame:
+    earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: run.combine(F.lit(None), run.fold(run.value).over(earlier_rows)) for name, run in columns.items()}
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import minutes, time_slot
 from tillhouse.operators.joins import stack
-from tillhouse.operators.skew import latest, row_hash, with_preceding
+from tillhouse.operators.skew import latest, row_hash, with_preceding_per_key
 from tillhouse.scratch import materialize
 
 MAX_BROADCAST_ENTRIES = 500_000
@@ -28,7 +28,7 @@ def asof_join(
     asks = events.select(*keys, at, row_hash(events).alias("_spread"), F.struct("*").alias("_event"))
     is_event = F.isnotnull("_spread")
     order = [at, is_event, *tiebreak, "_spread"]
-    matched = with_preceding(stack([offers, asks]), keys, order, _match=latest(F.col("_entry")))
+    matched = with_preceding_per_key(stack([offers, asks]), keys, order, _match=latest(F.col("_entry")))
     return matched.where(is_event).select("_event.*", "_match.*")
 
 

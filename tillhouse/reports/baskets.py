@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.orders import is_purchase
 from tillhouse.operators.graph import page_rank
 from tillhouse.operators.itemsets import frequent_itemsets
-from tillhouse.operators.skew import latest, with_preceding
+from tillhouse.operators.skew import latest, with_preceding_per_key
 from tillhouse.scratch import materialize
 
 MIN_BUNDLE_SUPPORT = Fraction(2, 10_000)
@@ -57,7 +57,7 @@ def item_bundles(
 def next_purchase_rank(orders: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each item's long-run share in a walk from every purchase to the same customer's next one."""
     purchases = item_purchases(orders).select("customer_id", "date_time", "id", "item_id")
-    steps = with_preceding(purchases, ["customer_id"], ["date_time", "id"], previous=latest(F.col("item_id")))
+    steps = with_preceding_per_key(purchases, ["customer_id"], ["date_time", "id"], previous=latest(F.col("item_id")))
     # A first or repeated purchase is a link of no weight from the item to itself, which still lists the item.
     links = steps.groupBy(F.coalesce("previous", "item_id").alias("source"), F.col("item_id").alias("target")).agg(
         F.count_if(F.col("previous") != F.col("item_id")).alias("weight")
