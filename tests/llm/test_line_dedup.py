@@ -40,6 +40,29 @@ def test_very_long_lines_with_scattered_edits_need_no_table(monkeypatch):
     assert within_edits(line, f"start {edited(chance, line, 500)} end", len(line) // 100)
 
 
+def test_long_lines_are_judged_exactly_at_the_limit():
+    chance = random.Random(4)
+    line = prose(chance, 1000)
+    for other in (edited(chance, line, 150), "#" * 900 + line[900:-1], line[700:] + "#", prose(chance, 1000)):
+        distance = levenshtein(line, other)
+        assert within_edits(line, other, distance)
+        assert not within_edits(line, other, distance - 1)
+
+
+def test_long_lines_of_the_same_words_in_another_order_need_a_corner_of_the_table(monkeypatch):
+    chance = random.Random(5)
+    words, cells = prose(chance, 5000).split(), []
+    line, shuffled = " ".join(words), " ".join(chance.sample(words, len(words)))
+
+    def counting(left, right):
+        cells.append(len(left) * len(right))
+        return levenshtein(left, right)
+
+    monkeypatch.setattr("tillhouse.llm.edit_distance.levenshtein", counting)
+    assert not within_edits(line, shuffled, len(line) * 15 // 100)
+    assert sum(cells) < len(line) ** 2 / 10
+
+
 def test_a_changed_word_rarely_hides_a_line_and_unrelated_lines_share_no_block():
     chance = random.Random(1)
     lines = [prose(chance, chance.choice([10, 20, 60, 400])) for _ in range(400)]

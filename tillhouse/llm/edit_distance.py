@@ -2,6 +2,8 @@
 
 from os.path import commonprefix
 
+_WORTH_A_BOUND_EDITS = 256
+
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap bounds settle most pairs."""
@@ -13,6 +15,8 @@ def within_edits(left: str, right: str, limit: int) -> bool:
     left, right = left[head:][::-1], right[head:][::-1]
     tail = len(commonprefix((left, right)))
     left, right = left[tail:], right[tail:]
+    if limit >= _WORTH_A_BOUND_EDITS and _least_distance(left, right, 2 * limit) > limit:
+        return False
     return max(len(left), len(right)) <= limit or levenshtein(left, right) <= limit
 
 
@@ -31,6 +35,12 @@ def levenshtein(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
+def _least_distance(left: str, right: str, size: int) -> int:
+    """A lower bound from a corner of the table: along a diagonal, the distance never falls (Ukkonen, 1985)."""
+    rest = max(len(left), len(right)) - size
+    return levenshtein(left[:-rest], right[:-rest]) if rest > 0 else 0
+
+
 def _rewriting_cost(left: str, right: str) -> int:
     """An upper bound in linear time: where the words differ, retype them until two in a row agree again."""
     ours, theirs = left.split(" "), right.split(" ")
