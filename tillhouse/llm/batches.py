@@ -129,6 +129,18 @@ def _release_memory() -> None:
         trim(0)
 
 
+def gathered(batches: Batches, rows: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they exceed a number of rows. No result is empty."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) > rows:
+            joined, held = pa.concat_batches(held), []
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def group_offsets(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """Where each run of rows with equal keys starts, and where the last one ends. Null equals null."""
     changed = np.zeros(len(batch) - 1, bool)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches
+from tillhouse.llm.batches import Batches, gathered
 from tillhouse.operators.skew import with_group_totals
 from tillhouse.scratch import materialize_as_table
 
@@ -53,14 +53,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _combine(links_per_task: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) > links_per_task:
-            yield _stars(pa.concat_batches(held))
-            held = []
-    if held:
-        yield _stars(pa.concat_batches(held))
+    return map(_stars, gathered(batches, links_per_task))
 
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:

@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, binary_as_rows, group_offsets, offsets_of, text_slices, whole_groups
+from tillhouse.llm.buckets import shared_buckets
 from tillhouse.llm.components import connected_components
 from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys
 from tillhouse.operators.ranking import keep_first
-from tillhouse.operators.skew import with_shared_totals
 from tillhouse.scratch import materialize_as_table, materialize_measuring
 
 TILE_NODES = 128
@@ -65,7 +65,7 @@ def linked_groups(
     ``texts`` is asked a few times for the ``origin`` and ``text`` of some origins, and may give a few more.
     ``loners`` takes rows of ``node`` and ``text``, and names nodes that are alike to none of them.
     """
-    members = _crowded_buckets(nodes, likeness)
+    members = materialize_as_table(shared_buckets(nodes, likeness.bands, likeness.band_bytes))
     nodes = materialize_as_table(maybe_sharing_keys(nodes, members, ["node"]).select("node", "sketch", "origin"))
     stars, star_count = _confirmed_links(_star_tiles(members, tile_nodes), nodes, texts, likeness)
     groups = connected_components(stars, star_count)
@@ -83,15 +83,6 @@ def linked_groups(
     return connected_components(groups.union(bridges), star_count + bridge_count) if bridge_count else groups
 
 
-def _crowded_buckets(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """One row per node and band that it shares, with the ``bucket``'s ``size`` and lowest node, its ``pivot``."""
-    band_value = F.substring("sketch", F.col("band") * likeness.band_bytes + 1, F.lit(likeness.band_bytes))
-    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(likeness.bands - 1))))
-    members = banded.select("node", "band", F.xxhash64("band", band_value).alias("bucket"))
-    crowded = with_shared_totals(members, "bucket", pivot=F.min("node"))
-    return materialize_as_table(crowded.withColumnRenamed("count", "size"))
-
-
 def _star_tiles(members: DataFrame, tile_nodes: int) -> DataFrame:
     """Tiles in which a pivot meets a slice of the nodes that share a bucket with it."""
     spokes = members.where("node != pivot").groupBy("pivot", "node").agg(F.max("size").alias("size"))
