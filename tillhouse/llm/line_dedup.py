@@ -70,21 +70,25 @@ class SimHash:
         features, lengths, sizes = mixed(keys << 24), keys & 31, np.bincount((keys >> 40).view(np.int64))
         starts, runs = offsets_of(sizes)[:-1], -(-sizes // _VOTES_PER_BYTE)
         run_starts = np.repeat(starts, runs) + _VOTES_PER_BYTE * ranges(np.zeros_like(runs), runs)
-        first_runs, all_words = offsets_of(runs)[:-1], np.add.reduceat(features, starts)
+        seeds, ballots = mixed(np.arange(1, self.bands + 1, dtype=np.uint64)), lengths << 32 | 1
 
-        blocks = np.empty((len(sizes), self.bands), np.uint32)
-        for block, seed in enumerate(mixed(np.arange(1, self.bands + 1, dtype=np.uint64))):
+        # Per run of words and block: the ayes for each bit, and the voters' bytes and number in the halves of a word.
+        ayes = np.empty((len(run_starts), self.bands, self.band_bytes), np.uint64)
+        turnout = np.empty((len(run_starts), self.bands), np.uint64)
+        for block, seed in enumerate(seeds):
             drawn = features * (seed | 1)
             drawn ^= drawn >> 32
-            voting = drawn >> 63
-            lanes = -voting & _LOW_BIT_OF_EACH_BYTE
+            voting = (drawn.view(np.int64) >> 63).view(np.uint64)
+            turnout[:, block] = np.add.reduceat(voting & ballots, run_starts)
+            voting &= _LOW_BIT_OF_EACH_BYTE
             # Each addition counts eight bits at once, one per byte, over runs too short to overflow a byte.
-            counted = [np.add.reduceat((drawn >> shift) & lanes, run_starts) for shift in range(self.band_bytes)]
-            ayes = np.add.reduceat(np.stack(counted, axis=1).view(np.uint8), first_runs, dtype=np.uint32)
-            bits = np.packbits(2 * ayes > np.add.reduceat(voting, starts).astype(np.uint32)[:, None])
-            telling = np.add.reduceat(-voting & lengths, starts) >= MIN_BLOCK_EVIDENCE_BYTES
-            blocks[:, block] = np.where(telling, bits.view(np.uint32), mixed(all_words ^ seed).astype(np.uint32))
-        return blocks.view(np.uint8)
+            for shift in range(self.band_bytes):
+                ayes[:, block, shift] = np.add.reduceat(drawn & voting, run_starts)
+                drawn >>= 1
+        ayes, turnout = _sum_runs(ayes.view(np.uint8), runs, np.uint32), _sum_runs(turnout, runs, np.uint64)
+        voted = np.packbits(ayes > turnout.astype(np.uint32)[..., None] // 2).view(np.uint32).reshape(turnout.shape)
+        all_words = mixed(np.add.reduceat(features, starts)[:, None] ^ seeds).astype(np.uint32)
+        return np.where(turnout >> 32 >= MIN_BLOCK_EVIDENCE_BYTES, voted, all_words).view(np.uint8)
 
     def plausible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the Hamming distance rules out that a block is shared by mere chance."""
@@ -189,6 +193,14 @@ def _sketch_lines(simhash: SimHash, batches: Batches) -> Iterator[pa.RecordBatch
                     yield pa.record_batch([origins[places].take(worded), *hashed], ["origin", "line_hash", "sketch"])
 
 
+def _sum_runs(counts: np.ndarray, runs: np.ndarray, kind: type) -> np.ndarray:
+    """Sum each line's ``runs`` consecutive rows. Nearly all lines have one, for which ``reduceat`` is slow."""
+    long = runs > 1
+    sums = counts[offsets_of(runs)[:-1]].astype(kind)
+    sums[long] = np.add.reduceat(counts[np.repeat(long, runs)], offsets_of(runs[long])[:-1], dtype=kind)
+    return sums
+
+
 def _line_hashes(words: HashedWords) -> np.ndarray:
     """A hash of each line's words in their order. Lines that are equal in it and in their sketch count as equal."""
     places = ranges(np.zeros_like(words.offsets[1:]), np.diff(words.offsets)).view(np.uint64)
