@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys, null_safe_join
+from tillhouse.operators.joins import flag_shared_keys, null_safe_join
 from tillhouse.scratch import materialize, materialize_as_table, materialize_measuring
 
 HOT_GROUP_ROWS = 20_000
@@ -64,20 +64,6 @@ def salted_join(
     return scattered.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
-def with_shared_totals(rows: DataFrame, key: str, *, hot_rows: int = HOT_GROUP_ROWS, **aggregates: Column) -> DataFrame:
-    """The rows whose non-null key another row has too, with the ``count`` and the aggregates of their group.
-
-    This is ``with_group_totals`` for mostly unique keys: few other rows meet the totals. ``rows`` is read twice.
-    """
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    totals = rows.groupBy(key).agg(F.count("*").alias("count"), *named).where("count > 1")
-    totals, largest = materialize_measuring(totals, F.zeroifnull(F.max("count")))
-    rows = maybe_sharing_keys(rows, totals, [key])
-    if largest < hot_rows:
-        return rows.join(totals, key)
-    return salted_join(rows, totals, [key], hot_rows=hot_rows, sizes=totals)
-
-
 @dataclass(frozen=True)
 class Running:
     """An aggregate over earlier rows that can be computed in pieces: ``combine`` joins two pieces in order."""
