@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, binary_as_rows, group_offsets, offsets_of, text_slices, whole_groups
+from tillhouse.llm.batches import (
+    Batches,
+    binary_as_rows,
+    group_offsets,
+    map_batches,
+    offsets_of,
+    text_slices,
+    whole_groups,
+)
 from tillhouse.llm.buckets import shared_buckets
 from tillhouse.llm.components import connected_components
 from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys
@@ -32,6 +40,7 @@ TILE_NODES = 128
 CROWD_SLICES = 4
 
 _NO_SIDE = -1
+_SLICE_BYTES = 1 << 17
 
 Texts = Callable[[DataFrame], DataFrame]
 
@@ -132,12 +141,12 @@ def _confirmed_links(tiles: DataFrame, nodes: DataFrame, texts: Texts, likeness:
     """Enough links between components to connect all that are alike within a tile, and their number."""
     origin = nodes.schema["origin"].dataType.simpleString()
     schema = f"tile long, node long, component long, origin {origin}, partners array<long>"
-    candidates = _by_tile(tiles.join(nodes, "node")).mapInArrow(partial(_find_partners, likeness), schema)
+    candidates = map_batches(_by_tile(tiles.join(nodes, "node")), partial(_find_partners, likeness), schema)
     candidates, count = materialize_measuring(candidates, F.count("*"))
     if not count:
         return candidates.select("node", "component"), 0
     spelled = _by_tile(_with_text(candidates, texts))
-    links = spelled.mapInArrow(partial(_confirm_partners, likeness), "node long, component long")
+    links = map_batches(spelled, partial(_confirm_partners, likeness), "node long, component long")
     return materialize_measuring(links, F.count("*"))
 
 
@@ -183,7 +192,7 @@ def _confirm_partners(likeness: Likeness, batches: Batches) -> Iterator[pa.Recor
     for batch in whole_groups(batches, ["tile"]):
         nodes, first_rows = np.unique(batch["node"].to_numpy(), return_index=True)
         texts = batch["text"].take(first_rows)
-        prepared = [item for _, some in text_slices(texts) for item in likeness.prepare(some)]
+        prepared = [item for _, some in text_slices(texts, _SLICE_BYTES) for item in likeness.prepare(some)]
         components, component_of = np.unique(batch["component"].to_numpy()[first_rows], return_inverse=True)
         component_of, parents = component_of.tolist(), list(range(len(components)))
         own = np.searchsorted(nodes, batch["node"].to_numpy()).tolist()
