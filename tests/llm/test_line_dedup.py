@@ -1,6 +1,8 @@
 """Repeated lines go, also where they differ a little, and nothing else changes."""
 
 import random
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +99,34 @@ def test_the_result_equals_comparing_all_pairs_of_lines(spark):
     assert_rows(dedup_lines(documents(spark, texts), tile_nodes=4), expected)
 
 
+def test_lines_edited_up_to_the_threshold_go_whatever_their_length(spark):
+    chance = random.Random(6)
+    # The changed words and the typos are made up for the test.
+    long = [prose(chance, words) for words in (8, 15, 50, 200) for _ in range(40)]
+    short = [prose(chance, words) for words in (1, 2, 3, 5) for _ in range(20)]
+    pairs = [(line, edited(chance, line, len(line.split()) // 7)) for line in long]
+    pairs = [pair for pair in [*pairs, *((line, f"{line[:-1]}x") for line in short)] if SimHash().confirm(*pair)]
+    cut = dedup_lines(documents(spark, ["\n".join(pair) for pair in pairs]))
+    assert cut.where("array_contains(removed_lines, 1)").count() >= 0.99 * len(pairs) > 190
+
+
+def test_a_corpus_keeps_hardly_any_pair_that_edit_similarity_alone_would_link(spark, data_dir):
+    def alike_pairs(table):
+        """Found without sketches, among the lines that share several uncommon pairs of words."""
+        lines = [line for row in table.collect() for line in (row.text or "").split("\n")]
+        holders = defaultdict(list)
+        for line in sorted(set(SimHash().prepare(pa.array(lines)))):
+            for words in set(pairwise(line.split())):
+                holders[words].append(line)
+        shared = Counter(pair for some in holders.values() if len(some) < 30 for pair in combinations(some, 2))
+        return sum(SimHash().confirm(*pair) for pair, count in shared.items() if count > max(1, len(pair[0]) // 50))
+
+    corpus = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet")).select("doc_id", "text")
+    before = alike_pairs(corpus)
+    assert before > 200
+    assert alike_pairs(dedup_lines(corpus)) <= before // 200
+
+
 def test_case_and_punctuation_do_not_count_and_odd_rows_pass_through(spark):
     rows = [
         (2, "All rights reserved.\n}\nown\nOWN!", "}\nown", [0, 3]),

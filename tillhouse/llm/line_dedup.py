@@ -1,8 +1,8 @@
 """Remove repeated lines from a corpus, also where they differ a little.
 
-Lines are normalised and equal ones collapsed. Each distinct line gets a SimHash (Charikar, 2002) cut into blocks: by
-the pigeonhole principle, hashes that differ in fewer bits than there are blocks share a whole block. Lines that share
-a block are verified by edit similarity, and the first occurrence of each connected group stays.
+Lines are normalised and equal ones collapsed. Each distinct line gets a SimHash (Charikar, 2002) cut into blocks, on
+each of which only a few of its words vote, so that an edit leaves whole blocks untouched. Lines that share a block are
+verified by edit similarity, and the first occurrence of each connected group stays.
 """
 
 from collections.abc import Iterator
@@ -16,43 +16,53 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import Batches, buffers, map_batches, offsets_of, owners, ranges, rows_as_binary, text_slices
+from tillhouse.llm.batches import Batches, buffers, map_batches, offsets_of, ranges, rows_as_binary, text_slices
 from tillhouse.llm.edit_distance import within_edits
 from tillhouse.llm.linking import TILE_NODES, linked_groups
 from tillhouse.llm.words import as_objects, bare, mixed, word_lists
-from tillhouse.operators.joins import maybe_sharing_keys
+from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys
 from tillhouse.operators.ranking import keep_first
 from tillhouse.scratch import materialize_as_table
 
-MIN_BLOCK_EVIDENCE_BYTES = 16
-MAX_DIFFERING_BITS_SHARE = 0.3
+VOTERS_PER_BLOCK = 5
+# Below so many bytes of letters, a line votes with trigrams: in the first block, and in the last.
+SHORT_LINE_BYTES = (16, 48)
+# Unrelated lines differ in half of their bits, and lines with under a third of their words in common in this share.
+MAX_DIFFERING_BITS_SHARE = 0.4
 
-_LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_VOTES_PER_BYTE = 255
+_FULL_WEIGHT_BYTES = 16
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 1 << 18
 
 
 class HashedWords(NamedTuple):
-    """The hash and the bytes of each word of some lines, and each line's offset among them. Every line has a word."""
+    """The hash and the bytes of each word of some lines, and each line's offset among them. Every line has a word.
+
+    The words stand at ``starts`` in ``data``, with a space on either side.
+    """
 
     hashes: np.ndarray
     lengths: np.ndarray
     offsets: np.ndarray
+    data: np.ndarray
+    starts: np.ndarray
 
 
 class SimHash:
     """Lines are alike if their hashes share a block and their edit similarity is at least ``threshold``.
 
     A normalised line is its lower-case words of letters and digits, joined by single spaces. Edit similarity is one
-    minus the Levenshtein distance over the longer length. A line's distinct words vote on the bits of its hash, each
-    in a random half of the 32-bit blocks; with this sparse projection, a changed word leaves a quarter of the blocks
-    untouched, however short the line. More ``blocks`` find more heavily edited lines, at one shuffled key each.
+    minus the Levenshtein distance over the longer length. Each 32-bit block is the majority of five voters, drawn from
+    the line's words by lots that are the same in all lines and favour long words. Lines that have a share ``s`` of
+    their words in common, by length, thus agree in a block with a chance of about ``s ** 5``, however long they are.
+    Replacing 15% of a line leaves ``s`` near 0.74, and 32 blocks then miss about one pair in 3,000. Short lines, of
+    which one word is too large a part, draw from their trigrams. A lower threshold, or typos in most words of a long
+    line, call for more ``blocks``, at one shuffled key each.
     """
 
     band_bytes = 4
 
-    def __init__(self, threshold: float = 0.85, blocks: int = 8):
+    def __init__(self, threshold: float = 0.85, blocks: int = 32):
         if blocks < 1 or not 0 < threshold <= 1:
             raise ValueError("There must be a block, and the threshold must be above 0 and at most 1")
         self.bands = blocks
@@ -61,34 +71,19 @@ class SimHash:
     def sketches(self, words: HashedWords) -> np.ndarray:
         """The hash of each line, as a row of bytes.
 
-        A block with too few letters behind it would gather unrelated lines, so it takes a hash of all the words.
+        Each block turns from trigrams to words at another length, so that lines of like length do the same in most.
         """
-        # A key holds a word's line, hash and length, in that order, so one sort finds each line's distinct words.
-        lengths = np.minimum(words.lengths, MIN_BLOCK_EVIDENCE_BYTES).astype(np.uint64)
-        keys = np.sort(owners(words.offsets).astype(np.uint64) << 40 | words.hashes >> 29 << 5 | lengths)
-        keys = keys[np.concatenate(([True], keys[1:] != keys[:-1]))]
-        features, lengths, sizes = mixed(keys << 24), keys & 31, np.bincount((keys >> 40).view(np.int64))
-        starts, runs = offsets_of(sizes)[:-1], -(-sizes // _VOTES_PER_BYTE)
-        run_starts = np.repeat(starts, runs) + _VOTES_PER_BYTE * ranges(np.zeros_like(runs), runs)
-        seeds, ballots = mixed(np.arange(1, self.bands + 1, dtype=np.uint64)), lengths << 32 | 1
-
-        # Per run of words and block: the ayes for each bit, and the voters' bytes and number in the halves of a word.
-        ayes = np.empty((len(run_starts), self.bands, self.band_bytes), np.uint64)
-        turnout = np.empty((len(run_starts), self.bands), np.uint64)
-        for block, seed in enumerate(seeds):
-            drawn = features * (seed | 1)
-            drawn ^= drawn >> 32
-            voting = (drawn.view(np.int64) >> 63).view(np.uint64)
-            turnout[:, block] = np.add.reduceat(voting & ballots, run_starts)
-            voting &= _LOW_BIT_OF_EACH_BYTE
-            # Each addition counts eight bits at once, one per byte, over runs too short to overflow a byte.
-            for shift in range(self.band_bytes):
-                ayes[:, block, shift] = np.add.reduceat(drawn & voting, run_starts)
-                drawn >>= 1
-        ayes, turnout = _sum_runs(ayes.view(np.uint8), runs, np.uint32), _sum_runs(turnout, runs, np.uint64)
-        voted = np.packbits(ayes > turnout.astype(np.uint32)[..., None] // 2).view(np.uint32).reshape(turnout.shape)
-        all_words = mixed(np.add.reduceat(features, starts)[:, None] ^ seeds).astype(np.uint32)
-        return np.where(turnout >> 32 >= MIN_BLOCK_EVIDENCE_BYTES, voted, all_words).view(np.uint8)
+        letters = np.add.reduceat(words.lengths, words.offsets[:-1])
+        short = letters < SHORT_LINE_BYTES[1]
+        by_words = _Electorate(words.hashes, np.minimum(words.lengths, _FULL_WEIGHT_BYTES), words.offsets)
+        by_trigrams = _Electorate(_trigrams(words, short), 1, offsets_of(letters[short]))
+        seeds = mixed(np.arange(1, self.bands * VOTERS_PER_BLOCK + 1, dtype=np.uint64)).astype(np.uint32) | 1
+        seeds = seeds.reshape(self.bands, VOTERS_PER_BLOCK)
+
+        blocks = by_words.blocks(seeds)
+        too_short = letters[short, None] < np.geomspace(*SHORT_LINE_BYTES, self.bands)
+        blocks[short] = np.where(too_short, by_trigrams.blocks(seeds), blocks[short])
+        return blocks.view(np.uint8)
 
     def plausible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether the Hamming distance rules out that a block is shared by mere chance."""
@@ -105,6 +100,35 @@ class SimHash:
         return within_edits(left, right, max(len(left), len(right)) * numerator // denominator)
 
 
+class _Electorate:
+    """The hashed and weighted features of some lines, and each line's offset among them."""
+
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray | int, offsets: np.ndarray):
+        self._features, self._scales, self._starts = hashes.astype(np.uint32) | 1, np.float32(1 / weights), offsets[:-1]
+        self._drawn, self._lots = np.empty(len(hashes), np.uint32), np.empty(len(hashes), np.float32)
+
+    def blocks(self, seeds: np.ndarray) -> np.ndarray:
+        """For each line and row of seeds, the 32 bits that most of the voters drawn by those seeds have."""
+        blocks = np.empty((len(self._starts), len(seeds)), np.uint32)
+        for block, some in enumerate(seeds):
+            lots = np.array([self._lowest_lots(seed) for seed in some], np.uint64)
+            # Row n holds the bits that have more than n ayes so far.
+            more_than = np.zeros((len(some) // 2 + 1, len(blocks)), np.uint32)
+            for ballot in mixed(lots << 32 | some[:, None]).astype(np.uint32):
+                more_than[1:] |= more_than[:-1] & ballot
+                more_than[0] |= ballot
+            blocks[:, block] = more_than[-1]
+        return blocks
+
+    def _lowest_lots(self, seed: np.uint32) -> np.ndarray:
+        """The bits of each line's lowest lot, which stand for the feature that drew it."""
+        np.multiply(self._features, seed, out=self._drawn)
+        self._drawn >>= 1
+        self._lots[:] = self._drawn.view(np.int32)
+        self._lots *= self._scales
+        return np.minimum.reduceat(self._lots.view(np.uint32), self._starts)
+
+
 def hashed_words(lines: pa.StringArray) -> tuple[np.ndarray, HashedWords]:
     """Which lines have a word once normalised, and those lines' words, hashed eight bytes at a time."""
     data, offsets = buffers(pc.binary_join_element_wise("", bare(lines), " "))
@@ -123,7 +147,7 @@ def hashed_words(lines: pa.StringArray) -> tuple[np.ndarray, HashedWords]:
     np.add.at(sums, owner, mixed(later + number.view(np.uint64) * _ODD_FACTOR))
     firsts = np.searchsorted(starts, offsets)
     worded = np.flatnonzero(np.diff(firsts))
-    return worded, HashedWords(mixed(sums), ends - starts, np.append(firsts[worded], len(starts)))
+    return worded, HashedWords(mixed(sums), ends - starts, np.append(firsts[worded], len(starts)), data, starts)
 
 
 def dedup_lines(
@@ -158,12 +182,15 @@ def _repeats(texts: DataFrame, simhash: SimHash, tile_nodes: int) -> DataFrame:
     """The ``origin`` of every line that is not the first of its group."""
     origin = f"struct<document: {texts.schema['document'].dataType.simpleString()}, line: int>"
     schema = f"origin {origin}, line_hash long, sketch binary"
-    occurrences = materialize_as_table(map_batches(texts, partial(_sketch_lines, simhash), schema))
-    firsts = occurrences.groupBy("line_hash", "sketch").agg(F.min("origin").alias("origin"), F.count("*").alias("n"))
-    firsts = materialize_as_table(firsts.withColumn("node", F.monotonically_increasing_id()))
-    copied = firsts.where("n > 1")
-    exact = maybe_sharing_keys(occurrences, copied, ["line_hash"])
-    exact = exact.join(maybe_sharing_keys(firsts, copied, ["line_hash"]), "origin", "left_anti")
+    occurrences = map_batches(texts, partial(_sketch_lines, simhash), schema)
+    occurrences = materialize_as_table(occurrences.withColumn("node", F.monotonically_increasing_id()))
+    # Sketches are large, so only those of lines that may have an equal are shuffled and stored again.
+    copied = materialize_as_table(occurrences.groupBy("line_hash").count().where("count > 1"))
+    occurrences = flag_shared_keys(occurrences, copied, ["line_hash"], "copied")
+    equals = occurrences.where("copied").groupBy("line_hash", "sketch")
+    firsts = materialize_as_table(equals.agg(F.min("origin").alias("origin"), F.min("node").alias("node")))
+    exact = occurrences.where("copied").join(firsts, "origin", "left_anti")
+    firsts = firsts.unionByName(occurrences.where("NOT copied").drop("copied"))
 
     links = linked_groups(firsts, partial(_lines_at, texts), simhash, tile_nodes)
     groups = links.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
@@ -193,12 +220,12 @@ def _sketch_lines(simhash: SimHash, batches: Batches) -> Iterator[pa.RecordBatch
                     yield pa.record_batch([origins[places].take(worded), *hashed], ["origin", "line_hash", "sketch"])
 
 
-def _sum_runs(counts: np.ndarray, runs: np.ndarray, kind: type) -> np.ndarray:
-    """Sum each line's ``runs`` consecutive rows. Nearly all lines have one, for which ``reduceat`` is slow."""
-    long = runs > 1
-    sums = counts[offsets_of(runs)[:-1]].astype(kind)
-    sums[long] = np.add.reduceat(counts[np.repeat(long, runs)], offsets_of(runs[long])[:-1], dtype=kind)
-    return sums
+def _trigrams(words: HashedWords, lines: np.ndarray) -> np.ndarray:
+    """For each byte of the marked lines' words, a hash of it and its two neighbours."""
+    chosen = np.repeat(lines, np.diff(words.offsets))
+    places = ranges(words.starts[chosen], words.lengths[chosen])
+    before, own, after = (words.data[places + step].astype(np.uint64) for step in (-1, 0, 1))
+    return mixed(before << 16 | own << 8 | after)
 
 
 def _line_hashes(words: HashedWords) -> np.ndarray:
