@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.comparing import assert_rows
-from tests.llm.texts import documents, prose
+from tests.llm.texts import documents, edited, prose
 from tests.test_executor_loss import losing_shuffle_output
 from tillhouse.catalog import defining_sql
 from tillhouse.llm import queries
@@ -60,6 +60,20 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert_rows(corpus_pipeline.pack(spark, docs, str(tmp_path)).where("start = 0").select("doc_id"), zip(left))
 
 
+def test_a_copy_with_words_changed_in_every_line_leaves_no_stub(spark, tmp_path):
+    chance = random.Random(2)
+    originals = [[prose(chance, chance.choice([20, 40, 100])) for _ in range(6)] for _ in range(20)]
+    # The copies, with 5 or 10% of each line's words changed, are made up for the test.
+    copies = [
+        [edited(chance, line, len(line.split()) // chance.choice([10, 20])) for line in lines] for lines in originals
+    ]
+    texts = ["\n".join(lines) for lines in originals + copies]
+    docs = write_corpus(spark, tmp_path, texts, range(len(texts)), [])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_copies):
+        docs = materialize_as_table(stage(spark, docs, str(tmp_path)))
+    assert_rows(docs.select("doc_id", "text"), list(enumerate(texts[:20])))
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])
