@@ -20,6 +20,8 @@ from tillhouse.scratch import materialize_as_table
 from tillhouse.session import build_session
 
 MIN_LANGUAGE_SCORE = 0.5
+# Prose in a learnt language has about nine tenths of familiar n-grams; unrelated languages and noise under a tenth.
+MIN_FAMILIAR_NGRAMS = 0.25
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +39,8 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     model = fit_language_model(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predicted_language(spark, model, F.col("text"))["score"] >= MIN_LANGUAGE_SCORE)
+    found = predicted_language(spark, model, F.col("text"), MIN_FAMILIAR_NGRAMS)
+    return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

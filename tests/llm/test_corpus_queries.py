@@ -74,6 +74,15 @@ def test_a_copy_with_words_changed_in_every_line_leaves_no_stub(spark, tmp_path)
     assert_rows(docs.select("doc_id", "text"), list(enumerate(texts[:20])))
 
 
+def test_texts_in_no_learnt_language_are_dropped(spark, tmp_path):
+    chance = random.Random(3)
+    known = [prose(chance, chance.randint(3, 60)) for _ in range(100)]
+    # The sentences and the noise are made up for the test.
+    unknown = ["Сегодня хорошая погода", "今天天气很好", "Tänään on kaunis päivä", "asdfgh qwerty zxcvb", "9f3ac0de 77b1e4"]
+    docs = documents(spark, known + unknown, lang=["north"] * len(known) + [None] * len(unknown))
+    assert_rows(corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path)).select("text"), zip(known))
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [], [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])

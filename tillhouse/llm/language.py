@@ -73,14 +73,18 @@ def fit_language_model(
     return LanguageModel(tuple(languages), log_priors, counts, ngrams)
 
 
-def predicted_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
+def predicted_language(spark: SparkSession, model: LanguageModel, text: Column, min_familiar: float = 0.0) -> Column:
     """A struct of the whole text's likeliest ``language`` and its posterior probability, ``score``.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text for a model without languages. A tie
     goes to the language that sorts first. Each row is judged by its text alone.
+
+    The posterior only compares the model's languages, and is near 1 also for a text in none of them. A text is
+    therefore ``und`` as well if less than the share ``min_familiar`` of its longer n-grams is usual in its language.
     """
     load_model = broadcast(spark, model)
-    return map_texts(text, lambda: partial(_predict, load_model()), "language string, score double", SLICE_BYTES)
+    result_type = "language string, score double"
+    return map_texts(text, lambda: partial(_predict, load_model(), min_familiar), result_type, SLICE_BYTES)
 
 
 def _buckets(texts: pa.StringArray, ngrams: NGrams) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +126,17 @@ def _count_rows(language: str, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"language": pa.repeat(language, len(used)), "bucket": used, "n": counts[used]})
 
 
-def _predict(model: LanguageModel, texts: pa.StringArray) -> pa.StructArray:
+def _familiar_shares(model: LanguageModel, best: np.ndarray, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per text, the share of its n-grams of the two longest sizes that its language finds likelier than chance."""
+    rows = np.repeat(best << model.ngrams.bits, np.diff(starts, append=buckets.shape[1]))
+    weights = model.log_likelihoods.take(rows + buckets[-2:])
+    # A bucket that no language has used has the weight 0.
+    familiar = (weights < 0) & (weights > np.float32(-model.ngrams.bits * np.log(2)))
+    found, total = (np.add.reduceat(marks, starts, axis=1).sum(axis=0) for marks in (familiar, buckets[-2:] > 0))
+    return found / np.maximum(total, 1)
+
+
+def _predict(model: LanguageModel, min_familiar: float, texts: pa.StringArray) -> pa.StructArray:
     best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
     if model.languages:
         buckets, starts = _buckets(texts, model.ngrams)
@@ -131,8 +145,10 @@ def _predict(model: LanguageModel, texts: pa.StringArray) -> pa.StructArray:
             for weights in model.log_likelihoods
         ]
         joint = np.transpose(sums) + model.log_priors
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(lettered, joint.argmax(axis=1), best)
-        score = lettered / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+        known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        if min_familiar:
+            known = known & (_familiar_shares(model, joint.argmax(axis=1), buckets, starts) >= min_familiar)
+        best = np.where(known, joint.argmax(axis=1), best)
+        score = known / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
     language = pa.array([*model.languages, UNDETERMINED]).take(best)
     return pa.StructArray.from_arrays([language, pa.array(score)], ["language", "score"])
