@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.texts import ODD_TEXTS, documents, prose
 from tillhouse.llm.label_model import UNLABELLED, fit_label_model
 from tillhouse.llm.toxicity import fit_toxicity_model, toxicity_score
+from tillhouse.llm.voters import induce_lexicons
 
 LABELS = "doc_id long, toxic int"
 
@@ -53,6 +54,14 @@ def test_an_unknown_insult_is_learnt_and_found_in_held_out_and_very_long_texts(s
     assert odd[2] == odd[3] > 0
 
 
+def test_cues_that_always_stand_beside_two_stronger_ones_are_kept(spark):
+    # Made-up insults, and how many toxic documents hold each. The last three have borderline evidence.
+    uses = {"zug": 40, "vok": 39, "kib": 25, "wup": 20, "jaz": 6, "quo": 6, "yix": 6}
+    texts = [" ".join([str(number), *(word for word in uses if number < uses[word])]) for number in range(400)]
+    examples = documents(spark, texts, toxic=np.arange(400) < 40)
+    assert induce_lexicons(examples, 100)[0].entries == ["zug", "vok", "kib", "wup", "jaz", "quo"]
+
+
 def test_without_labels_the_hand_written_voters_teach(spark):
     chance = random.Random(3)
     # The abuse is made up for the test.

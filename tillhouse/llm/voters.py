@@ -21,6 +21,8 @@ STEM_LENGTHS = range(4, 10)
 FULL_WEIGHT_WORDS = 200
 # A log likelihood ratio that chance gives to about one word in twenty thousand.
 MIN_CUE_EVIDENCE = 10
+# One that chance gives to about one word in three million.
+CLEAR_CUE_EVIDENCE = 15
 MIN_CUE_PRECISION = 0.6
 MAX_CANDIDATE_CUES = 50_000
 CUES_PER_DOCUMENT = 2
@@ -119,7 +121,8 @@ def induce_lexicons(examples: DataFrame, max_cues: int) -> list[Lexicon]:
 
     Cues are ranked by the evidence that they give, in which no document weighs more than ``FULL_WEIGHT_WORDS`` distinct
     words. A rare word can look like a cue just because it stands in a few toxic documents, so each toxic document names
-    only its best cues, and cues that no two documents name are dropped. ``examples`` is read three times.
+    all its clear cues but only the best of its borderline ones, and cues that no two documents name are dropped.
+    ``examples`` is read three times.
     """
     size, toxic_size = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < toxic_size < size:
@@ -144,7 +147,9 @@ def induce_lexicons(examples: DataFrame, max_cues: int) -> list[Lexicon]:
 
     used = uses.where("toxic").withColumn("cue", F.explode(_forms(F.col("word")))).join(F.broadcast(candidates), "cue")
     per_word = keep_first(used, ["document", "word"], best_first).select("document", "cue", "evidence").distinct()
-    named = top_per_group(per_word, ["document"], best_first, CUES_PER_DOCUMENT)
+    # A clear cue is a group of its own, so it neither loses its place nor takes that of a borderline one.
+    per_word = per_word.withColumn("clear_cue", F.when(F.col("evidence") >= CLEAR_CUE_EVIDENCE, F.col("cue")))
+    named = top_per_group(per_word, ["document", "clear_cue"], best_first, CUES_PER_DOCUMENT)
     backed = named.groupBy("cue", "evidence").agg(F.count("*").alias("backers")).where("backers > 1")
     chosen = [row.cue for row in backed.orderBy(*best_first).limit(max_cues).collect()]
     by_amount = (Lexicon(name, chosen, *amount) for name, amount in CUE_AMOUNTS.items())
