@@ -74,6 +74,13 @@ def test_components_span_tasks_along_a_long_chain_and_around_a_hub(spark):
     assert_rows(connected_components(table, 2 * len(links), links_per_task=300), expected)
 
 
+def test_a_small_graph_is_spread_over_all_cores(spark):
+    links = spark.range(1, 2000, numPartitions=1).selectExpr("id AS node", "id div 50 AS component")
+    found = connected_components(links, 1999)
+    assert_rows(found, [(node, 0) for node in range(1, 2000)])
+    assert len(found.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_documents_that_only_share_a_passage_are_not_compared_in_pairs(spark, monkeypatch):
     chance, tile_rows, remaining_tiles = random.Random(5), [], linking._remaining_tiles
     passage = prose(chance, 70)

@@ -23,16 +23,17 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, count: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Map each ``node`` to the lowest node connected to it, its ``component``; lowest nodes get no row.
 
-    ``links`` has about ``count`` rows, each of a long ``node`` and a lower one as ``component``.
+    ``links`` has about ``count`` rows, each of a long ``node`` and a lower one as ``component``. They are spread
+    over at least the session's default parallelism, by ranges, which keep most of a star in one task.
     """
-    tasks = max(1, math.ceil(count / links_per_task))
-    links = links.coalesce(tasks)
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(count / links_per_task))
     while True:
+        links = links.repartitionByRange(tasks, "component", "node")
         links = materialize_as_table(links.mapInArrow(partial(_combine, links_per_task), "node long, component long"))
         around = _both_ways(links).groupBy("centre").agg(F.count("*").alias("links"), F.min("neighbour").alias("low"))
         if not around.where("low < centre AND links > 1").count():
             return links
-        links = _small_star(materialize_as_table(_large_star(links))).repartitionByRange(tasks, "component", "node")
+        links = _small_star(materialize_as_table(_large_star(links)))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
