@@ -65,6 +65,27 @@ def test_long_lines_of_the_same_words_in_another_order_need_a_corner_of_the_tabl
     assert sum(cells) < len(line) ** 2 / 10
 
 
+def test_lines_that_share_passages_in_other_places_need_no_table(monkeypatch):
+    line = prose(random.Random(7), 100)
+    monkeypatch.delattr("tillhouse.llm.edit_distance.levenshtein")
+    assert not SimHash().confirm(line, line[len(line) // 3 :] + line[: len(line) // 3])
+
+
+def test_bounds_keep_every_pair_at_the_limit_however_edits_shift_it():
+    chance = random.Random(8)
+    for _ in range(60):
+        line = other = prose(chance, 25)
+        # Deliberately corrupted copies, made up for the test.
+        for _ in range(chance.randint(1, 4)):
+            place = chance.randrange(len(other))
+            other = other[:place] + "é" * chance.randrange(15) + other[place + chance.randint(1, 15) :]
+        distance = table_distance(line, other)
+        for pair in ((line, other), (other, line)):
+            assert levenshtein(*pair, distance) == distance
+            assert within_edits(*pair, distance)
+            assert not within_edits(*pair, distance - 1)
+
+
 def test_a_changed_word_rarely_hides_a_line_and_unrelated_lines_share_no_block():
     chance = random.Random(1)
     lines = [prose(chance, chance.choice([10, 20, 60, 400])) for _ in range(400)]

@@ -1,7 +1,8 @@
 """The buckets in which several banded sketches meet.
 
 Nearly every bucket has a single member, so counting them all is most of the work. Tasks count their own nodes first,
-which leaves one entry of a hot bucket per pass, and shuffle the counts as packed arrays instead of a row each.
+which leaves one entry of a hot bucket per pass, and shuffle the counts as packed arrays instead of a row each. An entry
+names its lowest node; its other nodes, the followers, travel apart and join their bucket's total afterwards.
 """
 
 import math
@@ -23,6 +24,8 @@ from tillhouse.llm.batches import (
     gathered,
     group_offsets,
     map_batches,
+    offsets_of,
+    ranges,
     rows_as_binary,
     whole_groups,
 )
@@ -42,6 +45,9 @@ class _Tally(NamedTuple):
     pivot: np.ndarray
     size: np.ndarray
 
+    def take(self, places: np.ndarray) -> "_Tally":
+        return _Tally(*(some.take(places) for some in self))
+
 
 def shared_buckets(
     nodes: DataFrame,
@@ -60,58 +66,84 @@ def shared_buckets(
     packed = "band int, share long, value binary, pivot binary, size binary"
     tallies = map_batches(nodes.select("node", "sketch"), partial(_tally_nodes, bands, shares), packed)
     tallies = tallies.repartition("band", "share").sortWithinPartitions("band", "share")
-    totals = map_batches(tallies, partial(_sum_shares, band_bytes), "band int, value binary, pivot long, count long")
-    totals = totals.select(F.xxhash64("band", "value").alias("bucket"), "count", "pivot")
-    totals, largest = materialize_measuring(totals, F.zeroifnull(F.max("count")))
-
-    value = F.substring("sketch", F.col("band") * band_bytes + 1, F.lit(band_bytes))
-    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    members = banded.select("node", "band", F.xxhash64("band", value).alias("bucket"))
-    members = maybe_sharing_keys(members, totals, ["bucket"])
+    schema = "node long, band int, value binary, pivot long, count long"
+    members = map_batches(tallies, partial(_sum_shares, band_bytes), schema)
+    members = members.select(F.xxhash64("band", "value").alias("bucket"), "node", "band", "count", "pivot")
+    members, largest = materialize_measuring(members, F.zeroifnull(F.max("count")))
+
+    followers = members.where("count = 0").select("bucket", "node", "band")
+    totals = members.where("count > 0 AND node = pivot").select("bucket", "count", "pivot")
+    totals = maybe_sharing_keys(totals, followers, ["bucket"])
     if largest < hot_rows:
-        return members.join(totals, "bucket").withColumnRenamed("count", "size")
-    return salted_join(members, totals, ["bucket"], hot_rows=hot_rows, sizes=totals).withColumnRenamed("count", "size")
+        followers = followers.join(totals, "bucket")
+    else:
+        followers = salted_join(followers, totals, ["bucket"], hot_rows=hot_rows, sizes=totals)
+    return members.where("count > 0").unionByName(followers).withColumnRenamed("count", "size")
 
 
 def _tally_nodes(bands: int, shares: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The entries of each pass by share, and its followers, of size 0, under a negative share of that pass alone."""
     for batch in gathered(batches, NODES_PER_PASS):
         nodes, values = batch["node"].to_numpy(), binary_as_rows(batch["sketch"]).reshape(len(batch), bands, -1)
-        for band in range(bands):
-            hashes, tally = _summed(_Tally(values[:, band], nodes, np.ones_like(nodes)))
-            share = (hashes >> 32) * np.uint64(shares) >> 32
-            starts = _run_starts(share)
-            offsets = np.append(starts, len(share))
-            packed = (from_buffers(some.tobytes(), offsets * some[0].nbytes, pa.binary()) for some in tally)
-            keys = np.full(len(starts), band, np.int32), share[starts].view(np.int64)
-            yield pa.record_batch([*keys, *packed], ["band", "share", *_Tally._fields])
+        for band, value in enumerate(values.view(f"V{values.shape[2]}")[:, :, 0].T):
+            hashes, own = _by_hash(_Tally(value.copy(), nodes, np.zeros_like(nodes)))
+            starts, sizes = _runs(hashes)
+            entries = _Tally(own.value.take(starts), np.minimum.reduceat(own.pivot, starts), sizes)
+            yield _packed(band, ((hashes[starts] >> 32) * np.uint64(shares) >> 32).view(np.int64), entries)
+            if len(followers := np.flatnonzero(own.pivot != np.repeat(entries.pivot, sizes))):
+                yield _packed(band, np.full(len(followers), min(nodes[0], ~nodes[0])), own.take(followers))
+
+
+def _packed(band: int, share: np.ndarray, tally: _Tally) -> pa.RecordBatch:
+    starts, _ = _runs(share)
+    offsets = np.append(starts, len(share))
+    packed = (from_buffers(some.tobytes(), offsets * some.itemsize, pa.binary()) for some in tally)
+    keys = np.full(len(starts), band, np.int32), share[starts]
+    return pa.record_batch([*keys, *packed], ["band", "share", *_Tally._fields])
 
 
 def _sum_shares(band_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The node of each entry of a shared bucket, with that bucket's totals. Followers pass with a count of 0."""
     for batch in whole_groups(batches, ["band", "share"]):
         for start, end in pairwise(group_offsets(batch, ["band", "share"])):
             value, pivot, size = (buffers(batch[name][start:end].cast(pa.binary()))[0] for name in _Tally._fields)
-            _, tally = _summed(_Tally(value.reshape(-1, band_bytes), pivot.view(np.int64), size.view(np.int64)))
-            value, pivot, size = (some[tally.size > 1] for some in tally)
-            band = pa.repeat(batch["band"][start], len(size))
-            yield pa.record_batch({"band": band, "value": rows_as_binary(value), "pivot": pivot, "count": size})
-
-
-def _summed(tally: _Tally) -> tuple[np.ndarray, _Tally]:
-    """The hashes of the distinct values, in rising order, and one entry for each."""
+            hashes, entries = _by_hash(_Tally(value.view(f"V{band_bytes}"), pivot.view(np.int64), size.view(np.int64)))
+            starts, sizes = _runs(hashes)
+            shared = (sizes > 1) | (entries.size[starts] != 1)
+            entries, sizes = entries.take(ranges(starts[shared], sizes[shared])), sizes[shared]
+            starts = offsets_of(sizes)[:-1]
+            yield pa.record_batch(
+                {
+                    "node": entries.pivot,
+                    "band": pa.repeat(batch["band"][start], len(entries.pivot)),
+                    "value": rows_as_binary(entries.value[:, None]),
+                    "pivot": np.repeat(np.minimum.reduceat(entries.pivot, starts), sizes),
+                    "count": np.repeat(np.add.reduceat(entries.size, starts), sizes),
+                }
+            )
+
+
+def _by_hash(tally: _Tally) -> tuple[np.ndarray, _Tally]:
+    """The hashes of the values, in rising order, and the entries in that order."""
     hashes = _hashed(tally.value)
-    order = np.argsort(hashes)
-    starts = _run_starts(hashes[order])
-    pivot, size = np.minimum.reduceat(tally.pivot[order], starts), np.add.reduceat(tally.size[order], starts)
-    return hashes[order[starts]], _Tally(tally.value.take(order[starts], axis=0), pivot, size)
+    # Sorting the hashes with their places in the lowest bits is far quicker, and leaves little for the exact sort.
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    order = order[np.argsort(hashes[order], kind="stable")]
+    return hashes[order], tally.take(order)
 
 
 def _hashed(values: np.ndarray) -> np.ndarray:
-    """64 bits for each row of bytes. Rows of up to eight bytes never collide."""
+    """64 bits for each value. Values of up to eight bytes never collide."""
+    words = np.zeros((len(values), math.ceil(values.itemsize / 8)), np.uint64)
+    words.view(np.uint8)[:, : values.itemsize].view(values.dtype)[:, 0] = values
     hashes = np.zeros(len(values), np.uint64)
-    for word in np.ascontiguousarray(np.pad(values, ((0, 0), (0, -values.shape[1] % 8)))).view(np.uint64).T:
+    for word in words.T:
         hashes = mixed(hashes ^ word)
     return hashes
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of equal values."""
+    offsets = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1], [True])))
+    return offsets[:-1], np.diff(offsets)

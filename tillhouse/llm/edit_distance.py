@@ -2,37 +2,79 @@
 
 from os.path import commonprefix
 
+import numpy as np
+
+_WORTH_TRIGRAMS_CHARACTERS = 64
 _WORTH_A_BOUND_EDITS = 256
+_COLUMNS_PER_STEP = 16
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Cheap bounds settle most pairs."""
     if abs(len(left) - len(right)) > limit:
         return False
-    if _rewriting_cost(left, right) <= limit:
+    if _rewriting_cost(left, right, limit) <= limit:
         return True
+    if min(len(left), len(right)) >= _WORTH_TRIGRAMS_CHARACTERS and _broken_trigrams(left, right, limit) > 3 * limit:
+        return False
     head = len(commonprefix((left, right)))
     left, right = left[head:][::-1], right[head:][::-1]
     tail = len(commonprefix((left, right)))
     left, right = left[tail:], right[tail:]
     if limit >= _WORTH_A_BOUND_EDITS and _least_distance(left, right, 2 * limit) > limit:
         return False
-    return max(len(left), len(right)) <= limit or levenshtein(left, right) <= limit
+    return max(len(left), len(right)) <= limit or levenshtein(left, right, limit) <= limit
 
 
-def levenshtein(left: str, right: str) -> int:
-    """The edit distance, with a whole column of the table held as bits (Myers, 1999)."""
+def levenshtein(left: str, right: str, limit: int | None = None) -> int:
+    """The edit distance, or any number above ``limit`` if it is. A column of the table is held as bits (Myers, 1999).
+
+    Rows enter the table once a path within the limit can reach them. The work ends as soon as the diagonal through the
+    last cell passes the limit, which for unlike strings is after a small part of them.
+    """
+    surplus = len(left) - len(right)
+    limit = max(len(left), len(right)) if limit is None else limit
     places: dict[str, int] = {}
-    for place, character in enumerate(left):
-        places[character] = places.get(character, 0) | 1 << place
-    ones = (1 << len(left)) - 1
-    rises, falls = ones, 0
-    for character in right:
-        matches = places.get(character, 0) | falls
-        level = (((matches & rises) + rises) ^ rises) | matches
-        gains, losses = (falls | ones ^ (level | rises)) << 1 | 1, (rises & level) << 1
-        rises, falls = (losses | ones ^ (level | gains)) & ones, gains & level & ones
-    return len(right) + rises.bit_count() - falls.bit_count()
+    distance, rows, ones, rises, falls = abs(surplus), 0, 0, 0, 0
+    for start in range(0, len(right), _COLUMNS_PER_STEP):
+        if distance > limit:
+            break
+        end = min(start + _COLUMNS_PER_STEP, len(right))
+        for character in left[rows : end + (limit + surplus) // 2]:
+            places[character] = places.get(character, 0) | 1 << rows
+            rows += 1
+        entered = ones ^ ((1 << rows) - 1)
+        ones, rises = ones | entered, rises | entered
+        for character in right[start:end]:
+            matches = places.get(character, 0) | falls
+            level = (((matches & rises) + rises) ^ rises) | matches
+            gains = (falls | ones ^ (level | rises)) << 1 | 1
+            rises, falls = (rises & level) << 1 | ones ^ (level | gains), gains & level
+        # Bits beyond the last row never affect lower ones, so once a step is often enough to clear them.
+        rises, falls = rises & ones, falls & ones
+        if end + surplus > 0:
+            above = (1 << (end + surplus)) - 1
+            distance = end + (rises & above).bit_count() - (falls & above).bit_count()
+    return distance
+
+
+def _broken_trigrams(left: str, right: str, limit: int) -> int:
+    """How many trigrams of ``left`` are nowhere in ``right`` where ``limit`` edits could have moved them.
+
+    An edit breaks at most three (Gravano et al., 2001). Trigrams with equal hashes only lower the count.
+    """
+    surplus = len(left) - len(right)
+    back, ahead = (limit + surplus) // 2, (limit - surplus) // 2
+    earliest, theirs = _placed_trigrams(left, 0), _placed_trigrams(right, back)
+    nearest = theirs.take(theirs.searchsorted(earliest), mode="clip")
+    return np.count_nonzero(nearest - earliest > back + ahead)
+
+
+def _placed_trigrams(text: str, start: int) -> np.ndarray:
+    """In rising order, each trigram's hash in the upper 32 bits and its place, from ``start``, in the lower."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    hashes = (codes[:-2] * 2039 + codes[1:-1]) * 2039 + codes[2:]
+    return np.sort(hashes.astype(np.uint64) << 32 | np.arange(start, start + len(hashes), dtype=np.uint64))
 
 
 def _least_distance(left: str, right: str, size: int) -> int:
@@ -41,12 +83,13 @@ def _least_distance(left: str, right: str, size: int) -> int:
     return levenshtein(left[:-rest], right[:-rest]) if rest > 0 else 0
 
 
-def _rewriting_cost(left: str, right: str) -> int:
-    """An upper bound in linear time: where the words differ, retype them until two in a row agree again."""
+def _rewriting_cost(left: str, right: str, limit: int) -> int:
+    """An upper bound in linear time, given up above ``limit``: retype differing words until two in a row agree."""
     ours, theirs = left.split(" "), right.split(" ")
+    our_end, their_end = len(ours), len(theirs)
     cost = one = other = 0
-    while one < len(ours) or other < len(theirs):
-        if ours[one : one + 1] == theirs[other : other + 1]:
+    while cost <= limit and (one < our_end or other < their_end):
+        if one < our_end and other < their_end and ours[one] == theirs[other]:
             one, other = one + 1, other + 1
             continue
         next_one, next_other = _next_agreement(ours, theirs, one, other)

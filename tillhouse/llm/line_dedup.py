@@ -33,6 +33,9 @@ MAX_DIFFERING_BITS_SHARE = 0.4
 _FULL_WEIGHT_BYTES = 16
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLICE_BYTES = 1 << 18
+# The first bounds the memory that a very long line takes, and the second keeps a step within the processor's cache.
+_LOTS_AT_ONCE = 1 << 23
+_LOTS_PER_STEP = 1 << 16
 
 
 class HashedWords(NamedTuple):
@@ -101,32 +104,59 @@ class SimHash:
 
 
 class _Electorate:
-    """The hashed and weighted features of some lines, and each line's offset among them."""
+    """The hashed and weighted features of some lines, and each line's offset among them.
+
+    Lots are drawn once per distinct feature. Lines of like length form a matrix, in which the shorter ones repeat their
+    last feature, so that their lowest lots are found together.
+    """
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray | int, offsets: np.ndarray):
-        self._features, self._scales, self._starts = hashes.astype(np.uint32) | 1, np.float32(1 / weights), offsets[:-1]
-        self._drawn, self._lots = np.empty(len(hashes), np.uint32), np.empty(len(hashes), np.float32)
+        coded = pa.array(np.int64(weights) << 32 | hashes.astype(np.uint32) | 1).dictionary_encode()
+        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        self._features, self._scales = distinct.astype(np.uint32), np.float32(1 / (distinct >> 32))
+        self._sizes = np.diff(offsets)
+        self._matrices = []
+        classes = (2 * np.log2(self._sizes)).astype(int)
+        for lines in (np.flatnonzero(classes == one) for one in np.unique(classes)):
+            places = np.minimum(np.arange(self._sizes[lines].max())[:, None], self._sizes[lines] - 1)
+            self._matrices.append((lines, codes[offsets[lines] + places]))
 
     def blocks(self, seeds: np.ndarray) -> np.ndarray:
         """For each line and row of seeds, the 32 bits that most of the voters drawn by those seeds have."""
-        blocks = np.empty((len(self._starts), len(seeds)), np.uint32)
-        for block, some in enumerate(seeds):
-            lots = np.array([self._lowest_lots(seed) for seed in some], np.uint64)
-            # Row n holds the bits that have more than n ayes so far.
-            more_than = np.zeros((len(some) // 2 + 1, len(blocks)), np.uint32)
-            for ballot in mixed(lots << 32 | some[:, None]).astype(np.uint32):
-                more_than[1:] |= more_than[:-1] & ballot
-                more_than[0] |= ballot
-            blocks[:, block] = more_than[-1]
-        return blocks
-
-    def _lowest_lots(self, seed: np.uint32) -> np.ndarray:
-        """The bits of each line's lowest lot, which stand for the feature that drew it."""
-        np.multiply(self._features, seed, out=self._drawn)
-        self._drawn >>= 1
-        self._lots[:] = self._drawn.view(np.int32)
-        self._lots *= self._scales
-        return np.minimum.reduceat(self._lots.view(np.uint32), self._starts)
+        step = _LOTS_AT_ONCE // max(1, self._sizes.sum() * seeds.shape[1])
+        return np.concatenate([self._majorities(seeds[some].T) for some in _steps(len(seeds), step)], axis=1)
+
+    def _majorities(self, seeds: np.ndarray) -> np.ndarray:
+        """``blocks`` for seeds that have a row per voter and a column per block."""
+        lots = self._lowest_lots(seeds.ravel()).reshape(-1, *seeds.shape)
+        # Row n holds the bits that have more than n ayes so far.
+        more_than = np.zeros((len(seeds) // 2 + 1, len(lots), seeds.shape[1]), np.uint32)
+        for voter, some in enumerate(seeds):
+            ballot = mixed(lots[:, voter].astype(np.uint64) << 32 | some).astype(np.uint32)
+            more_than[1:] |= more_than[:-1] & ballot
+            more_than[0] |= ballot
+        return more_than[-1]
+
+    def _lowest_lots(self, seeds: np.ndarray) -> np.ndarray:
+        """The bits of each line's lowest lot under each seed, which stand for the feature that drew it."""
+        step = _LOTS_PER_STEP // len(seeds)
+        lots = np.empty((len(self._features), len(seeds)), np.float32)
+        for some in _steps(len(lots), step):
+            drawn = self._features[some, None] * seeds
+            drawn >>= 1
+            lots[some] = drawn.view(np.int32)
+            lots[some] *= self._scales[some, None]
+        lowest = np.empty((len(self._sizes), len(seeds)), np.uint32)
+        for lines, codes in self._matrices:
+            for some in _steps(len(lines), 2 * step // len(codes)):
+                lowest[lines[some]] = lots.view(np.uint32).take(codes[:, some], axis=0).min(axis=0)
+        return lowest
+
+
+def _steps(size: int, step: int) -> list[slice]:
+    """Consecutive slices of ``step`` places, or of one if that is 0."""
+    step = max(1, step)
+    return [slice(start, start + step) for start in range(0, size, step)]
 
 
 def hashed_words(lines: pa.StringArray) -> tuple[np.ndarray, HashedWords]:
