@@ -10,7 +10,7 @@ from tests.builders import orders, write_text
 from tests.comparing import assert_rows, rows_of
 from tillhouse.schemas import ORDERS, RESEARCH
 from tillhouse.session import session_defaults
-from tillhouse.sources import storage
+from tillhouse.sources import csv_records, storage
 from tillhouse.sources.csv_records import CHUNK_BYTES
 from tillhouse.sources.database import Database
 from tillhouse.sources.feeds import MissingFeed, read_feed, write_feed
@@ -109,6 +109,22 @@ def test_without_ids_the_first_row_in_the_file_wins_across_splits(spark, tmp_pat
         assert_rows(first_per_key(rows).select("quantity"), zip(range(50)))
 
 
+def test_a_large_file_is_not_copied_and_reads_the_same_when_split_sizes_change(spark, tmp_path, monkeypatch):
+    rows = [(number, "plain" if number % 500 else "one\n2,two\nthree") for number in range(3000)]
+    path = write_text(tmp_path / "feed.csv", "city_id,segment\n" + "".join(f'{city},"{text}"\n' for city, text in rows))
+    stored, store = [], csv_records.materialize_as_table
+
+    def watched(step):
+        stored.append(store(step))
+        return stored[-1]
+
+    monkeypatch.setattr(csv_records, "materialize_as_table", watched)
+    with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        feed = read_feed(spark, path, RESEARCH.columns, whole_file_bytes=0)
+    assert_rows(feed, rows)
+    assert sum(step.count() for step in stored) < len(rows) / 10
+
+
 def test_status_is_defaulted_only_when_the_column_is_absent(spark):
     feed = orders(spark, {"status": None})
     assert_rows(clean(ORDERS, feed).select("status"), [(None,)])

@@ -3,7 +3,7 @@
 Outside quoted fields, LF or CR ends a record, and empty lines are skipped. Only a quote at the start of a field opens a
 quoted one. Text is first cut into chunks that start outside quotes, and the same expression then finds the records in
 each chunk. A small file is one chunk. A large file is read by many tasks as lines, of which only those that a quoted
-line break joins are put together again.
+line break joins are stored and put together again.
 """
 
 import re
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import RECORD, ends_inside_quotes, ends_outside_quotes
+from tillhouse.operators.joins import flag_shared_keys
 from tillhouse.operators.skew import latest, total, with_group_totals, with_preceding
 from tillhouse.scratch import materialize_as_table
 from tillhouse.sources import storage
@@ -25,6 +26,7 @@ CHUNK_BYTES = 32 << 20
 _BLOCK_BITS = 6
 _HEAD_BYTES = 1 << 13
 _SPREAD_BYTES = 4 << 20
+_LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def position() -> list[Column]:
@@ -47,7 +49,7 @@ def read_records(spark: SparkSession, paths: list[str], whole_file_bytes: int =
     if large := storage.file_above(spark, paths, whole_file_bytes):
         # Either line end gives the same records. The one that the file uses gives short lines.
         ending = "\r" if re.match(rf"[\r\n]*+{RECORD}\r[^\n]", storage.head(spark, large, _HEAD_BYTES)) else "\n"
-        lines = spark.read.text(paths, lineSep=ending).where(~is_small).select("value", *position())
+        lines = _with_fixed_splits(spark).read.text(paths, lineSep=ending).where(~is_small).select("value", *position())
         records = records.union(records_of_lines(lines, ending))
     return records
 
@@ -66,12 +68,15 @@ def records_of_lines(lines: DataFrame, ending: str = "\n") -> DataFrame:
     """``read_records`` for rows of ``value`` and ``LINE_POSITION`` that were cut at ``ending``.
 
     Lines after a stray quote are never gathered: unless they close it cleanly within ``CHUNK_BYTES``, the opening line
-    alone stands for them, as a record with broken quoting.
+    alone stands for them, as a record with broken quoting. ``lines`` is read three times instead of being copied, and
+    must give the same positions each time.
     """
     text, continued = F.col("value"), F.concat(F.lit('"'), "value")
     effects = {"opens": ends_inside_quotes(text), "closes": ends_outside_quotes(continued)}
-    lines = materialize_as_table(lines.withColumns({name: text.contains('"') & test for name, test in effects.items()}))
-    spans = materialize_as_table(_spans(lines))
+    effects = {name: text.contains('"') & test for name, test in effects.items()}
+    spans = materialize_as_table(_spans(lines.withColumns(effects)))
+    lines = flag_shared_keys(lines, _positions_in(spans), LINE_POSITION, "maybe_spanned")
+    spanned = materialize_as_table(lines.where("maybe_spanned").withColumns(effects))
     within = [
         F.col("_part") == F.col("part"),
         F.col("_split") == F.col("split"),
@@ -80,7 +85,7 @@ def records_of_lines(lines: DataFrame, ending: str = "\n") -> DataFrame:
     ]
     is_first = F.col("starts") & (F.col("_row") == F.col("first"))
     pieces = with_group_totals(
-        materialize_as_table(lines.join(spans, within)),
+        materialize_as_table(spanned.join(spans, within)),
         ["_part", "span"],
         sound=F.bool_and(is_first | F.col("closes") | ends_inside_quotes(continued))
         & F.bool_or(~is_first & F.col("closes"))
@@ -89,10 +94,27 @@ def records_of_lines(lines: DataFrame, ending: str = "\n") -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("_split", "_row", "is_header", "value")))
     rejoined = pieces.where(F.col("sound") | is_first).groupBy("_part", "span")
     rejoined = rejoined.agg(in_order[0].withField("value", F.array_join(in_order["value"], ending)).alias("chunk"))
-    alone = lines.join(spans, within, "left_anti").select(*LINE_POSITION, F.lit(False).alias("is_header"), "value")
+    alone = lines.where("NOT maybe_spanned").union(spanned.join(spans, within, "left_anti").select(*lines.columns))
+    alone = alone.select(*LINE_POSITION, F.lit(False).alias("is_header"), "value")
     return _records_in(alone.unionByName(rejoined.select("_part", "chunk.*")))
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session that splits files alike in every scan, even if settings or executors change in between."""
+    session = spark.newSession()
+    settings = {_LEAST_SPLITS_SETTING: str(spark.sparkContext.defaultParallelism), **spark.conf.getAll}
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
+def _positions_in(spans: DataFrame) -> DataFrame:
+    """The ``LINE_POSITION`` of every line that the spans cover."""
+    start = F.shiftleft("block", _BLOCK_BITS)
+    rows = F.sequence(F.greatest("first", start), F.least("last", start + (2**_BLOCK_BITS - 1)))
+    return spans.select("part", "split", F.explode(rows)).toDF(*LINE_POSITION)
+
+
 def _spans(lines: DataFrame) -> DataFrame:
     """The stretches of lines that make up a header or a record of several lines, listed under each block they touch.
 
