@@ -16,7 +16,7 @@ from tillhouse.reports import prices
 from tillhouse.reports import queries as reports
 from tillhouse.schemas import ORDERS, PRICES
 from tillhouse.sources.snapshot import Snapshot
-from tillhouse.staging.cleaning import clean
+from tillhouse.staging.cleaning import clean, clean_counting
 
 DAY = date(2024, 1, 3)
 
@@ -55,6 +55,13 @@ def test_repeated_keys_are_cut_before_the_shuffle_and_unused_columns_are_not_rea
     ]
 
 
+def test_only_the_repeated_keys_of_a_full_export_are_shuffled(spark):
+    export = spark.range(1010).selectExpr("id", "string(nullif(id % 1000, 0)) AS uniq_id", "id AS quantity")
+    # A row that has been through a shuffle no longer knows its file.
+    kept = clean_counting(ORDERS, export, "copies").select("quantity", "copies", F.input_file_name() == "")
+    assert sorted(kept.collect()) == [(number, 2 if number < 10 else 1, number < 10) for number in range(1000)]
+
+
 def test_the_sales_fact_reads_one_partition_and_does_not_shuffle_it(spark, staging, plan_of):
     plan = plan_of(sales_of_day(staging.read_days([DAY]), calendar_between(spark, DAY, DAY), DAY))
     assert re.search(r"PartitionFilters: \[.*business_date#\d+ = 2024-01-03", plan)

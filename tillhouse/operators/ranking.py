@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import maybe_sharing_keys
+from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys
+from tillhouse.scratch import materialize
 
 
 def top_per_group(
@@ -32,3 +33,14 @@ def keep_first_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     with a wanted one can be, and few others are shuffled.
     """
     return keep_first(maybe_sharing_keys(rows, rows.where(wanted), keys), keys, order).where(wanted)
+
+
+def flag_groups(rows: DataFrame, keys: Sequence[str], having: Column, flag: str) -> DataFrame:
+    """All rows, with a ``flag`` on those of the groups for which the aggregate ``having`` holds, and on a few others.
+
+    Only a hash of each key is shuffled, so costly work can be kept to, say, the few keys that repeat. Keys with equal
+    hashes are judged as one group, and a key's rows all get the same flag. ``rows`` should be materialized.
+    """
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
+    chosen = materialize(hashed.groupBy("_key_hash").agg(having.alias(flag)).where(F.col(flag)))
+    return flag_shared_keys(hashed, chosen, ["_key_hash"], flag).drop("_key_hash")

@@ -39,14 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """``materialize`` as Parquet: for many rows, for a costly last stage, or in a loop of self-joins.
 
     A checkpoint runs the last stage twice and keeps the optimizer's size estimate. Each self-join squares that number,
     until computing it takes longer than the job. Rows read back from files start from their true size.
     """
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import as_date
-from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.ranking import flag_groups, keep_first
 from tillhouse.schemas import Feed
+from tillhouse.scratch import materialize_as_table
 from tillhouse.sources.csv_records import POSITION
 
 FILE_ORDER = ("id", *POSITION)
@@ -23,12 +24,17 @@ def clean(feed: Feed, rows: DataFrame, loaded_on: date | None = None) -> DataFra
 
 
 def clean_counting(feed: Feed, rows: DataFrame, copies: str) -> DataFrame:
-    """``clean`` for a full export, where ``copies`` tells how many delivered rows each kept one stands for."""
+    """``clean`` for a full export, where ``copies`` tells how many delivered rows each kept one stands for.
+
+    The rows are computed once and stored by column. Only those whose key may repeat are shuffled.
+    """
     if "uniq_id" in rows.columns:
         values = [name for name in rows.columns if name != "uniq_id"]
         first = F.min_by(F.struct(*values), F.struct(*_file_order(rows)))
-        rows = rows.groupBy("uniq_id").agg(first.alias("first"), F.count("*").alias(copies))
-        rows = rows.select("uniq_id", "first.*", copies)
+        rows = flag_groups(materialize_as_table(rows, "zstd"), ["uniq_id"], F.count("*") > 1, "_repeated")
+        repeated = rows.where("_repeated").groupBy("uniq_id").agg(first.alias("first"), F.count("*").alias(copies))
+        single = rows.where("NOT _repeated").select("uniq_id", *values, F.lit(1).alias(copies))
+        rows = repeated.select("uniq_id", "first.*", copies).union(single)
     else:
         rows = rows.withColumn(copies, F.lit(1))
     return with_load_dates(feed, with_defaults(feed, rows).drop(*FILE_ORDER), None)
