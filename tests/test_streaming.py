@@ -56,6 +56,22 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_harmlessly(spark, awkwa
     assert failed == [1] * (2 if query is queries.stream_item_retention else 1)
 
 
+def test_only_seen_or_repeated_keys_are_sorted_to_find_first_arrivals(spark, tmp_path, monkeypatch):
+    sorted_rows, firsts, keep_first = [], [], batches.keep_first
+
+    def counting(rows, *given):
+        sorted_rows.append(rows.count())
+        return keep_first(rows, *given)
+
+    monkeypatch.setattr(batches, "keep_first", counting)
+    once = [(key, key) for key in range(200)]
+    for wave in ([*once, (201, None), (200, None)], [(300, 7), (302, 500), (301, 500), (303, 501), (304, None)]):
+        stream = deliver(numbers(spark, "id uniq_id", wave), tmp_path / "inbox")
+        batches.process_first_arrivals(stream, str(tmp_path / "state"), lambda rows, _: firsts.extend(rows.collect()))
+    assert sorted((row.id, row.uniq_id) for row in firsts) == [*once, (200, None), (301, 500), (303, 501)]
+    assert sorted_rows == [2, 4]
+
+
 def test_a_keyed_table_reads_the_same_across_compactions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), {"key": "bigint"}, {"value": "bigint"}, compact_every=2)
     assert_rows(table.read(), [])

@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import null_safe_join
-from tillhouse.operators.ranking import keep_first
+from tillhouse.operators.ranking import flag_groups, keep_first
 from tillhouse.schemas import Columns, ddl
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize_as_table
 from tillhouse.session import session_defaults
 
-# Keys are remembered for good, so state belongs on disk, and a checkpoint should only upload what changed.
+# Keys are remembered for good, so state belongs on disk, and a checkpoint should only upload what changed. It
+# uploads new state files: these streams stop once they have caught up, and would replay a change log at every start.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # By default Spark ignores, and forgets the names of, files that are a week older than the newest.
@@ -64,17 +65,25 @@ def process_first_arrivals(
     handle: Handler,
     keys: Sequence[str] = ("uniq_id",),
     order: Sequence[str | Column] = ("id",),
+    wanted: Column | str = "true",
 ) -> None:
-    """``process_available`` for each key's first row only. Null keys count as one key.
+    """``process_available`` for each key's first row only, if that is ``wanted``. Null keys count as one key.
 
     The state holds nothing but the keys seen, and tells which of a batch's keys are new. Of a new key's rows in that
-    batch, the lowest in ``order`` is the first, where ``dropDuplicates`` would keep any.
+    batch, the lowest in ``order`` is the first, where ``dropDuplicates`` would keep any. Most keys are new and come
+    once, and their rows are handed on without being sorted or shuffled.
     """
     new_keys = stream.select(*keys).dropDuplicates().withColumn("_new", F.lit(True))
+    is_row = F.isnull("_new")
+    seen_or_repeated = (F.count("_new") == 0) | (F.count_if(is_row) > 1)
 
     def handle_firsts(rows: DataFrame, batch_id: int) -> None:
-        firsts = keep_first(rows.where(F.isnull("_new")).drop("_new"), keys, order)
-        handle(materialize(null_safe_join(firsts, rows.where("_new").select(*keys), keys, "left_semi")), batch_id)
+        rows = flag_groups(rows, keys, seen_or_repeated, "_doubtful")
+        doubtful = materialize_as_table(rows.where("_doubtful"))
+        firsts = keep_first(doubtful.where(is_row), keys, order)
+        firsts = null_safe_join(firsts, doubtful.where("_new").select(*keys), keys, "left_semi")
+        firsts = firsts.union(rows.where(is_row & ~F.col("_doubtful")))
+        handle(materialize_as_table(firsts.where(wanted).drop("_new", "_doubtful")), batch_id)
 
     process_available(new_keys.unionByName(stream, allowMissingColumns=True), checkpoint, handle_firsts)
 
@@ -91,7 +100,7 @@ def process_available(stream: DataFrame, checkpoint: str, handle: Handler) -> No
         # A stream runs in a private session without adaptive execution and with its own cache of table listings.
         # A global view brings the rows back to the caller's session, where skewed joins are split as usual.
         view = f"batch_{uuid.uuid4().hex}"
-        materialize(batch).createGlobalTempView(view)
+        materialize_as_table(batch).createGlobalTempView(view)
         try:
             handle(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), batch_id)
         finally:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.constraints import conform
-from tillhouse.operators.joins import sharing_keys, stack
+from tillhouse.operators.joins import maybe_sharing_keys, sharing_keys, stack
 from tillhouse.operators.ranking import keep_first
 from tillhouse.schemas import STAGING, Columns, TableSpec, ddl
 from tillhouse.session import one_row
@@ -86,13 +86,15 @@ class KeyedTable:
         """The current rows, or those that stood before the batch ``before``."""
         return self._standing(self._versions(before))
 
-    def lookup(self, rows: DataFrame, before: int, on: Sequence[str] | None = None) -> DataFrame:
+    def lookup(self, rows: DataFrame, before: int, on: Sequence[str] | None = None, *, exact: bool = True) -> DataFrame:
         """The rows that stood before a batch and share their key, or the part ``on`` of it, with ``rows``.
 
         Only the days of ``rows`` are read, and only the versions of the wanted keys are shuffled and compared.
+        Unless ``exact``, a few other standing rows may come too, which saves a join.
         """
         versions = self._versions(before, days=distinct_days(rows, self.day) if self.day else None)
-        return self._standing(sharing_keys(versions, rows, on or self.keys))
+        matching = sharing_keys if exact else maybe_sharing_keys
+        return self._standing(matching(versions, rows, on or self.keys))
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Store one batch's new and changed rows, and delete the keys of ``deleted``. No key may come twice."""

@@ -227,17 +227,18 @@ class AbandonedCarts:
 
     def catch_up(self, activity: DataFrame, orders: DataFrame) -> None:
         def tagged(log: DataFrame, is_order: bool, relevant: Column) -> DataFrame:
-            tags = [F.lit(is_order).alias("is_order"), relevant.alias("relevant")]
-            return log.select("id", "uniq_id", *self._PAIR, "date_time", *tags)
+            """Rows that are not relevant still use up their key, but need none of their values."""
+            values = (F.when(relevant, F.col(name)).alias(name) for name in (*self._PAIR, "date_time"))
+            return log.select("id", "uniq_id", *values, F.lit(is_order).alias("is_order"))
 
         both = tagged(activity, False, F.col("action_name") == CART).union(tagged(orders, True, is_shipped()))
-        process_first_arrivals(both, self._checkpoint, self._update, ["is_order", "uniq_id"])
+        complete = F.isnotnull("customer_id") & F.isnotnull("item_id") & F.isnotnull("date_time")
+        process_first_arrivals(both, self._checkpoint, self._update, ["is_order", "uniq_id"], wanted=complete)
 
     def read(self) -> DataFrame:
         return self._carts.read().drop("day")
 
     def _update(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.where("relevant").dropna(subset=[*self._PAIR, "date_time"])
         carts = rows.where("NOT is_order").select("uniq_id", *self._PAIR, as_date().alias("day"), "date_time")
         orders = slot_ends(rows.where("is_order"), self._PAIR, "date_time", self._patience).withColumn("day", as_date())
         orders = materialize(orders.withColumnRenamed("date_time", "ordered_at"))
@@ -249,9 +250,9 @@ class AbandonedCarts:
         self._carts.upsert(new.where(~bought).drop("orders"), batch_id, deleted=waiting.where(bought))
 
     def _near(self, table: KeyedTable, rows: DataFrame, at: str, reach_minutes: int, before: int) -> DataFrame:
-        """The stored rows of the same pairs on the days that lie within reach of the rows' times."""
+        """The stored rows of the same pairs on the days that lie within reach of the rows' times, and few others."""
         days = each_day(as_date(at), as_date(F.col(at) + minutes(reach_minutes))).alias("day")
-        return table.lookup(rows.select(*self._PAIR, days), before, on=[*self._PAIR, "day"])
+        return table.lookup(rows.select(*self._PAIR, days), before, on=[*self._PAIR, "day"], exact=False)
 
     def _with_orders(self, carts: DataFrame, orders: DataFrame) -> DataFrame:
         in_time = (F.col("date_time"), F.col("date_time") + minutes(self._patience))
