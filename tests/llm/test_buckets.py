@@ -36,6 +36,16 @@ def test_buckets_are_whole_although_their_members_lie_in_many_tasks(spark, band_
     assert found.select("bucket").distinct().count() == len(shared)
 
 
+def test_node_names_come_back_whole_however_far_apart_they_lie(spark):
+    names = [-(2**63), -1, 0, 255, 256, 2**16, 2**32, 2**63 - 1]
+    sketches = np.array([[0, place // 2] for place in range(len(names))], np.uint8)
+    expected = [(name, 0, len(names), names[0]) for name in names]
+    expected += [(name, 1, 2, names[place // 2 * 2]) for place, name in enumerate(names)]
+    for tasks in (1, 3):
+        nodes = nodes_of(spark, sketches, names).repartitionByRange(tasks, "node")
+        assert_rows(shared_buckets(nodes, 2, 1).select("node", "band", "size", "pivot"), expected)
+
+
 @pytest.mark.parametrize("size", [0, 1])
 def test_a_node_shares_nothing_with_its_own_bands(spark, size):
     assert_rows(shared_buckets(nodes_of(spark, np.zeros((size, 8), np.uint8), range(size)), 2, 4), [])

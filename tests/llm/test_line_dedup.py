@@ -6,6 +6,8 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -13,6 +15,8 @@ from tests.comparing import assert_rows
 from tests.llm.texts import ODD_TEXTS, components, documents, edited, prose
 from tillhouse.llm.edit_distance import levenshtein, within_edits
 from tillhouse.llm.line_dedup import SimHash, dedup_lines, hashed_words
+from tillhouse.llm.linking import _confirm_partners
+from tillhouse.llm.words import bare
 
 
 def table_distance(left, right):
@@ -86,6 +90,67 @@ def test_bounds_keep_every_pair_at_the_limit_however_edits_shift_it():
             assert not within_edits(*pair, distance - 1)
 
 
+@pytest.mark.parametrize("percent", [1, 50, 85, 100])
+def test_pairs_judged_side_by_side_equal_the_full_table(percent):
+    chance, pairs = random.Random(9), [("", ""), ("", "a"), ("a\0", "a"), ("a" * 3000, "a" * 2900 + "b" * 100)]
+    # Random strings and their deliberately corrupted copies, made up for the test.
+    for size in [*range(1, 130), 400, 430, 860] * 2:
+        letters = chance.choice(["ab", "abcdefg \0é𝔞"])
+        line = other = "".join(chance.choices(letters, k=size))
+        for _ in range(chance.randint(0, 2 + size * (100 - percent) // 120)):
+            place, added = chance.randint(0, len(other)), "".join(chance.choices(letters, k=chance.randrange(4)))
+            other = other[:place] + added + other[place + chance.randrange(4) :]
+        pairs.append((line, other))
+        shift = size * (100 - percent) // 200 + chance.randrange(2)
+        shifted = [line[shift:] + "#" * shift, "#" * shift + line[:-shift], line[2 * shift :]]
+        pairs.append((chance.choice(shifted), line))
+    expected = [100 * levenshtein(*pair) <= (100 - percent) * max(map(len, pair)) for pair in pairs]
+    assert SimHash(percent / 100).confirm_each(*zip(*pairs)).tolist() == expected
+    assert SimHash(percent / 100).confirm_each([], []).tolist() == []
+
+
+def test_partners_are_compared_together_and_only_until_they_are_connected(monkeypatch):
+    chance, compared = random.Random(10), []
+    line = prose(chance, 60)
+    # The typos, one in nearly every word, are made up for the test.
+    copies = ["".join("x" if place % 16 == start else sign for place, sign in enumerate(line)) for start in range(16)]
+    texts = [prose(chance, 60), *copies]
+    nodes = list(range(len(texts)))
+    tile = {"tile": [0] * len(nodes), "node": nodes, "component": nodes, "partners": [nodes[:one] for one in nodes]}
+
+    class Counting(SimHash):
+        def confirm_each(self, lefts, rights):
+            compared.extend(lefts)
+            return super().confirm_each(lefts, rights)
+
+    monkeypatch.delattr("tillhouse.llm.edit_distance.levenshtein")
+    (links,) = _confirm_partners(Counting(), [pa.record_batch({**tile, "text": texts})])
+    assert links.to_pydict() == {"node": nodes[2:], "component": [1] * len(nodes[2:])}
+    assert len(compared) < 3 * len(nodes)
+
+
+def test_lots_drawn_in_place_equal_those_from_the_table(monkeypatch):
+    chance = random.Random(11)
+    lines = [prose(chance, chance.choice([1, 3, 6, 47, 48, 300])) for _ in range(100)]
+    expected = blocks(lines)
+    for features in (1, 10**6):
+        monkeypatch.setattr("tillhouse.llm.line_dedup._LONG_LINE_FEATURES", features)
+        assert np.array_equal(blocks(lines), expected)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.none() | st.text() | st.text("aZ9 .ÉİȺẞΣ—“中\u0301\u212a")))
+def test_texts_normalised_in_runs_equal_those_normalised_whole(texts):
+    texts = pa.array(["É", *texts], pa.string())[1:]
+    assert bare(texts) == pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), r"[^\pL\pM\pN]", " ")
+
+
+def test_characters_met_before_need_no_pattern(monkeypatch):
+    bare(pa.array(["Élan — À"]))
+    monkeypatch.delattr(pc, "replace_substring_regex")
+    assert bare(pa.array(["À—É", "—"])).to_pylist() == ["à é", " "]
+
+
 def test_a_changed_word_rarely_hides_a_line_and_unrelated_lines_share_no_block():
     chance = random.Random(1)
     lines = [prose(chance, chance.choice([10, 20, 60, 400])) for _ in range(400)]

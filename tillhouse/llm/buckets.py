@@ -29,7 +29,7 @@ from tillhouse.llm.batches import (
     rows_as_binary,
     whole_groups,
 )
-from tillhouse.llm.words import mixed
+from tillhouse.llm.words import as_objects, mixed
 from tillhouse.operators.joins import maybe_sharing_keys
 from tillhouse.operators.skew import HOT_GROUP_ROWS, salted_join
 from tillhouse.scratch import materialize_measuring
@@ -63,7 +63,7 @@ def shared_buckets(
     Each band's buckets are dealt by hash into shares of about ``buckets_per_share``, and a task sums one at a time.
     """
     shares = max(1, math.ceil(nodes.count() / buckets_per_share))
-    packed = "band int, share long, value binary, pivot binary, size binary"
+    packed = "band int, share long, base long, value binary, pivot binary, size binary"
     tallies = map_batches(nodes.select("node", "sketch"), partial(_tally_nodes, bands, shares), packed)
     tallies = tallies.repartition("band", "share").sortWithinPartitions("band", "share")
     schema = "node long, band int, value binary, pivot long, count long"
@@ -95,19 +95,36 @@ def _tally_nodes(bands: int, shares: int, batches: Batches) -> Iterator[pa.Recor
 
 
 def _packed(band: int, share: np.ndarray, tally: _Tally) -> pa.RecordBatch:
+    """A row per share. Pivots count from a ``base``; they and the sizes take as few bytes as their values allow."""
     starts, _ = _runs(share)
-    offsets = np.append(starts, len(share))
-    packed = (from_buffers(some.tobytes(), offsets * some.itemsize, pa.binary()) for some in tally)
-    keys = np.full(len(starts), band, np.int32), share[starts]
-    return pa.record_batch([*keys, *packed], ["band", "share", *_Tally._fields])
+    offsets, base = np.append(starts, len(share)), tally.pivot.min()
+    numbers = (some.view(np.uint64) for some in (tally.pivot - base, tally.size))
+    narrow = tally.value, *(some.astype(np.min_scalar_type(some.max())) for some in numbers)
+    packed = (from_buffers(some.tobytes(), offsets * some.itemsize, pa.binary()) for some in narrow)
+    keys = np.full(len(starts), band, np.int32), share[starts], np.full(len(starts), base)
+    return pa.record_batch([*keys, *packed], ["band", "share", "base", *_Tally._fields])
+
+
+def _unpacked(rows: pa.RecordBatch, band_bytes: int) -> _Tally:
+    value, offsets = buffers(rows["value"].cast(pa.binary()))
+    counts = (np.diff(offsets) // band_bytes).tolist()
+
+    def widened(name: str) -> np.ndarray:
+        parts = [np.frombuffer(some, f"u{len(some) // count}") for some, count in zip(as_objects(rows[name]), counts)]
+        return np.concatenate(parts, dtype=np.uint64).view(np.int64)
+
+    bases = np.repeat(rows["base"].to_numpy(), counts)
+    return _Tally(value.view(f"V{band_bytes}"), widened("pivot") + bases, widened("size"))
 
 
 def _sum_shares(band_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """The node of each entry of a shared bucket, with that bucket's totals. Followers pass with a count of 0."""
     for batch in whole_groups(batches, ["band", "share"]):
         for start, end in pairwise(group_offsets(batch, ["band", "share"])):
-            value, pivot, size = (buffers(batch[name][start:end].cast(pa.binary()))[0] for name in _Tally._fields)
-            hashes, entries = _by_hash(_Tally(value.view(f"V{band_bytes}"), pivot.view(np.int64), size.view(np.int64)))
+            entries = _maybe_shared(_unpacked(batch[start:end], band_bytes))
+            if not len(entries.value):
+                continue
+            hashes, entries = _by_hash(entries)
             starts, sizes = _runs(hashes)
             shared = (sizes > 1) | (entries.size[starts] != 1)
             entries, sizes = entries.take(ranges(starts[shared], sizes[shared])), sizes[shared]
@@ -123,16 +140,33 @@ def _sum_shares(band_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _maybe_shared(tally: _Tally) -> _Tally:
+    """All entries of buckets with several members, and a few others."""
+    upper, order = _roughly_sorted(_hashed(tally.value))
+    met, kept = np.flatnonzero(upper[1:] == upper[:-1]), tally.size != 1
+    kept[order[met]] = kept[order[met + 1]] = True
+    return tally.take(np.flatnonzero(kept))
+
+
 def _by_hash(tally: _Tally) -> tuple[np.ndarray, _Tally]:
     """The hashes of the values, in rising order, and the entries in that order."""
     hashes = _hashed(tally.value)
-    # Sorting the hashes with their places in the lowest bits is far quicker, and leaves little for the exact sort.
-    low = np.uint64(2 ** len(hashes).bit_length() - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    _, order = _roughly_sorted(hashes)
     order = order[np.argsort(hashes[order], kind="stable")]
     return hashes[order], tally.take(order)
 
 
+def _roughly_sorted(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper bits of the hashes, in rising order, and their places."""
+    # Sorting the hashes with their places in the lowest bits is far quicker, and leaves little for the exact sort.
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    upper, places = hashes & ~low, np.arange(len(hashes), dtype=np.uint64)
+    upper |= places
+    upper.sort()
+    upper ^= np.bitwise_and(upper, low, out=places)
+    return upper, places.view(np.int64)
+
+
 def _hashed(values: np.ndarray) -> np.ndarray:
     """64 bits for each value. Values of up to eight bytes never collide."""
     words = np.zeros((len(values), math.ceil(values.itemsize / 8)), np.uint64)

@@ -1,12 +1,35 @@
 """Whether two strings are within a number of single-character insertions, deletions and substitutions."""
 
+from collections.abc import Sequence
 from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tillhouse.llm.batches import bounded_slices
 
 _WORTH_TRIGRAMS_CHARACTERS = 64
 _WORTH_A_BOUND_EDITS = 256
 _COLUMNS_PER_STEP = 16
+_WORTH_A_TABLE_ALONE_CHARACTERS = 1 << 11
+_CHARACTERS_AT_ONCE = 1 << 17
+
+
+def each_within_edits(lefts: Sequence[str], rights: Sequence[str], limits: Sequence[int]) -> np.ndarray:
+    """``within_edits`` for many pairs. Those of like length are worked side by side, unless they are long."""
+    pairs, limits = np.array([lefts, rights], object), np.array(limits, np.int64)
+    sizes = np.array([list(map(len, texts)) for texts in pairs], np.int64)
+    pairs = np.where(sizes[0] < sizes[1], pairs[::-1], pairs)
+    shorter, longer = np.sort(sizes, axis=0)
+    within, alone = longer - shorter <= limits, longer >= _WORTH_A_TABLE_ALONE_CHARACTERS
+    for pair in np.flatnonzero(within & alone):
+        within[pair] = within_edits(*pairs[:, pair], int(limits[pair]))
+    together = np.flatnonzero(within & ~alone & (longer > limits))
+    classes = (4 * np.log2(longer[together])).astype(int)
+    for alike in (together[classes == one] for one in np.unique(classes)):
+        for some in (alike[part] for part in bounded_slices(longer[alike], _CHARACTERS_AT_ONCE)):
+            within[some] = _banded_distances(*pairs[:, some], limits[some]) <= limits[some]
+    return within
 
 
 def within_edits(left: str, right: str, limit: int) -> bool:
@@ -58,6 +81,45 @@ def levenshtein(left: str, right: str, limit: int | None = None) -> int:
     return distance
 
 
+def _banded_distances(longer: Sequence[str], shorter: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """``levenshtein`` for pairs whose lengths differ by at most their limits, a column of all their tables at a time.
+
+    Each pair has a lane in one large integer: a bit for each diagonal that a path within the limit can reach (Hyyrö,
+    2003), and a spare one that stops carries. Both strings go on with zeros, as a common ending changes no distance.
+    """
+    surplus = np.array([len(one) - len(other) for one, other in zip(longer, shorter)])
+    margins, length = (limits - surplus) // 2, max(map(len, shorter))
+    width = max(16, (int(limits.max()) + 9) // 8 * 8)
+    rows = np.array([" " * margin + text for margin, text in zip(margins.tolist(), longer)], f"U{length + width}")
+    rows, columns = (texts[:, None].view(np.uint32) for texts in (rows, np.array(shorter, f"U{length}")))
+    kind = np.min_scalar_type(max(rows.max(), columns.max()))
+    rows = sliding_window_view(rows.astype(kind), width, axis=1).swapaxes(0, 1)[:length]
+    columns = columns.astype(kind).T[:, :, None]
+    places = np.tile(np.arange(width), (len(limits), 1))
+
+    def packed(bits: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+
+    def unpacked(lanes: int) -> np.ndarray:
+        octets = np.frombuffer(lanes.to_bytes(places.size // 8, "little"), np.uint8)
+        return np.unpackbits(octets, bitorder="little").view(np.int8).reshape(places.shape)
+
+    ones, lowest, falls = packed(places < width - 1), packed(places == 0), packed(places < margins[:, None])
+    rises, free_steps = ones ^ falls, 0
+    for start in range(0, length, _COLUMNS_PER_STEP):
+        step = slice(start, start + _COLUMNS_PER_STEP)
+        equal = np.packbits(np.equal(rows[step], columns[step], order="C"), bitorder="little")
+        for column in equal.view(f"V{places.size // 8}").tolist():
+            matches = int.from_bytes(column, "little")
+            level = ((((matches & rises) + rises) ^ rises) | matches | falls) & ones
+            gains, below = falls | ones ^ (level | rises), level >> 1 & ones
+            rises, falls = rises & level | ones ^ (below | gains), below & gains
+            free_steps += level & lowest
+    # The last cell is reached along the first diagonal of the lane, and from there down the last column.
+    along = margins + length - unpacked(free_steps)[:, :16] @ (1 << np.arange(16))
+    return along + (unpacked(rises) - unpacked(falls)).sum(axis=1, where=places < (margins + surplus)[:, None])
+
+
 def _broken_trigrams(left: str, right: str, limit: int) -> int:
     """How many trigrams of ``left`` are nowhere in ``right`` where ``limit`` edits could have moved them.
 

@@ -5,7 +5,7 @@ each of which only a few of its words vote, so that an edit leaves whole blocks
 verified by edit similarity, and the first occurrence of each connected group stays.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Batches, buffers, map_batches, offsets_of, ranges, rows_as_binary, text_slices
-from tillhouse.llm.edit_distance import within_edits
+from tillhouse.llm.edit_distance import each_within_edits, within_edits
 from tillhouse.llm.linking import TILE_NODES, linked_groups
 from tillhouse.llm.words import as_objects, bare, mixed, word_lists
 from tillhouse.operators.joins import flag_shared_keys, maybe_sharing_keys
@@ -32,10 +32,12 @@ MAX_DIFFERING_BITS_SHARE = 0.4
 
 _FULL_WEIGHT_BYTES = 16
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 18
-# The first bounds the memory that a very long line takes, and the second keeps a step within the processor's cache.
+_SLICE_BYTES = 1 << 19
+# The first bounds the memory that a table of lots takes, and the second keeps a step within the processor's cache.
 _LOTS_AT_ONCE = 1 << 23
 _LOTS_PER_STEP = 1 << 16
+_LONG_LINE_FEATURES = 48
+_FEATURES_PER_HEAT = 4
 
 
 class HashedWords(NamedTuple):
@@ -99,31 +101,44 @@ class SimHash:
 
     def confirm(self, left: str, right: str) -> bool:
         """Whether two normalised lines reach the threshold."""
+        return within_edits(left, right, self._limit(left, right))
+
+    def confirm_each(self, lefts: Sequence[str], rights: Sequence[str]) -> np.ndarray:
+        """``confirm`` for many pairs at once."""
+        return each_within_edits(lefts, rights, list(map(self._limit, lefts, rights)))
+
+    def _limit(self, left: str, right: str) -> int:
         numerator, denominator = self._edits_allowed
-        return within_edits(left, right, max(len(left), len(right)) * numerator // denominator)
+        return max(len(left), len(right)) * numerator // denominator
 
 
 class _Electorate:
     """The hashed and weighted features of some lines, and each line's offset among them.
 
-    Lots are drawn once per distinct feature. Lines of like length form a matrix, in which the shorter ones repeat their
-    last feature, so that their lowest lots are found together.
+    Short lines look their lots up in a table of distinct features. Those of like length form a matrix, in which the
+    shorter ones repeat their last feature, so that their lowest lots are found together. The table of long lines would
+    outgrow the processor's cache, so they draw in ``_Heats`` instead.
     """
 
     def __init__(self, hashes: np.ndarray, weights: np.ndarray | int, offsets: np.ndarray):
-        coded = pa.array(np.int64(weights) << 32 | hashes.astype(np.uint32) | 1).dictionary_encode()
-        distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-        self._features, self._scales = distinct.astype(np.uint32), np.float32(1 / (distinct >> 32))
+        weighted = np.int64(weights) << 32 | hashes.astype(np.uint32) | 1
         self._sizes = np.diff(offsets)
+        self._long = self._sizes >= _LONG_LINE_FEATURES
+        in_long, short = np.repeat(self._long, self._sizes), np.flatnonzero(~self._long)
+        self._heats = _Heats(weighted[in_long], self._sizes[self._long]) if self._long.any() else None
+        coded = pa.array(weighted[~in_long]).dictionary_encode()
+        distinct = coded.dictionary.to_numpy()
+        self._distinct = distinct.astype(np.uint32), np.float32(1 / (distinct >> 32))
+        codes, sizes = coded.indices.to_numpy().astype(np.intp), self._sizes[short]
         self._matrices = []
-        classes = (2 * np.log2(self._sizes)).astype(int)
+        classes, starts = (2 * np.log2(sizes)).astype(int), offsets_of(sizes)
         for lines in (np.flatnonzero(classes == one) for one in np.unique(classes)):
-            places = np.minimum(np.arange(self._sizes[lines].max())[:, None], self._sizes[lines] - 1)
-            self._matrices.append((lines, codes[offsets[lines] + places]))
+            places = np.minimum(np.arange(sizes[lines].max())[:, None], sizes[lines] - 1)
+            self._matrices.append((short[lines], codes[starts[lines] + places]))
 
     def blocks(self, seeds: np.ndarray) -> np.ndarray:
         """For each line and row of seeds, the 32 bits that most of the voters drawn by those seeds have."""
-        step = _LOTS_AT_ONCE // max(1, self._sizes.sum() * seeds.shape[1])
+        step = _LOTS_AT_ONCE // max(1, self._sizes[~self._long].sum() * seeds.shape[1])
         return np.concatenate([self._majorities(seeds[some].T) for some in _steps(len(seeds), step)], axis=1)
 
     def _majorities(self, seeds: np.ndarray) -> np.ndarray:
@@ -139,20 +154,54 @@ class _Electorate:
 
     def _lowest_lots(self, seeds: np.ndarray) -> np.ndarray:
         """The bits of each line's lowest lot under each seed, which stand for the feature that drew it."""
-        step = _LOTS_PER_STEP // len(seeds)
-        lots = np.empty((len(self._features), len(seeds)), np.float32)
+        step, (features, scales) = _LOTS_PER_STEP // len(seeds), self._distinct
+        lots = np.empty((len(features), len(seeds)), np.uint32)
         for some in _steps(len(lots), step):
-            drawn = self._features[some, None] * seeds
-            drawn >>= 1
-            lots[some] = drawn.view(np.int32)
-            lots[some] *= self._scales[some, None]
+            lots[some] = _lots(features[some, None] * seeds, scales[some, None])
         lowest = np.empty((len(self._sizes), len(seeds)), np.uint32)
         for lines, codes in self._matrices:
             for some in _steps(len(lines), 2 * step // len(codes)):
-                lowest[lines[some]] = lots.view(np.uint32).take(codes[:, some], axis=0).min(axis=0)
+                lowest[lines[some]] = lots.take(codes[:, some], axis=0).min(axis=0)
+        if self._heats:
+            lowest[self._long] = self._heats.lowest_lots(seeds).T
+        return lowest
+
+
+class _Heats:
+    """The distinct features of some lines, in columns of one line and weight. Only a column's lowest draw can win."""
+
+    def __init__(self, weighted: np.ndarray, sizes: np.ndarray):
+        keys = np.sort(np.repeat(np.arange(len(sizes)) << 40, sizes) | weighted)
+        keys = keys[_run_starts(keys)]
+        starts = _run_starts(keys >> 32)
+        ends = np.append(starts[1:], len(keys))
+        heats = -((starts - ends) // _FEATURES_PER_HEAT)
+        tops = np.repeat(starts, heats) + _FEATURES_PER_HEAT * ranges(np.zeros_like(heats), heats)
+        places = np.minimum(tops + np.arange(_FEATURES_PER_HEAT)[:, None], np.repeat(ends - 1, heats))
+        self._features, self._scales = keys.astype(np.uint32)[places], np.float32(1 / (keys[tops] >> 32 & 255))
+        self._line_starts = _run_starts(keys[tops] >> 40)
+
+    def lowest_lots(self, seeds: np.ndarray) -> np.ndarray:
+        """The bits of the lowest lots, with a row per seed and a column per line."""
+        drawn, lowest = np.empty_like(self._features), np.empty((len(seeds), len(self._line_starts)), np.uint32)
+        for seed, row in zip(seeds, lowest):
+            winners = np.minimum.reduce(np.multiply(self._features, seed, out=drawn))
+            np.minimum.reduceat(_lots(winners, self._scales), self._line_starts, out=row)
         return lowest
 
 
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+
+
+def _lots(drawn: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """The bits of the scaled draws, which have the order of the lots themselves. ``drawn`` is overwritten."""
+    drawn >>= 1
+    lots = drawn.view(np.int32).astype(np.float32)
+    lots *= scales
+    return lots.view(np.uint32)
+
+
 def _steps(size: int, step: int) -> list[slice]:
     """Consecutive slices of ``step`` places, or of one if that is 0."""
     step = max(1, step)
@@ -216,11 +265,12 @@ def _repeats(texts: DataFrame, simhash: SimHash, tile_nodes: int) -> DataFrame:
     occurrences = materialize_as_table(occurrences.withColumn("node", F.monotonically_increasing_id()))
     # Sketches are large, so only those of lines that may have an equal are shuffled and stored again.
     copied = materialize_as_table(occurrences.groupBy("line_hash").count().where("count > 1"))
-    occurrences = flag_shared_keys(occurrences, copied, ["line_hash"], "copied")
-    equals = occurrences.where("copied").groupBy("line_hash", "sketch")
+    copies = maybe_sharing_keys(occurrences, copied, ["line_hash"])
+    equals = copies.groupBy("line_hash", "sketch")
     firsts = materialize_as_table(equals.agg(F.min("origin").alias("origin"), F.min("node").alias("node")))
-    exact = occurrences.where("copied").join(firsts, "origin", "left_anti")
-    firsts = firsts.unionByName(occurrences.where("NOT copied").drop("copied"))
+    exact = copies.join(firsts, "origin", "left_anti")
+    singles = flag_shared_keys(occurrences, copied, ["line_hash"], "copied").where("NOT copied").drop("copied")
+    firsts = firsts.unionByName(singles)
 
     links = linked_groups(firsts, partial(_lines_at, texts), simhash, tile_nodes)
     groups = links.select(F.explode(F.array("node", "component")).alias("node"), "component").distinct()
@@ -231,7 +281,7 @@ def _repeats(texts: DataFrame, simhash: SimHash, tile_nodes: int) -> DataFrame:
 
 
 def _lines_at(texts: DataFrame, origins: DataFrame) -> DataFrame:
-    texts = maybe_sharing_keys(texts, origins.select("origin.document"), ["document"])
+    texts = maybe_sharing_keys(texts.select("*", "document.id"), origins.select("origin.document.id"), ["id"])
     lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line", "text"))
     return maybe_sharing_keys(lines.select(F.struct("document", "line").alias("origin"), "text"), origins, ["origin"])
 

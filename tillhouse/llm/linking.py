@@ -13,7 +13,6 @@ once to each tile in which its sketch has a plausible partner, not once per pair
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from typing import Any, Protocol
 
 import numpy as np
@@ -27,6 +26,7 @@ from tillhouse.llm.batches import (
     group_offsets,
     map_batches,
     offsets_of,
+    ranges,
     text_slices,
     whole_groups,
 )
@@ -55,10 +55,10 @@ class Likeness(Protocol):
         """Row by row, whether two sketches are close enough for their texts to be compared."""
 
     def prepare(self, texts: pa.StringArray) -> Sequence[Any]:
-        """Each text in the form that ``confirm`` takes."""
+        """Each text in the form that ``confirm_each`` takes."""
 
-    def confirm(self, left: Any, right: Any) -> bool:
-        """Whether two prepared texts are alike."""
+    def confirm_each(self, lefts: Sequence[Any], rights: Sequence[Any]) -> np.ndarray:
+        """Pair by pair, whether two prepared texts are alike."""
 
 
 def linked_groups(
@@ -188,22 +188,31 @@ def _plausible_pairs(likeness: Likeness, batch: pa.RecordBatch) -> tuple[np.ndar
 
 
 def _confirm_partners(likeness: Likeness, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Compare the texts of partners, unless the links confirmed so far connect them already."""
+    """Compare the texts of partners, unless the links confirmed so far connect them already.
+
+    All rows try their first partner together, then their next two, and so on, so near copies need few comparisons.
+    """
     for batch in whole_groups(batches, ["tile"]):
         nodes, first_rows = np.unique(batch["node"].to_numpy(), return_index=True)
         texts = batch["text"].take(first_rows)
         prepared = [item for _, some in text_slices(texts, _SLICE_BYTES) for item in likeness.prepare(some)]
         components, component_of = np.unique(batch["component"].to_numpy()[first_rows], return_inverse=True)
-        component_of, parents = component_of.tolist(), list(range(len(components)))
-        own = np.searchsorted(nodes, batch["node"].to_numpy()).tolist()
+        own = np.searchsorted(nodes, batch["node"].to_numpy())
         partners = np.searchsorted(nodes, batch["partners"].flatten().to_numpy())
-        offsets = offsets_of(batch["partners"].value_lengths().to_numpy())
-        for one, (start, end) in zip(own, pairwise(offsets)):
-            for other in partners[start:end].tolist():
-                roots = _root(parents, component_of[one]), _root(parents, component_of[other])
-                if roots[0] != roots[1] and likeness.confirm(prepared[one], prepared[other]):
-                    parents[max(roots)] = min(roots)
-        lowest = components[[_root(parents, place) for place in range(len(components))]]
+        counts = batch["partners"].value_lengths().to_numpy()
+        parents, roots = list(range(len(components))), np.arange(len(components))
+        for turn in range(int(counts.max()).bit_length()):
+            tried = 2**turn - 1
+            taken = np.clip(counts - tried, 0, tried + 1)
+            pairs = np.stack((np.repeat(own, taken), partners[ranges(offsets_of(counts)[:-1] + tried, taken)]))
+            pairs = pairs[:, np.not_equal(*roots[component_of[pairs]])]
+            alike = likeness.confirm_each(*([prepared[place] for place in side] for side in pairs.tolist()))
+            for one, other in zip(*component_of[pairs[:, alike]].tolist()):
+                ends = _root(parents, one), _root(parents, other)
+                parents[max(ends)] = min(ends)
+            if alike.any():
+                roots = np.array([_root(parents, place) for place in range(len(components))])
+        lowest = components[roots]
         linked = lowest != components
         yield pa.record_batch({"node": components[linked], "component": lowest[linked]})
 

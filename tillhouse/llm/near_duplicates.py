@@ -6,7 +6,7 @@ on their full sets, and joined into components by alternating large-star and sma
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -83,6 +83,10 @@ class MinHash:
         numerator, denominator = self.threshold
         return shared * denominator >= (len(both) - shared) * numerator
 
+    def confirm_each(self, lefts: Sequence[np.ndarray], rights: Sequence[np.ndarray]) -> np.ndarray:
+        """``confirm`` for many pairs."""
+        return np.fromiter(map(self.confirm, lefts, rights), bool, len(lefts))
+
 
 def near_duplicate_groups(
     documents: DataFrame,

@@ -9,14 +9,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tillhouse.llm.batches import buffers, from_buffers, offsets_of, text_slices
+from tillhouse.llm.batches import as_strings, buffers, from_buffers, offsets_of, text_slices
 
 REMEMBERED_BYTES = 6 << 20
 NEW_WORD_BYTES = 1 << 16
 
 _WORD_BYTES = set((string.ascii_letters + string.digits).encode()) | set(range(128, 256))
-_MARKS_TO_SPACES = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256))
+_BARE_BYTES = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 _NON_ASCII_MARK = r"[^\x00-\x7f\pL\pM\pN]"
+_REMEMBERED_CHARACTERS = 1 << 16
+
+_bare_characters: dict[int, int] = {}
 
 
 class Words(NamedTuple):
@@ -47,10 +50,34 @@ def split_words(texts: pa.StringArray) -> Words:
 
 def bare(texts: pa.StringArray) -> pa.StringArray:
     """The texts in lower case, with a space for everything but letters, their accents and digits."""
-    is_ascii = pc.string_is_ascii(texts)
-    others = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(is_ascii, "", texts)), _NON_ASCII_MARK, " ")
-    data, offsets = buffers(pc.if_else(is_ascii, pc.ascii_lower(texts), others))
-    return from_buffers(data.tobytes().translate(_MARKS_TO_SPACES), offsets, pa.string())
+    data, offsets = buffers(as_strings(texts))
+    if data.max(initial=0) >= 128:
+        data, offsets = _bare_beyond_ascii(data, offsets)
+    return from_buffers(data.tobytes().translate(_BARE_BYTES), offsets, pa.string())
+
+
+def _bare_beyond_ascii(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``bare`` for the runs of non-ASCII characters. Each distinct run is translated once."""
+    wide = data >= 128
+    edges = np.diff(wide, prepend=False, append=False)
+    edges[offsets] = True
+    cuts = np.flatnonzero(edges)
+    runs, wide_runs = from_buffers(data, cuts, pa.string()), np.flatnonzero(wide[cuts[:-1]])
+    distinct = runs.take(wide_runs).dictionary_encode()
+    listed = b"\n".join(as_objects(distinct.dictionary.cast(pa.binary()))).decode(errors="replace")
+    bared = pa.array(listed.translate(_bare_table(listed)).split("\n"), pa.string())
+    sources = np.arange(len(runs))
+    sources[wide_runs] = len(runs) + distinct.indices.to_numpy()
+    data, moved = buffers(pa.concat_arrays([runs, bared]).take(sources))
+    return data, moved[np.searchsorted(cuts, offsets)]
+
+
+def _bare_table(text: str) -> dict[int, int]:
+    """What becomes of the text's characters. They are remembered, as Arrow takes milliseconds to compile a pattern."""
+    table = _bare_characters if len(_bare_characters) < _REMEMBERED_CHARACTERS else {}
+    if new := "".join(character for character in set(text) if ord(character) not in table):
+        table.update(str.maketrans(new, pc.replace_substring_regex(pc.utf8_lower(new), _NON_ASCII_MARK, " ").as_py()))
+    return table
 
 
 def as_objects(values: pa.Array) -> list:
